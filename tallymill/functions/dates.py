@@ -51,5 +51,5 @@ def midnight(day: date) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss``, or ``yyyy-MM-dd`` as midnight. Anything else gives null."""
-    well_formed = text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z")
+    well_formed = text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z")
     return F.when(well_formed, text.try_cast("timestamp_ntz"))

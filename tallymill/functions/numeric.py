@@ -25,15 +25,26 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
     return F.round(cut_off * F.lit(Decimal(1).scaleb(-places - 1)), places)
 
 
+def mean_money(amount: Column | str) -> Column:
+    """Aggregate: the exact mean of a money column, rounded half away from zero to four places."""
+    total, count = F.sum(amount), zero_to_null(F.count(amount))
+    # The same as ``rounded_ratio``, but several times faster for the totals that fit a bigint.
+    cut_off = F.call_function("div", (total * 100_000).try_cast("bigint"), count) * F.lit(Decimal("0.00001"))
+    return F.coalesce(cut_off.cast(MONEY), rounded_ratio(total, count, 4).cast(MONEY))
+
+
 def percent_half_even(part: Column, whole: Column) -> Column:
     """The exact percentage of one bigint in another, rounded half to even to two places."""
-    scaled = F.abs(part).cast("decimal(19,0)") * 10_000
-    divisor = zero_to_null(F.abs(whole))
-    hundredths = F.call_function("div", scaled, divisor)
-    twice_left_over = 2 * (scaled % divisor)
-    rounds_up = (twice_left_over > divisor) | ((twice_left_over == divisor) & (hundredths % 2 == 1))
-    sign = F.when((part < 0) == (whole < 0), 1).otherwise(-1)
-    return sign * (hundredths + rounds_up.cast("int")) * F.lit(Decimal("0.01"))
+    size, divisor = F.abs(part), zero_to_null(F.abs(whole))
+
+    def hundredths(scaled: Column) -> Column:
+        quotient, left_over = F.call_function("div", scaled, divisor), scaled % divisor
+        to_next = divisor - left_over
+        return quotient + ((left_over > to_next) | ((left_over == to_next) & (quotient % 2 == 1))).cast("int")
+
+    # Decimals are much slower than bigints, so they serve only where those would overflow.
+    rounded = F.when(size < 10**14, hundredths(size * 10_000)).otherwise(hundredths(size * F.lit(Decimal(10_000))))
+    return F.when((part < 0) == (whole < 0), 1).otherwise(-1) * rounded * F.lit(Decimal("0.01"))
 
 
 def times_units(price: Column, units: Column) -> Column:

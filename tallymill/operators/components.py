@@ -8,7 +8,7 @@ node's neighbours only through a minimum, so a node with very many of them is no
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import join_skewed, with_group_totals
+from tallymill.operators.skew import join_skewed, with_group_totals
 from tallymill.sources.workspace import materialize
 
 

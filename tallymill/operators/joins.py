@@ -1,75 +1,10 @@
-"""Joins from many rows to a lookup, where one key may hold a large share of the rows.
+"""Joins that Spark has no short spelling for."""
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and
-never the optional side of an outer join. A lookup that was just aggregated by the join key is the
-common case that it misses, so these joins split hot keys themselves.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators import sizing
-
-ROWS_PER_SLICE = 500_000
-PROBE_FRACTION = 0.002
-# Bounds the broadcast list of hot keys. A key beyond it holds under a thousandth of the rows and is
-# joined unsplit.
-MAX_HOT_KEYS = 1_000
-
-
-def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Return what ``rows.join(lookup, keys, how)`` returns, with hot keys spread over many tasks.
-
-    ``lookup`` must hold few rows per key, since those of a hot key are copied to each of its
-    slices. On a large input a probe of the key columns runs at once to find the hot keys; it
-    decides only where rows are joined, never which.
-    """
-    if how not in ("inner", "left", "right", "left_semi", "left_anti"):
-        raise ValueError(f"unsupported join type {how!r}")
-    keys = list(keys)
-    hot = None if sizing.is_small(rows) else _hot_keys(rows, keys)
-    if hot is None:
-        return rows.join(lookup, keys, how)
-
-    slices = F.coalesce("_slices", F.lit(1))
-    # The upstream partition picks the slice: that separates identical rows, which a hash of their
-    # content would not, and a retried task picks the same again, which a random number would not.
-    sliced = rows.join(hot, keys, "left").withColumn("_slice", F.spark_partition_id() % slices)
-    copied = lookup.join(hot, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    joined = sliced.drop("_slices").withColumn("_matched", F.lit(True)).join(copied, [*keys, "_slice"], how)
-    if how == "right":
-        # A hot key has rows in some slice, so its unmatched copies are no unmatched lookup rows.
-        joined = joined.filter(F.col("_matched").isNotNull() | F.col("_slices").isNull())
-    return joined.drop("_slice", "_slices", "_matched")
-
-
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The keys that are too large for one task, with the number of slices that each needs."""
-    slices = F.ceil(F.count("*") / (ROWS_PER_SLICE * PROBE_FRACTION)).cast("int")
-    found = (
-        rows.select(keys)
-        .sample(PROBE_FRACTION, seed=0)
-        .dropna()
-        .groupBy(keys)
-        .agg(slices.alias("_slices"))
-        .filter(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"))
-        .limit(MAX_HOT_KEYS)
-        .toArrow()
-    )
-    return F.broadcast(rows.sparkSession.createDataFrame(found)) if found.num_rows else None
-
-
-def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
-    """Attach aggregates of its group to every row; they are null where a key is null.
-
-    Unlike a window, this never gathers the rows of a group in one task.
-    """
-    summary = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-    return join_skewed(rows, summary, keys, "left")
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys for which null is a value like any other, keeping the left side's key columns."""

@@ -1,8 +1,8 @@
 """Dense ranks, top-k boards, pages and exact medians over groups of any size.
 
-A plain window sorts a whole group in one task. Where a group can be large, its values are instead
-cut into narrow bands of magnitude: every band is sorted by itself, and only the sizes of the bands
-meet in one task, to tell each band how many values lie before it.
+A plain window sorts a whole group in one task, so it is used only on rows that were measured and
+found small. Otherwise a group's values are cut into narrow bands of magnitude: every band is sorted
+by itself, and only the sizes of the bands meet, to tell each band how many values lie before it.
 """
 
 from collections.abc import Sequence
@@ -10,33 +10,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators import sizing
 from tallymill.operators.joins import join_null_safe
 
 # A band spans 1/4096 of its magnitude, so a group of 38-digit decimals has under a million bands.
 BAND_RESOLUTION = 4096
+# The number of heats in which the contenders for a board are picked.
+HEATS = 64
 
 
 def dense_rank(
-    rows: DataFrame,
-    group: Sequence[str],
-    measure: str,
-    name: str = "rank",
-    *,
-    nulls_first: bool = True,
-    small_groups: bool = False,
+    rows: DataFrame, group: Sequence[str], measure: str, name: str = "rank", *, nulls_first: bool = True
 ) -> DataFrame:
-    """Rank a numeric measure descending within each group. Ties share a rank and leave no gaps.
-
-    ``small_groups`` is the caller's assurance that every group fits one task, which saves shuffles.
-    """
-    order = _descending(measure, nulls_first)
-    if small_groups:
-        return rows.withColumn(name, F.dense_rank().over(Window.partitionBy(*group).orderBy(order)))
+    """Rank a numeric measure descending within each group. Ties share a rank and leave no gaps."""
+    rows = sizing.measured(rows)
+    if sizing.is_small(rows):
+        return rows.withColumn(name, _window_rank(group, measure, nulls_first))
 
     band_key = [*group, "_band"]
     values = rows.select(*group, measure).distinct().withColumn("_band", _band(measure))
     bands = _band_offsets(values, group, F.count("*"), _descending("_band", nulls_first))
-    placed = values.withColumn("_place", F.row_number().over(Window.partitionBy(*band_key).orderBy(order)))
+    placed = values.withColumn("_place", _window_rank(band_key, measure, nulls_first))
     ranks = join_null_safe(placed, bands, band_key).select(
         *group, measure, (F.col("_before") + F.col("_place")).cast("int").alias(name)
     )
@@ -48,12 +42,26 @@ def top_ranks(
 ) -> DataFrame:
     """Keep the rows whose descending dense ``rank`` in their group is at most ``length``, with all ties.
 
-    Only distinct values are ranked, and each task passes on no more than ``length`` per group. The
-    rows are matched with the winning values afterwards, so a huge tie never meets in one task.
+    Of many rows only the distinct values are ranked, each task passing on at most ``length`` per
+    group. The rows are matched with the winners afterwards, so a huge tie never meets in one task.
+    """
+    rows = sizing.measured(rows)
+    if sizing.is_small(rows):
+        return _leaders(rows, group, measure, length, nulls_first)
+    winners = _leaders(rows.select(*group, measure).distinct(), group, measure, length, nulls_first)
+    return join_null_safe(rows, winners, [*group, measure])
+
+
+def shortlist(
+    rows: DataFrame, group: Sequence[str], measure: str, length: int, *, nulls_first: bool = True
+) -> DataFrame:
+    """Drop, in one pass, most rows that ``top_ranks`` cannot keep for this or any coarser grouping.
+
+    A row on a board is also among the best of any part of its group. So the group runs in heats,
+    which Spark cuts short in every task before the shuffle.
     """
-    values = rows.select(*group, measure).distinct()
-    ranks = dense_rank(values, group, measure, nulls_first=nulls_first, small_groups=True)
-    return join_null_safe(rows, ranks.filter(F.col("rank") <= length), [*group, measure])
+    in_heats = rows.withColumn("_heat", F.spark_partition_id() % HEATS)
+    return _leaders(in_heats, [*group, "_heat"], measure, length, nulls_first).drop("_heat", "rank")
 
 
 def page(rows: DataFrame, order: Sequence[Column], number: int, size: int) -> DataFrame:
@@ -90,6 +98,14 @@ def exact_median(counts: DataFrame, group: Sequence[str], value: str, weight: st
     return middle.groupBy(*group).agg(F.avg(value).alias(name))
 
 
+def _leaders(rows: DataFrame, group: Sequence[str], measure: str, length: int, nulls_first: bool) -> DataFrame:
+    return rows.withColumn("rank", _window_rank(group, measure, nulls_first)).filter(F.col("rank") <= length)
+
+
+def _window_rank(partition: Sequence[str], measure: str, nulls_first: bool) -> Column:
+    return F.dense_rank().over(Window.partitionBy(*partition).orderBy(_descending(measure, nulls_first)))
+
+
 def _descending(column: str, nulls_first: bool) -> Column:
     return F.desc_nulls_first(column) if nulls_first else F.desc_nulls_last(column)
 

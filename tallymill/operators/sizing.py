@@ -1,17 +1,47 @@
-"""Size checks that choose between plans without running a Spark job."""
+"""Size checks that choose between plans. They look at stored bytes, and take their limits from Spark's settings."""
 
 from pyspark.sql import DataFrame
 
-# Stored input that one task works through in seconds, however it is distributed.
-SMALL_INPUT_BYTES = 32 * 1024 * 1024
+from tallymill.sources.workspace import materialize
 
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of the largest table behind a DataFrame. A source of unknown size is huge."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    return max(_bytes(leaves.apply(index)) for index in range(leaves.size()))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Tell whether the tables behind a DataFrame are too small for any group in them to be a burden."""
-    return input_bytes(rows) <= SMALL_INPUT_BYTES
+    """Tell whether the tables behind a DataFrame are so small that a single task reads them anyway."""
+    settings = _settings(rows)
+    return input_bytes(rows) <= min(settings.filesOpenCostInBytes(), settings.autoBroadcastJoinThreshold())
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Store rows that come from large tables, so that their own size is known and they can be read twice."""
+    return rows if is_small(rows) else materialize(rows, "measured")
+
+
+def will_broadcast(rows: DataFrame) -> bool:
+    """Tell whether Spark's own size check lets it broadcast these rows in a join."""
+    return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks that share the rows after a shuffle."""
+    return max(_settings(rows).numShufflePartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Before costly work per row, share out an input whose few files would leave most cores idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    few_splits = 2 * input_bytes(rows) < cores * _settings(rows).filesOpenCostInBytes()
+    return rows.repartition(cores) if few_splits else rows
+
+
+def _bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import month_of, year_and_month
 from tallymill.functions.numeric import MONEY_TOTAL, from_micros, ratio
 from tallymill.functions.text import any_of, mentions
-from tallymill.operators.joins import join_null_safe
+from tallymill.operators import sizing
 from tallymill.operators.ranking import top_ranks
 from tallymill.plans.marketing.channels import SOCIAL
 from tallymill.plans.marketing.funnel import Grain
@@ -94,8 +94,12 @@ def campaign_spend_rank(ads: DataFrame, length: int = 10) -> DataFrame:
     """The costliest campaigns per feed and month, each with its share of all campaigns' cost."""
     board = ["feed", "month"]
     costs = ads.select("feed", month_of("report_date").alias("month"), "campaign_name", ad_cost().alias("cost"))
-    campaigns = costs.dropna().groupBy(*board, "campaign_name").agg(F.sum("cost").cast("decimal(38,6)").alias("cost"))
+    campaigns = sizing.measured(
+        costs.dropna().groupBy(*board, "campaign_name").agg(F.sum("cost").cast("decimal(38,6)").alias("cost"))
+    )
     feeds = campaigns.groupBy(board).agg(F.sum("cost").alias("feed_cost"))
-    return join_null_safe(top_ranks(campaigns, board, "cost", length), feeds, board).select(
-        *board, "campaign_name", "cost", "rank", ratio(F.col("cost"), F.col("feed_cost")).alias("share")
+    return (
+        top_ranks(campaigns, board, "cost", length)
+        .join(feeds, board)
+        .select(*board, "campaign_name", "cost", "rank", ratio(F.col("cost"), F.col("feed_cost")).alias("share"))
     )

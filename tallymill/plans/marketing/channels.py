@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import parse_id
 from tallymill.functions.text import first_match, mentions
-from tallymill.operators.joins import join_skewed
+from tallymill.operators.skew import join_skewed
 
 ChannelRules = Mapping[str, Sequence[str]]
 
@@ -43,6 +43,11 @@ def source_text() -> Column:
     return F.coalesce("lead_source", "custom_campaign")
 
 
+def named_deal() -> Column:
+    """The deal that a lead names by its exact id. Padded or malformed text names none."""
+    return parse_id(F.col("converted_detail_deal"))
+
+
 def channel_of(text: Column, rules: ChannelRules = CHANNEL_RULES) -> Column:
     """The first channel with a keyword in the text, else null."""
     return first_match({channel: mentions(text, *keywords) for channel, keywords in rules.items()})
@@ -54,17 +59,12 @@ def label_leads(leads: DataFrame, rules: ChannelRules = CHANNEL_RULES) -> DataFr
 
 
 def converting_leads(leads: DataFrame, rules: ChannelRules = CHANNEL_RULES) -> DataFrame:
-    """The leads that name a deal by its exact id, whether or not that deal exists."""
-    conversions = label_leads(leads, rules).select(
-        parse_id(F.col("converted_detail_deal")).alias("deal_id"),
-        F.col("id").alias("lead_id"),
-        F.col("created_time").alias("lead_time"),
-        "channel",
-        "converted_detail_deal",
-    )
+    """The leads that name a deal, whether or not that deal exists."""
     # The test on the stored column reaches the scan, and spares most leads the parsing.
-    names_deal = F.col("converted_detail_deal").isNotNull() & F.col("deal_id").isNotNull()
-    return conversions.filter(names_deal).drop("converted_detail_deal")
+    converting = leads.filter(F.col("converted_detail_deal").isNotNull() & named_deal().isNotNull())
+    return label_leads(converting, rules).select(
+        named_deal().alias("deal_id"), F.col("id").alias("lead_id"), F.col("created_time").alias("lead_time"), "channel"
+    )
 
 
 def deal_outcomes(deals: DataFrame) -> DataFrame:

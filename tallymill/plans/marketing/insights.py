@@ -6,42 +6,36 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import day_of, month_of
 from tallymill.functions.numeric import null_to_zero, ratio
 from tallymill.functions.statistics import correlation, nonzero_variance
-from tallymill.operators.joins import join_null_safe, join_skewed
-from tallymill.operators.ranking import exact_median
-from tallymill.plans.marketing.channels import (
-    DAILY_RULES,
-    channel_of,
-    converting_leads,
-    deal_outcomes,
-    label_leads,
-)
+from tallymill.operators.skew import join_skewed
+from tallymill.plans.marketing.channels import DAILY_RULES, channel_of, deal_outcomes, label_leads, named_deal
 from tallymill.plans.marketing.funnel import GROUP, count_leads
 from tallymill.plans.marketing.reports import daily_ad_kpis
 
 
 def lead_cohort_conversion(leads: DataFrame, deals: DataFrame) -> DataFrame:
-    """Per month of creation and channel: how many leads became a deal or a customer, and how fast."""
-    cohorts = count_leads(label_leads(leads.filter(F.col("created_time").isNotNull())), month_of)
+    """Per month of creation and channel: how many leads became a deal or a customer, and how fast.
+
+    Leads are first counted per number of days until their deal. The exact median is then taken
+    over these counts, of which the calendar allows only so many.
+    """
+    cohort = ["cohort_month", "channel"]
+    dated = label_leads(leads.filter(F.col("created_time").isNotNull())).select(
+        named_deal().alias("deal_id"), day_of("created_time").alias("lead_day"), "channel"
+    )
     waits = (
-        join_skewed(converting_leads(leads), deal_outcomes(deals), ["deal_id"])
-        .groupBy(
-            month_of("lead_time").alias("period"),
-            "channel",
-            F.datediff(day_of("created_time"), day_of("lead_time")).alias("days"),
+        join_skewed(dated, deal_outcomes(deals), ["deal_id"], "left")
+        .withColumns({"cohort_month": month_of("lead_day"), "days": F.datediff(day_of("created_time"), "lead_day")})
+        .groupBy(*cohort, "days")
+        .agg(
+            F.count("*").alias("leads"),
+            F.count("is_customer").alias("converted"),
+            F.count_if("is_customer").alias("customers"),
         )
-        .agg(F.count("*").alias("converted"), F.count_if("is_customer").alias("customers"))
     )
-    conversions = waits.groupBy(GROUP).agg(F.sum("converted").alias("converted"), F.sum("customers").alias("customers"))
-    medians = exact_median(waits, GROUP, "days", "converted", "median_days")
-    joined = join_null_safe(join_null_safe(cohorts, conversions, GROUP, "left"), medians, GROUP, "left")
-    return joined.select(
-        F.col("period").alias("cohort_month"),
-        "channel",
-        F.col("lead_count").alias("leads"),
-        null_to_zero("converted").alias("converted"),
-        null_to_zero("customers").alias("customers"),
-        ratio(null_to_zero("converted"), F.col("lead_count")).alias("conversion_rate"),
-        "median_days",
+    return waits.groupBy(cohort).agg(
+        *(F.sum(name).alias(name) for name in ("leads", "converted", "customers")),
+        ratio(F.sum("converted"), F.sum("leads")).alias("conversion_rate"),
+        F.percentile("days", 0.5, F.col("leads")).alias("median_days"),
     )
 
 

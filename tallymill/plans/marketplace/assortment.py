@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import month_of
 from tallymill.functions.numeric import null_to_zero, ratio
 from tallymill.operators.components import connected_components
-from tallymill.operators.joins import join_null_safe, join_skewed, with_group_totals
+from tallymill.operators.joins import join_null_safe
 from tallymill.operators.ranking import exact_median
+from tallymill.operators.skew import join_skewed, with_group_totals
 from tallymill.plans.marketplace.skus import PAID_PRICE, SKU
 from tallymill.sources.workspace import materialize
 

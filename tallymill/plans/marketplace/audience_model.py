@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import first_match
+from tallymill.operators import sizing
 from tallymill.plans.marketplace.audience import AUDIENCES, UNKNOWN, tag_gender
 
 TEST_FROM = date(2022, 4, 1)
@@ -24,7 +25,7 @@ def learned_gender_tags(products: DataFrame, test_from: date = TEST_FROM) -> Dat
     """
     split = first_match({"unknown": F.col("gender") == UNKNOWN, "train": F.col("create_date") < test_from}, "test")
     identity = ["product_id", "rule_gender", "split"]
-    described = tag_gender(products).select(
+    described = tag_gender(sizing.spread(products)).select(
         "product_id", F.col("gender").alias("rule_gender"), split.alias("split"), _terms().alias("terms")
     )
     examples = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True).transform(described)

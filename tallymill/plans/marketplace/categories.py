@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import month_of, quarter_label
 from tallymill.functions.numeric import ratio, times_units
 from tallymill.functions.text import double_apostrophes
-from tallymill.operators.joins import with_group_totals
-from tallymill.operators.ranking import top_ranks
+from tallymill.operators import sizing
+from tallymill.operators.ranking import shortlist, top_ranks
 from tallymill.operators.reshape import unpivot
 from tallymill.operators.series import previous
+from tallymill.operators.skew import with_group_totals
 from tallymill.plans.marketplace.audience import tag_gender
 from tallymill.plans.marketplace.prices import WEIGHTED_PRICE, weighted_price
 from tallymill.plans.marketplace.skus import PRODUCT_DAY
@@ -62,24 +63,24 @@ def category_summary(months: DataFrame) -> DataFrame:
 
 
 def hot_product_rank(
-    months: DataFrame,
-    run_date: date,
-    length: int = BOARD_LENGTH,
-    *,
-    nulls_first: bool = True,
-    escape_quotes: bool = True,
+    months: DataFrame, run_date: date, length: int = BOARD_LENGTH, corrected: bool = False
 ) -> DataFrame:
     """For each closed month, the top products by revenue and by units, overall and per category.
 
     As published, an unknown measure ranks first and apostrophes in the brand are doubled.
+    ``corrected`` ranks it last and leaves names alone.
     """
+    nulls_first = not corrected
     closed = months.filter(F.col("date") < run_date.replace(day=1))
     scopes = {"overall": {"board": F.lit(ALL_CATEGORIES)}, "category": {"board": F.col("category")}}
     measures = {name: {"measure": F.col(name).cast("decimal(38,10)")} for name in ("revenue", "units")}
-    entries = unpivot(unpivot(closed, "scope", scopes), "type", measures)
+    contenders = shortlist(
+        unpivot(closed, "type", measures), ["date", "category", "type"], "measure", length, nulls_first=nulls_first
+    )
+    entries = unpivot(contenders, "scope", scopes)
     return top_ranks(entries, ["date", "scope", "board", "type"], "measure", length, nulls_first=nulls_first).select(
         "product_id",
-        (double_apostrophes("store_brand") if escape_quotes else F.col("store_brand")).alias("brand"),
+        (F.col("store_brand") if corrected else double_apostrophes("store_brand")).alias("brand"),
         "brand_id",
         "date",
         "revenue",
@@ -97,9 +98,8 @@ def brand_category_share(months: DataFrame) -> DataFrame:
         .groupBy("category", F.col("date").alias("month"), "brand_id")
         .agg(F.sum("revenue").alias("revenue"))
     )
-    shares = with_group_totals(revenues, ["category", "month"], {"category_revenue": F.sum("revenue")}).withColumn(
-        "share", ratio(F.col("revenue"), F.col("category_revenue"))
-    )
+    totalled = with_group_totals(sizing.measured(revenues), ["category", "month"], {"category_revenue": F.sum("revenue")})
+    shares = totalled.withColumn("share", ratio(F.col("revenue"), F.col("category_revenue")))
     series = ["category", "brand_id"]
     follows_directly = previous("month", series, "month") == F.add_months("month", -1)
     return shares.withColumn("previous_share", F.when(follows_directly, previous("share", series, "month")))

@@ -28,6 +28,7 @@ from tallymill.plans.marketplace import (
 )
 from tallymill.plans.marketplace.maintenance import FAULTY_PRICE_DAYS
 from tallymill.plans.marketplace.snapshots import BROKEN_CRAWLS, Direction
+from tallymill.session import side_by_side
 from tallymill.settings import DEFAULT_RUN_DATE
 from tallymill.sources.warehouse import Inputs, Outputs
 
@@ -66,8 +67,12 @@ def price_backfill(
     sku_stats, product_stats = Inputs(spark, input_dir).read_all("sku_stats", "product_stats")
     outputs = Outputs(spark, output_dir)
     live, corrections = skus.live_readings(sku_stats), skus.corrected_readings(sku_stats)
-    readings = maintenance.replace_readings(outputs, live, corrections, days)
-    stored = maintenance.store_prices(outputs, product_stats, readings, days)
+    _, staged = side_by_side(
+        spark,
+        lambda: maintenance.replace_readings(outputs, live, corrections, days),
+        lambda: maintenance.stage_prices(outputs, corrections, days),
+    )
+    stored = maintenance.store_prices(outputs, product_stats, staged, days)
     return stored.select(*skus.PRODUCT_DAY, *prices.STORED_PRICES)
 
 
@@ -132,7 +137,9 @@ def tag_gender(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     return Outputs(spark, output_dir).table("tagged_products").replace(tagged).select("product_id", "gender")
 
 
-def learned_gender_tags(spark: SparkSession, input_dir: str, *, test_from: date = audience_model.TEST_FROM) -> DataFrame:
+def learned_gender_tags(
+    spark: SparkSession, input_dir: str, *, test_from: date = audience_model.TEST_FROM
+) -> DataFrame:
     """A learned audience for every product, meant for those that no keyword tags."""
     return audience_model.learned_gender_tags(Inputs(spark, input_dir).read("products"), test_from)
 
@@ -151,33 +158,38 @@ def hot_product_rank(
     *,
     run_date: date = DEFAULT_RUN_DATE,
     length: int = categories.BOARD_LENGTH,
+    corrected: bool = False,
 ) -> DataFrame:
     """Publish the top products of every closed month: by revenue and by units, overall and per category."""
-    outputs = Outputs(spark, output_dir)
-    months = outputs.table("product_months").replace(categories.product_months(*_category_inputs(spark, input_dir)))
-    return outputs.table("hot_product_rank").replace(categories.hot_product_rank(months, run_date, length))
+    months = categories.product_months(*_category_inputs(spark, input_dir))
+    boards = categories.hot_product_rank(months, run_date, length, corrected)
+    return Outputs(spark, output_dir).table("hot_product_rank").replace(boards)
 
 
-def revenue_rank(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def revenue_rank(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, corrected: bool = False
+) -> DataFrame:
     """Publish each brand's monthly and quarterly revenue rank and its movement, on both price bases."""
-    ranks = revenue.revenue_rank(*_ranking_inputs(spark, input_dir))
+    ranks = revenue.revenue_rank(*_ranking_inputs(spark, input_dir), corrected)
     return Outputs(spark, output_dir).table("revenue_rank").replace(ranks)
 
 
-def units_sold_rank(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def units_sold_rank(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, corrected: bool = False
+) -> DataFrame:
     """Publish the monthly and quarterly ranks of stores and brands by units sold, and their movement."""
-    ranks = units.units_sold_rank(*_ranking_inputs(spark, input_dir))
+    ranks = units.units_sold_rank(*_ranking_inputs(spark, input_dir), corrected)
     return Outputs(spark, output_dir).table("units_sold_rank").replace(ranks)
 
 
-def monthly_revenue_rank(spark: SparkSession, input_dir: str) -> DataFrame:
+def monthly_revenue_rank(spark: SparkSession, input_dir: str, *, corrected: bool = False) -> DataFrame:
     """Brands ranked by monthly revenue, per store type and overall, with rank change and growth."""
-    return revenue.monthly_revenue_rank(*_ranking_inputs(spark, input_dir))
+    return revenue.monthly_revenue_rank(*_ranking_inputs(spark, input_dir), corrected)
 
 
-def monthly_units_rank(spark: SparkSession, input_dir: str) -> DataFrame:
+def monthly_units_rank(spark: SparkSession, input_dir: str, *, corrected: bool = False) -> DataFrame:
     """Stores and brand totals ranked by monthly units sold, with rank change."""
-    return units.monthly_units_rank(*_ranking_inputs(spark, input_dir))
+    return units.monthly_units_rank(*_ranking_inputs(spark, input_dir), corrected)
 
 
 def store_day_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -191,7 +203,8 @@ def backfill_rank_impact(spark: SparkSession, input_dir: str, *, days: DateRange
     corrections = skus.corrected_readings(Inputs(spark, input_dir).read("sku_stats"))
     corrected_prices = prices.product_prices(corrections.filter(days.covers("extraction_date")))
     remembered = product_stats.withColumn("stored_price", F.col(prices.WEIGHTED_PRICE))
-    return revenue.repricing_impact(prices.refresh_prices(remembered, corrected_prices, days), "stored_price", *catalogue)
+    repriced = prices.refresh_prices(remembered, corrected_prices, days)
+    return revenue.repricing_impact(repriced, "stored_price", *catalogue)
 
 
 def product_day_revenue(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -38,15 +38,19 @@ def take_new_snapshots(outputs: Outputs, snapshots: DataFrame, run: str | None =
         table.append(snapshots.join(table.read(), PRODUCT_DAY, "left_anti"), _label(run, "arrivals"))
 
 
+def stage_prices(outputs: Outputs, corrections: DataFrame, days: DateRange, run: str | None = None) -> DataFrame:
+    """Replace the staging table with the product prices that the corrections give for ``days``."""
+    prices = product_prices(corrections.filter(days.covers("extraction_date")))
+    return outputs.table("product_price_staging").replace(prices, run)
+
+
 def store_prices(
-    outputs: Outputs, snapshots: DataFrame, readings: DataFrame, days: DateRange, run: str | None = None
+    outputs: Outputs, snapshots: DataFrame, staged: DataFrame, days: DateRange, run: str | None = None
 ) -> DataFrame:
-    """Stage the product prices of ``days`` and write them into a copy that starts out as ``snapshots``."""
-    label = _label(run, "prices")
-    prices = product_prices(readings.filter(days.covers("extraction_date")))
-    staged = outputs.table("product_price_staging").replace(prices, label)
+    """Write staged prices into a copy that starts out as ``snapshots``."""
     table = outputs.table(SNAPSHOTS_TABLE)
-    return table.rewrite_days(refresh_prices(table.read_or(snapshots), staged, days), "extraction_date", days, label)
+    repriced = refresh_prices(table.read_or(snapshots), staged, days)
+    return table.rewrite_days(repriced, "extraction_date", days, _label(run, "prices"))
 
 
 def store_increments(

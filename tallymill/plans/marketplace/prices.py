@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import DateRange
-from tallymill.functions.numeric import MONEY, rounded_ratio
+from tallymill.functions.numeric import MONEY, mean_money
 from tallymill.operators.mutations import update_from
 from tallymill.plans.marketplace.skus import PAID_PRICE, PRODUCT_DAY
 
@@ -21,7 +21,7 @@ def weighted_price() -> Column:
 def product_prices(readings: DataFrame) -> DataFrame:
     """Four mean prices and the weighted price per product and day, to four places."""
     return readings.groupBy(PRODUCT_DAY).agg(
-        *(rounded_ratio(F.sum(price), F.count(price), 4).cast(MONEY).alias(name) for name, price in MEAN_PRICES.items()),
+        *(mean_money(price).alias(name) for name, price in MEAN_PRICES.items()),
         weighted_price().cast(MONEY).alias(WEIGHTED_PRICE),
     )
 

@@ -5,7 +5,7 @@ that finished and goes on with the first that did not; there is no progress reco
 step with the tables.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import reduce
 
@@ -21,6 +21,7 @@ from tallymill.plans.marketplace.revenue import revenue_rank
 from tallymill.plans.marketplace.skus import corrected_readings, live_readings
 from tallymill.plans.marketplace.snapshots import snapshot_increments
 from tallymill.plans.marketplace.units import units_sold_rank
+from tallymill.session import side_by_side
 from tallymill.sources.warehouse import Inputs, Outputs
 
 INPUT_TABLES = ("sku_stats", "product_stats", "products", "stores", "brands")
@@ -41,26 +42,32 @@ def refresh(
     sku_stats, snapshots, products, stores, brands = inputs.read_all(*INPUT_TABLES)
     run = run_date.isoformat()
 
+    def publish(name: str, compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        table = outputs.table(name)
+        return table.read() if table.has(run) else table.replace(compute(*arguments), run)
+
     # Readings have no key by which late ones could be told from known ones, so their copy starts afresh.
-    repaired = replace_range(live_readings(sku_stats), corrected_readings(sku_stats), "extraction_date", backfill)
-    readings = outputs.table(maintenance.READINGS_TABLE).replace(repaired, run)
+    live, corrections = live_readings(sku_stats), corrected_readings(sku_stats)
+    readings = publish(maintenance.READINGS_TABLE, replace_range, live, corrections, "extraction_date", backfill)
+    staged = maintenance.stage_prices(outputs, corrections, backfill, run)
     maintenance.take_new_snapshots(outputs, snapshots, run)
-    snapshots = maintenance.store_prices(outputs, snapshots, readings, backfill, run)
+    snapshots = maintenance.store_prices(outputs, snapshots, staged, backfill, run)
+
     increments = snapshot_increments(snapshots, products, "forward", excluded_days)
     snapshots = maintenance.store_increments(outputs, snapshots, increments, run_date, run)
-    products = outputs.table("tagged_products").replace(tag_gender(products), run)
+    products = publish("tagged_products", tag_gender, products)
 
-    months = categories.product_months(readings, snapshots, reported_products(products, stores, brands))
-    months = outputs.table("product_months").replace(months, run)
-    summaries = {
-        "category_summary": categories.category_summary(months),
-        "hot_product_rank": categories.hot_product_rank(months, run_date),
-        "revenue_rank": revenue_rank(snapshots, products, stores, brands),
-        "units_sold_rank": units_sold_rank(snapshots, products, stores, brands),
-    }
-    published = {name: outputs.table(name).replace(rows, run) for name, rows in summaries.items()}
-    outputs.table("category_summary_copy").replace(published["category_summary"], run)
-    return reduce(DataFrame.unionByName, (_control_total(name, rows) for name, rows in published.items()))
+    reported = reported_products(products, stores, brands)
+    months = publish("product_months", categories.product_months, readings, snapshots, reported)
+    summary, *_ = side_by_side(
+        inputs.spark,
+        lambda: publish("category_summary", categories.category_summary, months),
+        lambda: publish("hot_product_rank", categories.hot_product_rank, months, run_date),
+        lambda: publish("revenue_rank", revenue_rank, snapshots, products, stores, brands),
+        lambda: publish("units_sold_rank", units_sold_rank, snapshots, products, stores, brands),
+    )
+    outputs.table("category_summary_copy").replace(summary, run)
+    return reduce(DataFrame.unionByName, (_control_total(name, outputs.table(name).read()) for name in CONTROL_TOTALS))
 
 
 def _control_total(name: str, rows: DataFrame) -> DataFrame:

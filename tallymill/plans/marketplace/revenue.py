@@ -1,14 +1,12 @@
 """Brand rankings by revenue, at list prices (``Original``) and at paid prices (``Discount``)."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import month_of, quarter_label, quarter_number
 from tallymill.functions.numeric import MONEY_TOTAL, ratio, rounded_ratio
-from tallymill.operators import sizing
 from tallymill.operators.mutations import update_where
 from tallymill.operators.ranking import dense_rank
 from tallymill.operators.reshape import unpivot, with_subtotal
@@ -20,25 +18,20 @@ ALL_STORE_TYPES = "all_brand"
 # Each kind of revenue, and the stored price that values the units sold for it.
 REVENUES = {"revenue_ori": "avg_price", "revenue_dis": WEIGHTED_PRICE}
 
-MONTHLY_COLUMNS = ["brand", "store_type", "brand_id", "date", "revenue", "rank", "type", "rank_change", "revenue_growth"]
+MONTHLY_COLUMNS = [
+    "brand",
+    "store_type",
+    "brand_id",
+    "date",
+    "revenue",
+    "rank",
+    "type",
+    "rank_change",
+    "revenue_growth",
+]
 QUARTERLY_MEASURES = ["quarterly_revenue", "quarterly_rank", "quarterly_rank_change", "quarterly_revenue_growth"]
 
 
-@dataclass(frozen=True)
-class RankRules:
-    """The defaults are the rules of the published table; each field switches off one oddity of it."""
-
-    # An unknown revenue takes rank 1.
-    nulls_first: bool = True
-    # A change of rank is measured from last month's Original rank, for both price bases.
-    change_from_original: bool = True
-    # Monthly growth is relative to this month's revenue, not last month's.
-    growth_over_current: bool = True
-
-
-PUBLISHED_RULES = RankRules()
-
-
 def store_day_revenue(
     snapshots: DataFrame,
     products: DataFrame,
@@ -58,11 +51,14 @@ def store_day_revenue(
 
 
 def monthly_revenue_rank(
-    snapshots: DataFrame, products: DataFrame, stores: DataFrame, brands: DataFrame, rules: RankRules = PUBLISHED_RULES
+    snapshots: DataFrame, products: DataFrame, stores: DataFrame, brands: DataFrame, corrected: bool = False
 ) -> DataFrame:
     """Included brands ranked per month and store type, and over all store types, on both price bases.
 
     ``Original`` rows show growth to two places, ``Discount`` rows revenue; ranks use exact values.
+    The published table has three oddities, which ``corrected`` removes: an unknown revenue ranks
+    first, both price bases measure their rank change from the previous ``Original`` rank, and
+    growth is relative to this month's revenue instead of the previous one.
     """
     months = with_subtotal(
         _brand_days(store_day_revenue(snapshots, products, stores, brands)),
@@ -71,11 +67,8 @@ def monthly_revenue_rank(
         ALL_STORE_TYPES,
         {name: F.sum(name) for name in REVENUES},
     )
-    few_brands = sizing.is_small(brands)
     for name in REVENUES:
-        months = dense_rank(
-            months, ["date", "store_type"], name, f"{name}_rank", nulls_first=rules.nulls_first, small_groups=few_brands
-        )
+        months = dense_rank(months, ["date", "store_type"], name, f"{name}_rank", nulls_first=not corrected)
     compared = [*REVENUES, *(f"{name}_rank" for name in REVENUES)]
     months = months.withColumns(
         {f"previous_{name}": previous_or_own(name, ["brand_id", "store_type"], "date") for name in compared}
@@ -83,8 +76,8 @@ def monthly_revenue_rank(
 
     def basis(name: str, round_revenue: bool, round_growth: bool) -> dict[str, Column]:
         revenue, before = F.col(name), F.col(f"previous_{name}")
-        rank_before = F.col(f"previous_{'revenue_ori' if rules.change_from_original else name}_rank")
-        base = revenue if rules.growth_over_current else before
+        rank_before = F.col(f"previous_{name if corrected else 'revenue_ori'}_rank")
+        base = before if corrected else revenue
         growth = rounded_ratio(revenue - before, base, 2) if round_growth else ratio(revenue - before, base)
         return {
             "revenue": _to_cents(revenue) if round_revenue else revenue,
@@ -101,7 +94,7 @@ def monthly_revenue_rank(
 
 
 def revenue_rank(
-    snapshots: DataFrame, products: DataFrame, stores: DataFrame, brands: DataFrame, rules: RankRules = PUBLISHED_RULES
+    snapshots: DataFrame, products: DataFrame, stores: DataFrame, brands: DataFrame, corrected: bool = False
 ) -> DataFrame:
     """``monthly_revenue_rank`` with the quarter's revenue, rank and movement on each of its months.
 
@@ -111,18 +104,12 @@ def revenue_rank(
     """
     series = ["brand_id", "store_type", "type"]
     quarters = (
-        monthly_revenue_rank(snapshots, products, stores, brands, rules)
+        monthly_revenue_rank(snapshots, products, stores, brands, corrected)
         .withColumn("quarter_number", quarter_number("date"))
         .withColumn("quarterly_revenue", F.sum("revenue").over(Window.partitionBy(*series, "quarter_number")))
     )
-    ranked = dense_rank(
-        quarters,
-        ["store_type", "type", "quarter_number"],
-        "quarterly_revenue",
-        "quarterly_rank",
-        nulls_first=rules.nulls_first,
-        small_groups=sizing.is_small(brands),
-    )
+    board = ["store_type", "type", "quarter_number"]
+    ranked = dense_rank(quarters, board, "quarterly_revenue", "quarterly_rank", nulls_first=not corrected)
     revenue_before = previous_period_or_own("quarterly_revenue", series, "quarter_number")
     rank_before = previous_period_or_own("quarterly_rank", series, "quarter_number")
     moved = ranked.withColumns(
@@ -152,7 +139,7 @@ def repricing_impact(
         .agg(*(F.sum(name).alias(name) for name in revenues))
     )
     for name in revenues:
-        months = dense_rank(months, ["date"], name, f"rank_{name}", small_groups=sizing.is_small(brands))
+        months = dense_rank(months, ["date"], name, f"rank_{name}")
     shown = months.select(
         "brand_id",
         "date",

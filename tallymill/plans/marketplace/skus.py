@@ -1,15 +1,15 @@
 """SKU readings: their editions, repeats and corrections, and the prices of single SKUs.
 
-The table has no key and one product can hold much of it, so readings are always reduced by an
-aggregate before any window or join sees them.
+The table has no key and one product can hold much of it, so a window sees readings only after an
+aggregate has reduced them or their hot keys have been set aside.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.dedupe import greatest_row
-from tallymill.operators.joins import join_skewed, with_group_totals
 from tallymill.operators.mutations import upsert
+from tallymill.operators.skew import Lane, by_lane
 
 SKU = ["product_id", "sku_id"]
 SKU_DAY = [*SKU, "extraction_date"]
@@ -45,10 +45,13 @@ def merge_corrections(target: DataFrame, corrections: DataFrame) -> DataFrame:
 def cheapest_skus(readings: DataFrame) -> DataFrame:
     """All SKUs that share their product's lowest paid price of a day."""
     priced = _paid_prices(readings)
-    lowest = priced.groupBy(PRODUCT_DAY).agg(F.min("price").alias("lowest"))
-    cheapest = join_skewed(priced, lowest, PRODUCT_DAY).filter(F.col("price") <= F.col("lowest"))
-    tied = cheapest.select(*PRODUCT_DAY, "sku_id", "price").distinct()
-    return with_group_totals(tied, PRODUCT_DAY, {"tied_skus": F.count("*")})
+
+    def tied_at_lowest(lane: Lane) -> DataFrame:
+        cheapest = lane.with_totals(priced, {"lowest": F.min("price")}).filter(F.col("price") == F.col("lowest"))
+        tied = cheapest.select(*PRODUCT_DAY, "sku_id", "price").distinct()
+        return lane.with_totals(tied, {"tied_skus": F.count("*")})
+
+    return by_lane(priced, PRODUCT_DAY, tied_at_lowest)
 
 
 def price_spells(readings: DataFrame) -> DataFrame:

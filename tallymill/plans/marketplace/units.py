@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import month_of, quarter_label, quarter_number
 from tallymill.functions.text import double_apostrophes
-from tallymill.operators import sizing
 from tallymill.operators.dedupe import first_rows
 from tallymill.operators.ranking import dense_rank
 from tallymill.operators.reshape import unpivot
@@ -17,17 +16,12 @@ SERIES = ["store_id", "store_type"]
 
 
 def monthly_units_rank(
-    snapshots: DataFrame,
-    products: DataFrame,
-    stores: DataFrame,
-    brands: DataFrame,
-    *,
-    nulls_first: bool = True,
-    escape_quotes: bool = True,
+    snapshots: DataFrame, products: DataFrame, stores: DataFrame, brands: DataFrame, corrected: bool = False
 ) -> DataFrame:
     """Tracked stores ranked per month within their store type, and brand totals ranked as type ``all``.
 
-    As published, unknown sales rank first and apostrophes in the brand are doubled.
+    As published, unknown sales rank first and apostrophes in the brand are doubled. ``corrected``
+    ranks them last and leaves names alone.
     """
     store_months = (
         with_store(snapshots, products)
@@ -44,18 +38,11 @@ def monthly_units_rank(
         unpivot(store_months, "level", levels)
         .groupBy(F.col("seller").alias("store_id"), F.col("seller_type").alias("store_type"), "brand_id", "date")
         .agg(
-            (double_apostrophes(name) if escape_quotes else name).alias("brand"),
+            (name if corrected else double_apostrophes(name)).alias("brand"),
             F.sum("units").alias("monthly_unit_sold"),
         )
     )
-    ranked = dense_rank(
-        months,
-        ["date", "store_type"],
-        "monthly_unit_sold",
-        "monthly_rank",
-        nulls_first=nulls_first,
-        small_groups=sizing.is_small(stores),
-    )
+    ranked = dense_rank(months, ["date", "store_type"], "monthly_unit_sold", "monthly_rank", nulls_first=not corrected)
     return ranked.select(
         *SERIES,
         "brand_id",
@@ -69,34 +56,20 @@ def monthly_units_rank(
 
 
 def units_sold_rank(
-    snapshots: DataFrame,
-    products: DataFrame,
-    stores: DataFrame,
-    brands: DataFrame,
-    *,
-    nulls_first: bool = True,
-    escape_quotes: bool = True,
-    per_quarter: bool = False,
+    snapshots: DataFrame, products: DataFrame, stores: DataFrame, brands: DataFrame, corrected: bool = False
 ) -> DataFrame:
     """``monthly_units_rank`` with the quarter's units, rank and rank change on each of its months.
 
     As published, the quarterly change compares neighbouring months, so it shows only on the first
-    month of a quarter; ``per_quarter`` repeats it on all. A store without a type has no quarterly units.
+    month of a quarter; ``corrected`` repeats it on all. A store without a type has no quarterly units.
     """
-    months = monthly_units_rank(snapshots, products, stores, brands, nulls_first=nulls_first, escape_quotes=escape_quotes)
+    months = monthly_units_rank(snapshots, products, stores, brands, corrected)
     units = F.sum("monthly_unit_sold").over(Window.partitionBy(*SERIES, "quarter"))
-    quarters = months.withColumns(
-        {"quarterly_unit_sold": F.when(F.col("store_type").isNotNull(), units), "quarter_number": quarter_number("date")}
-    )
-    ranked = dense_rank(
-        quarters,
-        ["store_type", "quarter"],
-        "quarterly_unit_sold",
-        "quarterly_rank",
-        nulls_first=nulls_first,
-        small_groups=sizing.is_small(stores),
-    )
-    if per_quarter:
+    quarters = months.withColumn("quarterly_unit_sold", F.when(F.col("store_type").isNotNull(), units))
+    quarters = quarters.withColumn("quarter_number", quarter_number("date"))
+    board = ["store_type", "quarter"]
+    ranked = dense_rank(quarters, board, "quarterly_unit_sold", "quarterly_rank", nulls_first=not corrected)
+    if corrected:
         rank_before = previous_period_or_own("quarterly_rank", SERIES, "quarter_number")
     else:
         rank_before = previous_or_own("quarterly_rank", SERIES, "date")

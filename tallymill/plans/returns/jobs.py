@@ -46,7 +46,7 @@ def portfolio_weights(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def portfolio_performance(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mean and volatility of each portfolio's weighted monthly return."""
-    return portfolios.portfolio_performance(portfolio_weights(spark, input_dir), _returns(spark, input_dir))
+    return portfolios.portfolio_performance(*Inputs(spark, input_dir).read_all("holdings", "asset_returns"))
 
 
 def _returns(spark: SparkSession, input_dir: str) -> DataFrame:

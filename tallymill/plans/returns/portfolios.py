@@ -1,10 +1,12 @@
 """Weights and performance of any number of portfolios."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import percent_half_even
-from tallymill.operators.joins import join_skewed, with_group_totals
+from tallymill.operators.skew import Lane, by_lane, join_skewed
 from tallymill.plans.returns.assets import observed
 
 _MONTHS = {number: f"month_{number}" for number in range(1, 13)}
@@ -12,50 +14,49 @@ _MONTHS = {number: f"month_{number}" for number in range(1, 13)}
 
 def portfolio_weights(holdings: DataFrame) -> DataFrame:
     """Sum ``amount`` per portfolio and asset, and give its percentage of the portfolio to two places."""
-    positions = holdings.groupBy("portfolio_id", "asset").agg(F.sum("amount").alias("amount"))
-    return with_group_totals(positions, ["portfolio_id"], {"total": F.sum("amount")}).select(
-        "portfolio_id",
-        "asset",
-        "amount",
-        percent_half_even(F.col("amount"), F.col("total")).cast("decimal(5,2)").alias("weight_pct"),
-    )
+    return by_lane(holdings, ["portfolio_id"], lambda lane: _positions(lane, holdings)).drop("holdings")
 
 
-def portfolio_performance(weights: DataFrame, returns: DataFrame) -> DataFrame:
-    """Mean and volatility of each portfolio's weighted monthly return, in percent.
+def portfolio_performance(holdings: DataFrame, returns: DataFrame) -> DataFrame:
+    """Mean and volatility of each portfolio's monthly return at its ``portfolio_weights``, in percent.
 
     A month counts only if every held asset has a return in it. Returns are laid out as one row per
     asset and year with a column per month, which makes the join and its shuffle twelve times
     shorter. A gap is NaN there, so that it spoils the sum for that month.
     """
-    gap = F.lit(float("nan"))
+    month = F.month("month_start")
     asset_years = (
         observed(returns)
         .groupBy("asset", F.year("month_start").alias("year"))
-        .agg(
-            *(
-                F.max(F.when(F.month("month_start") == number, F.col("ret"))).alias(name)
-                for number, name in _MONTHS.items()
-            )
-        )
+        .agg(*(F.max(F.when(month == number, F.col("ret"))).alias(name) for number, name in _MONTHS.items()))
+    )
+    positions = by_lane(holdings, ["portfolio_id"], lambda lane: _positions(lane, holdings)).select(
+        "portfolio_id", "holdings", "asset", F.col("weight_pct").cast("double").alias("weight")
     )
-    positions = weights.select("portfolio_id", "asset", F.col("weight_pct").cast("double").alias("weight"))
     portfolio_years = (
-        join_skewed(positions, asset_years, ["asset"])
-        .groupBy("portfolio_id", "year")
+        join_skewed(positions, asset_years, ["asset"], "left", probe=holdings)
+        .groupBy("portfolio_id", "holdings", "year")
         .agg(
-            F.count("*").alias("holdings"),
-            *(F.sum(F.coalesce(name, gap) * F.col("weight")).alias(name) for name in _MONTHS.values()),
+            (F.count("*") == F.col("holdings")).alias("has_all_assets"),
+            *(F.sum(F.coalesce(name, F.lit(math.nan)) * F.col("weight")).alias(name) for name in _MONTHS.values()),
         )
     )
-    sizes = positions.groupBy("portfolio_id").agg(F.count("*").alias("holdings"))
-    # Matching on the number of holdings leaves out the years in which an asset has no row at all.
-    monthly = sizes.join(portfolio_years, ["portfolio_id", "holdings"], "left").select(
-        "portfolio_id", "holdings", F.explode(F.array(*_MONTHS.values())).alias("percent")
-    )
+    monthly = F.explode_outer(F.when(F.col("has_all_assets"), F.array(*_MONTHS.values())))
     percent = F.when(~F.isnan("percent"), F.col("percent"))
-    return monthly.groupBy("portfolio_id", "holdings").agg(
-        F.count(percent).alias("months"),
-        F.bround(F.avg(percent), 2).alias("mean_pct"),
-        F.bround(F.stddev_samp(percent), 2).alias("volatility_pct"),
+    return (
+        portfolio_years.withColumn("percent", monthly)
+        .groupBy("portfolio_id", "holdings")
+        .agg(
+            F.count(percent).alias("months"),
+            F.bround(F.avg(percent), 2).alias("mean_pct"),
+            F.bround(F.stddev_samp(percent), 2).alias("volatility_pct"),
+        )
     )
+
+
+def _positions(lane: Lane, holdings: DataFrame) -> DataFrame:
+    """One row per portfolio and asset, with its weight and the portfolio's number of ``holdings``."""
+    amounts = lane.gather(holdings).groupBy("portfolio_id", "asset").agg(F.sum("amount").alias("amount"))
+    weight = percent_half_even(F.col("amount"), F.col("total")).cast("decimal(5,2)")
+    totals = {"total": F.sum("amount"), "holdings": F.count("*")}
+    return lane.with_totals(amounts, totals).withColumn("weight_pct", weight).drop("total")

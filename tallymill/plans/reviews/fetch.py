@@ -119,4 +119,5 @@ def _call(requests: DataFrame, service: ReviewService) -> DataFrame:
     )
     # A task gets one answer at a time, so the moment and the task make an id that is unique and rising.
     moment = F.timestamp_diff("MICROSECOND", midnight(_ID_EPOCH), F.col("fetched_at"))
-    return answers.withColumn("response_id", F.coalesce("response_id", moment * MAX_CONCURRENCY + F.spark_partition_id()))
+    new_id = moment * MAX_CONCURRENCY + F.spark_partition_id()
+    return answers.withColumn("response_id", F.coalesce("response_id", new_id))

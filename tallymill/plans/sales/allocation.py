@@ -1,17 +1,18 @@
 """Spreading the discount and tax of an invoice header over its lines.
 
-An invoice can have any number of lines, so its totals come from aggregates that are joined back,
-never from a window that would gather the lines in one task.
+For ordinary invoices all steps share one shuffle by invoice. An invoice with a large share of all
+lines takes the hot lane instead, where its lines never meet in one task.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import day_of
-from tallymill.functions.numeric import null_to_zero, parse_number, ratio
-from tallymill.operators.joins import join_skewed, with_group_totals
+from tallymill.functions.numeric import MONEY, null_to_zero, parse_number, ratio
+from tallymill.operators.skew import Lane, by_lane
 
-HEADER_COLUMNS = ["invoice_id", "invoice_date", "owner", "grand_total", "invoice_tax", "custom_canceled_invoice"]
+INVOICE = ["invoice_id"]
+HEADER_COLUMNS = [*INVOICE, "invoice_date", "owner", "grand_total", "invoice_tax", "custom_canceled_invoice"]
 LINE_COLUMNS = ["product", "product_category", "product_price", "quantity"]
 
 
@@ -36,55 +37,21 @@ def allocate_discount(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     out if its discount is unreadable, or if it has one and no such line. For shares that always
     add up, see ``balanced_allocation``.
     """
-    bases = (
-        lines.filter(F.col("discount") == 0)
-        .groupBy("invoice_id")
-        .agg(F.sum("quantity").alias("basis"), F.count("*").alias("basis_lines"))
-    )
-    headers = (
-        invoice_headers(invoices)
-        .filter(F.col("invoice_discount").isNotNull())
-        .join(bases, "invoice_id", "left")
-        .filter((F.col("invoice_discount") == 0) | (F.col("basis_lines") > 0))
-    )
-    sold = lines.filter(F.col("product").isNotNull()).select(
-        "invoice_id",
-        F.col("product.product_name").alias("product"),
-        F.col("product.product_category").alias("product_category"),
-        F.col("list_price").alias("product_price"),
-        "quantity",
-        F.col("tax").alias("product_tax"),
-        "total_after_discount",
-        F.col("discount").alias("product_discount"),
-    )
-    discount = _own_or_share("product_discount", "invoice_discount", "basis")
-    return (
-        join_skewed(sold, headers, ["invoice_id"])
-        .select(*HEADER_COLUMNS, *LINE_COLUMNS, "product_tax", "total_after_discount", discount.alias("discount"))
-        .distinct()
-    )
+    return by_lane(lines, INVOICE, lambda lane: _discounted(lane, invoices, lines))
 
 
-def allocate_tax(discounted: DataFrame) -> DataFrame:
-    """Give the lines of ``allocate_discount`` their own tax or their share of the header's.
+def allocate_tax(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of ``allocate_discount``, each with its own tax or its share of the header's.
 
-    Invoices without a header tax drop out. Lines of an invoice that are then alike merge into one.
+    Invoices whose header tax is null drop out. Lines of an invoice that are then alike merge into one.
     """
-    taxable = discounted.filter(F.col("invoice_tax").isNotNull())
-    tax = _own_or_share("product_tax", "invoice_tax", "basis")
-    return (
-        with_group_totals(taxable, ["invoice_id"], {"basis": F.sum("quantity")})
-        .select(*HEADER_COLUMNS, *LINE_COLUMNS, "discount", tax.alias("tax"))
-        .distinct()
-    )
+    return by_lane(lines, INVOICE, lambda lane: _taxed(lane, _discounted(lane, invoices, lines)))
 
 
 def sales_lines(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    """The allocated lines with their value ``without_tax`` and ``with_tax``."""
+    """The lines of ``allocate_tax`` with their value ``without_tax`` and ``with_tax``."""
     net = (F.col("product_price") * F.col("quantity")).cast("double") - F.col("discount")
-    return allocate_tax(allocate_discount(invoices, lines)).withColumns(
-        {"without_tax": net, "with_tax": net + F.col("tax")}
-    )
+    return allocate_tax(invoices, lines).withColumns({"without_tax": net, "with_tax": net + F.col("tax")})
 
 
 def balanced_allocation(invoices: DataFrame, lines: DataFrame) -> DataFrame:
@@ -92,10 +59,13 @@ def balanced_allocation(invoices: DataFrame, lines: DataFrame) -> DataFrame:
 
     Lines weigh by quantity, or equally where the invoice's quantities sum to zero.
     """
-    sizes = lines.groupBy("invoice_id").agg(F.sum("quantity").alias("basis"), F.count("*").alias("lines"))
-    headers = invoice_headers(invoices).join(sizes, "invoice_id")
+
+    def with_invoice(lane: Lane) -> DataFrame:
+        sized = lane.with_totals(lines, {"basis": F.sum("quantity"), "lines": F.count("*")})
+        return lane.join(sized, invoice_headers(invoices))
+
     weight = F.coalesce(ratio(null_to_zero("quantity"), F.col("basis")), 1 / F.col("lines"))
-    return join_skewed(lines, headers, ["invoice_id"]).select(
+    return by_lane(lines, INVOICE, with_invoice).select(
         "invoice_id",
         "product_id",
         "quantity",
@@ -104,7 +74,37 @@ def balanced_allocation(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _own_or_share(own: str, header: str, basis: str) -> Column:
-    """A line's own amount where the header's is zero, else the header's in proportion to quantity."""
-    share = ratio(F.col(header) * F.col("quantity"), F.col(basis))
+def _discounted(lane: Lane, invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    undiscounted = F.col("discount") == 0
+    basis = F.sum(F.when(undiscounted, F.coalesce("quantity", F.lit(0).cast(MONEY))))
+    invoiced = lane.join(lane.with_totals(lines, {"basis": basis}), invoice_headers(invoices))
+    can_allocate = (F.col("invoice_discount") == 0) | ((F.col("invoice_discount") != 0) & F.col("basis").isNotNull())
+    return (
+        invoiced.filter(F.col("product").isNotNull() & can_allocate)
+        .select(
+            *HEADER_COLUMNS,
+            F.col("product.product_name").alias("product"),
+            F.col("product.product_category").alias("product_category"),
+            F.col("list_price").alias("product_price"),
+            "quantity",
+            F.col("tax").alias("product_tax"),
+            "total_after_discount",
+            _own_or_share("discount", "invoice_discount").alias("discount"),
+        )
+        .distinct()
+    )
+
+
+def _taxed(lane: Lane, discounted: DataFrame) -> DataFrame:
+    taxable = discounted.filter(F.col("invoice_tax").isNotNull())
+    return (
+        lane.with_totals(taxable, {"basis": F.sum("quantity")})
+        .select(*HEADER_COLUMNS, *LINE_COLUMNS, "discount", _own_or_share("product_tax", "invoice_tax").alias("tax"))
+        .distinct()
+    )
+
+
+def _own_or_share(own: str, header: str) -> Column:
+    """A line's own amount where the header's is zero, else the header's times quantity over ``basis``."""
+    share = ratio(F.col(header).cast("double") * F.col("quantity"), F.col("basis"))
     return F.when(F.col(header) == 0, F.col(own).cast("double")).otherwise(share)

@@ -23,7 +23,7 @@ def allocate_discount(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def allocate_tax(spark: SparkSession, input_dir: str) -> DataFrame:
     """The sold lines with their discount and tax, still traceable to their invoice."""
-    return allocation.allocate_tax(allocate_discount(spark, input_dir))
+    return allocation.allocate_tax(*_invoices_and_lines(spark, input_dir))
 
 
 def balanced_invoice_allocation(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,14 +1,18 @@
-"""Spark sessions with settings that suit the jobs. No result depends on them."""
+"""Spark sessions with settings that suit the jobs. No result depends on the settings."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when that costs a later aggregate its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default of 100 generated classes is less than one of the larger jobs needs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -29,3 +33,13 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         "spark.ui.showConsoleProgress": "false",
     }
     return get_session(settings={**local, **(settings or {})})
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent writes at the same time, so that the small stages of one leave no cores idle.
+
+    All steps have ended when this returns or raises.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
