@@ -6,10 +6,10 @@ no installation.
 
 import logging
 import sys
-import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from time import sleep
 from typing import Any, NamedTuple
 from urllib import error, parse, request
 
@@ -84,7 +84,7 @@ def ask(wanted: Mapping[str, Any], fetch: Fetch, attempts: int, pause_seconds: f
     """Call the service until it says 200 or the attempts run out. A call that raises is a failed attempt."""
     for attempt in range(1, attempts + 1):
         if pause_seconds:
-            time.sleep(pause_seconds)
+            sleep(pause_seconds)
         try:
             answer = fetch(wanted, attempt)
         except Exception as failure:

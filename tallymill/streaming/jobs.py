@@ -114,4 +114,4 @@ def stream_first_reviews(
 
     last_pages = archive.stream(files_per_batch).filter(F.col("page_num").isNotNull())
     reviews = stamp_reviews(explode_reviews(last_pages), run_date)
-    return sinks.merge_into(reviews, outputs, "current_first_reviews", first_of_waiting).select(*REVIEW_TABLE)
+    return sinks.merge_into(reviews, outputs, "waiting_first_reviews", first_of_waiting).select(*REVIEW_TABLE)
