@@ -50,11 +50,12 @@ def learned_gender_tags(products: DataFrame, test_from: date = TEST_FROM) -> Dat
 
 
 def _terms() -> Column:
-    """The category and every pair of adjacent letters, as Chinese has no spaces between words.
+    """The category and every pair of adjacent letters, as Chinese has no spaces between words."""
+    pairs = F.regexp_extract_all(_blanked("product_name", "product_details"), F.lit(r"(?=(\p{L}\p{L}))"), 1)
+    return F.array_append(pairs, F.concat(F.lit("category:"), _blanked("category")))
 
-    The tagging keywords are blanked first: the products that need a guess contain none of them.
-    """
+
+def _blanked(*texts: str) -> Column:
+    """Texts without the tagging keywords, since the products that need a guess contain none of them."""
     keywords = [word for audience in AUDIENCES for word in audience.keywords + audience.detail_keywords]
-    text = F.regexp_replace(F.concat_ws(" ", "product_name", "product_details"), "|".join(keywords), " ")
-    pairs = F.regexp_extract_all(text, F.lit(r"(?=(\p{L}\p{L}))"), 1)
-    return F.array_append(pairs, F.concat_ws(":", F.lit("category"), "category"))
+    return F.regexp_replace(F.concat_ws(" ", *texts), "|".join(keywords), " ")

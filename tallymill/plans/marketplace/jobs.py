@@ -77,14 +77,11 @@ def price_backfill(
 
 
 def upsert_sku_corrections(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge corrected promotion prices into a table of one reading per SKU and day, deleting nothing.
-
-    ``action`` compares a row with the live readings, so it too stays the same when the job is run again.
-    """
+    """Merge corrected promotion prices into a table of one reading per SKU and day, deleting nothing."""
     sku_stats, table = Inputs(spark, input_dir).read("sku_stats"), Outputs(spark, output_dir).table("corrected_skus")
     live = skus.dedupe_readings(skus.live_readings(sku_stats)).drop("readings")
     corrections = skus.dedupe_readings(skus.corrected_readings(sku_stats)).drop("readings")
-    return table.replace(skus.merge_corrections(live, corrections))
+    return table.replace(skus.merge_corrections(table.read_or(live.withColumn("action", F.lit("kept"))), corrections))
 
 
 def apply_increments(

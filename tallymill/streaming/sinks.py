@@ -5,8 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallymill.sources.tables import Table
 from tallymill.sources.warehouse import Outputs
 
+Fold = Callable[[DataFrame], DataFrame]
+
 # Appended batches that a merged table may hold before they are folded into one version.
 MAX_UNFOLDED_BATCHES = 8
 
@@ -37,9 +40,7 @@ def replace_with(aggregate: DataFrame, outputs: Outputs, name: str) -> DataFrame
     return table.read() if table.exists() else no_rows(aggregate)
 
 
-def merge_into(
-    stream: DataFrame, outputs: Outputs, name: str, fold: Callable[[DataFrame], DataFrame], output_mode: str = "append"
-) -> DataFrame:
+def merge_into(stream: DataFrame, outputs: Outputs, name: str, fold: Fold, output_mode: str = "append") -> DataFrame:
     """Keep a table equal to ``fold`` of all rows that a stream has produced, and return it.
 
     ``fold`` reduces rows to one per key, keeps their columns, and gives the same result when part
@@ -59,6 +60,11 @@ def merge_into(
             table.append(fold(batch), label)
 
     drain(stream.writeStream.outputMode(output_mode).foreachBatch(merge), outputs, name)
-    if not table.exists():
-        return fold(no_rows(stream))
-    return table.read() if len(table.live_versions()) == 1 else fold(table.read())
+    return read_merged(table, fold) if table.exists() else fold(no_rows(stream))
+
+
+def read_merged(table: Table, fold: Fold) -> DataFrame:
+    """The rows of a table kept by ``merge_into``, one per key."""
+    versions = table.live_versions()
+    rows = table.read(as_of=versions[-1].number)
+    return rows if len(versions) == 1 else fold(rows)
