@@ -93,12 +93,12 @@ def hot_product_rank(
 
 def brand_category_share(months: DataFrame) -> DataFrame:
     """Each brand's share of a category's monthly revenue, and its share in the calendar month before."""
-    revenues = (
+    revenues = sizing.measured(
         months.filter(F.col("revenue").isNotNull())
         .groupBy("category", F.col("date").alias("month"), "brand_id")
         .agg(F.sum("revenue").alias("revenue"))
     )
-    totalled = with_group_totals(sizing.measured(revenues), ["category", "month"], {"category_revenue": F.sum("revenue")})
+    totalled = with_group_totals(revenues, ["category", "month"], {"category_revenue": F.sum("revenue")})
     shares = totalled.withColumn("share", ratio(F.col("revenue"), F.col("category_revenue")))
     series = ["category", "brand_id"]
     follows_directly = previous("month", series, "month") == F.add_months("month", -1)

@@ -6,7 +6,8 @@ WITH owners AS (
     QUALIFY brand_id = min(brand_id) OVER (PARTITION BY store_id)
 ),
 sales AS (
-    SELECT store_id, store_type, owners.brand_id, name, date_trunc('month', extraction_date)::DATE AS date, increment_sale
+    SELECT
+        store_id, store_type, owners.brand_id, name, date_trunc('month', extraction_date)::DATE AS date, increment_sale
     FROM product_stats
     JOIN products USING (product_id)
     JOIN stores USING (store_id)

@@ -5,4 +5,5 @@ WITH fixed AS (
 )
 SELECT * FROM fixed SEMI JOIN product_stats USING (product_id, extraction_date)
 UNION ALL BY NAME
-SELECT product_id, extraction_date, COLUMNS('price') FROM product_stats ANTI JOIN fixed USING (product_id, extraction_date)
+SELECT product_id, extraction_date, COLUMNS('price')
+FROM product_stats ANTI JOIN fixed USING (product_id, extraction_date)

@@ -3,7 +3,8 @@ WITH calls AS (
     FROM (SELECT DISTINCT * FROM review_responses)
 ),
 answers AS (
-    SELECT DISTINCT ON (calls.product_id, page_num) calls.product_id, page_num, response_id, attempt, outcome, total_page
+    SELECT DISTINCT ON (calls.product_id, page_num)
+        calls.product_id, page_num, response_id, attempt, outcome, total_page
     FROM calls JOIN ${triage_responses} USING (response_id)
     WHERE http_status = 200 AND attempt <= 5
     ORDER BY attempt

@@ -35,6 +35,10 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     return get_session(settings={**local, **(settings or {})})
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
     """Run independent writes at the same time, so that the small stages of one leave no cores idle.
 

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallymill.session import is_single_machine
 from tallymill.sources.tables import Table
 from tallymill.sources.warehouse import Outputs
 
@@ -17,7 +18,7 @@ MAX_UNFOLDED_BATCHES = 8
 def drain(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
     """Process all files that have arrived, going on from the checkpoint kept under ``name``."""
     checkpoint = outputs.path("checkpoints", name)
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = _start(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True), outputs.spark)
     try:
         query.awaitTermination()
     finally:
@@ -68,3 +69,20 @@ def read_merged(table: Table, fold: Fold) -> DataFrame:
     versions = table.live_versions()
     rows = table.read(as_of=versions[-1].number)
     return rows if len(versions) == 1 else fold(rows)
+
+
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a stream; on a single machine, with no more state partitions than there are cores.
+
+    Spark never merges state partitions, and each one writes files in every batch. A stream copies
+    the session's settings as it starts, so the session gets its own value back at once.
+    """
+    if not is_single_machine(spark):
+        return writer.start()
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(setting, configured)

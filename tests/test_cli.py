@@ -7,6 +7,8 @@ from tallymill.functions.dates import DateRange
 from tallymill.sources.warehouse import Outputs
 from tests.support import assert_same
 
+JANUARY = DateRange(date(2022, 1, 1), date(2022, 1, 31))
+
 
 @pytest.fixture
 def run(spark, tiny_sample, monkeypatch):
@@ -24,7 +26,7 @@ def test_without_an_output_folder_the_result_is_shown(run, capsys):
     [
         ("rolling_risk", "--months 3 --benchmark IDX_TECH", {"months": 3, "benchmark": "IDX_TECH"}),
         ("snapshot_increments", "--direction forward --excluded-days", {"direction": "forward", "excluded_days": []}),
-        ("backfill_rank_impact", "--days 2022-01-01..2022-01-31", {"days": DateRange(date(2022, 1, 1), date(2022, 1, 31))}),
+        ("backfill_rank_impact", "--days 2022-01-01..2022-01-31", {"days": JANUARY}),
         ("hot_product_rank", "--run-date 2021-03-09 --corrected", {"run_date": date(2021, 3, 9), "corrected": True}),
     ],
 )

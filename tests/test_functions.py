@@ -26,19 +26,23 @@ def assert_maps(function, cases: dict) -> None:
 
 def test_rounded_ratio_is_exact():
     chance = random.Random(1)
-    pairs = [(Decimal(chance.randint(-(10**7), 10**7)).scaleb(-3), chance.choice([-8, 2, 3, 40, 997])) for _ in range(500)]
+    amounts = [Decimal(chance.randint(-(10**7), 10**7)).scaleb(-3) for _ in range(500)]
+    pairs = [(amount, chance.choice([-8, 2, 3, 40, 997])) for amount in amounts]
     pairs += [(Decimal("1.005"), 1), (Decimal("-1.005"), 1), (Decimal(49_999_999), 10**10), (Decimal(10**24), 7)]
     got = evaluate(lambda a, b: numeric.rounded_ratio(a, b, 2), "a decimal(38,6), b bigint", pairs)
     assert got == [(a / b).quantize(Decimal("0.01"), ROUND_HALF_UP) for a, b in pairs]
 
 
-@pytest.mark.parametrize("divide", [numeric.ratio, numeric.percent_half_even, lambda a, b: numeric.rounded_ratio(a, b, 2)])
+@pytest.mark.parametrize(
+    "divide", [numeric.ratio, numeric.percent_half_even, lambda a, b: numeric.rounded_ratio(a, b, 2)]
+)
 def test_division_by_zero_or_null_gives_null(divide):
     assert evaluate(divide, "a bigint, b bigint", [(1, 0), (0, 0), (None, 1), (1, None)]) == [None] * 4
 
 
 def test_percent_half_even_is_exact():
-    pairs = [(1, 800), (3, 800), (-1, 800), (-3, 800), (1, 3), (2, 3), (5, -8), (10**15, 8 * 10**17), (2**62, 2**63 - 1)]
+    pairs = [(1, 800), (3, 800), (-1, 800), (-3, 800), (1, 3), (2, 3), (5, -8)]
+    pairs += [(10**15, 8 * 10**17), (2**62, 2**63 - 1)]
     got = evaluate(numeric.percent_half_even, "part bigint, whole bigint", pairs)
     assert got == [(Decimal(100 * a) / b).quantize(Decimal("0.01"), ROUND_HALF_EVEN) for a, b in pairs]
 
@@ -97,15 +101,16 @@ def test_a_date_range_cannot_run_backwards():
 
 
 def test_only_the_underscore_is_special_in_keywords():
-    cases = {"xA_By": True, "A–B": True, "A\nB": True, "A🎁B": True, "AB": False, "a_b": False, "5% x": True, "55 x": False}
-    assert_maps(lambda column: text.mentions(column, "A_B", "5%_x"), {**cases, None: None})
+    cases = {"xA_By": True, "A–B": True, "A\nB": True, "A🎁B": True, "AB": False, "a_b": False, None: None}
+    assert_maps(lambda column: text.mentions(column, "A_B", "5%_x"), {**cases, "5% x": True, "55 x": False})
 
 
 def test_parse_document_accepts_exactly_one_strict_object():
     # The malformed texts are made up for the test.
-    refused = ['{"a": "x"', '{"a": "x"} y', '{"a": "x"},{"a": "x"}', '{"a": "x"}]}', "{'a': 'x'}", '[{"a": "x"}]', "", "1"]
-    accepted = {' {"a": "x", "b": [1]} ': "x", '{"a": 12}': "12"}
-    assert_maps(lambda column: documents.parse_document(column, "a: string")["a"], {**accepted, **dict.fromkeys(refused)})
+    refused = ['{"a": "x"', '{"a": "x"} y', '{"a": "x"},{"a": "x"}', '{"a": "x"}]}', "{'a': 'x'}"]
+    refused += ['[{"a": "x"}]', "", "1"]
+    cases = {' {"a": "x", "b": [1]} ': "x", '{"a": 12}': "12", **dict.fromkeys(refused)}
+    assert_maps(lambda column: documents.parse_document(column, "a: string")["a"], cases)
 
 
 def test_statistics_of_a_constant_are_null_however_it_is_partitioned():

@@ -23,11 +23,13 @@ def daily_report(leads: list[dict], ad: dict, complete: bool = False):
     return reports.daily_marketing_report(table("crm_leads", leads), deals, table("ad_reports", [ad]), complete)
 
 
-JUNK, DUPLICATE, CONVERTED = lead(1, status="Junk Lead"), lead(2, status="Duplicated"), lead(3, converted_detail_deal="7")
+JUNK = lead(1, status="Junk Lead")
+DUPLICATE = lead(2, status="Duplicated")
+CONVERTED = lead(3, converted_detail_deal="7")
 
 
 def test_the_first_rule_wins_and_any_source_hides_the_campaign():
-    sources = {"Facebook + Instagram": "Instagram", "Market research": "Search Ads", "SEARCH": None, "": None, None: "GDN"}
+    sources = {"Facebook + Instagram": "Instagram", "research": "Search Ads", "SEARCH": None, "": None, None: "GDN"}
     leads = table("crm_leads", [lead(n, source, custom_campaign="GDN Brand") for n, source in enumerate(sources)])
     assert dict(values(channels.label_leads(leads), "lead_source", "channel")) == sources
 
@@ -74,7 +76,7 @@ def test_campaign_shares_count_the_campaigns_off_the_board():
     costs = {"a": 4, "b": 4, "c": 2}
     rows = table("ad_reports", [search_ad(campaign_name=name, cost_micros=cost) for name, cost in costs.items()])
     board = ads.campaign_spend_rank(rows, length=1)
-    assert values(board, "campaign_name", "rank", "share") == [("a", 1, pytest.approx(0.4)), ("b", 1, pytest.approx(0.4))]
+    assert values(board, "campaign_name", "rank", "share") == [(name, 1, pytest.approx(0.4)) for name in "ab"]
 
 
 @pytest.mark.parametrize(("second_budget", "fit"), [(3, (1.0, -1.0, 1.0)), (1, (None, None, None))])

@@ -82,7 +82,8 @@ def test_monthly_revenue_rank_by_hand():
 def test_corrected_revenue_rank_compares_like_with_like():
     ranks = revenue.monthly_revenue_rank(*market([*THREE_BRANDS, ("D", 2, None, 1, 1)]), corrected=True)
     moves = movement(ranks, "Discount", "rank", "rank_change", "revenue_growth")
-    assert moves[:3] + moves[-1:] == [("A", 1, 2, 0, 0), ("A", 2, 1, 1, 1.5), ("A", 4, 1, 0, -0.2), ("D", 2, 4, None, None)]
+    assert moves[:3] == [("A", 1, 2, 0, 0), ("A", 2, 1, 1, 1.5), ("A", 4, 1, 0, -0.2)]
+    assert moves[-1] == ("D", 2, 4, None, None)
 
 
 def test_quarterly_revenue_rank_by_hand():
@@ -191,7 +192,8 @@ def test_learned_tags_beat_the_commonest_label_and_are_repeatable(spark, sample)
     assert tags.confidence.between(0, 1).all()
 
     again = audience_model.learned_gender_tags(Inputs(spark, sample).read("products").repartition(5))
-    assert dict(values(again, "product_id", "predicted_gender")) == tags.set_index("product_id").predicted_gender.to_dict()
+    predictions = tags.set_index("product_id").predicted_gender.to_dict()
+    assert dict(values(again, "product_id", "predicted_gender")) == predictions
 
 
 def test_learned_tags_cannot_see_the_keywords():
@@ -203,7 +205,8 @@ def test_learned_tags_cannot_see_the_keywords():
 
 @pytest.mark.parametrize(("created", "expected"), [(None, (None, None)), ("2022-01-01", ("Male", 1.0))])
 def test_learned_tags_with_no_or_one_label(created, expected):
-    products = table("products", [{"product_id": "1", "product_name": "男", "create_date": created}, {"product_id": "2"}])
+    tagged = {"product_id": "1", "product_name": "男", "create_date": created}
+    products = table("products", [tagged, {"product_id": "2"}])
     assert values(audience_model.learned_gender_tags(products), "predicted_gender", "confidence") == [expected] * 2
 
 

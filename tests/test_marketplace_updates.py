@@ -96,7 +96,8 @@ def test_a_refresh_writes_nothing_when_an_input_is_unsound(spark, shop, tmp_path
 @pytest.mark.parametrize("job", [jobs.forward_increments, jobs.marketplace_refresh])
 def test_daily_runs_keep_the_increments_of_earlier_days(spark, shop, tmp_path, job):
     for day, total in (1, 10), (2, 13), (3, 20):
-        deliver(shop, "product_stats", [{"product_id": "p", "extraction_date": date(2022, 9, day), "total_sales": total}])
+        snapshot = {"product_id": "p", "extraction_date": date(2022, 9, day), "total_sales": total}
+        deliver(shop, "product_stats", [snapshot])
         job(spark, shop, tmp_path / "out", run_date=date(2022, 9, day + 1))
     stored = Outputs(spark, tmp_path / "out").table("product_stats").read()
     booked = stored.select(F.day("extraction_date"), "increment_sale", F.day("update_date"))

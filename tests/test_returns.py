@@ -86,10 +86,8 @@ def test_portfolio_performance_by_hand(amounts, expected):
 def test_portfolio_jobs_agree_with_their_definition(spark, tmp_path, either_size, job):
     chance, names = random.Random(2), [f"asset{n}" for n in range(40)]
     series = {name: [chance.gauss(0, 0.1) if chance.random() < 0.97 else None for _ in range(40)] for name in names}
-    positions = [
-        {"portfolio_id": max(0, chance.randint(-100, 200)), "asset": chance.choice(names), "amount": chance.randint(1, 9)}
-        for _ in range(1000)
-    ]
+    owners = [max(0, chance.randint(-100, 200)) for _ in range(1000)]
+    positions = [{"portfolio_id": n, "asset": chance.choice(names), "amount": chance.randint(1, 9)} for n in owners]
     deliver(tmp_path, "asset_returns", returns(**series).toArrow())
     deliver(tmp_path, "holdings", positions)
     assert_same(job(spark, tmp_path), query(tmp_path, definition(job.__name__)))

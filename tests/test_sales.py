@@ -11,7 +11,8 @@ from tests.support import table, values
 def invoice(discount: str | None, tax: int | None, *lines: tuple, total: float | None = None):
     """One invoice, with lines given as price, quantity, discount and tax."""
     names = ["list_price", "quantity", "discount", "tax"]
-    rows = [{"invoice_id": 1, "product": {"product_name": "p"}, **dict(zip(names, line, strict=True))} for line in lines]
+    common = {"invoice_id": 1, "product": {"product_name": "p"}}
+    rows = [{**common, **dict(zip(names, line, strict=True))} for line in lines]
     header = {"id": 1, "discount": discount, "tax": tax, "grand_total": total}
     return table("invoices", [header]), table("invoice_lines", rows)
 

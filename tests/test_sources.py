@@ -111,7 +111,8 @@ class TestWorkspace:
 
 def response(number: int, day: str, **more) -> dict:
     """A response made up for the test."""
-    return {"response_id": number, "product_id": "p", "run_date": day, "fetched_at": "2022-03-13T02:30:00.000001", **more}
+    fetched_at = "2022-03-13T02:30:00.000001"
+    return {"response_id": number, "product_id": "p", "run_date": day, "fetched_at": fetched_at, **more}
 
 
 class TestArchive:
