@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import sizing
 from tallymill.operators.joins import join_null_safe
+from tallymill.operators.skew import join_skewed
 
 # A band spans 1/4096 of its magnitude, so a group of 38-digit decimals has under a million bands.
 BAND_RESOLUTION = 4096
@@ -34,7 +35,7 @@ def dense_rank(
     ranks = join_null_safe(placed, bands, band_key).select(
         *group, measure, (F.col("_before") + F.col("_place")).cast("int").alias(name)
     )
-    return join_null_safe(rows, ranks, [*group, measure])
+    return join_skewed(rows, ranks, [*group, measure], null_safe=True)
 
 
 def top_ranks(
@@ -49,7 +50,7 @@ def top_ranks(
     if sizing.is_small(rows):
         return _leaders(rows, group, measure, length, nulls_first)
     winners = _leaders(rows.select(*group, measure).distinct(), group, measure, length, nulls_first)
-    return join_null_safe(rows, winners, [*group, measure])
+    return join_skewed(rows, winners, [*group, measure], null_safe=True)
 
 
 def shortlist(

@@ -36,12 +36,13 @@ class Lane:
         """Bring each ordinary key's rows together, so that finer groups and totals need no further shuffle."""
         return self.select(rows) if self.is_hot else self.select(rows).repartition(*self.keys)
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", *, null_safe: bool = False) -> DataFrame:
         """Join to a ``lookup`` that has at most a few rows per key."""
+        join = join_null_safe if null_safe else DataFrame.join
         if not self.is_hot:
-            return self.select(rows).join(self.select(lookup), self.keys, how)
+            return join(self.select(rows), self.select(lookup), self.keys, how)
         # Hot keys have rows, so for them a right join finds nothing that an inner join would not.
-        return self.select(rows).join(F.broadcast(self.select(lookup)), self.keys, "inner" if how == "right" else how)
+        return join(self.select(rows), F.broadcast(self.select(lookup)), self.keys, "inner" if how == "right" else how)
 
     def with_totals(self, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
         """Attach aggregates of its key's rows to every row. Null is a key like any other."""
@@ -67,19 +68,30 @@ def by_lane(rows: DataFrame, keys: Sequence[str], compute: Callable[[Lane], Data
 
 
 def join_skewed(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", probe: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    null_safe: bool = False,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """``rows.join(lookup, keys, how)`` for a lookup with few rows per key and no null key.
+    """``rows.join(lookup, keys, how)`` for a lookup with few rows per key.
 
-    Where ``rows`` are costly to compute, ``probe`` is an earlier form of them with the same keys.
+    The lookup may have null keys only if the join is ``null_safe``. Where ``rows`` are costly to
+    compute, ``probe`` is an earlier form of them with the same keys.
     """
     if how not in ("inner", "left", "right", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise ValueError(f"the keys {', '.join(keys)} must have the same types on both sides")
+
+    def join(lane: Lane) -> DataFrame:
+        return lane.join(rows, lookup, how, null_safe=null_safe)
+
     if how != "right" and sizing.will_broadcast(lookup):
-        return rows.join(lookup, list(keys), how)
-    return by_lane(rows if probe is None else probe, keys, lambda lane: lane.join(rows, lookup, how))
+        return join(Lane(list(keys), F.lit(True)))
+    return by_lane(rows if probe is None else probe, keys, join)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:

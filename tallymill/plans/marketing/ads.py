@@ -11,6 +11,7 @@ from tallymill.functions.numeric import MONEY_TOTAL, from_micros, ratio
 from tallymill.functions.text import any_of, mentions
 from tallymill.operators import sizing
 from tallymill.operators.ranking import top_ranks
+from tallymill.operators.skew import with_group_totals
 from tallymill.plans.marketing.channels import SOCIAL
 from tallymill.plans.marketing.funnel import Grain
 
@@ -97,9 +98,5 @@ def campaign_spend_rank(ads: DataFrame, length: int = 10) -> DataFrame:
     campaigns = sizing.measured(
         costs.dropna().groupBy(*board, "campaign_name").agg(F.sum("cost").cast("decimal(38,6)").alias("cost"))
     )
-    feeds = campaigns.groupBy(board).agg(F.sum("cost").alias("feed_cost"))
-    return (
-        top_ranks(campaigns, board, "cost", length)
-        .join(feeds, board)
-        .select(*board, "campaign_name", "cost", "rank", ratio(F.col("cost"), F.col("feed_cost")).alias("share"))
-    )
+    ranked = top_ranks(with_group_totals(campaigns, board, {"total": F.sum("cost")}), board, "cost", length)
+    return ranked.select(*board, "campaign_name", "cost", "rank", ratio(F.col("cost"), F.col("total")).alias("share"))

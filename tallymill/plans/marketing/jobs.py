@@ -10,6 +10,7 @@ from tallymill.functions.dates import month_of, year_and_month
 from tallymill.plans.marketing import ads, insights, junk_model, reports
 from tallymill.plans.marketing.channels import DAILY_RULES, MONTHLY_RULES, channel_of, label_deals, label_leads
 from tallymill.plans.marketing.funnel import GROUP, count_deals, count_leads, crm_funnel
+from tallymill.session import side_by_side
 from tallymill.sources.warehouse import Inputs, Outputs
 
 
@@ -48,8 +49,11 @@ def monthly_crm_funnel(
     leads, deals = Inputs(spark, input_dir).read_all("crm_leads", "crm_deals")
     outputs = Outputs(spark, output_dir)
     labelled = label_leads(leads, MONTHLY_RULES).select("id", "created_time", "lead_status", "source_text", "channel")
-    labelled_leads = outputs.table("labelled_leads").replace(labelled)
-    labelled_deals = outputs.table("labelled_deals").replace(label_deals(deals, leads))
+    labelled_leads, labelled_deals = side_by_side(
+        spark,
+        lambda: outputs.table("labelled_leads").replace(labelled),
+        lambda: outputs.table("labelled_deals").replace(label_deals(deals, leads)),
+    )
     lead_counts = outputs.table("monthly_lead_counts").replace(count_leads(labelled_leads, month_of))
     funnel = crm_funnel(lead_counts, count_deals(labelled_deals, month_of), complete)
     return outputs.table("monthly_crm_funnel").replace(_monthly_layout(funnel))

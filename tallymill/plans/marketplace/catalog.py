@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.skew import join_skewed
+
 # The brand list's codes for the crawled marketplace, for "yes" and for a channel that counts.
 PLATFORM = "Tmall"
 YES = "Y"
@@ -26,22 +28,19 @@ def coverage(brands: DataFrame, platform: str = PLATFORM) -> DataFrame:
 def reported_products(products: DataFrame, stores: DataFrame, brands: DataFrame) -> DataFrame:
     """The categorised products whose store belongs to an included brand, with store and brand."""
     included = brands.filter(F.col("include_flag") == YES).select("brand_id", "brand_name")
-    return (
-        products.filter(F.col("category").isNotNull())
-        .join(stores.join(included, "brand_id"), "store_id")
-        .select(
-            "product_id",
-            "store_id",
-            "store_type",
-            "brand_id",
-            "category",
-            F.col("subcategory").alias("sub_category"),
-            "brand_name",
-            F.col("brand").alias("store_brand"),
-        )
+    in_stores = join_skewed(products.filter(F.col("category").isNotNull()), stores, ["store_id"])
+    return join_skewed(in_stores, included, ["brand_id"]).select(
+        "product_id",
+        "store_id",
+        "store_type",
+        "brand_id",
+        "category",
+        F.col("subcategory").alias("sub_category"),
+        "brand_name",
+        F.col("brand").alias("store_brand"),
     )
 
 
 def with_store(snapshots: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``store_id`` to rows of known products."""
+    """Add ``store_id`` to the snapshots of known products. With one snapshot a day, no product is hot."""
     return snapshots.join(products.select("product_id", "store_id"), "product_id")

@@ -48,8 +48,11 @@ def refresh(
 
     # Readings have no key by which late ones could be told from known ones, so their copy starts afresh.
     live, corrections = live_readings(sku_stats), corrected_readings(sku_stats)
-    readings = publish(maintenance.READINGS_TABLE, replace_range, live, corrections, "extraction_date", backfill)
-    staged = maintenance.stage_prices(outputs, corrections, backfill, run)
+    readings, staged = side_by_side(
+        inputs.spark,
+        lambda: publish(maintenance.READINGS_TABLE, replace_range, live, corrections, "extraction_date", backfill),
+        lambda: maintenance.stage_prices(outputs, corrections, backfill, run),
+    )
     maintenance.take_new_snapshots(outputs, snapshots, run)
     snapshots = maintenance.store_prices(outputs, snapshots, staged, backfill, run)
 

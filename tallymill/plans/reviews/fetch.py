@@ -18,6 +18,7 @@ from tallymill.functions.dates import midnight
 from tallymill.functions.numeric import null_to_zero
 from tallymill.operators.dedupe import first_rows
 from tallymill.operators.joins import join_null_safe
+from tallymill.operators.skew import join_skewed
 from tallymill.plans.reviews import client
 from tallymill.plans.reviews.responses import DATA, FAILED, parse_responses
 from tallymill.sources.tables import Table
@@ -53,8 +54,9 @@ def recorded_service(responses: DataFrame, attempts: int = 5) -> ReviewService:
     request = ["product_id", "page_num"]
 
     def attach_calls(requests: DataFrame) -> DataFrame:
-        relevant = join_null_safe(responses.select(*request, *client.Answer._fields), requests, request, "left_semi")
-        calls = first_rows(relevant.distinct(), request, [F.asc("response_id")], attempts)
+        relevant = join_skewed(responses, requests, request, "left_semi", null_safe=True)
+        distinct = relevant.select(*request, *client.Answer._fields).distinct()
+        calls = first_rows(distinct, request, [F.asc("response_id")], attempts)
         call = F.struct("response_id", "http_status", "payload", "fetched_at")
         recorded = calls.groupBy(request).agg(F.sort_array(F.collect_list(call)).alias("recorded"))
         return join_null_safe(requests, recorded, request, "left")

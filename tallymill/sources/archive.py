@@ -1,10 +1,12 @@
 """The archive of raw review responses: JSON files in one ``run_date=...`` folder per day."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.skew import by_lane, join_skewed
 from tallymill.sources import storage
 from tallymill.sources.schemas import SCHEMAS
 
@@ -18,16 +20,16 @@ class ResponseArchive:
         self.spark = spark
         self.path = str(path)
 
-    def append(self, responses: DataFrame) -> None:
-        """File the responses that the archive lacks. After a stop, calling it again adds the rest."""
-        new = responses.distinct()
-        if storage.exists(self.spark, self.path):
-            # Copies of a response share its day, so earlier folders need not be opened.
-            filed = self.read().filter(F.col("run_date") >= responses.agg(F.min("run_date")).scalar())
-            new = new.join(filed, "response_id", "left_anti")
+    def append(self, responses: DataFrame, choose: Callable[[DataFrame], DataFrame] = lambda new: new) -> None:
+        """File the responses that the archive lacks, or those of them that ``choose`` keeps.
+
+        After a stop, calling it again adds the rest. An ordinary day gets one new file, and a day
+        with a large share of the responses is written by many tasks.
+        """
+        unfiled = self._unfiled(responses)
+        new = by_lane(responses, ["run_date"], lambda lane: lane.gather(unfiled).distinct())
         (
-            # Rebalancing gives few files per day and still splits a very large day over many tasks.
-            new.hint("rebalance", "run_date")
+            choose(new)
             .write.partitionBy("run_date")
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
             # Tasks publish their own files, so a stopped job leaves none for the next one to publish twice.
@@ -54,6 +56,13 @@ class ResponseArchive:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return _responses(reader.json(self.path))
 
+    def _unfiled(self, responses: DataFrame) -> DataFrame:
+        if not storage.exists(self.spark, self.path):
+            return responses
+        # Copies of a response share its day, so earlier folders need not be opened.
+        filed = self.read().filter(F.col("run_date") >= responses.agg(F.min("run_date")).scalar())
+        return join_skewed(responses, filed.select("response_id"), ["response_id"], "left_anti")
+
 
 def _responses(records: DataFrame) -> DataFrame:
     return records.filter(F.col("response_id").isNotNull())

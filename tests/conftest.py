@@ -7,13 +7,19 @@ from pyspark.sql import SparkSession
 from tallymill.session import local_session
 from tallymill.sources.tables import Table
 from tests.rough_data import write_rough_copy
-from tests.support import Stopped, sample_folder, settings
+from tests.support import AS_IF_LARGE, Stopped, sample_folder, settings
 
 
 @pytest.fixture(scope="session", autouse=True)
 def spark() -> SparkSession:
-    # A zone with daylight saving shows up any result that depends on the session's zone.
-    session = local_session(settings={"spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "4g"})
+    session = local_session(
+        settings={
+            # A zone with daylight saving shows up any result that depends on the session's zone.
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+        }
+    )
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -37,8 +43,7 @@ def rough_sample(sample: str, tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make every size check fail, so that small inputs take the plans meant for large ones."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

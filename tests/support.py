@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 from tallymill.sources.schemas import SCHEMAS
 
+# Makes every size check fail, so that small inputs take the plans meant for large ones.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 class Stopped(Exception):
     """Stands for a run that was killed."""
@@ -81,10 +84,9 @@ def query(folder: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require the same columns, types and rows in any order. Only doubles may differ, by rounding noise."""
-    got = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    got, wanted = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert _layout(got) == _layout(wanted), f"{_layout(got)} != {_layout(wanted)}"
     assert got.num_rows == wanted.num_rows, f"{got.num_rows} rows instead of {wanted.num_rows}"
     for left, right in zip(_comparable_rows(got), _comparable_rows(wanted), strict=True):

@@ -1,13 +1,14 @@
 """Every job with a fixed result must agree with its SQL definition."""
 
-from pathlib import Path
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from tallymill.cli import JOBS
 from tallymill.definitions import definition
 from tallymill.sources.schemas import SCHEMAS
-from tests.support import assert_same, deliver, frame, query
+from tests.support import AS_IF_LARGE, assert_same, deliver, frame, query, settings
 
 # Definitions that are named for a table rather than for the job that keeps it.
 DEFINITION_OF = {
@@ -32,33 +33,58 @@ NEED_HOLDINGS = {"portfolio_weights", "portfolio_performance"}
 DEFINED = [name for name in JOBS if name not in UNDEFINED | NEED_HOLDINGS]
 
 
-def assert_as_defined(spark, name: str, folder: str) -> None:
-    assert_same(JOBS[name](spark, folder).drop("last_run"), query(folder, definition(DEFINITION_OF.get(name, name))))
+def run_selected(request: pytest.FixtureRequest, spark, folder: str) -> dict[str, Future]:
+    """The results of the jobs whose tests use the requesting fixture.
 
+    So small a job keeps only one core busy, so the batch jobs run several at a time.
+    """
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_on_the_sample(spark, sample, name):
-    assert_as_defined(spark, name, sample)
+    def result_of(name: str) -> pa.Table:
+        return JOBS[name](spark, folder).drop("last_run").toArrow()
 
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as batches, ThreadPoolExecutor(1) as streams:
+        return {name: (streams if name.startswith("stream_") else batches).submit(result_of, name) for name in names}
+
+
+def defined_result(name: str, folder: str) -> pa.Table:
+    return query(folder, definition(DEFINITION_OF.get(name, name)))
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_on_rough_data_with_the_plans_for_large_inputs(spark, rough_sample, as_if_large, name):
-    assert_as_defined(spark, name, rough_sample)
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample) -> dict[str, Future]:
+    return run_selected(request, spark, sample)
 
 
 @pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory) -> Path:
+def on_rough_sample(request, spark, rough_sample) -> dict[str, Future]:
+    with settings(spark, AS_IF_LARGE):
+        return run_selected(request, spark, rough_sample)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory) -> dict[str, Future]:
     folder = tmp_path_factory.mktemp("empty")
     for name in SCHEMAS:
         deliver(folder, name, [])
-    return folder
+    return run_selected(request, spark, str(folder))
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_job_on_the_sample(on_sample, sample, name):
+    assert_same(on_sample[name].result(), defined_result(name, sample))
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_job_on_rough_data_with_the_plans_for_large_inputs(on_rough_sample, rough_sample, name):
+    assert_same(on_rough_sample[name].result(), defined_result(name, rough_sample))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables(spark, empty_tables, name):
-    rows = JOBS[name](spark, str(empty_tables)).collect()
+def test_job_on_empty_tables(on_empty_tables, name):
+    rows = on_empty_tables[name].result().to_pylist()
     if name == "marketplace_refresh":
-        assert [(row.row_count, row.total) for row in rows] == [(0, None)] * 4
+        assert [(row["row_count"], row["total"]) for row in rows] == [(0, None)] * 4
     else:
         assert rows == []
 
