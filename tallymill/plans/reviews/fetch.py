@@ -5,7 +5,7 @@ Python only makes the calls; their answers are stored, and then judged by Spark.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -23,6 +23,7 @@ from tallymill.plans.reviews import client
 from tallymill.plans.reviews.responses import DATA, FAILED, parse_responses
 from tallymill.sources.tables import Table
 from tallymill.sources.warehouse import Outputs
+from tallymill.sources.workspace import materialize
 
 MAX_CONCURRENCY = 4096
 _ID_EPOCH = date(2020, 1, 1)
@@ -102,14 +103,23 @@ def _answers(requests: DataFrame, service: ReviewService, stored: Table) -> Data
     """Store an answer to every request that has none yet, and return the requests' answers, judged."""
     resumed = stored.exists()
     unasked = requests.join(stored.read(), "product_id", "left_anti") if resumed else requests
-    waves = 1 if service.wave_size is None else max(1, math.ceil(unasked.count() / service.wave_size))
-    for wave in range(waves):
-        in_wave = unasked if waves == 1 else unasked.filter(F.pmod(F.xxhash64("product_id"), waves) == wave)
-        stored.append(_call(in_wave, service))
+    for wave in _waves(unasked, service.wave_size):
+        stored.append(_call(wave, service))
     answers = stored.read().join(requests, "product_id", "left_semi") if resumed else stored.read()
     return parse_responses(answers).withColumn("product_id", F.col("asked_product_id"))
 
 
+def _waves(requests: DataFrame, size: int | None) -> Iterator[DataFrame]:
+    """All requests, in at least one part of about ``size`` each."""
+    if size is None:
+        yield requests
+        return
+    requests = materialize(requests, "requests")
+    count = max(1, math.ceil(requests.count() / size))
+    for wave in range(count):
+        yield requests.filter(F.pmod(F.xxhash64("product_id"), count) == wave)
+
+
 def _call(requests: DataFrame, service: ReviewService) -> DataFrame:
     work = partial(
         client.answer_requests, fetch=service.fetch, attempts=service.attempts, pause_seconds=service.pause_seconds

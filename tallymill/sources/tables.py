@@ -3,9 +3,10 @@
 Overwriting a Parquet folder destroys the old rows before the new ones exist. Instead, every write
 goes to a new numbered folder and counts once Spark has put its ``_SUCCESS`` marker there::
 
-    sku_readings/000001-full
-    sku_readings/000002-append--batch-17
-    sku_readings/000003-range.extraction_date.2021-07-01.2022-08-19
+    000001-full
+    000002-append--2022-09-06
+    000003-range.extraction_date.2021-07-01.2022-08-19
+    000004-upsert.product_id.sku_id--batch-17
 
 The table is its newest ``full`` version with the later changes applied. Nothing is ever deleted,
 so a stopped write leaves the table as it was and every earlier state stays readable. A table has
@@ -13,20 +14,25 @@ one writer at a time.
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.functions.dates import DateRange
+from tallymill.operators.dedupe import first_rows
+from tallymill.operators.joins import join_null_safe
 from tallymill.operators.mutations import align_columns, delete_where
 from tallymill.sources import storage
 
+MAX_LIVE_VERSIONS = 16
+
 _FOLDER_NAME = re.compile(
-    r"(?P<number>\d+)-(?P<kind>full|append|range)"
-    r"(?:\.(?P<column>\w+)\.(?P<first>[\d-]{10})\.(?P<last>[\d-]{10}))?"
+    r"(?P<number>\d+)-(?P<change>full|append|range\.\w+(?:\.\d{4}-\d\d-\d\d){2}|upsert(?:\.\w+)+)"
     r"(?:--(?P<label>[\w-]+))?"
 )
 
@@ -37,27 +43,21 @@ class Version:
 
     folder: str
     number: int
-    kind: str
+    change: str
     label: str | None
-    column: str | None
-    days: DateRange | None
 
     @classmethod
     def parse(cls, folder: str) -> "Version | None":
         name = _FOLDER_NAME.fullmatch(folder)
-        if name is None:
-            return None
-        days = None
-        if name["column"]:
-            days = DateRange(date.fromisoformat(name["first"]), date.fromisoformat(name["last"]))
-        return cls(folder, int(name["number"]), name["kind"], name["label"], name["column"], days)
+        return name and cls(folder, int(name["number"]), name["change"], name["label"])
 
 
 class Table:
     """A published table. Each write returns the table's rows as read back afterwards.
 
-    A write may carry a ``label``, such as a run date or a batch number. Once a labelled write has
-    finished, repeating it does nothing, which is how jobs resume and streams survive a replay.
+    The first write of any kind creates the table. A write may carry a ``label``, such as a run date
+    or a batch number. Once a labelled write has finished, repeating it does nothing, which is how
+    jobs resume and streams survive a replay.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -78,22 +78,28 @@ class Table:
         for version in reversed(self._attempts()):
             if (as_of is None or version.number <= as_of) and self._finished(version):
                 live.append(version)
-                if version.kind == "full":
+                if version.change == "full":
                     break
         return live[::-1]
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows now, or after version ``as_of``. Later writes do not affect the result."""
         versions = self.live_versions(as_of)
-        if not versions:
-            raise FileNotFoundError(f"no finished version of a table at {self.path}")
+        if not versions or versions[0].change != "full":
+            raise FileNotFoundError(f"no finished full version of a table at {self.path}")
         reader = self.spark.read.schema(self._schema(versions[0]))
-        rows = None
-        for (column, days), run in groupby(versions, key=lambda version: (version.column, version.days)):
-            paths = [self._location(version) for version in run]
-            if days is not None:
-                rows, paths = delete_where(rows, days.covers(column)), paths[-1:]
-            rows = reader.parquet(*paths) if rows is None else rows.unionByName(reader.parquet(*paths))
+        rows = reader.parquet(self._location(versions[0]))
+        for change, alike in groupby(versions[1:], key=lambda version: version.change):
+            paths = [self._location(version) for version in alike]
+            match change.split("."):
+                case ["range", column, first, last]:
+                    days = DateRange(date.fromisoformat(first), date.fromisoformat(last))
+                    rows = delete_where(rows, days.covers(column)).unionByName(reader.parquet(paths[-1]))
+                case ["upsert", *keys]:
+                    newest = first_rows(reader.parquet(*paths), keys, [_version_number().desc()])
+                    rows = join_null_safe(rows, newest.select(keys), keys, "left_anti").unionByName(newest)
+                case _:
+                    rows = rows.unionByName(reader.parquet(*paths))
         return rows
 
     def read_or(self, initial: DataFrame) -> DataFrame:
@@ -105,31 +111,37 @@ class Table:
         return self._write(rows, "full", label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows by column name; columns that they lack are null. Creates a missing table."""
-        versions = self.live_versions()
-        if not versions:
-            return self.replace(rows, label)
-        return self._write(align_columns(rows, self._schema(versions[0])), "append", label)
+        """Add rows by column name; columns that they lack are null."""
+        return self._write(rows, "append", label)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> DataFrame:
+        """Add rows, one per key, in the place of any stored rows with their keys."""
+        return self._write(rows, ".".join(["upsert", *keys]), label)
 
     def rewrite_days(self, rows: DataFrame, column: str, days: DateRange, label: str | None = None) -> DataFrame:
         """Store ``rows``, a new state of the table that differs from the old one only within ``days``.
 
-        Only the rows of those days are written, unless the table is new. A day in the range for
-        which ``rows`` holds nothing ends up empty.
+        As a rule only the rows of those days are written, and a day for which ``rows`` holds nothing
+        ends up empty. A table that is new or ``is_fragmented`` is written whole.
         """
-        versions = self.live_versions()
-        if not versions:
+        if not self.exists() or self.is_fragmented():
             return self.replace(rows, label)
-        changed = align_columns(rows.filter(days.covers(column)), self._schema(versions[0]))
-        return self._write(changed, f"range.{column}.{days.first}.{days.last}", label)
+        return self._write(rows.filter(days.covers(column)), f"range.{column}.{days.first}.{days.last}", label)
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
+    def is_fragmented(self) -> bool:
+        """Tell whether so many changes have piled up that the table is better written whole again."""
+        return len(self.live_versions()) > MAX_LIVE_VERSIONS
+
+    def _write(self, rows: DataFrame, change: str, label: str | None) -> DataFrame:
         if label is not None and self.has(label):
             return self.read()
+        kept = [] if change == "full" else self.live_versions()
         number = max((version.number for version in self._attempts()), default=0) + 1
-        version = Version.parse(f"{number:06d}-{kind}" + ("" if label is None else f"--{label}"))
+        version = Version.parse(f"{number:06d}-{change if kept else 'full'}" + ("" if label is None else f"--{label}"))
         if version is None:
             raise ValueError(f"a label may hold only letters, digits, '_' and '-', not {label!r}")
+        if kept:
+            rows = align_columns(rows, self._schema(kept[0]))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._location(version), mode="errorifexists")
         self._schemas[number] = rows.schema
@@ -149,3 +161,8 @@ class Table:
         if version.number not in self._schemas:
             self._schemas[version.number] = self.spark.read.parquet(self._location(version)).schema
         return self._schemas[version.number]
+
+
+def _version_number() -> Column:
+    """The number of the version that a row was read from."""
+    return F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]+/[^/]+$", 1).cast("bigint")

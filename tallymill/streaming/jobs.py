@@ -40,7 +40,7 @@ def stream_ad_spend(
     """Keep each ad feed's daily traffic and cost current, counting a row that is delivered twice once."""
     deliveries = marketing.first_deliveries(Inputs(spark, input_dir).stream("ad_reports", files_per_batch))
     outputs = Outputs(spark, output_dir)
-    return sinks.merge_into(deliveries, outputs, "daily_ad_spend", marketing.feed_totals, output_mode="update")
+    return sinks.merge_into(deliveries, outputs, "daily_ad_spend", marketing.FEED_DAY, marketing.feed_totals, "update")
 
 
 def stream_deal_attribution(
@@ -74,7 +74,8 @@ def stream_counter_increments(
     """Keep each product's latest growth in sales current, also when an older snapshot arrives late."""
     snapshots = Inputs(spark, input_dir).stream("product_stats", files_per_batch)
     counters = marketplace.sales_counters(snapshots, excluded_days)
-    return sinks.merge_into(counters, Outputs(spark, output_dir), "latest_increments", marketplace.newest_two)
+    outputs = Outputs(spark, output_dir)
+    return sinks.merge_into(counters, outputs, "latest_increments", ["product_id"], marketplace.newest_two)
 
 
 def stream_current_sku_prices(
@@ -83,7 +84,7 @@ def stream_current_sku_prices(
     """Keep the current price and stock of every SKU in a table."""
     readings = live_readings(Inputs(spark, input_dir).stream("sku_stats", files_per_batch))
     shown = readings.select(*SKU, *marketplace.CURRENT_READING)
-    return sinks.merge_into(shown, Outputs(spark, output_dir), "current_sku_prices", marketplace.current_prices)
+    return sinks.merge_into(shown, Outputs(spark, output_dir), "current_sku_prices", SKU, marketplace.current_prices)
 
 
 def stream_first_reviews(
@@ -114,4 +115,5 @@ def stream_first_reviews(
 
     last_pages = archive.stream(files_per_batch).filter(F.col("page_num").isNotNull())
     reviews = stamp_reviews(explode_reviews(last_pages), run_date)
-    return sinks.merge_into(reviews, outputs, "waiting_first_reviews", first_of_waiting).select(*REVIEW_TABLE)
+    merged = sinks.merge_into(reviews, outputs, "waiting_first_reviews", ["product_id"], first_of_waiting)
+    return merged.select(*REVIEW_TABLE)

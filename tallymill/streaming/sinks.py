@@ -1,24 +1,21 @@
 """Running a stream into published tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallymill.operators.joins import join_null_safe
 from tallymill.session import is_single_machine
-from tallymill.sources.tables import Table
+from tallymill.sources import storage
 from tallymill.sources.warehouse import Outputs
-
-Fold = Callable[[DataFrame], DataFrame]
-
-# Appended batches that a merged table may hold before they are folded into one version.
-MAX_UNFOLDED_BATCHES = 8
+from tallymill.sources.workspace import materialize
 
 
 def drain(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
     """Process all files that have arrived, going on from the checkpoint kept under ``name``."""
-    checkpoint = outputs.path("checkpoints", name)
-    query = _start(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True), outputs.spark)
+    resumable = writer.option("checkpointLocation", _checkpoint(outputs, name))
+    query = _start(resumable.trigger(availableNow=True), outputs.spark)
     try:
         query.awaitTermination()
     finally:
@@ -41,34 +38,45 @@ def replace_with(aggregate: DataFrame, outputs: Outputs, name: str) -> DataFrame
     return table.read() if table.exists() else no_rows(aggregate)
 
 
-def merge_into(stream: DataFrame, outputs: Outputs, name: str, fold: Fold, output_mode: str = "append") -> DataFrame:
+def merge_into(
+    stream: DataFrame,
+    outputs: Outputs,
+    name: str,
+    keys: Sequence[str],
+    fold: Callable[[DataFrame], DataFrame],
+    output_mode: str = "append",
+) -> DataFrame:
     """Keep a table equal to ``fold`` of all rows that a stream has produced, and return it.
 
     ``fold`` reduces rows to one per key, keeps their columns, and gives the same result when part
-    of its input has been folded before. A batch then costs only its own size: it is folded and
-    appended, and the table is folded as a whole only now and then, or when it is read.
+    of its input has been folded before. A batch is folded with the stored rows of its own keys, and
+    as a rule only those are written again.
     """
     table = outputs.table(name)
+    if table.exists() and not storage.exists(outputs.spark, _checkpoint(outputs, name)):
+        # Batch numbers would start again, and new batches would be taken for replays.
+        raise FileNotFoundError(f"the checkpoint of {table.path} is gone; rebuild the table in a new folder")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         if table.has(label):
             # A replay of a batch that is already in the table must still update the stream's state.
             batch.write.format("noop").mode("append").save()
-        elif len(table.live_versions()) > MAX_UNFOLDED_BATCHES:
+        elif not table.exists():
+            table.replace(fold(batch), label)
+        elif table.is_fragmented():
             table.replace(fold(batch.unionByName(table.read())), label)
         else:
-            table.append(fold(batch), label)
+            changes = materialize(fold(batch), "changes")
+            affected = join_null_safe(table.read(), changes.select(*keys), keys, "left_semi")
+            table.upsert(fold(affected.unionByName(changes)), keys, label)
 
     drain(stream.writeStream.outputMode(output_mode).foreachBatch(merge), outputs, name)
-    return read_merged(table, fold) if table.exists() else fold(no_rows(stream))
+    return table.read() if table.exists() else fold(no_rows(stream))
 
 
-def read_merged(table: Table, fold: Fold) -> DataFrame:
-    """The rows of a table kept by ``merge_into``, one per key."""
-    versions = table.live_versions()
-    rows = table.read(as_of=versions[-1].number)
-    return rows if len(versions) == 1 else fold(rows)
+def _checkpoint(outputs: Outputs, name: str) -> str:
+    return outputs.path("checkpoints", name)
 
 
 def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:

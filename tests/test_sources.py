@@ -66,6 +66,20 @@ class TestTable:
         assert notes(Table(spark, tmp_path).read()) == [(1, "old"), (2, "newer"), (3, "late"), (4, "old")]
         assert spark.read.parquet(str(tmp_path / published.live_versions()[1].folder)).count() == 1
 
+    def test_the_newest_upsert_of_a_key_wins_and_null_is_a_key(self, spark, tmp_path):
+        published = Table(spark, tmp_path / "7-up")
+        for rows in [(1, "a"), (2, "a"), (None, "a")], [(2, "b"), (3, "b")], [(3, "c"), (None, "c")]:
+            published.upsert(frame("id int, note string", rows), ["id"])
+        assert values(Table(spark, published.path).read()) == [(None, "c"), (1, "a"), (2, "b"), (3, "c")]
+
+    def test_a_fragmented_table_is_written_whole_again(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr("tallymill.sources.tables.MAX_LIVE_VERSIONS", 1)
+        published, day = Table(spark, tmp_path), date(2022, 1, 2)
+        for note in "abc":
+            stored = published.rewrite_days(january((1, "old"), (2, note)), "day", DateRange(day, day))
+        assert notes(stored) == [(1, "old"), (2, "c")]
+        assert [version.folder for version in published.live_versions()] == ["000003-full"]
+
     def test_a_missing_table_and_a_bad_label_are_errors(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError):
             Table(spark, tmp_path / "none").read()

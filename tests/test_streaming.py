@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallymill.definitions import definition
+from tallymill.sources import tables
 from tallymill.sources.warehouse import Outputs
-from tallymill.streaming import jobs, sinks
+from tallymill.streaming import jobs
 from tests.review_samples import page, product, response
-from tests.support import assert_same, deliver, query, values
+from tests.support import assert_same, deliver, query, settings, values
 
 # Each job with the tables that it follows and the table that it keeps.
 STREAMS = {
@@ -32,7 +33,7 @@ def shuffled_parts(folder: str, name: str, count: int) -> list:
 
 @pytest.mark.parametrize("job", STREAMS)
 def test_shuffled_arrivals_over_several_runs(spark, rough_sample, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(sinks, "MAX_UNFOLDED_BATCHES", 1)
+    monkeypatch.setattr(tables, "MAX_LIVE_VERSIONS", 2)
     followed, result = STREAMS[job]
     arriving, output = tmp_path / "in", tmp_path / "out"
     deliver(arriving, "products", pq.read_table(f"{rough_sample}/products.parquet"))
@@ -77,6 +78,20 @@ def test_a_small_batch_writes_only_its_own_keys(spark, tiny_sample, tmp_path):
     assert spark.read.parquet(f"{kept.path}/{kept.live_versions()[-1].folder}").count() == 1
 
 
+def test_a_table_without_its_checkpoint_is_refused(spark, tiny_sample, tmp_path):
+    Outputs(spark, tmp_path).table("current_sku_prices").replace(spark.range(1), "batch-0")
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        jobs.stream_current_sku_prices(spark, tiny_sample, tmp_path)
+
+
+def test_local_state_is_split_by_the_cores_and_the_session_is_left_as_it_was(spark, tiny_sample, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        jobs.stream_lead_counts(spark, tiny_sample, tmp_path)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    partitions = list(tmp_path.glob("checkpoints/daily_lead_counts/state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+
+
 def test_a_better_review_replaces_the_stored_one_for_products_that_waited_at_the_start(spark, tmp_path):
     archive = tmp_path / "archive"
     archive.mkdir()
