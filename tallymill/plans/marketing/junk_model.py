@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import midnight
 from tallymill.functions.text import first_match
+from tallymill.operators.skew import join_skewed
 from tallymill.plans.marketing.channels import JUNK_STATUS
 from tallymill.sources.workspace import materialize
 
@@ -25,27 +26,21 @@ def junk_lead_scores(leads: DataFrame, test_from: date = TEST_FROM) -> DataFrame
     Without any training lead the scores are null.
     """
     unlabelled = F.col("lead_status").isNull() | F.col("created_time").isNull()
-    examples = leads.select(
-        "id",
-        first_match({"unlabelled": unlabelled, "train": F.col("created_time") < midnight(test_from)}, "test").alias(
-            "split"
-        ),
-        (F.col("lead_status") == JUNK_STATUS).alias("is_junk"),
-        _description().alias("description"),
-    )
-    # Leads that look alike become one weighted row, so the optimiser's passes are over far fewer rows.
-    training = materialize(
-        examples.filter(F.col("split") == "train")
-        .groupBy("description", F.col("is_junk").cast("double").alias("label"))
-        .count(),
-        "junk-training",
-    )
+    split = first_match({"unlabelled": unlabelled, "train": F.col("created_time") < midnight(test_from)}, "test")
+    is_junk = F.col("lead_status") == JUNK_STATUS
+    examples = leads.select("id", split.alias("split"), is_junk.alias("is_junk"), _description().alias("description"))
+
+    # Leads that look alike are learned from and scored as one weighted row.
+    label = F.when(F.col("split") == "train", F.col("is_junk").cast("double"))
+    kinds = materialize(examples.groupBy("description", label.alias("label")).count(), "lead-kinds")
+    training = kinds.filter(F.col("label").isNotNull())
     if training.isEmpty():
         return examples.select("id", "split", "is_junk", F.lit(None).cast("double").alias("score"))
 
     learner = LogisticRegression(weightCol="count", regParam=0.002, standardization=False, maxIter=30, tol=1e-4)
-    scored = learner.fit(_with_features(training)).transform(_with_features(examples))
-    return scored.select("id", "split", "is_junk", (1 - vector_to_array("probability")[0]).alias("score"))
+    scored = learner.fit(_with_features(training)).transform(_with_features(kinds.select("description").distinct()))
+    scores = scored.select("description", (1 - vector_to_array("probability")[0]).alias("score"))
+    return join_skewed(examples, scores, ["description"]).drop("description")
 
 
 def _description() -> Column:

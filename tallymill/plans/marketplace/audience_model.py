@@ -1,58 +1,85 @@
-"""Guessing the audience of products that name none, from the wording of those that do."""
+"""Guessing the audience of products that name none, from the wording of those that do.
 
+The model is naive Bayes. It is fitted by one aggregate and applied by one join, so neither the
+vocabulary nor the number of products is limited.
+"""
+
+import math
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.numeric import null_to_zero
 from tallymill.functions.text import first_match
 from tallymill.operators import sizing
+from tallymill.operators.skew import join_skewed
 from tallymill.plans.marketplace.audience import AUDIENCES, UNKNOWN, tag_gender
+from tallymill.sources.workspace import materialize
 
 TEST_FROM = date(2022, 4, 1)
-# Terms are hashed, so the model keeps this size however large the vocabulary is.
-FEATURES = 2**14
+# A term counts only if its spread over the audiences is this far from chance (chi-squared, p = 0.001).
+# Otherwise brand names and other noise drown the few telling words.
+MIN_CHI_SQUARED = 16.3
+# Log-probabilities are kept in whole millionths, so that their sum is the same in any order.
+_SCALE = 1_000_000
+# A term that every product has, so that its counts are the sizes of the audiences.
+_EVERY_PRODUCT = ""
 
 
 def learned_gender_tags(products: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
-    """Fit naive Bayes to the keyword tags of products created before ``test_from``, and label all products.
+    """Learn from the keyword tags of products created before ``test_from``, and label all products.
 
-    Tagged products from that day on are the ``test`` split. The model is built from whole-number
-    counts, so a rerun gives the same labels. Without any training product they are null.
+    Tagged products from that day on are the ``test`` split. Without any training product the
+    predictions are null.
     """
     split = first_match({"unknown": F.col("gender") == UNKNOWN, "train": F.col("create_date") < test_from}, "test")
-    identity = ["product_id", "rule_gender", "split"]
-    described = tag_gender(sizing.spread(products)).select(
-        "product_id", F.col("gender").alias("rule_gender"), split.alias("split"), _terms().alias("terms")
+    terms = tag_gender(sizing.spread(products)).select(
+        "product_id", F.col("gender").alias("rule_gender"), split.alias("split"), F.explode(_terms()).alias("term")
+    )
+    identity, labels = ["product_id", "rule_gender", "split"], [audience.label for audience in AUDIENCES]
+    counts = materialize(
+        terms.filter(F.col("split") == "train")
+        .groupBy("term")
+        .agg(*(F.count_if(F.col("rule_gender") == label).alias(label) for label in labels)),
+        "term-counts",
+    )
+    everyone = counts.filter(F.col("term") == _EVERY_PRODUCT).first()
+    if everyone is None:
+        unlabelled = {"predicted_gender": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        return terms.select(identity).distinct().withColumns(unlabelled)
+
+    sizes = {label: everyone[label] for label in labels if everyone[label]}
+    scores = (
+        join_skewed(terms, _term_weights(counts, sizes), ["term"], "left")
+        .groupBy(identity)
+        .agg(*((null_to_zero(F.sum(label)) / _SCALE + math.log(size)).alias(label) for label, size in sizes.items()))
+        .withColumn("best", F.array_max(F.array(*sizes)))
     )
-    examples = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True).transform(described)
-    training = examples.filter(F.col("split") == "train")
-
-    # At most one value per audience.
-    seen = sorted(training.agg(F.collect_set("rule_gender")).first()[0])
-    if not seen:
-        return described.select(
-            *identity,
-            F.lit(None).cast("string").alias("predicted_gender"),
-            F.lit(None).cast("double").alias("confidence"),
-        )
-    labels = F.lit(seen)
-    numbered = training.withColumn("label", F.array_position(labels, F.col("rule_gender")) - 1)
-    model = NaiveBayes(smoothing=0.05).fit(numbered)
-    return model.transform(examples).select(
+    return scores.select(
         *identity,
-        labels[F.col("prediction").cast("int")].alias("predicted_gender"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        first_match({label: F.col(label) == F.col("best") for label in sizes}).alias("predicted_gender"),
+        (1 / sum(F.exp(F.col(label) - F.col("best")) for label in sizes)).alias("confidence"),
+    )
+
+
+def _term_weights(counts: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """The telling terms, each with its smoothed log-probability under every audience."""
+    occurrences = sum(F.col(label) for label in sizes)
+    expected = {label: occurrences * (size / sum(sizes.values())) for label, size in sizes.items()}
+    chi_squared = sum((F.col(label) - expected[label]) ** 2 / expected[label] for label in sizes)
+    telling = counts.filter(chi_squared >= MIN_CHI_SQUARED)
+    totals = telling.agg(*(F.sum(F.col(label) + 1).alias(label) for label in sizes)).first()
+    return telling.select(
+        "term", *((F.log((F.col(label) + 1) / totals[label]) * _SCALE).cast("bigint").alias(label) for label in sizes)
     )
 
 
 def _terms() -> Column:
-    """The category and every pair of adjacent letters, as Chinese has no spaces between words."""
+    """The category and every distinct pair of adjacent letters, as Chinese has no spaces between words."""
     pairs = F.regexp_extract_all(_blanked("product_name", "product_details"), F.lit(r"(?=(\p{L}\p{L}))"), 1)
-    return F.array_append(pairs, F.concat(F.lit("category:"), _blanked("category")))
+    return F.array_union(pairs, F.array(F.concat(F.lit("category:"), _blanked("category")), F.lit(_EVERY_PRODUCT)))
 
 
 def _blanked(*texts: str) -> Column:

@@ -187,7 +187,8 @@ def test_learned_tags_beat_the_commonest_label_and_are_repeatable(spark, sample)
     held_out = tags[tags.split == "test"]
     accuracy = (held_out.predicted_gender == held_out.rule_gender).mean()
     assert len(held_out) >= 150
-    assert accuracy >= held_out.rule_gender.value_counts(normalize=True).max() + 0.2
+    assert accuracy >= held_out.rule_gender.value_counts(normalize=True).max() + 0.3
+    assert held_out.confidence.mean() == pytest.approx(accuracy, abs=0.1)
     assert set(tags.predicted_gender) <= set(tags.rule_gender[tags.split == "train"])
     assert tags.confidence.between(0, 1).all()
 
