@@ -31,16 +31,17 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. With ``--output-dir`` its result is published there; without, its first rows are shown."""
+    """Run one job and show the first rows of its result. With ``--output-dir`` its tables are published there."""
     options = vars(_parser().parse_args(arguments))
     name, output_dir = options.pop("job"), options.pop("output_dir")
     job, spark = JOBS[name], get_session(f"tallymill {name}")
-    if output_dir is None:
-        job(spark, **options).show(truncate=40)
-    elif "output_dir" in inspect.signature(job).parameters:
-        job(spark, output_dir=output_dir, **options)
+    if "output_dir" in inspect.signature(job).parameters:
+        result = job(spark, output_dir=output_dir, **options)
+    elif output_dir is not None:
+        result = Outputs(spark, output_dir).table(name).replace(job(spark, **options))
     else:
-        Outputs(spark, output_dir).table(name).replace(job(spark, **options))
+        result = job(spark, **options)
+    result.show(truncate=40)
 
 
 def date_range(text: str) -> DateRange:

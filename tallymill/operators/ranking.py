@@ -59,10 +59,11 @@ def shortlist(
     """Drop, in one pass, most rows that ``top_ranks`` cannot keep for this or any coarser grouping.
 
     A row on a board is also among the best of any part of its group. So the group runs in heats,
-    which Spark cuts short in every task before the shuffle.
+    which Spark cuts short in every task before the shuffle. Heats compare doubles, which is faster
+    than decimals and can only turn a difference into a tie, letting more rows through.
     """
-    in_heats = rows.withColumn("_heat", F.spark_partition_id() % HEATS)
-    return _leaders(in_heats, [*group, "_heat"], measure, length, nulls_first).drop("_heat", "rank")
+    heats = rows.withColumns({"_heat": F.spark_partition_id() % HEATS, "_rough": F.col(measure).cast("double")})
+    return _leaders(heats, [*group, "_heat"], "_rough", length, nulls_first).drop("_heat", "_rough", "rank")
 
 
 def page(rows: DataFrame, order: Sequence[Column], number: int, size: int) -> DataFrame:

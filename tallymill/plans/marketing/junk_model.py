@@ -22,7 +22,7 @@ FEATURES = 2**14
 def junk_lead_scores(leads: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     """Fit a logistic regression on the labelled leads created before ``test_from`` and score all leads.
 
-    Labelled leads from that day on are the ``test`` split, on which the scores can be judged.
+    Labelled leads from that day on are the ``test`` split, on which the scores can be checked.
     Without any training lead the scores are null.
     """
     unlabelled = F.col("lead_status").isNull() | F.col("created_time").isNull()

@@ -1,7 +1,7 @@
 """Fetching each product's last page of reviews, where its oldest review is.
 
 It takes two requests: the opening one tells the number of pages, and the second asks for the last.
-Python only makes the calls; their answers are stored, and then judged by Spark.
+Python only makes the calls; their answers are stored, and then parsed by Spark.
 """
 
 import math
@@ -100,7 +100,7 @@ def fetch_last_pages(pending: DataFrame, service: ReviewService, store: Outputs)
 
 
 def _answers(requests: DataFrame, service: ReviewService, stored: Table) -> DataFrame:
-    """Store an answer to every request that has none yet, and return the requests' answers, judged."""
+    """Store an answer to every request that has none yet, and return the requests' answers, parsed."""
     resumed = stored.exists()
     unasked = requests.join(stored.read(), "product_id", "left_anti") if resumed else requests
     for wave in _waves(unasked, service.wave_size):

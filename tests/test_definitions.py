@@ -20,7 +20,7 @@ DEFINITION_OF = {
     "stream_counter_increments": "latest_increments",
     "stream_current_sku_prices": "current_sku_prices",
 }
-# Estimates, models and the crawl have no fixed result; their own tests judge them.
+# Estimates, models and the crawl have no fixed result; they have tests of their own.
 UNDEFINED = {
     "approx_category_listings",
     "approx_price_quantiles",

@@ -10,7 +10,7 @@ from urllib import error, parse
 import pytest
 from pyspark import TaskContext
 
-from tallymill.definitions import definition
+from tallymill.definitions import definition, expand
 from tallymill.plans.reviews import client, fetch, ingest, jobs, status
 from tallymill.sources.database import Database
 from tallymill.sources.warehouse import Outputs
@@ -151,6 +151,28 @@ def test_a_stopped_crawl_resumes_without_asking_again(spark, tmp_path, calls, st
     assert ingest.raw_archive(Outputs(spark, tmp_path)).read().count() == 1
 
 
+def test_a_rehearsal_ends_as_the_recorded_calls_dictate(spark, rough_sample):
+    expected = """
+        WITH fetched AS ${fetch_last_pages},
+        answered AS (SELECT product_id FROM ${triage_responses} SEMI JOIN fetched USING (response_id)),
+        pending AS ${pending_products},
+        used AS (FROM review_responses SEMI JOIN fetched USING (response_id)),
+        loaded AS (WITH review_responses AS (FROM used) FROM ${pending_first_reviews})
+        SELECT
+            product_id,
+            CASE
+                WHEN product_id IN (FROM answered INTERSECT SELECT product_id FROM pending) THEN 'done'
+                WHEN outcome = 'failed' THEN 'fail'
+                WHEN outcome IS NOT NULL THEN 'in_progress'
+                ELSE review_crawled
+            END AS review_crawled,
+            outcome, attempts, review_id, review_date
+        FROM products LEFT JOIN fetched USING (product_id) LEFT JOIN loaded USING (product_id)
+        WHERE products.create_date = DATE '2022-09-05'
+    """
+    assert_same(jobs.crawl_reviews(spark, rough_sample), query(rough_sample, expand(expected)))
+
+
 def test_an_ingest_stopped_between_its_writes_resumes(spark, tiny_sample, tmp_path, stop_at):
     stop_at(ingest.PRODUCTS_TABLE)
     with pytest.raises(Stopped):

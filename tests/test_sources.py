@@ -122,6 +122,10 @@ class TestWorkspace:
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             workspace.shared_folder(self.cluster({}))
 
+    def test_a_cluster_cannot_use_the_in_process_database(self):
+        with pytest.raises(RuntimeError, match="in-process"):
+            Database.embedded(self.cluster({}))
+
 
 def response(number: int, day: str, **more) -> dict:
     """A response made up for the test."""
