@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallymill.definitions import definition
 from tallymill.sources import tables
-from tallymill.sources.warehouse import Outputs
+from tallymill.sources.warehouse import Inputs, Outputs
 from tallymill.streaming import jobs
 from tests.review_samples import page, product, response
 from tests.support import assert_same, deliver, query, settings, values
@@ -78,6 +78,16 @@ def test_a_small_batch_writes_only_its_own_keys(spark, tiny_sample, tmp_path):
     assert spark.read.parquet(f"{kept.path}/{kept.live_versions()[-1].folder}").count() == 1
 
 
+def test_an_input_partitioned_by_day_in_a_folder_with_a_space(spark, tiny_sample, tmp_path):
+    arriving, output = tmp_path / "in box", tmp_path / "out box"
+    snapshots = Inputs(spark, tiny_sample).read("product_stats")
+    for remainder in 2, 0, 1:
+        days = snapshots.filter(f"month(extraction_date) % 3 = {remainder}")
+        days.write.partitionBy("extraction_date").parquet(str(arriving / "product_stats.parquet"), mode="append")
+        result = jobs.stream_counter_increments(spark, arriving, output)
+    assert_same(result, query(tiny_sample, definition("latest_increments")))
+
+
 def test_a_table_without_its_checkpoint_is_refused(spark, tiny_sample, tmp_path):
     Outputs(spark, tmp_path).table("current_sku_prices").replace(spark.range(1), "batch-0")
     with pytest.raises(FileNotFoundError, match="checkpoint"):
