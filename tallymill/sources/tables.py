@@ -64,6 +64,7 @@ class Table:
         self.spark = spark
         self.path = str(path)
         self._schemas: dict[int, StructType] = {}
+        self._known_finished: set[Version] = set()
 
     def exists(self) -> bool:
         return bool(self.live_versions())
@@ -152,7 +153,10 @@ class Table:
         return sorted(filter(None, versions), key=lambda version: version.number)
 
     def _finished(self, version: Version) -> bool:
-        return storage.exists(self.spark, storage.join(self._location(version), "_SUCCESS"))
+        marker = storage.join(self._location(version), "_SUCCESS")
+        if version not in self._known_finished and storage.exists(self.spark, marker):
+            self._known_finished.add(version)
+        return version in self._known_finished
 
     def _location(self, version: Version) -> str:
         return storage.join(self.path, version.folder)
