@@ -1,4 +1,6 @@
-"""Read-only questions about paths, on any file system that Spark is configured for."""
+"""Questions about paths, and small new files, on any file system that Spark is configured for."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +27,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Create a small file. One that exists already is refused."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(data)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -1,7 +1,12 @@
 """Scratch space that every executor can reach and that outlives the loss of any of them."""
 
+import io
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +15,8 @@ from tallymill.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHIPPED_TO, _SHIPPING = weakref.WeakSet(), threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without."""
@@ -34,3 +41,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that it need not be installed on them."""
+    package = Path(__file__).parents[1]
+    with _SHIPPING:
+        if spark.sparkContext in _SHIPPED_TO:
+            return
+        with zipfile.ZipFile(zipped := io.BytesIO(), "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        path = f"{new_folder(spark, 'code')}.zip"
+        storage.write_bytes(spark, path, zipped.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _SHIPPED_TO.add(spark.sparkContext)
