@@ -8,13 +8,11 @@ are stitched at such boundaries, so the pieces are exactly those of the whole te
 """
 
 import base64
-import heapq
 import re
-from array import array
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import accumulate, chain, groupby, pairwise
+from itertools import chain, groupby, repeat
 from operator import itemgetter
 from pathlib import Path
 
@@ -28,59 +26,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import Batches, Columns, Ragged, bounded, column_function, map_batches, run_starts
+from tallymill.llm.byte_merges import Merges
 from tallymill.llm.corpus import texts
-from tallymill.llm.tokenizing import Memo
 
 # The split pattern that belongs to the public byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # More text could change this many pieces at the end of a chunk, as when "'" and "l" become "'ll".
 _UNSURE_PIECES = 2
+_BATCH_BYTES, _ROW_BYTES = 6 << 20, 64
 _SYMBOL = "\N{REPLACEMENT CHARACTER}"
 _ENCODED = "doc_id bigint, ids array<int>"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Token ids by their bytes, and how to split a text. Letters and digits that are ``too_new`` count as symbols."""
+    """How to split a text and merge its pieces. Letters and digits that are ``too_new`` count as symbols."""
 
-    ranks: Mapping[bytes, int]
+    merges: Merges
     splitter: regex.Pattern
     too_new: re.Pattern
 
     @classmethod
     def load(cls, path: str | Path) -> "Vocabulary":
         pairs = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError(f"{path} does not have a token for every byte")
-        return cls(ranks, regex.compile(SPLIT_PATTERN), _characters_unknown_to_tiktoken())
+        merges = Merges({base64.b64decode(token): int(rank) for token, rank in pairs})
+        return cls(merges, regex.compile(SPLIT_PATTERN), _characters_unknown_to_tiktoken())
 
-    def piece_ends(self, text: str, start: int = 0) -> list[int]:
-        """Where the pieces end, for a text that begins at ``start``."""
+    def piece_sizes(self, text: str) -> np.ndarray:
+        """The number of characters in each piece."""
         if len(text.encode("latin-1", "ignore")) < len(text):
             text = self.too_new.sub(_SYMBOL, text)
-        return list(accumulate(map(len, self.splitter.findall(text)), initial=start))[1:]
-
-    def merge(self, piece: bytes) -> list[int]:
-        """Join the neighbours that make the token of lowest rank, leftmost first, until none make a token."""
-        rank_of, size = self.ranks.get, len(piece)
-        if (whole := rank_of(piece)) is not None:
-            return [whole]
-        # Each part is known by its start. One that has been absorbed ends at 0.
-        ends, previous = list(range(1, size + 1)), list(range(-1, size))
-        queue = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-        heapq.heapify(queue)
-        while queue:
-            _, start, end = heapq.heappop(queue)
-            if not 0 < (middle := ends[start]) < end or ends[middle] != end:
-                continue
-            ends[start], ends[middle], previous[end] = end, 0, start
-            if start and (rank := rank_of(piece[previous[start] : end])) is not None:
-                heapq.heappush(queue, (rank, previous[start], end))
-            if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
-                heapq.heappush(queue, (rank, start, ends[end]))
-        return [rank_of(piece[start:end]) for start, end in enumerate(ends) if end]
+        return np.fromiter(map(len, self.splitter.findall(text)), np.int32)
 
 
 def encode_texts(
@@ -102,8 +79,7 @@ def encode_texts(
 
     @column_function(docs, "array<int>")
     def piece_sizes(chunks: pa.Array) -> pa.Array:
-        sizes = [np.diff(shared.value.piece_ends(chunk.as_py()), prepend=0).astype(np.int32) for chunk in chunks]
-        return pa.array(sizes, pa.list_(pa.int32()))
+        return pa.array([shared.value.piece_sizes(chunk.as_py()) for chunk in chunks], pa.list_(pa.int32()))
 
     long_texts = corpus.filter(~fits).withColumn("row_key", F.xxhash64("doc_id", "text"))
     chunks = map_batches(long_texts, cut, "doc_id bigint, row_key bigint, start bigint, chunk string")
@@ -119,15 +95,13 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null ids decode to null. An id that is null or not in the vocabulary fails the job.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.ranks)
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.merges.tokens.cast(pa.binary()))
 
     def decode(batches: Batches) -> Iterator[Columns]:
-        by_id = {rank: token for token, rank in shared.value.items()}
-        tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
         for batch in batches:
             ids = batch["ids"]
             try:
-                spelled = tokens.take(ids.flatten())
+                spelled = shared.value.take(ids.flatten())
             except IndexError:
                 spelled = pa.nulls(1)
             if spelled.null_count:
@@ -139,61 +113,64 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_batches(rows, decode, f"{_ENCODED}, decoded binary")
 
 
-def stitch(text: str, chunks: Iterable[tuple[int, Sequence[int]]], vocabulary: Vocabulary) -> Iterator[list[int]]:
-    """From each chunk's start and piece ends, runs of true boundaries; each begins where the one before ended.
+def stitch(text: str, chunks: Iterable[tuple[int, np.ndarray]], vocabulary: Vocabulary) -> np.ndarray:
+    """The piece sizes of a text, from the start and the piece sizes of each of its chunks.
 
     Where a piece is longer than the overlap, neighbours share no boundary. The text is then split again
     from the last true one, though not before there is twice as much of it as at the last try.
     """
-    reached = tried = 0
-    for start, ends in chunks:
-        boundaries, is_last = [start, *ends], ends[-1] == len(text)
-        if reached in boundaries:
-            boundaries = boundaries[boundaries.index(reached) :]
-        elif is_last or ends[-1] - reached >= 2 * (tried - reached):
-            boundaries, tried = [reached, *vocabulary.piece_ends(text[reached : ends[-1]], reached)], ends[-1]
+    sure, reached, tried = [np.empty(0, np.int32)], 0, 0
+    for start, sizes in chunks:
+        boundaries = start + np.cumsum(np.insert(sizes, 0, 0))
+        shared, end = np.flatnonzero(boundaries == reached), boundaries[-1]
+        if len(shared):
+            sizes = sizes[shared[0] :]
+        elif end == len(text) or end - reached >= 2 * (tried - reached):
+            sizes, tried = vocabulary.piece_sizes(text[reached:end]), end
         else:
             continue
-        sure = boundaries if is_last else boundaries[: max(len(boundaries) - _UNSURE_PIECES, 1)]
-        yield sure
-        reached = sure[-1]
-
-
-class _PieceEncoder(Memo):
-    """Remembers the packed ids of the pieces that a task has met."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        super().__init__(lambda piece: array("i", vocabulary.merge(piece.encode())).tobytes(), limit=600_000)
-
-    def encode(self, text: str, boundaries: Iterable[int]) -> bytes:
-        return b"".join([self[text[start:end]] for start, end in pairwise(boundaries)])
+        sure.append(sizes if end == len(text) else sizes[:-_UNSURE_PIECES])
+        reached += int(sure[-1].sum())
+    return np.concatenate(sure)
 
 
 def _encode_whole(batches: Batches, shared: Broadcast) -> Iterator[Columns]:
-    pieces = _PieceEncoder(shared.value)
-    for batch in bounded(batches):
-        packed = [pieces.encode(text, [0, *shared.value.piece_ends(text)]) for text in batch["text"].to_pylist()]
-        yield batch["doc_id"], _id_lists(packed)
+    rows = (row for batch in bounded(batches) for row in zip(*batch.to_pydict().values(), strict=True))
+    return _encode(((doc_id, text, shared.value.piece_sizes(text)) for doc_id, text in rows), shared.value.merges)
 
 
 def _encode_stitched(batches: Batches, shared: Broadcast, chunk_chars: int) -> Iterator[Columns]:
-    pieces = _PieceEncoder(shared.value)
-    chunks = (
-        row | {"sizes": sizes.values.to_numpy()}
-        for batch in bounded(batches, column="chunk")
-        for row, sizes in zip(batch.drop_columns("sizes").to_pylist(), batch["sizes"], strict=True)
-    )
-    for (_, doc_id, copies), group in groupby(chunks, itemgetter("row_key", "doc_id", "count")):
-        group = list(group)
-        text = "".join(chunk["chunk"][:chunk_chars] for chunk in group)
-        guesses = ((chunk["start"], (chunk["start"] + np.cumsum(chunk["sizes"])).tolist()) for chunk in group)
-        ids = _id_lists([b"".join(pieces.encode(text, run) for run in stitch(text, guesses, shared.value))])
-        for _ in range(copies):
-            yield [doc_id], ids
-
-
-def _id_lists(packed: list[bytes]) -> pa.ListArray:
-    return Ragged.of(np.frombuffer(b"".join(packed), np.int32), [len(row) // 4 for row in packed]).to_arrow()
+    def whole_texts() -> Iterator[tuple[int | None, str, np.ndarray]]:
+        chunks = (
+            row | {"sizes": sizes.values.to_numpy()}
+            for batch in bounded(batches, column="chunk")
+            for row, sizes in zip(batch.drop_columns("sizes").to_pylist(), batch["sizes"], strict=True)
+        )
+        for (_, doc_id, copies), group in groupby(chunks, itemgetter("row_key", "doc_id", "count")):
+            group = list(group)
+            text = "".join(chunk["chunk"][:chunk_chars] for chunk in group)
+            sizes = stitch(text, map(itemgetter("start", "sizes"), group), shared.value)
+            yield from repeat((doc_id, text, sizes), copies)
+
+    return _encode(whole_texts(), shared.value.merges)
+
+
+def _encode(rows: Iterator[tuple[int | None, str, np.ndarray]], merges: Merges) -> Iterator[Columns]:
+    """Encode rows of id, text and piece sizes, some megabytes at a time."""
+    for first in rows:
+        batch, room = [first], _BATCH_BYTES - len(first[1])
+        while room > 0 and (row := next(rows, None)):
+            batch.append(row)
+            room -= len(row[1]) + _ROW_BYTES
+        doc_ids, batch_texts, sizes = zip(*batch, strict=True)
+        data = np.frombuffer("".join(batch_texts).encode(), np.uint8)
+        cuts = np.cumsum(np.concatenate([[0], *sizes]))
+        # From characters to bytes: add the continuation bytes of the characters before each cut.
+        continuing = np.flatnonzero(data & 0xC0 == 0x80)
+        cuts += np.searchsorted(continuing - np.arange(len(continuing)), cuts, side="right")
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        ids = merges.encode(pieces)
+        yield doc_ids, pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, sizes)])), ids.values)
 
 
 @cache

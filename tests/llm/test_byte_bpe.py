@@ -1,7 +1,6 @@
 import hashlib
-from dataclasses import replace
-from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -10,6 +9,7 @@ from pyspark.errors import PythonException
 
 from tallymill.llm import jobs
 from tallymill.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, stitch
+from tallymill.llm.byte_merges import Merges
 from tests.llm.samples import documents, odd_rows
 from tests.support import frame, in_order, query, values
 
@@ -21,29 +21,28 @@ def vocabulary():
     return jobs.byte_vocabulary()
 
 
-def library(vocabulary):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+def library(merges):
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=merges.ranks, special_tokens={})
 
 
 @settings(deadline=None, database=None, max_examples=1_000)
 @given(TEXTS, st.integers(1, 12), st.integers(0, 8))
 def test_stitched_chunks_have_the_pieces_of_the_whole_text(vocabulary, text, chunk, overlap):
-    guesses = [(at, vocabulary.piece_ends(text[at : at + chunk + overlap], at)) for at in range(0, len(text), chunk)]
-    pieces = [piece for run in stitch(text, guesses, vocabulary) for piece in pairwise(run)]
-    assert pieces == list(pairwise([0, *vocabulary.piece_ends(text)]))
+    guesses = [(at, vocabulary.piece_sizes(text[at : at + chunk + overlap])) for at in range(0, len(text), chunk)]
+    assert stitch(text, guesses, vocabulary).tolist() == vocabulary.piece_sizes(text).tolist()
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", min_size=1, max_size=40))
-def test_merges_follow_tiktoken_for_any_ranks(vocabulary, tokens, piece):
-    ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)])}
-    made_up = replace(vocabulary, ranks=ranks)
-    assert made_up.merge(piece.encode()) == library(made_up).encode_ordinary(piece)
+@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.lists(st.text("ab", min_size=1, max_size=20)))
+def test_merges_of_short_and_long_pieces_follow_tiktoken_for_any_ranks(tokens, short):
+    in_rank_order = [*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)]
+    merges, pieces = Merges({token: rank for rank, token in enumerate(in_rank_order)}), [*short, *(9 * s for s in short)]
+    assert merges.encode(pa.array(pieces, pa.large_binary())).to_pylist() == library(merges).encode_ordinary_batch(pieces)
 
 
 @pytest.mark.parametrize("chunking", [{}, {"chunk_chars": 23, "overlap": 9}])
 def test_odd_rows_encode_as_with_tiktoken_and_decode_to_their_bytes(vocabulary, chunking):
-    rows, encoder = [*odd_rows(), (1, "a࢏'s b\U00011de0 1")], library(vocabulary)
+    rows, encoder = [*odd_rows(), (1, "a࢏'s b\U00011de0 1")], library(vocabulary.merges)
     round_trip = decode_ids(encode_texts(documents(rows), vocabulary, **chunking), vocabulary)
     expected = [(doc_id, encoder.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows]
     assert values(round_trip) == in_order(expected)
@@ -53,7 +52,7 @@ def test_decoding_keeps_raw_bytes_and_refuses_unknown_ids(vocabulary):
     def decoded(*rows):
         return values(decode_ids(frame("doc_id bigint, ids array<bigint>", rows), vocabulary), "doc_id", "decoded")
 
-    assert decoded((1, [vocabulary.ranks[b"\xc3"]]), (2, None), (3, [])) == [(1, b"\xc3"), (2, None), (3, b"")]
+    assert decoded((1, [vocabulary.merges.ranks[b"\xc3"]]), (2, None), (3, [])) == [(1, b"\xc3"), (2, None), (3, b"")]
     for ids in ([-1], [10**6], [None]):
         with pytest.raises(PythonException, match="not in the vocabulary"):
             decoded((1, ids))
@@ -64,7 +63,7 @@ def test_no_documents_give_no_rows(vocabulary):
 
 
 def test_the_job_reports_what_tiktoken_gives(spark, sample, vocabulary):
-    expected, encoder = [], library(vocabulary)
+    expected, encoder = [], library(vocabulary.merges)
     for row in query(sample, "SELECT doc_id, text FROM documents ORDER BY 1").to_pylist():
         ids = encoder.encode_ordinary(row["text"])
         digests = (hashlib.sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), row["text"]))
