@@ -9,6 +9,7 @@ together. Only the strays left outside its largest group are then held against a
 block. Cells return spanning links rather than pairs, so no step gives more than a few rows per document.
 """
 
+import math
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,7 +31,7 @@ from tallymill.operators.skew import join_skewed
 from tallymill.sources.workspace import materialize
 
 _SKETCHES = "doc_id bigint, version bigint, n_shingles bigint, set_high bigint, set_low bigint, signature binary"
-_STRIP = 4096
+_STRIP, _LINKS_PER_TASK = 4096, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -75,16 +76,16 @@ def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
     corpus = texts(docs).dropna(subset="doc_id").withColumn("version", text_version())
     sketches = _sketches(corpus, likeness)
     set_key = ["set_high", "set_low"]
-    firsts = sketches.filter("n_shingles > 0").groupBy(set_key).agg(F.min("doc_id").alias("first_id"))
-    firsts = materialize(firsts, "distinct-sets")
-    distinct = materialize(sketches.join(firsts, F.col("doc_id") == F.col("first_id"), "left_semi"), "representatives")
+    first = F.min_by(F.struct("doc_id", "version", "n_shingles", "signature"), "doc_id").alias("first")
+    distinct = sketches.filter("n_shingles > 0").groupBy(set_key).agg(first).select(*set_key, "first.*")
+    distinct = materialize(distinct, "distinct-sets")
 
-    neighbourhoods = _with_roots(connected_components(candidate_links(distinct.select("doc_id", "signature"), forest)))
+    neighbourhoods = _with_roots(_components(candidate_links(distinct.select("doc_id", "signature"), forest)))
     members = neighbourhoods.toDF("doc_id", "neighbourhood").join(distinct, "doc_id")
     members = members.join(corpus, ["doc_id", "version"]).select("neighbourhood", "doc_id", "n_shingles", "text")
     components = _confirmed_components(materialize(members, "candidates"), likeness).toDF("first_id", "component")
 
-    classes = firsts.join(components, "first_id", "left")
+    classes = distinct.select(*set_key, F.col("doc_id").alias("first_id")).join(components, "first_id", "left")
     labelled = join_skewed(sketches.drop("signature"), classes, set_key, "left")
     component = F.coalesce("component", "first_id", "doc_id")
     return labelled.select(
@@ -107,6 +108,24 @@ def _sketches(corpus: DataFrame, likeness: Likeness) -> DataFrame:
     return materialize(one_each.select("doc_id", "sketch.*"), "sketches")
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """``connected_components``, which needs far fewer passes once every task has turned its own links into stars."""
+    links = materialize(links, "links")
+    shares = links.repartition(max(1, math.ceil(links.count() / _LINKS_PER_TASK)))
+    return connected_components(map_batches(shares, _stars, "doc_id bigint, other_id bigint"))
+
+
+def _stars(batches: Batches) -> Iterator[Columns]:
+    if links := [np.stack([column.to_numpy() for column in batch]) for batch in batches]:
+        ids, ends = np.unique(np.concatenate(links, axis=1).ravel(), return_inverse=True)
+        lowest = np.arange(len(ids))
+        while np.ptp(roots := lowest[ends.reshape(2, -1)], axis=0).any():
+            np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
+            while (lowest[lowest] != lowest).any():
+                lowest = lowest[lowest]
+        yield ids, ids[lowest]
+
+
 def _with_roots(components: DataFrame) -> DataFrame:
     return components.union(components.select("component").distinct().select("component", "component"))
 
@@ -116,7 +135,7 @@ def _confirmed_components(members: DataFrame, likeness: Likeness) -> DataFrame:
     blocks = _block_counts(members, likeness, "blocks")
     deals = F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2))))
     dealt = join_skewed(members, blocks, ["neighbourhood"]).withColumn("deal", deals)
-    components = connected_components(_confirm(_in_cell(dealt, "deal", _block("blocks", "deal")), likeness))
+    components = _components(_confirm(_in_cell(dealt, "deal", _block("blocks", "deal")), likeness))
 
     large = join_skewed(members, blocks.filter("blocks > 1"), ["neighbourhood"])
     strays = materialize(_strays(large, components), "strays")
@@ -126,7 +145,7 @@ def _confirmed_components(members: DataFrame, likeness: Likeness) -> DataFrame:
     strays, large = (join_skewed(side, stray_blocks, ["neighbourhood"]) for side in (strays, large))
     rows = _in_cell(strays.withColumn("other", _each_of("blocks")), _block("stray_blocks"), "other")
     columns = _in_cell(large.withColumn("other", _each_of("stray_blocks")), "other", _block("blocks"))
-    return connected_components(components.union(_confirm(rows.union(columns), likeness)))
+    return _components(components.union(_confirm(rows.union(columns), likeness)))
 
 
 def _strays(members: DataFrame, components: DataFrame) -> DataFrame:
