@@ -5,6 +5,7 @@ found small. Otherwise a group's values are cut into narrow bands of magnitude:
 by itself, and only the sizes of the bands meet, to tell each band how many values lie before it.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -113,8 +114,8 @@ def _descending(column: str, nulls_first: bool) -> Column:
 
 
 def _band(value: str) -> Column:
-    """A whole number that never falls as the value rises."""
-    number = F.col(value).cast("double")
+    """A whole number that never falls as the value rises. NaN, which sorts above all else, shares the top band."""
+    number = F.nanvl(F.col(value).cast("double"), F.lit(math.inf))
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * BAND_RESOLUTION)
 
 

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import sizing
 from tallymill.operators.joins import join_null_safe
+from tallymill.sources.workspace import materialize
+
+MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS = 16 * 1024 * 1024, 1_000_000
 
 # The probe counts keys in a sample worth this much of the input, and in at least this share of it.
 _SAMPLE_BYTES = 1024 * 1024
@@ -37,12 +40,19 @@ class Lane:
         return self.select(rows) if self.is_hot else self.select(rows).repartition(*self.keys)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", *, null_safe: bool = False) -> DataFrame:
-        """Join to a ``lookup`` that has at most a few rows per key."""
+        """Join to a ``lookup``. If its rows for the hot keys are too many to broadcast, the join is salted."""
         join = join_null_safe if null_safe else DataFrame.join
         if not self.is_hot:
             return join(self.select(rows), self.select(lookup), self.keys, how)
         # Hot keys have rows, so for them a right join finds nothing that an inner join would not.
-        return join(self.select(rows), F.broadcast(self.select(lookup)), self.keys, "inner" if how == "right" else how)
+        rows, lookup, how = self.select(rows), self.select(lookup), "inner" if how == "right" else how
+        lookup = materialize(lookup, "hot-lookup")
+        if sizing.input_bytes(lookup) <= MAX_BROADCAST_BYTES and lookup.count() <= MAX_BROADCAST_ROWS:
+            return join(rows, F.broadcast(lookup), self.keys, how)
+        salts = sizing.task_count(rows)
+        salted = rows.withColumn("_salt", F.pmod(F.hash(F.to_json(F.struct("*"))), F.lit(salts)))
+        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        return join(salted, copied, [*self.keys, "_salt"], how).drop("_salt")
 
     def with_totals(self, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
         """Attach aggregates of its key's rows to every row. Null is a key like any other."""
@@ -60,7 +70,7 @@ def by_lane(rows: DataFrame, keys: Sequence[str], compute: Callable[[Lane], Data
     close to a scan. The probe decides only how a key is computed, never whether.
     """
     keys, fingerprint = list(keys), F.xxhash64(*keys)
-    hot = [] if sizing.is_small(rows) else _hot_fingerprints(rows.select(keys), fingerprint)
+    hot = hot_fingerprints(rows.select(keys))
     if not hot:
         return compute(Lane(keys, F.lit(True)))
     lanes = [Lane(keys, ~fingerprint.isin(hot)), Lane(keys, fingerprint.isin(hot), is_hot=True)]
@@ -99,9 +109,11 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str,
     return by_lane(rows, keys, lambda lane: lane.with_totals(rows, totals))
 
 
-def _hot_fingerprints(keys: DataFrame, fingerprint: Column) -> list[int]:
-    """The keys that fill over half of a task's fair share of the rows: fewer than twice the tasks."""
-    shares = 2 * sizing.task_count(keys)
+def hot_fingerprints(keys: DataFrame) -> list[int]:
+    """The ``xxhash64`` of the keys that fill over half of a task's share of the rows: fewer than twice the tasks."""
+    if sizing.is_small(keys):
+        return []
+    shares, fingerprint = 2 * sizing.task_count(keys), F.xxhash64(*keys.columns)
     sampled = min(1.0, max(_MIN_SAMPLE_SHARE, _SAMPLE_BYTES / max(sizing.input_bytes(keys), 1)))
     counts = keys.sample(sampled, seed=0).select(fingerprint.alias("key")).rollup("key").count()
     largest = dict(counts.orderBy(F.desc("count")).take(shares + 1))

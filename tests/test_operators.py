@@ -148,3 +148,19 @@ def test_connected_components(either_size):
             group_of.update(dict.fromkeys(merged, merged))
     expected = sorted((node, min(group)) for node, group in group_of.items() if node != min(group))
     assert values(components.connected_components(frame("a int, b int", links))) == expected
+
+
+def test_special_doubles_rank_alike_at_either_size(either_size):
+    numbers = [float("nan"), float("inf"), 5.0, 0.0, -0.0, -1.0, float("-inf")]
+    rows = frame("id int, amount double", enumerate(numbers)).withColumns({"key": F.lit(1), "weight": F.lit(1)})
+    assert values(ranking.dense_rank(rows, ["key"], "amount"), "id", "rank") == list(enumerate([1, 2, 3, 4, 4, 5, 6]))
+    assert values(ranking.exact_median(rows.filter("id NOT IN (4, 6)"), ["key"], "amount", "weight", "m")) == [(1, 5.0)]
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_hot_lookup_that_is_too_large_is_not_broadcast(rows, as_if_large, monkeypatch, how):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 2)
+    lookup = frame("key string, label int", [("hot", 1), ("hot", 2), ("hot", 3), ("k1", 4)])
+    joined = skew.join_skewed(rows, lookup, ["key"], how)
+    assert "Broadcast" not in physical_plan(joined)
+    assert_same(joined, rows.join(lookup, "key", how))
