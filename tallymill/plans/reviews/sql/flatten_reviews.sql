@@ -25,7 +25,7 @@ SELECT
     coalesce(review ->> 'skuId', '') AS sku_id,
     review ->> 'feedback' AS review_body,
     review ->> 'reply' AS review_reply_body,
-    review ->> 'skuMap' AS sku_map,
+    nullif((review -> 'skuMap')::VARCHAR, 'null') AS sku_map,
     coalesce(regexp_extract(review ->> 'headFrameUrl', '(?s)StrV3=(.*)%3D%3D', 1), '') AS user_id,
     review ->> 'userNick' AS user_name,
     review ->> 'headPicUrl' AS user_uploaded_image,
