@@ -1,7 +1,9 @@
 """Calendar periods and date parsing. Nothing here depends on the session's time zone."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +20,15 @@ class DateRange:
         if self.first > self.last:
             raise ValueError(f"the range starts on {self.first}, after its end on {self.last}")
 
+    @classmethod
+    def covering(cls, days: Iterable[date]) -> "list[DateRange]":
+        """The fewest ranges that hold exactly these days."""
+        runs = groupby(enumerate(sorted(set(days))), lambda numbered: numbered[1].toordinal() - numbered[0])
+        return [cls(run[0][1], run[-1][1]) for run in (list(run) for _, run in runs)]
+
+    def __iter__(self) -> Iterator[date]:
+        return (self.first + timedelta(days) for days in range((self.last - self.first).days + 1))
+
     def covers(self, column: str) -> Column:
         return F.col(column).between(self.first, self.last)
 

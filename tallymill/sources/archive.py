@@ -1,20 +1,31 @@
 """The archive of raw review responses: JSON files in one ``run_date=...`` folder per day."""
 
+import re
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from tallymill.functions.documents import parse_array
+from tallymill.functions.fingerprints import source_file
 from tallymill.operators.skew import by_lane, join_skewed
 from tallymill.sources import storage
 from tallymill.sources.schemas import SCHEMAS
 
 _SCHEMA = SCHEMAS["review_responses"].columns
+_OWN_FILE = r"/part-\d+-[0-9a-f-]{36}[.-]c\d+\.json$"
+# The member that the service wraps every answer in.
+_ANSWER = "showapi_res_body"
 
 
 class ResponseArchive:
-    """An append-only folder with each response once. Lines that are no response are skipped on reading."""
+    """An append-only folder with each response once, in files of lines or of one array each.
+
+    Damaged records are skipped on reading and listed by ``unreadable``. Service answers without the
+    fields of a response fail the read, as they are an archive of another kind.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -37,24 +48,32 @@ class ResponseArchive:
             .json(self.path, mode="append")
         )
 
-    def read(self, day: date | None = None, *, multi_line: bool = False) -> DataFrame:
-        """All archived responses, or those of one day, for which no other folder is listed.
+    def read(self, day: date | None = None) -> DataFrame:
+        """All archived responses, or those of one day, for which no other folder is listed."""
+        return self.read_with_files(day).drop("file")
 
-        A line holds one response or an array of them. With ``multi_line``, each file is instead a
-        single JSON array in any layout.
-        """
-        path = self.path if day is None else storage.join(self.path, f"run_date={day.isoformat()}")
-        if not storage.exists(self.spark, path):
-            return self.spark.createDataFrame([], _SCHEMA)
-        reader = self.spark.read.schema(_SCHEMA).option("basePath", self.path).option("multiLine", multi_line)
-        return _responses(reader.json(path))
+    def read_with_files(self, day: date | None = None) -> DataFrame:
+        """``read`` with a number for each response's ``file``. Files that a filter on it rules out are not opened."""
+        return _responses(self._records(day))
+
+    def unreadable(self) -> DataFrame:
+        """The ``path`` of each file with records that reading skips, and their ``count``."""
+        return self._records(None).filter(F.col("response_id").isNull()).groupBy("path").count()
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The archive as a stream of its arriving files."""
-        reader = self.spark.readStream.schema(_SCHEMA)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return _responses(reader.json(self.path))
+        options = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+        own, other = (read(self.spark.readStream.options(**options), self.path) for read in (_own_files, _other_files))
+        return _responses(own.unionByName(other)).drop("file")
+
+    def _records(self, day: date | None) -> DataFrame:
+        path = self.path if day is None else storage.join(self.path, f"run_date={day.isoformat()}")
+        if not storage.exists(self.spark, path):
+            return self.spark.createDataFrame([], f"{_SCHEMA}, is_bare boolean, file bigint, path string")
+        own = _own_files(self.spark.read.option("basePath", self.path), path)
+        if all(re.search(_OWN_FILE, file) for file in own.inputFiles()):
+            return own
+        return own.unionByName(_other_files(self.spark.read, path))
 
     def _unfiled(self, responses: DataFrame) -> DataFrame:
         if not storage.exists(self.spark, self.path):
@@ -64,5 +83,40 @@ class ResponseArchive:
         return join_skewed(responses, filed.select("response_id"), ["response_id"], "left_anti")
 
 
+def whole_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The ``text``, ``path`` and ``file`` of each file below a folder, and the last date in its path as ``day``."""
+    path = F.col("_metadata.file_path")
+    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.ltrim(F.make_valid_utf8("value"), F.lit("\N{BYTE ORDER MARK}")).alias("text"),
+        F.regexp_extract(path, r".*(\d{4}-\d\d-\d\d)", 1).try_cast("date").alias("day"),
+        source_file().alias("file"),
+        path.alias("path"),
+    )
+
+
+def _own_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """What ``append`` wrote has one response per line, so large files are split between tasks."""
+    origin = {"is_bare": F.lit(False), "file": source_file(), "path": F.col("_metadata.file_path")}
+    return reader.schema(_SCHEMA).json(folder).withColumns(origin).filter(F.col("path").rlike(_OWN_FILE))
+
+
+def _other_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Any other file is one array in any layout, or else has a response or an array of them on each line."""
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
+    by_line = F.flatten(F.transform(lines, lambda line: F.coalesce(parse_array(line), F.array(line))))
+    records = F.transform(
+        F.coalesce(parse_array(F.col("text")), by_line), lambda text: F.from_json(text, f"{_SCHEMA}, {_ANSWER} string")
+    )
+    return (
+        whole_files(reader, folder)
+        .filter(~F.col("path").rlike(_OWN_FILE))
+        .select(F.inline(records), "day", "file", "path")
+        .withColumns({"run_date": F.coalesce("run_date", "day"), "is_bare": F.col(_ANSWER).isNotNull()})
+        .drop("day", _ANSWER)
+    )
+
+
 def _responses(records: DataFrame) -> DataFrame:
-    return records.filter(F.col("response_id").isNotNull())
+    refusal = F.raise_error(F.concat("path", F.lit(" holds bare service answers; read it with import_bare_archive")))
+    is_response = F.when(F.col("response_id").isNotNull(), True).when(F.col("is_bare"), refusal)
+    return records.filter(is_response).drop("is_bare", "path")

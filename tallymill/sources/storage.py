@@ -27,6 +27,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     """Create a small file. One that exists already is refused."""
     file_system, location = _locate(spark, path)

@@ -5,16 +5,16 @@ goes to a new numbered folder and counts once Spark has put its ``_SUCCESS`` mar
 
     000001-full
     000002-append--2022-09-06
-    000003-range.extraction_date.2021-07-01.2022-08-19
+    000003-days.extraction_date
     000004-upsert.product_id.sku_id--batch-17
 
-The table is its newest ``full`` version with the later changes applied. Nothing is ever deleted,
-so a stopped write leaves the table as it was and every earlier state stays readable. A table has
-one writer at a time.
+The table is its newest ``full`` version with the later changes applied. A ``days`` version has a
+folder per day, which takes the place of that day's earlier rows. Nothing is ever deleted, so a stopped
+write leaves the table as it was and every earlier state stays readable. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import groupby
@@ -29,10 +29,10 @@ from tallymill.operators.joins import join_null_safe
 from tallymill.operators.mutations import align_columns, delete_where
 from tallymill.sources import storage
 
-MAX_LIVE_VERSIONS = 16
+MAX_LIVE_VERSIONS = 512
 
 _FOLDER_NAME = re.compile(
-    r"(?P<number>\d+)-(?P<change>full|append|range\.\w+(?:\.\d{4}-\d\d-\d\d){2}|upsert(?:\.\w+)+)"
+    r"(?P<number>\d+)-(?P<change>full|append|range\.\w+(?:\.\d{4}-\d\d-\d\d){2}|days\.\w+|upsert(?:\.\w+)+)"
     r"(?:--(?P<label>[\w-]+))?"
 )
 
@@ -71,7 +71,18 @@ class Table:
 
     def has(self, label: str) -> bool:
         """Tell whether a write with this label has finished."""
-        return any(version.label == label and self._finished(version) for version in self._attempts())
+        return self.labelled(label) is not None
+
+    def labelled(self, label: str) -> Version | None:
+        return next(filter(self._finished, (version for version in self._attempts() if version.label == label)), None)
+
+    def days_of(self, version: Version) -> dict[date, str]:
+        """The days for which a version has a folder, with those folders."""
+        folders = (name for name in storage.children(self.spark, self.location(version)) if "=" in name)
+        return {date.fromisoformat(name[-10:]): storage.join(self.location(version), name) for name in folders}
+
+    def location(self, version: Version) -> str:
+        return storage.join(self.path, version.folder)
 
     def live_versions(self, as_of: int | None = None) -> list[Version]:
         """The versions that make up the table now, or after version ``as_of``; oldest first."""
@@ -89,10 +100,16 @@ class Table:
         if not versions or versions[0].change != "full":
             raise FileNotFoundError(f"no finished full version of a table at {self.path}")
         reader = self.spark.read.schema(self._schema(versions[0]))
-        rows = reader.parquet(self._location(versions[0]))
+        rows = reader.parquet(self.location(versions[0]))
         for change, alike in groupby(versions[1:], key=lambda version: version.change):
-            paths = [self._location(version) for version in alike]
+            alike = list(alike)
+            paths = [self.location(version) for version in alike]
             match change.split("."):
+                case ["days", column]:
+                    if newest := {day: folder for version in alike for day, folder in self.days_of(version).items()}:
+                        options = {"basePath": self.path, "ignoreInvalidPartitionPaths": True}
+                        stored = self.spark.read.schema(rows.schema).options(**options).parquet(*newest.values())
+                        rows = delete_where(rows, F.col(column).isin(*newest)).unionByName(stored)
                 case ["range", column, first, last]:
                     days = DateRange(date.fromisoformat(first), date.fromisoformat(last))
                     rows = delete_where(rows, days.covers(column)).unionByName(reader.parquet(paths[-1]))
@@ -103,13 +120,9 @@ class Table:
                     rows = rows.unionByName(reader.parquet(*paths))
         return rows
 
-    def read_or(self, initial: DataFrame) -> DataFrame:
-        """The table's rows, or ``initial`` while it has not been written."""
-        return self.read() if self.exists() else initial
-
-    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str | None = None, *, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._write(rows, "full", label)
+        return self._write(rows, "full", label, partition_by)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows by column name; columns that they lack are null."""
@@ -119,21 +132,23 @@ class Table:
         """Add rows, one per key, in the place of any stored rows with their keys."""
         return self._write(rows, ".".join(["upsert", *keys]), label)
 
-    def rewrite_days(self, rows: DataFrame, column: str, days: DateRange, label: str | None = None) -> DataFrame:
-        """Store ``rows``, a new state of the table that differs from the old one only within ``days``.
+    def rewrite_days(self, rows: DataFrame, column: str, days: Collection[date], label: str | None = None) -> DataFrame:
+        """Make the ``rows`` of these days the existing table's rows of these days; no other day is touched.
 
-        As a rule only the rows of those days are written, and a day for which ``rows`` holds nothing
-        ends up empty. A table that is new or ``is_fragmented`` is written whole.
+        A day for which ``rows`` holds nothing ends up empty. Without days, only a label is recorded.
         """
-        if not self.exists() or self.is_fragmented():
-            return self.replace(rows, label)
-        return self._write(rows.filter(days.covers(column)), f"range.{column}.{days.first}.{days.last}", label)
+        if not self.exists() or (not days and label is None):
+            return self.read()
+        return self._write(rows.filter(F.col(column).isin(list(days))), f"days.{column}", label, column, days)
 
     def is_fragmented(self) -> bool:
-        """Tell whether so many changes have piled up that the table is better written whole again."""
-        return len(self.live_versions()) > MAX_LIVE_VERSIONS
+        """Tell whether the changes have outgrown the full version, or are very many."""
+        sizes = [storage.size(self.spark, self.location(version)) for version in self.live_versions()]
+        return len(sizes) > MAX_LIVE_VERSIONS or sum(sizes[1:]) > sum(sizes[:1])
 
-    def _write(self, rows: DataFrame, change: str, label: str | None) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, change: str, label: str | None, column: str | None = None, days: Collection[date] = ()
+    ) -> DataFrame:
         if label is not None and self.has(label):
             return self.read()
         kept = [] if change == "full" else self.live_versions()
@@ -143,8 +158,12 @@ class Table:
             raise ValueError(f"a label may hold only letters, digits, '_' and '-', not {label!r}")
         if kept:
             rows = align_columns(rows, self._schema(kept[0]))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._location(version), mode="errorifexists")
+        # A day that ends up without rows needs its folder too.
+        for day in days:
+            storage.write_bytes(self.spark, storage.join(self.location(version), f"{column}={day}", "_REPLACED"), b"")
+        writer = rows.write if column is None else rows.hint("rebalance", column).write.partitionBy(column)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self.location(version), mode="append" if days else "errorifexists")
         self._schemas[number] = rows.schema
         return self.read()
 
@@ -153,17 +172,14 @@ class Table:
         return sorted(filter(None, versions), key=lambda version: version.number)
 
     def _finished(self, version: Version) -> bool:
-        marker = storage.join(self._location(version), "_SUCCESS")
+        marker = storage.join(self.location(version), "_SUCCESS")
         if version not in self._known_finished and storage.exists(self.spark, marker):
             self._known_finished.add(version)
         return version in self._known_finished
 
-    def _location(self, version: Version) -> str:
-        return storage.join(self.path, version.folder)
-
     def _schema(self, version: Version) -> StructType:
         if version.number not in self._schemas:
-            self._schemas[version.number] = self.spark.read.parquet(self._location(version)).schema
+            self._schemas[version.number] = self.spark.read.parquet(self.location(version)).schema
         return self._schemas[version.number]
 
 

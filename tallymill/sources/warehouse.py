@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.fingerprints import as_label, fingerprint, source_file
 from tallymill.functions.text import any_of
 from tallymill.sources import storage, workspace
 from tallymill.sources.schemas import SCHEMAS
@@ -40,6 +41,11 @@ class Inputs:
             path = storage.join(self.folder, f"{{{name}.parquet}}")
         return reader.parquet(path)
 
+    def state(self, names: Iterable[str]) -> str:
+        """A label that changes whenever a file of these tables is added, removed or rewritten."""
+        files = reduce(DataFrame.union, (self.read(name).select(source_file().alias("file")) for name in names))
+        return as_label(*files.agg(fingerprint("file")).first())
+
     def validate(self, names: Iterable[str]) -> None:
         """Raise ``InvalidInput`` unless the tables have their declared columns and sound keys."""
         names = list(names)

@@ -72,13 +72,13 @@ class TestTable:
             published.upsert(frame("id int, note string", rows), ["id"])
         assert values(Table(spark, published.path).read()) == [(None, "c"), (1, "a"), (2, "b"), (3, "c")]
 
-    def test_a_fragmented_table_is_written_whole_again(self, spark, tmp_path, monkeypatch):
-        monkeypatch.setattr("tallymill.sources.tables.MAX_LIVE_VERSIONS", 1)
-        published, day = Table(spark, tmp_path), date(2022, 1, 2)
-        for note in "abc":
-            stored = published.rewrite_days(january((1, "old"), (2, note)), "day", DateRange(day, day))
-        assert notes(stored) == [(1, "old"), (2, "c")]
-        assert [version.folder for version in published.live_versions()] == ["000003-full"]
+    def test_a_table_is_fragmented_once_its_changes_outgrow_it(self, spark, tmp_path):
+        published = Table(spark, tmp_path)
+        published.replace(spark.range(10_000))
+        published.upsert(spark.range(10), ["id"])
+        assert not published.is_fragmented()
+        published.upsert(spark.range(10_000), ["id"])
+        assert published.is_fragmented()
 
     def test_a_missing_table_and_a_bad_label_are_errors(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError):
@@ -146,13 +146,23 @@ class TestArchive:
         assert values(archive.read(date(2022, 1, 2)), "response_id", "run_date") == [(3, date(2022, 1, 2))]
         assert archive.read(date(2022, 1, 3)).count() == 0
 
-    @pytest.mark.parametrize("indent", [None, 2])
-    def test_a_day_stored_as_one_array(self, spark, tmp_path, indent):
+    def test_arrays_and_lines_are_read_together_and_damage_is_reported(self, spark, tmp_path):
+        rows, archive = [response(n, "2022-01-01") for n in range(8)], ResponseArchive(spark, tmp_path)
+        archive.append(table("review_responses", rows[6:]))
         folder = tmp_path / "run_date=2022-01-01"
-        folder.mkdir()
-        (folder / "day.json").write_text(json.dumps([response(n, "2022-01-01") for n in (1, 2)], indent=indent))
-        day = ResponseArchive(spark, tmp_path).read(date(2022, 1, 1), multi_line=indent is not None)
-        assert values(day, "response_id") == [(1,), (2,)]
+        (folder / "indented.json").write_text(json.dumps(rows[:2], indent=2))
+        (folder / "compact.json").write_text(json.dumps(rows[2:4]))
+        # The middle line is deliberately corrupted for the test.
+        (folder / "lines.json").write_text("\n".join([json.dumps(rows[4]), '{"respon', json.dumps(rows[5:6]), ""]))
+        archive.append(table("review_responses", rows))
+        for stored in archive.read(), archive.read(date(2022, 1, 1)):
+            assert values(stored, "response_id", "run_date") == [(n, date(2022, 1, 1)) for n in range(8)]
+        assert [(path.rpartition("/")[2], count) for path, count in values(archive.unreadable())] == [("lines.json", 1)]
+
+    def test_bare_answers_are_refused(self, spark, tmp_path):
+        (tmp_path / "2022-01-01.json").write_text(json.dumps([{"showapi_res_body": {"ret_body": ""}}]))
+        with pytest.raises(PySparkException, match="import_bare_archive"):
+            ResponseArchive(spark, tmp_path).read().collect()
 
 
 class TestDatabase:
