@@ -41,7 +41,8 @@ def store_mapping_audit(snapshots: DataFrame, products: DataFrame, stores: DataF
             F.bool_or(F.col("include_flag").eqNullSafe(YES)).alias("included"),
         )
     )
-    sales = with_store(snapshots, products).groupBy("store_id").agg(F.sum("increment_sale").alias("units"))
+    product_sales = snapshots.groupBy("product_id").agg(F.sum("increment_sale").alias("units"))
+    sales = with_store(product_sales, products).groupBy("store_id").agg(F.sum("units").alias("units"))
     states = {
         "unmapped": F.col("entries").isNull(),
         "shared": F.col("brand_count") > 1,

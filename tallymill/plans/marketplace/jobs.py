@@ -18,6 +18,7 @@ from tallymill.plans.marketplace import (
     audits,
     catalog,
     categories,
+    deliveries,
     maintenance,
     prices,
     refresh,
@@ -28,7 +29,6 @@ from tallymill.plans.marketplace import (
 )
 from tallymill.plans.marketplace.maintenance import FAULTY_PRICE_DAYS
 from tallymill.plans.marketplace.snapshots import BROKEN_CRAWLS, Direction
-from tallymill.session import side_by_side
 from tallymill.settings import DEFAULT_RUN_DATE
 from tallymill.sources.warehouse import Inputs, Outputs
 
@@ -46,15 +46,31 @@ def marketplace_refresh(
     return refresh.refresh(Inputs(spark, input_dir), Outputs(spark, output_dir), run_date, days, excluded_days)
 
 
+def marketplace_daily_update(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    days: DateRange = FAULTY_PRICE_DAYS,
+    excluded_days: Sequence[date] = BROKEN_CRAWLS,
+) -> DataFrame:
+    """Take in one crawl delivery, update the category summary and list the rows of it that changed.
+
+    ``input_dir`` holds only the delivery's SKU readings and snapshots, beside the whole catalogue.
+    """
+    tables = Inputs(spark, input_dir).read_all(*refresh.INPUT_TABLES)
+    return deliveries.take_delivery(Outputs(spark, output_dir), *tables, run_date, days, excluded_days)
+
+
 def replace_sku_range(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, days: DateRange = FAULTY_PRICE_DAYS
 ) -> DataFrame:
     """Replace a date range of the SKU table with the corrected readings, keeping the version before."""
     sku_stats, outputs = Inputs(spark, input_dir).read("sku_stats"), Outputs(spark, output_dir)
-    live, table = skus.live_readings(sku_stats), outputs.table(maintenance.READINGS_TABLE)
-    if not table.exists():
-        table.replace(live)
-    return maintenance.replace_readings(outputs, live, skus.corrected_readings(sku_stats), days)
+    if not outputs.table(maintenance.READINGS_TABLE).exists():
+        maintenance.replace_readings(outputs, sku_stats, None)
+    return maintenance.replace_readings(outputs, sku_stats, days)
 
 
 def price_backfill(
@@ -65,14 +81,7 @@ def price_backfill(
     The replaced rows remain in the input and in the earlier versions of the copies.
     """
     sku_stats, product_stats = Inputs(spark, input_dir).read_all("sku_stats", "product_stats")
-    outputs = Outputs(spark, output_dir)
-    live, corrections = skus.live_readings(sku_stats), skus.corrected_readings(sku_stats)
-    _, staged = side_by_side(
-        spark,
-        lambda: maintenance.replace_readings(outputs, live, corrections, days),
-        lambda: maintenance.stage_prices(outputs, corrections, days),
-    )
-    stored = maintenance.store_prices(outputs, product_stats, staged, days)
+    _, stored = maintenance.backfill_prices(Outputs(spark, output_dir), sku_stats, product_stats, days)
     return stored.select(*skus.PRODUCT_DAY, *prices.STORED_PRICES)
 
 
@@ -81,7 +90,7 @@ def upsert_sku_corrections(spark: SparkSession, input_dir: str, output_dir: str
     sku_stats, table = Inputs(spark, input_dir).read("sku_stats"), Outputs(spark, output_dir).table("corrected_skus")
     live = skus.dedupe_readings(skus.live_readings(sku_stats)).drop("readings")
     corrections = skus.dedupe_readings(skus.corrected_readings(sku_stats)).drop("readings")
-    return table.replace(skus.merge_corrections(table.read_or(live.withColumn("action", F.lit("kept"))), corrections))
+    return table.replace(skus.merge_corrections(live, corrections))
 
 
 def apply_increments(
@@ -96,7 +105,7 @@ def apply_increments(
     """Fill missing sales, review and favourite increments from the running counters."""
     source, products = Inputs(spark, input_dir).read_all("product_stats", "products")
     outputs = Outputs(spark, output_dir)
-    maintenance.take_new_snapshots(outputs, source)
+    source = maintenance.take_new_snapshots(outputs, source)
     increments = snapshots.snapshot_increments(source, products, direction, excluded_days)
     stored = maintenance.store_increments(outputs, source, increments, run_date)
     return stored.select(*skus.PRODUCT_DAY, *snapshots.INCREMENT_COLUMNS, "update_date")
@@ -158,7 +167,9 @@ def hot_product_rank(
     corrected: bool = False,
 ) -> DataFrame:
     """Publish the top products of every closed month: by revenue and by units, overall and per category."""
-    months = categories.product_months(*_category_inputs(spark, input_dir))
+    *facts, reported = _category_inputs(spark, input_dir)
+    closed = F.col("extraction_date") < run_date.replace(day=1)
+    months = categories.product_months(*(rows.filter(closed) for rows in facts), reported)
     boards = categories.hot_product_rank(months, run_date, length, corrected)
     return Outputs(spark, output_dir).table("hot_product_rank").replace(boards)
 
@@ -171,6 +182,12 @@ def revenue_rank(
     return Outputs(spark, output_dir).table("revenue_rank").replace(ranks)
 
 
+def corrected_revenue_rank(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the revenue rank with unknown revenue last, and growth and rank change against the month before."""
+    ranks = revenue.revenue_rank(*_ranking_inputs(spark, input_dir), corrected=True)
+    return Outputs(spark, output_dir).table("corrected_revenue_rank").replace(ranks)
+
+
 def units_sold_rank(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, corrected: bool = False
 ) -> DataFrame:

@@ -1,74 +1,135 @@
 """Updates of the maintained copies of the SKU and snapshot tables.
 
-The inputs are never changed. The first update writes a whole copy; later ones write only the crawl
-days that they touch. With a ``run`` name, a write that has finished under that name is not repeated.
+The inputs are never changed. The first update writes a whole copy, in one folder per crawl day unless
+it is tiny. Later ones find the days that differ and write only those, so a repeated run writes no row.
+Whatever is collected here has one entry per day.
 """
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import DateRange
-from tallymill.operators.mutations import replace_range
+from tallymill.functions.fingerprints import as_label, fingerprint, source_file
+from tallymill.operators import sizing
+from tallymill.operators.mutations import replace_range, update_from
 from tallymill.plans.marketplace.prices import product_prices, refresh_prices
-from tallymill.plans.marketplace.skus import PRODUCT_DAY
+from tallymill.plans.marketplace.skus import PRODUCT_DAY, corrected_readings, live_readings
 from tallymill.plans.marketplace.snapshots import apply_increments
+from tallymill.session import side_by_side
+from tallymill.sources.tables import Table
 from tallymill.sources.warehouse import Outputs
 from tallymill.sources.workspace import materialize
 
 READINGS_TABLE = "sku_readings"
+SOURCES_TABLE = "sku_reading_sources"
 SNAPSHOTS_TABLE = "product_stats"
+DAY = "extraction_date"
 
 # The crawl days whose promotion prices were recorded wrongly.
 FAULTY_PRICE_DAYS = DateRange(date(2021, 7, 1), date(2022, 8, 19))
 
-
-def replace_readings(outputs: Outputs, live: DataFrame, corrections: DataFrame, days: DateRange) -> DataFrame:
-    """Swap the readings of ``days`` for the corrections, in a copy that starts out as ``live``."""
-    table = outputs.table(READINGS_TABLE)
-    repaired = replace_range(table.read_or(live), corrections, "extraction_date", days)
-    return table.rewrite_days(repaired, "extraction_date", days)
-
-
-def take_new_snapshots(outputs: Outputs, snapshots: DataFrame, run: str | None = None) -> None:
-    """Bring an existing copy up to date with the snapshots that have arrived since it was made."""
-    table = outputs.table(SNAPSHOTS_TABLE)
-    if table.exists():
-        table.append(snapshots.join(table.read(), PRODUCT_DAY, "left_anti"), _label(run, "arrivals"))
-
-
-def stage_prices(outputs: Outputs, corrections: DataFrame, days: DateRange, run: str | None = None) -> DataFrame:
-    """Replace the staging table with the product prices that the corrections give for ``days``."""
-    prices = product_prices(corrections.filter(days.covers("extraction_date")))
-    return outputs.table("product_price_staging").replace(prices, run)
-
-
-def store_prices(
-    outputs: Outputs, snapshots: DataFrame, staged: DataFrame, days: DateRange, run: str | None = None
-) -> DataFrame:
-    """Write staged prices into a copy that starts out as ``snapshots``."""
+_SOURCES = pa.schema({DAY: pa.date32(), "corrected": pa.bool_(), "files": pa.string()})
+
+
+def replace_readings(outputs: Outputs, sku_stats: DataFrame, days: DateRange | None) -> DataFrame:
+    """Make the copy hold the corrections on ``days`` and on all days corrected before, and else the live readings.
+
+    Readings have no key by which late ones could be told from known ones. So a second table notes the
+    input files behind each day, and a day is copied again when those change.
+    """
+    table, sources = outputs.table(READINGS_TABLE), outputs.table(SOURCES_TABLE)
+    before = {row[DAY]: row.asDict() for row in sources.read().collect()} if sources.exists() else {}
+    corrected = {day for day, source in before.items() if source["corrected"]}.union(days or ())
+    with_file = sku_stats.withColumn("file", source_file())
+    wanted = live_readings(with_file)
+    for stretch in DateRange.covering(corrected):
+        wanted = replace_range(wanted, corrected_readings(with_file), DAY, stretch)
+
+    files = _per_day(wanted, "file")
+    now = {day: {DAY: day, "corrected": day in corrected, "files": files.get(day)} for day in corrected.union(files)}
+    filled = {day for state in (before, now) for day, source in state.items() if source["files"]}
+    changed = {day for day in filled if now.get(day) != before.get(day)}
+    rows, label = wanted.drop("file"), as_label(sorted(now.items()))
+    stored = table.rewrite_days(rows, DAY, changed, label) if table.exists() else create(table, rows, label)
+    if now != before:
+        sources.replace(outputs.spark.createDataFrame(pa.Table.from_pylist(list(now.values()), _SOURCES)).coalesce(1))
+    return stored.select(rows.columns)
+
+
+def backfill_prices(outputs: Outputs, sku_stats: DataFrame, snapshots: DataFrame, days: DateRange) -> list[DataFrame]:
+    """Bring both copies up to date, with the readings and prices of ``days`` corrected, and return them.
+
+    Prices are worked out again only if the corrections or the snapshots of those days have changed.
+    """
+    table, within = outputs.table(SNAPSHOTS_TABLE), days.covers(DAY)
+    corrections = corrected_readings(sku_stats.withColumn("file", source_file())).filter(within)
+
+    def reprice() -> DataFrame:
+        take_new_snapshots(outputs, snapshots)
+        marks = corrections.select("file").union(snapshots.filter(within).select(source_file()))
+        label = f"prices-{as_label(days, *marks.agg(fingerprint('file')).first())}"
+        if table.has(label):
+            return table.read()
+        staged = outputs.table("product_price_staging").replace(product_prices(corrections))
+        if not table.exists():
+            return create(table, refresh_prices(snapshots, staged, days), label, like=snapshots)
+        return _update(table, staged, within, label)
+
+    return side_by_side(outputs.spark, lambda: replace_readings(outputs, sku_stats, days), reprice)
+
+
+def take_new_snapshots(outputs: Outputs, snapshots: DataFrame) -> DataFrame:
+    """Add to an existing copy the snapshots that it lacks. Return the copy or, while there is none, ``snapshots``."""
     table = outputs.table(SNAPSHOTS_TABLE)
-    repriced = refresh_prices(table.read_or(snapshots), staged, days)
-    return table.rewrite_days(repriced, "extraction_date", days, _label(run, "prices"))
+    if not table.exists():
+        return snapshots
+    offered = _per_day(snapshots, "product_id")
+    held = _per_day(on_days(table.read(), offered), "product_id")
+    differing = {day for day in offered if offered[day] != held.get(day)}
+    arrivals = on_days(snapshots, differing).join(on_days(table.read(), differing), PRODUCT_DAY, "left_anti")
+    return table.rewrite_days(table.read().unionByName(arrivals), DAY, days_in(arrivals))
 
 
 def store_increments(
-    outputs: Outputs, snapshots: DataFrame, increments: DataFrame, run_date: date, run: str | None = None
+    outputs: Outputs, snapshots: DataFrame, increments: DataFrame, run_date: date, label: str | None = None
 ) -> DataFrame:
     """Book increments in a copy that starts out as ``snapshots``."""
-    table, label = outputs.table(SNAPSHOTS_TABLE), _label(run, "increments")
+    table = outputs.table(SNAPSHOTS_TABLE)
     if not table.exists():
-        return table.replace(apply_increments(snapshots, increments, run_date), label)
+        return create(table, apply_increments(snapshots, increments, run_date), label, like=snapshots)
     if label is not None and table.has(label):
         return table.read()
-    increments = materialize(increments, "increments")
-    first, last = increments.agg(F.min("extraction_date"), F.max("extraction_date")).first()
-    if first is None:
-        return table.read()
-    booked = apply_increments(table.read(), increments, run_date)
-    return table.rewrite_days(booked, "extraction_date", DateRange(first, last), label)
+    stamped = increments.withColumn("update_date", F.lit(run_date))
+    return _update(table, stamped, F.col("increment_sale").isNull(), label)
+
+
+def create(table: Table, rows: DataFrame, label: str | None = None, *, like: DataFrame | None = None) -> DataFrame:
+    """Write the first copy. Where ``rows`` are costly, ``like`` is the input that they are about as many as."""
+    like = rows if like is None else like
+    return table.replace(rows, label, partition_by=None if sizing.is_small(like) or like.isEmpty() else DAY)
+
+
+def on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
+    return rows.filter(F.col(DAY).isin(list(days)))
+
+
+def days_in(rows: DataFrame) -> set[date]:
+    return {day for (day,) in rows.select(DAY).distinct().collect()}
+
+
+def _update(table: Table, offered: DataFrame, where: Column, label: str | None) -> DataFrame:
+    """Give the stored snapshots that meet ``where`` the offered values, writing only days on which one differs."""
+    columns = [name for name in offered.columns if name not in PRODUCT_DAY]
+    stored = table.read()
+    current = stored.filter(where).select(*PRODUCT_DAY, F.struct(*columns).alias("current"))
+    changes = offered.join(current, PRODUCT_DAY).filter(F.struct(*columns) != F.col("current")).drop("current")
+    changes = materialize(changes, "changes")
+    return table.rewrite_days(update_from(stored, changes, PRODUCT_DAY, columns), DAY, days_in(changes), label)
 
 
-def _label(run: str | None, step: str) -> str | None:
-    return None if run is None else f"{run}-{step}"
+def _per_day(rows: DataFrame, column: str) -> dict[date, str]:
+    return dict(rows.groupBy(DAY).agg(fingerprint(column)).collect())

@@ -1,8 +1,7 @@
 """The whole marketplace run, from price repair to the published rankings.
 
-Every write is labelled with the run date. A run that is started again therefore skips the writes
-that finished and goes on with the first that did not; there is no progress record to fall out of
-step with the tables.
+The copies of the inputs are written only where they differ, and every later write is labelled with
+the run date. A run that is started again therefore goes on with the first write that did not finish.
 """
 
 from collections.abc import Callable, Collection
@@ -13,12 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import DateRange
-from tallymill.operators.mutations import replace_range
 from tallymill.plans.marketplace import categories, maintenance
 from tallymill.plans.marketplace.audience import tag_gender
 from tallymill.plans.marketplace.catalog import reported_products
 from tallymill.plans.marketplace.revenue import revenue_rank
-from tallymill.plans.marketplace.skus import corrected_readings, live_readings
 from tallymill.plans.marketplace.snapshots import snapshot_increments
 from tallymill.plans.marketplace.units import units_sold_rank
 from tallymill.session import side_by_side
@@ -46,18 +43,9 @@ def refresh(
         table = outputs.table(name)
         return table.read() if table.has(run) else table.replace(compute(*arguments), run)
 
-    # Readings have no key by which late ones could be told from known ones, so their copy starts afresh.
-    live, corrections = live_readings(sku_stats), corrected_readings(sku_stats)
-    readings, staged = side_by_side(
-        inputs.spark,
-        lambda: publish(maintenance.READINGS_TABLE, replace_range, live, corrections, "extraction_date", backfill),
-        lambda: maintenance.stage_prices(outputs, corrections, backfill, run),
-    )
-    maintenance.take_new_snapshots(outputs, snapshots, run)
-    snapshots = maintenance.store_prices(outputs, snapshots, staged, backfill, run)
-
+    readings, snapshots = maintenance.backfill_prices(outputs, sku_stats, snapshots, backfill)
     increments = snapshot_increments(snapshots, products, "forward", excluded_days)
-    snapshots = maintenance.store_increments(outputs, snapshots, increments, run_date, run)
+    snapshots = maintenance.store_increments(outputs, snapshots, increments, run_date, f"{run}-increments")
     products = publish("tagged_products", tag_gender, products)
 
     reported = reported_products(products, stores, brands)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.dedupe import greatest_row
-from tallymill.operators.mutations import update_where, upsert
+from tallymill.operators.mutations import upsert
 from tallymill.operators.skew import Lane, by_lane
 
 SKU = ["product_id", "sku_id"]
@@ -40,14 +40,9 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
 def merge_corrections(target: DataFrame, corrections: DataFrame) -> DataFrame:
     """Take the promotion and paid price of known SKU days from the corrections, and insert the others.
 
-    The target's ``action`` says whether a row is still as crawled (``kept``) or how it first came
-    to be corrected, so merging the same corrections again changes nothing.
+    ``action`` says whether a row is still as crawled (``kept``), ``updated`` or ``inserted``.
     """
-    earlier = F.col("earlier_action")
-    merged = upsert(
-        target.withColumnRenamed("action", "earlier_action"), corrections, SKU_DAY, ["promotion_price", PAID_PRICE]
-    )
-    return update_where(merged, earlier != "kept", {"action": earlier}).drop("earlier_action")
+    return upsert(target, corrections, SKU_DAY, ["promotion_price", PAID_PRICE])
 
 
 def cheapest_skus(readings: DataFrame) -> DataFrame:

@@ -23,10 +23,11 @@ def monthly_units_rank(
     As published, unknown sales rank first and apostrophes in the brand are doubled. ``corrected``
     ranks them last and leaves names alone.
     """
+    month = month_of("extraction_date").alias("date")
     store_months = (
-        with_store(snapshots, products)
-        .groupBy("store_id", month_of("extraction_date").alias("date"))
-        .agg(F.sum("increment_sale").alias("units"))
+        with_store(snapshots.groupBy("product_id", month).agg(F.sum("increment_sale").alias("units")), products)
+        .groupBy("store_id", "date")
+        .agg(F.sum("units").alias("units"))
         .join(_tracked_stores(stores, brands), "store_id")
     )
     levels = {

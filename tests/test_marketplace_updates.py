@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,7 +66,7 @@ def test_a_backfill_stopped_between_its_tables_is_finished_by_a_rerun(spark, tin
 
 
 def test_a_refresh_that_keeps_being_stopped_writes_every_table_once(spark, tiny_sample, tmp_path, stop_at):
-    for name in "sku_readings", "product_stats", "product_stats", "tagged_products", "revenue_rank":
+    for name in "sku_readings", "product_stats", "tagged_products", "revenue_rank":
         stop_at(name, after=True)
         with pytest.raises(Stopped):
             jobs.marketplace_refresh(spark, tiny_sample, tmp_path)
@@ -102,3 +103,68 @@ def test_daily_runs_keep_the_increments_of_earlier_days(spark, shop, tmp_path, j
     stored = Outputs(spark, tmp_path / "out").table("product_stats").read()
     booked = stored.select(F.day("extraction_date"), "increment_sale", F.day("update_date"))
     assert values(booked) == [(1, 0, 2), (2, 3, 3), (3, 7, 4)]
+
+
+def rows_written(folder) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+def reading(day: str, edition: str = "live", price: int = 3, sku: str = "s") -> dict:
+    prices = dict.fromkeys(["price", "promotion_price", "adjusted_discounted_price"], price)
+    return {"product_id": "p", "sku_id": sku, "extraction_date": day, "edition": edition, "adjusted_ratio": 1, **prices}
+
+
+def snapshot(day: str, total: int = 0, **more) -> dict:
+    return {"product_id": "p", "extraction_date": day, "total_sales": total, **more}
+
+
+@pytest.mark.parametrize("job", [jobs.price_backfill, jobs.replace_sku_range, jobs.upsert_sku_corrections])
+def test_a_run_after_new_and_late_rows_equals_a_fresh_run(spark, shop, tmp_path, as_if_large, job):
+    deliver(shop, "sku_stats", [reading("2021-01-01"), reading("2022-01-01"), reading("2022-01-01", "fixed", 4)])
+    deliver(shop, "product_stats", [snapshot("2022-01-01")])
+    job(spark, shop, tmp_path / "out")
+    late = [reading("2021-01-01", sku="t"), reading("2022-02-02"), reading("2022-02-02", "fixed", 4)]
+    deliver(shop, "sku_stats", [*late, reading("2022-01-01", "fixed", 8, "t"), reading("2022-09-05")])
+    deliver(shop, "product_stats", [snapshot("2022-02-02"), snapshot("2022-09-05")])
+    assert_same(job(spark, shop, tmp_path / "out"), job(spark, shop, tmp_path / "fresh"))
+
+
+@pytest.mark.parametrize("job", [jobs.price_backfill, jobs.replace_sku_range, jobs.apply_increments])
+def test_a_rerun_writes_no_rows(spark, tiny_sample, tmp_path, job):
+    job(spark, tiny_sample, tmp_path)
+    once = rows_written(tmp_path)
+    job(spark, tiny_sample, tmp_path)
+    assert rows_written(tmp_path) == once
+
+
+def test_a_product_back_from_a_long_pause_rewrites_only_its_own_days(spark, shop, tmp_path, as_if_large):
+    others = [snapshot(f"2022-0{month}-02", product_id="q", increment_sale=1) for month in range(1, 9)]
+    deliver(shop, "product_stats", [snapshot("2021-01-01", 10), *others])
+    jobs.apply_increments(spark, shop, tmp_path / "out")
+    assert len(list((tmp_path / "out").glob("product_stats/*-full/extraction_date=*"))) == 9
+    deliver(shop, "product_stats", [snapshot("2022-09-05", 25)])
+    booked = jobs.apply_increments(spark, shop, tmp_path / "out").filter("product_id = 'p'")
+    assert values(booked, "extraction_date", "increment_sale") == [(date(2021, 1, 1), -15), (date(2022, 9, 5), None)]
+    assert rows_written(tmp_path / "out") == 9 + 2
+
+
+def test_a_delivery_touches_only_its_months_survives_a_stop_and_counts_once(spark, tmp_path, stop_at):
+    def delivery(name: str, readings: list[dict], snapshots: list[dict]):
+        deliver(tmp_path / name, "products", [{"product_id": "p", "store_id": "1", "category": "Shoes"}])
+        deliver(tmp_path / name, "stores", [{"store_id": "1", "brand_id": 1}])
+        deliver(tmp_path / name, "brands", [{"brand_id": 1, "include_flag": "Y"}])
+        deliver(tmp_path / name, "sku_stats", readings)
+        deliver(tmp_path / name, "product_stats", snapshots)
+        return lambda: jobs.marketplace_daily_update(spark, tmp_path / name, tmp_path / "out")
+
+    days = ["2021-01-01", "2021-02-01"]
+    delivery("first", [*map(reading, days)], [snapshot(day, 10, increment_sale=2) for day in days])()
+    second = delivery("second", [reading(days[0], price=5), reading("2022-09-05")], [snapshot("2022-09-05", 17)])
+    stop_at("category_summary")
+    with pytest.raises(Stopped):
+        second()
+    shown = "date", "change", "units_before", "units_after", "revenue_before", "revenue_after"
+    expected = [(date(2021, 1, 1), "changed", 2, 2, 6, 16), (date(2022, 9, 1), "added", None, 7, None, 21)]
+    assert values(second(), *shown) == expected and rows_written(tmp_path / "out/category_summary") == 2 + 2
+    once = rows_written(tmp_path / "out")
+    assert values(second(), *shown) == expected and rows_written(tmp_path / "out") == once
