@@ -5,6 +5,7 @@ Python only makes the calls; their answers are stored, and then parsed by Spark.
 """
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date
@@ -21,9 +22,9 @@ from tallymill.operators.joins import join_null_safe
 from tallymill.operators.skew import join_skewed
 from tallymill.plans.reviews import client
 from tallymill.plans.reviews.responses import DATA, FAILED, parse_responses
-from tallymill.sources.tables import Table
+from tallymill.sources import storage
 from tallymill.sources.warehouse import Outputs
-from tallymill.sources.workspace import materialize
+from tallymill.sources.workspace import materialize, new_folder
 
 MAX_CONCURRENCY = 4096
 _ID_EPOCH = date(2020, 1, 1)
@@ -80,9 +81,9 @@ def fetch_last_pages(pending: DataFrame, service: ReviewService, store: Outputs)
     the same store asks only for what the first did not finish.
     """
     products = pending.filter("needs_fetch").select("product_id")
-    opening = _answers(products.withColumn("page_num", F.lit(None).cast("int")), service, store.table("opening_pages"))
+    opening = _answers(products.withColumn("page_num", F.lit(None).cast("int")), service, store, "opening_pages")
     last_pages = opening.select("product_id", F.col("total_page").alias("page_num")).dropna()
-    closing = _answers(last_pages, service, store.table("last_pages"))
+    closing = _answers(last_pages, service, store, "last_pages")
 
     answer = F.struct("outcome", "page_num", *client.Answer._fields).alias("answer")
     # An opening answer with reviews is the last one only if it did not tell the number of pages.
@@ -99,25 +100,42 @@ def fetch_last_pages(pending: DataFrame, service: ReviewService, store: Outputs)
     )
 
 
-def _answers(requests: DataFrame, service: ReviewService, stored: Table) -> DataFrame:
-    """Store an answer to every request that has none yet, and return the requests' answers, parsed."""
-    resumed = stored.exists()
-    unasked = requests.join(stored.read(), "product_id", "left_anti") if resumed else requests
+def _answers(requests: DataFrame, service: ReviewService, store: Outputs, name: str) -> DataFrame:
+    """Store an answer to every request that has none yet, and return the requests' answers, parsed.
+
+    Each wave has a table of its own, so its cost does not depend on how many came before it.
+    """
+    earlier = _stored(store, name)
+    unasked = requests if earlier is None else requests.join(earlier, "product_id", "left_anti")
     for wave in _waves(unasked, service.wave_size):
-        stored.append(_call(wave, service))
-    answers = stored.read().join(requests, "product_id", "left_semi") if resumed else stored.read()
+        store.table(f"{uuid.uuid4().hex}/{name}").replace(_call(wave, service))
+    answers = _stored(store, name)
+    if earlier is not None:
+        answers = answers.join(requests, "product_id", "left_semi")
     return parse_responses(answers).withColumn("product_id", F.col("asked_product_id"))
 
 
+def _stored(store: Outputs, name: str) -> DataFrame | None:
+    tables = (store.table(f"{wave}/{name}") for wave in storage.children(store.spark, store.folder))
+    folders = [table.location(version) for table in tables for version in table.live_versions()]
+    return store.spark.read.parquet(*folders) if folders else None
+
+
 def _waves(requests: DataFrame, size: int | None) -> Iterator[DataFrame]:
-    """All requests, in at least one part of about ``size`` each."""
+    """All requests, in at least one part of about ``size`` each. A part reads only its own folder."""
     if size is None:
         yield requests
         return
-    requests = materialize(requests, "requests")
-    count = max(1, math.ceil(requests.count() / size))
-    for wave in range(count):
-        yield requests.filter(F.pmod(F.xxhash64("product_id"), count) == wave)
+    spark, requests = requests.sparkSession, materialize(requests, "requests")
+    count, folder = math.ceil(requests.count() / size), new_folder(spark, "waves")
+    if count <= 1:
+        yield requests
+        return
+    dealt = requests.withColumn("wave", F.pmod(F.xxhash64("product_id"), count))
+    dealt.repartition("wave").write.partitionBy("wave").parquet(folder)
+    for wave in storage.children(spark, folder):
+        if wave.startswith("wave="):
+            yield spark.read.schema(requests.schema).parquet(storage.join(folder, wave))
 
 
 def _call(requests: DataFrame, service: ReviewService) -> DataFrame:

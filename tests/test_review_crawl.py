@@ -1,6 +1,7 @@
 """Fetching and loading reviews. No test uses the network: the services are functions made up here."""
 
 import io
+import json
 import uuid
 from collections import Counter
 from datetime import date
@@ -10,7 +11,7 @@ from urllib import error, parse
 import pytest
 from pyspark import TaskContext
 
-from tallymill.definitions import definition, expand
+from tallymill.definitions import definition
 from tallymill.plans.reviews import client, fetch, ingest, jobs, status
 from tallymill.sources.database import Database
 from tallymill.sources.warehouse import Outputs
@@ -151,26 +152,61 @@ def test_a_stopped_crawl_resumes_without_asking_again(spark, tmp_path, calls, st
     assert ingest.raw_archive(Outputs(spark, tmp_path)).read().count() == 1
 
 
-def test_a_rehearsal_ends_as_the_recorded_calls_dictate(spark, rough_sample):
-    expected = """
-        WITH fetched AS ${fetch_last_pages},
-        answered AS (SELECT product_id FROM ${triage_responses} SEMI JOIN fetched USING (response_id)),
-        pending AS ${pending_products},
-        used AS (FROM review_responses SEMI JOIN fetched USING (response_id)),
-        loaded AS (WITH review_responses AS (FROM used) FROM ${pending_first_reviews})
-        SELECT
-            product_id,
-            CASE
-                WHEN product_id IN (FROM answered INTERSECT SELECT product_id FROM pending) THEN 'done'
-                WHEN outcome = 'failed' THEN 'fail'
-                WHEN outcome IS NOT NULL THEN 'in_progress'
-                ELSE review_crawled
-            END AS review_crawled,
-            outcome, attempts, review_id, review_date
-        FROM products LEFT JOIN fetched USING (product_id) LEFT JOIN loaded USING (product_id)
-        WHERE products.create_date = DATE '2022-09-05'
-    """
-    assert_same(jobs.crawl_reviews(spark, rough_sample), query(rough_sample, expand(expected)))
+def test_a_product_in_progress_is_loaded_from_the_archive_or_else_fetched_again(spark, tmp_path, calls):
+    outputs = Outputs(spark, tmp_path)
+    products = table("products", [product(name, "in_progress") for name in ("kept", "lost")])
+    stored = response(1, page({"id": "stored"}), "kept", run_date="2022-08-01")
+    ingest.raw_archive(outputs).append(table("review_responses", [stored]))
+    for lost in ("lost", "fail", "failed", 0, None), ("lost", "done", "data", 2, "old"):
+        report = ingest.crawl_reviews(products, service(calls), outputs, RUN_DATE).drop("review_date")
+        assert values(report) == [("kept", "done", "data", 0, "stored"), lost]
+    assert calls_per(0, calls) == {"lost": 2}
+
+
+def test_recorded_calls_are_used_only_when_asked_for(spark, tiny_sample):
+    with pytest.raises(ValueError, match="endpoint"):
+        jobs.crawl_reviews(spark, tiny_sample)
+
+
+def test_a_later_ingest_opens_only_new_and_needed_files(spark, tmp_path):
+    inputs, output = tmp_path / "in", tmp_path / "out"
+    deliver(inputs, "products", [product("a"), product("b", created="2022-09-06"), product("c", created="2022-09-06")])
+    asked_for_another = response(2, page({"id": "old", "auctionNumId": "b"}), "other", run_date="2022-01-01")
+    deliver(inputs, "review_responses", [response(1, page({"id": "first"}), "a"), asked_for_another])
+    jobs.ingest_first_reviews(spark, inputs, output)
+    # Checksums made up for the test, which fail any read of the file that is no longer needed.
+    [checksum] = output.glob("raw_responses/run_date=2022-09-05/.*.crc")
+    checksum.write_bytes(checksum.read_bytes()[:-4] + bytes(4))
+    deliver(inputs, "review_responses", [response(3, page({"id": "new"}), "c", run_date="2022-09-06")])
+    reviews = jobs.ingest_first_reviews(spark, inputs, output, run_date=date(2022, 9, 7))
+    assert values(reviews, "product_id", "review_id") == [("a", "first"), ("b", "old"), ("c", "new")]
+
+
+def test_importing_bare_answers_reports_bad_files_and_adds_only_new_answers(spark, tmp_path):
+    reviews = [{"id": n, "auctionNumId": 7, "feedbackDate": day} for n, day in enumerate(["2022-01-01"] * 2 + [None])]
+    answers = [json.loads(envelope(page(*reviews))), {"error": "later"}, None, json.loads(envelope(page()))]
+    (old := tmp_path / "old").mkdir()
+    # The first file is deliberately cut off for the test.
+    (old / "2022-09-04.json").write_text(json.dumps(answers)[:-9])
+    (old / "undated.json").write_text("[]")
+    for count in 2, 4:
+        (old / "2022-09-05.json").write_text(json.dumps(answers[:count], indent=2))
+        imported = jobs.import_bare_archive(spark, old, tmp_path / "out")
+    assert values(imported, "position", "outcome", "product_id", "review_id") == [
+        (0, "data", "7", "1"),
+        (1, "failed", None, None),
+        (2, "failed", None, None),
+        (3, "empty", None, None),
+    ]
+    problems = Outputs(spark, tmp_path / "out").table("unreadable_files").read()
+    assert values(problems, "problem") == [("no date in its path",), ("not a JSON array",)]
+
+
+def test_a_finished_product_leaves_the_work_list_of_a_lasting_database(spark, tmp_path):
+    url = Database.embedded(spark).url
+    for state, expected in ("0", [("p",), ("q",)]), ("done", [("q",)]):
+        deliver(tmp_path / state, "products", [product("p", state), product("q")])
+        assert values(jobs.pending_products(spark, tmp_path / state, jdbc_url=url), "product_id") == expected
 
 
 def test_an_ingest_stopped_between_its_writes_resumes(spark, tiny_sample, tmp_path, stop_at):
