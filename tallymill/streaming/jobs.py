@@ -17,7 +17,7 @@ from tallymill.plans.marketplace.skus import SKU, live_readings
 from tallymill.plans.marketplace.snapshots import BROKEN_CRAWLS
 from tallymill.plans.reviews.ingest import raw_archive
 from tallymill.plans.reviews.responses import explode_reviews
-from tallymill.plans.reviews.selection import REVIEW_TABLE, first_reviews, stamp_reviews
+from tallymill.plans.reviews.selection import as_review_table, first_reviews
 from tallymill.plans.reviews.status import is_waiting
 from tallymill.settings import DEFAULT_RUN_DATE
 from tallymill.sources.archive import ResponseArchive
@@ -38,27 +38,23 @@ def stream_ad_spend(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each ad feed's daily traffic and cost current, counting a row that is delivered twice once."""
-    deliveries = marketing.first_deliveries(Inputs(spark, input_dir).stream("ad_reports", files_per_batch))
-    outputs = Outputs(spark, output_dir)
-    return sinks.merge_into(deliveries, outputs, "daily_ad_spend", marketing.FEED_DAY, marketing.feed_totals, "update")
+    totals = marketing.feed_totals(Inputs(spark, input_dir).stream("ad_reports", files_per_batch))
+    return sinks.replace_with(totals, Outputs(spark, output_dir), "daily_ad_spend")
 
 
 def stream_deal_attribution(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    files_per_batch: int | None = None,
-    slices: int = 4,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append each conversion with its channel as soon as both its lead and its deal have arrived.
 
-    ``slices`` is the number of tasks that share one deal's leads. It is part of the stream's state
-    and must stay the same for an output folder.
+    The deals that are hot among the leads present at the first start are spread over all tasks.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     leads, deals = (inputs.stream(name, files_per_batch) for name in ("crm_leads", "crm_deals"))
-    pairs, path = marketing.conversions(leads, deals, slices), outputs.path("conversions")
+    split = outputs.table("hot_deals")
+    if not split.exists():
+        split.replace(marketing.hot_deals(inputs.read("crm_leads")))
+    pairs, path = marketing.conversions(leads, deals, *split.read().first()), outputs.path("conversions")
     sinks.drain(pairs.writeStream.format("parquet").option("path", path), outputs, "conversions")
     return spark.read.schema(pairs.schema).parquet(path)
 
@@ -73,9 +69,8 @@ def stream_counter_increments(
 ) -> DataFrame:
     """Keep each product's latest growth in sales current, also when an older snapshot arrives late."""
     snapshots = Inputs(spark, input_dir).stream("product_stats", files_per_batch)
-    counters = marketplace.sales_counters(snapshots, excluded_days)
-    outputs = Outputs(spark, output_dir)
-    return sinks.merge_into(counters, outputs, "latest_increments", ["product_id"], marketplace.newest_two)
+    increments = marketplace.latest_increments(snapshots, excluded_days)
+    return sinks.upsert_into(increments, Outputs(spark, output_dir), "latest_increments", ["product_id"])
 
 
 def stream_current_sku_prices(
@@ -83,8 +78,8 @@ def stream_current_sku_prices(
 ) -> DataFrame:
     """Keep the current price and stock of every SKU in a table."""
     readings = live_readings(Inputs(spark, input_dir).stream("sku_stats", files_per_batch))
-    shown = readings.select(*SKU, *marketplace.CURRENT_READING)
-    return sinks.merge_into(shown, Outputs(spark, output_dir), "current_sku_prices", SKU, marketplace.current_prices)
+    prices = marketplace.current_prices(readings)
+    return sinks.upsert_into(prices, Outputs(spark, output_dir), "current_sku_prices", SKU)
 
 
 def stream_first_reviews(
@@ -110,10 +105,7 @@ def stream_first_reviews(
     waiting = inputs.read("products").filter(is_waiting()).select("product_id")
     waiting = outputs.table("waiting_products").replace(waiting, label="at-start")
 
-    def first_of_waiting(reviews: DataFrame) -> DataFrame:
-        return first_reviews(reviews).join(waiting, "product_id", "left_semi")
-
     last_pages = archive.stream(files_per_batch).filter(F.col("page_num").isNotNull())
-    reviews = stamp_reviews(explode_reviews(last_pages), run_date)
-    merged = sinks.merge_into(reviews, outputs, "waiting_first_reviews", ["product_id"], first_of_waiting)
-    return merged.select(*REVIEW_TABLE)
+    # The join comes after the aggregate, so that a product with very many reviews is no burden to it.
+    reviews = first_reviews(explode_reviews(last_pages)).join(waiting, "product_id")
+    return sinks.upsert_into(as_review_table(reviews, run_date), outputs, "waiting_first_reviews", ["product_id"])

@@ -1,49 +1,53 @@
 """Streaming transformations of leads, deals and ad reports."""
 
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.sizing import task_count
+from tallymill.operators.skew import hot_fingerprints
 from tallymill.plans.marketing.ads import ad_cost
 from tallymill.plans.marketing.channels import converting_leads
 
 FEED_DAY = ["feed", "report_date"]
-AD_MEASURES = ["row_count", "impressions", "clicks", "cost"]
 
 
-def first_deliveries(ads: DataFrame) -> DataFrame:
-    """Each distinct ad row once, in the batch in which it first arrives. Needs the ``update`` output mode.
+def feed_totals(ads: DataFrame) -> DataFrame:
+    """Traffic and cost per feed and day, counting each distinct row once. The state keeps a digest per row."""
 
-    ``dropDuplicates`` would send every copy of a row to the same task. An aggregate merges copies
-    before the shuffle, and a row is new as long as all its copies carry the time of one batch.
-    """
-    seen = (
-        ads.withColumn("batch_time", F.current_timestamp())
-        .groupBy(ads.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    return seen.filter("is_new").select(
-        *FEED_DAY,
-        F.lit(1).cast("bigint").alias("row_count"),
-        "impressions",
-        "clicks",
-        ad_cost().cast("decimal(38,6)").alias("cost"),
+    def without_neighbouring_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Thin out copies before the shuffle, which would send all those of a row to the same task."""
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+    exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*"), exact_times), 256)).alias("digest")
+    rows = ads.select(digest, *FEED_DAY, "impressions", "clicks", ad_cost().cast("decimal(38,6)").alias("cost"))
+    return (
+        rows.mapInArrow(without_neighbouring_copies, rows.schema)
+        .dropDuplicates(["digest"])
+        .groupBy(FEED_DAY)
+        .agg(F.count("*").alias("row_count"), *(F.sum(name).alias(name) for name in ("impressions", "clicks", "cost")))
     )
 
 
-def feed_totals(deliveries: DataFrame) -> DataFrame:
-    return deliveries.groupBy(FEED_DAY).agg(*(F.sum(name).alias(name) for name in AD_MEASURES))
+def hot_deals(leads: DataFrame) -> DataFrame:
+    """One row: the ``fingerprints`` of the deals whose leads would overfill a task, and the number of ``slices``."""
+    hot = F.lit(hot_fingerprints(converting_leads(leads).select("deal_id"))).cast("array<bigint>")
+    return leads.sparkSession.range(1).select(hot.alias("fingerprints"), F.lit(task_count(leads)).alias("slices"))
 
 
-def conversions(leads: DataFrame, deals: DataFrame, slices: int) -> DataFrame:
+def conversions(leads: DataFrame, deals: DataFrame, hot: Sequence[int], slices: int) -> DataFrame:
     """Join a stream of leads to a stream of the deals that they name, whichever comes first.
 
-    Only leads that name a deal enter the state. Streams get no adaptive skew handling, so the
-    leads of a deal are shared out over ``slices`` copies of it.
+    Only leads that name a deal enter the state. Streams get no adaptive skew handling, so the leads
+    of a deal with a ``hot`` fingerprint are shared out over ``slices`` copies of it.
     """
-    sliced = converting_leads(leads).withColumn("slice", F.pmod(F.hash("lead_id"), F.lit(slices)))
-    copied = deals.select(
-        F.col("id").alias("deal_id"),
-        F.col("created_time").alias("deal_time"),
-        F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"),
-    )
+    copies = F.when(F.xxhash64("deal_id").isin(list(hot)), slices).otherwise(1)
+    sliced = converting_leads(leads).withColumn("slice", F.pmod(F.hash("lead_id"), copies))
+    named = deals.select(F.col("id").alias("deal_id"), F.col("created_time").alias("deal_time"))
+    copied = named.withColumn("slice", F.explode(F.sequence(F.lit(0), copies - 1)))
     return sliced.join(copied, ["deal_id", "slice"]).select("lead_id", "deal_id", "channel", "lead_time", "deal_time")

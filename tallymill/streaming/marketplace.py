@@ -1,10 +1,12 @@
-"""Folds that reduce crawled rows, in any order of arrival, to the current state of a product or SKU."""
+"""Streaming aggregates that reduce crawled rows, in any order of arrival, to the current state of a product or SKU."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from tallymill.operators.dedupe import greatest_row
 from tallymill.plans.marketplace.skus import SKU
@@ -18,44 +20,29 @@ def current_prices(readings: DataFrame) -> DataFrame:
     return greatest_row(readings, SKU, CURRENT_READING)
 
 
-def sales_counters(snapshots: DataFrame, excluded_days: Collection[date]) -> DataFrame:
-    """The usable snapshots in the layout of ``newest_two``, each without a predecessor."""
-    usable = without_days(snapshots, excluded_days).filter(F.col("total_sales").isNotNull())
-    return usable.select(
-        "product_id",
-        "extraction_date",
-        "total_sales",
-        F.lit(None).cast("date").alias("previous_date"),
-        F.lit(None).cast("bigint").alias("sales_delta"),
-    )
-
-
-def newest_two(counters: DataFrame) -> DataFrame:
-    """Per product, the newest sales counter and its growth since the second newest.
-
-    A result row still tells both readings, so it can be folded again with rows that arrive later.
-    """
-    readings = F.array(
-        F.struct("extraction_date", "total_sales"),
-        F.struct(
-            F.col("previous_date").alias("extraction_date"),
-            (F.col("total_sales") - F.col("sales_delta")).alias("total_sales"),
-        ),
-    )
-    age = F.dense_rank().over(Window.partitionBy("product_id").orderBy(F.desc("extraction_date")))
-    recent = (
-        counters.select("product_id", F.inline(readings))
-        .filter(F.col("extraction_date").isNotNull())
-        .withColumn("age", age)
-        .filter(F.col("age") <= 2)
-    )
-
-    def of_age(age: int, column: str) -> Column:
-        return F.max(F.when(F.col("age") == age, F.col(column)))
-
-    return recent.groupBy("product_id").agg(
-        of_age(1, "extraction_date").alias("extraction_date"),
-        of_age(1, "total_sales").alias("total_sales"),
-        of_age(2, "extraction_date").alias("previous_date"),
-        (of_age(1, "total_sales") - of_age(2, "total_sales")).alias("sales_delta"),
+def latest_increments(snapshots: DataFrame, excluded_days: Collection[date]) -> DataFrame:
+    """Per product, the newest sales counter and its growth since the second newest. The state holds those two."""
+
+    def keep_newest_two(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        totals = dict(zip(*state.get, strict=True)) if state.exists else {}
+        for batch in batches:
+            totals.update(zip(batch["day"].tolist(), batch["total_sales"].tolist(), strict=True))
+        days = sorted(totals, reverse=True)[:2]
+        state.update((days, newest := [totals[day] for day in days]))
+        yield pd.DataFrame({"product_id": key, "days": [days], "totals": [newest]})
+
+    layout = "days array<int>, totals array<bigint>"
+    return (
+        without_days(snapshots, excluded_days)
+        .filter(F.col("total_sales").isNotNull())
+        .select("product_id", F.unix_date("extraction_date").alias("day"), "total_sales")
+        .groupBy("product_id")
+        .applyInPandasWithState(keep_newest_two, f"product_id string, {layout}", layout, "update", "NoTimeout")
+        .select(
+            "product_id",
+            F.date_from_unix_date(F.get("days", 0)).alias("extraction_date"),
+            F.get("totals", 0).alias("total_sales"),
+            F.date_from_unix_date(F.get("days", 1)).alias("previous_date"),
+            (F.get("totals", 0) - F.get("totals", 1)).alias("sales_delta"),
+        )
     )

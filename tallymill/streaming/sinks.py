@@ -1,21 +1,18 @@
 """Running a stream into published tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
-from tallymill.operators.joins import join_null_safe
-from tallymill.session import is_single_machine
 from tallymill.sources import storage
 from tallymill.sources.warehouse import Outputs
-from tallymill.sources.workspace import materialize
 
 
 def drain(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
     """Process all files that have arrived, going on from the checkpoint kept under ``name``."""
     resumable = writer.option("checkpointLocation", _checkpoint(outputs, name))
-    query = _start(resumable.trigger(availableNow=True), outputs.spark)
+    query = resumable.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -38,59 +35,25 @@ def replace_with(aggregate: DataFrame, outputs: Outputs, name: str) -> DataFrame
     return table.read() if table.exists() else no_rows(aggregate)
 
 
-def merge_into(
-    stream: DataFrame,
-    outputs: Outputs,
-    name: str,
-    keys: Sequence[str],
-    fold: Callable[[DataFrame], DataFrame],
-    output_mode: str = "append",
-) -> DataFrame:
-    """Keep a table equal to ``fold`` of all rows that a stream has produced, and return it.
+def upsert_into(aggregate: DataFrame, outputs: Outputs, name: str, keys: Sequence[str]) -> DataFrame:
+    """Keep a table equal to a large streaming aggregate with one row per key, and return it.
 
-    ``fold`` reduces rows to one per key, keeps their columns, and gives the same result when part
-    of its input has been folded before. A batch is folded with the stored rows of its own keys, and
-    as a rule only those are written again.
+    The aggregate lives in the stream's state, so a batch writes its own keys and never reads the table.
+    The table is written whole only once its changes have outgrown it.
     """
     table = outputs.table(name)
     if table.exists() and not storage.exists(outputs.spark, _checkpoint(outputs, name)):
-        # Batch numbers would start again, and new batches would be taken for replays.
+        # The state would start empty, and late rows would replace newer stored ones.
         raise FileNotFoundError(f"the checkpoint of {table.path} is gone; rebuild the table in a new folder")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if table.has(label):
-            # A replay of a batch that is already in the table must still update the stream's state.
-            batch.write.format("noop").mode("append").save()
-        elif not table.exists():
-            table.replace(fold(batch), label)
-        elif table.is_fragmented():
-            table.replace(fold(batch.unionByName(table.read())), label)
-        else:
-            changes = materialize(fold(batch), "changes")
-            affected = join_null_safe(table.read(), changes.select(*keys), keys, "left_semi")
-            table.upsert(fold(affected.unionByName(changes)), keys, label)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        stored = table.upsert(batch, keys)
+        if table.is_fragmented():
+            table.replace(stored)
 
-    drain(stream.writeStream.outputMode(output_mode).foreachBatch(merge), outputs, name)
-    return table.read() if table.exists() else fold(no_rows(stream))
+    drain(aggregate.writeStream.outputMode("update").foreachBatch(upsert), outputs, name)
+    return table.read() if table.exists() else no_rows(aggregate)
 
 
 def _checkpoint(outputs: Outputs, name: str) -> str:
     return outputs.path("checkpoints", name)
-
-
-def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
-    """Start a stream; on a single machine, with no more state partitions than there are cores.
-
-    Spark never merges state partitions, and each one writes files in every batch. A stream copies
-    the session's settings as it starts, so the session gets its own value back at once.
-    """
-    if not is_single_machine(spark):
-        return writer.start()
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(setting, configured)

@@ -12,7 +12,7 @@ from tallymill.sources import tables
 from tallymill.sources.warehouse import Inputs, Outputs
 from tallymill.streaming import jobs
 from tests.review_samples import page, product, response
-from tests.support import assert_same, deliver, query, settings, values
+from tests.support import assert_same, deliver, query, values
 
 # Each job with the tables that it follows and the table that it keeps.
 STREAMS = {
@@ -94,12 +94,13 @@ def test_a_table_without_its_checkpoint_is_refused(spark, tiny_sample, tmp_path)
         jobs.stream_current_sku_prices(spark, tiny_sample, tmp_path)
 
 
-def test_local_state_is_split_by_the_cores_and_the_session_is_left_as_it_was(spark, tiny_sample, tmp_path):
-    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
-        jobs.stream_lead_counts(spark, tiny_sample, tmp_path)
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
-    partitions = list(tmp_path.glob("checkpoints/daily_lead_counts/state/0/[0-9]*"))
-    assert len(partitions) == spark.sparkContext.defaultParallelism
+def test_only_a_hot_deal_is_spread_over_the_tasks(spark, tmp_path, as_if_large):
+    deliver(tmp_path, "crm_leads", [{"id": n, "converted_detail_deal": str(n % 2 * n)} for n in range(400)])
+    deliver(tmp_path, "crm_deals", [{"id": n} for n in range(100)])
+    pairs = jobs.stream_deal_attribution(spark, tmp_path, tmp_path / "out")
+    assert_same(pairs, query(tmp_path, definition("conversions")))
+    hot, slices = Outputs(spark, tmp_path / "out").table("hot_deals").read().first()
+    assert (len(hot), slices) == (1, spark.sparkContext.defaultParallelism)
 
 
 def test_a_better_review_replaces_the_stored_one_for_products_that_waited_at_the_start(spark, tmp_path):
