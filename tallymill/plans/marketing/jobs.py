@@ -1,19 +1,24 @@
 """Entry points of the marketing jobs. They read ``crm_leads``, ``crm_deals`` and ``ad_reports``."""
 
-from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import month_of, year_and_month
-from tallymill.plans.marketing import ads, insights, junk_model, reports
+from tallymill.functions.dates import month_of
+from tallymill.plans.marketing import ads, insights, junk_model, refresh, reports
 from tallymill.plans.marketing.channels import DAILY_RULES, MONTHLY_RULES, channel_of, label_deals, label_leads
-from tallymill.plans.marketing.funnel import GROUP, count_deals, count_leads, crm_funnel
-from tallymill.session import side_by_side
+from tallymill.plans.marketing.funnel import count_deals, crm_funnel
 from tallymill.sources.warehouse import Inputs, Outputs
 
 
+def marketing_refresh(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, run_time: datetime | None = None
+) -> DataFrame:
+    """Publish the funnel, all channel reports and the sales table, resuming a stopped run over the same inputs."""
+    return refresh.refresh(Inputs(spark, input_dir), Outputs(spark, output_dir), run_time or datetime.now(UTC))
+
+
 def lead_channels(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every lead's marketing channel under the general, the monthly and the daily keyword rules."""
     text = F.col("source_text")
@@ -34,12 +39,12 @@ def deal_channels(spark: SparkSession, input_dir: str) -> DataFrame:
 def monthly_lead_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """All, junk and duplicated leads per month and channel, undated and unattributed ones included."""
     leads = Inputs(spark, input_dir).read("crm_leads")
-    return _monthly_layout(count_leads(label_leads(leads, MONTHLY_RULES), month_of))
+    return reports.monthly_layout(reports.monthly_leads(leads))
 
 
 def monthly_deal_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Deals and signed customers per month and channel, undated and unattributed ones included."""
-    return _monthly_layout(count_deals(deal_channels(spark, input_dir), month_of))
+    return reports.monthly_layout(count_deals(deal_channels(spark, input_dir), month_of))
 
 
 def monthly_crm_funnel(
@@ -48,15 +53,8 @@ def monthly_crm_funnel(
     """Publish the monthly funnel per channel, with the labelled leads, deals and lead counts behind it."""
     leads, deals = Inputs(spark, input_dir).read_all("crm_leads", "crm_deals")
     outputs = Outputs(spark, output_dir)
-    labelled = label_leads(leads, MONTHLY_RULES).select("id", "created_time", "lead_status", "source_text", "channel")
-    labelled_leads, labelled_deals = side_by_side(
-        spark,
-        lambda: outputs.table("labelled_leads").replace(labelled),
-        lambda: outputs.table("labelled_deals").replace(label_deals(deals, leads)),
-    )
-    lead_counts = outputs.table("monthly_lead_counts").replace(count_leads(labelled_leads, month_of))
-    funnel = crm_funnel(lead_counts, count_deals(labelled_deals, month_of), complete)
-    return outputs.table("monthly_crm_funnel").replace(_monthly_layout(funnel))
+    funnel = crm_funnel(*refresh.store_monthly_counts(leads, deals, outputs), complete)
+    return outputs.table("monthly_crm_funnel").replace(reports.monthly_layout(funnel))
 
 
 def daily_crm_funnel(spark: SparkSession, input_dir: str, *, complete: bool = False) -> DataFrame:
@@ -81,36 +79,43 @@ def daily_marketing_report(
     return Outputs(spark, output_dir).table("daily_marketing_report").replace(report)
 
 
+def complete_daily_marketing_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the daily report for every day with ads, with zeros for absent counts and with social deals."""
+    tables = Inputs(spark, input_dir).read_all("crm_leads", "crm_deals", "ad_reports")
+    report = reports.daily_marketing_report(*tables, complete=True)
+    return Outputs(spark, output_dir).table("complete_daily_marketing_report").replace(report)
+
+
 def performance_max_report(spark: SparkSession, input_dir: str, *, complete: bool = False) -> DataFrame:
     """Performance Max per month: spend and rates beside the whole funnel."""
-    tables = Inputs(spark, input_dir).read_all("crm_leads", "crm_deals", "ad_reports")
-    return reports.monthly_funnel_report(*tables, ads.PERFORMANCE_MAX, complete)
+    leads, deals, ad_reports = Inputs(spark, input_dir).read_all("crm_leads", "crm_deals", "ad_reports")
+    funnel = crm_funnel(reports.monthly_leads(leads), count_deals(label_deals(deals, leads), month_of), complete)
+    return reports.monthly_funnel_report(funnel, ad_reports)
 
 
 def display_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """The display network per month: spend, click rates and cost per lead."""
-    return reports.monthly_lead_report(*_leads_and_ads(spark, input_dir), ads.DISPLAY, reports.ALL_MEASURES)
+    return _lead_report(spark, input_dir, "display_report")
 
 
 def search_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Search ads per month: spend, click rates and cost per lead."""
-    return reports.monthly_lead_report(*_leads_and_ads(spark, input_dir), ads.SEARCH, reports.COST_MEASURES)
+    return _lead_report(spark, input_dir, "search_report")
 
 
 def discovery_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Discovery ads per month: spend, click rates and cost per lead."""
-    return reports.monthly_lead_report(*_leads_and_ads(spark, input_dir), ads.DISCOVERY, reports.COST_MEASURES)
+    return _lead_report(spark, input_dir, "discovery_report")
 
 
 def video_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Video ads per month: spend, click rates and cost per lead."""
-    return reports.monthly_lead_report(*_leads_and_ads(spark, input_dir), ads.VIDEO, reports.COST_MEASURES)
+    return _lead_report(spark, input_dir, "video_report")
 
 
 def social_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """The spend of both social networks per month, set against the Facebook leads alone."""
-    channel = replace(ads.SOCIAL_LEAD_ADS, name="Facebook")
-    return reports.monthly_lead_report(*_leads_and_ads(spark, input_dir), channel, rounded=(), dated_by="date_start")
+    return _lead_report(spark, input_dir, "social_report")
 
 
 def social_monthly_spend(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -162,6 +167,6 @@ def _leads_and_ads(spark: SparkSession, input_dir: str) -> list[DataFrame]:
     return Inputs(spark, input_dir).read_all("crm_leads", "ad_reports")
 
 
-def _monthly_layout(counts: DataFrame) -> DataFrame:
-    measures = [name for name in counts.columns if name not in GROUP]
-    return counts.select(*year_and_month("period"), F.col("channel").alias("source_or_campaign"), *measures)
+def _lead_report(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    leads, ad_reports = _leads_and_ads(spark, input_dir)
+    return reports.monthly_lead_report(reports.monthly_leads(leads), ad_reports, reports.LEAD_REPORTS[name])

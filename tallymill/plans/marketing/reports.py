@@ -5,13 +5,24 @@ here stay tiny however large the inputs are.
 """
 
 from collections.abc import Callable, Collection
+from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import day_of, month_of, year_and_month
 from tallymill.functions.numeric import null_to_zero, ratio, rounded_ratio
-from tallymill.plans.marketing.ads import PERFORMANCE_MAX, PaidChannel, channel_totals
+from tallymill.plans.marketing.ads import (
+    DISCOVERY,
+    DISPLAY,
+    PERFORMANCE_MAX,
+    SEARCH,
+    SOCIAL_LEAD_ADS,
+    VIDEO,
+    PaidChannel,
+    channel_totals,
+)
 from tallymill.plans.marketing.channels import (
     CHANNEL_RULES,
     DAILY_RULES,
@@ -30,6 +41,23 @@ COST_MEASURES = ("budget", "cpc")
 UNATTRIBUTED = "Unattributed"
 
 
+class LeadReport(NamedTuple):
+    """A monthly report: its channel, the measures that it rounds, and the date by which it places an ad."""
+
+    channel: PaidChannel
+    rounded: Collection[str]
+    dated_by: str = "report_date"
+
+
+LEAD_REPORTS = {
+    "display_report": LeadReport(DISPLAY, ALL_MEASURES),
+    "search_report": LeadReport(SEARCH, COST_MEASURES),
+    "discovery_report": LeadReport(DISCOVERY, COST_MEASURES),
+    "video_report": LeadReport(VIDEO, COST_MEASURES),
+    "social_report": LeadReport(replace(SOCIAL_LEAD_ADS, name="Facebook"), rounded=(), dated_by="date_start"),
+}
+
+
 def daily_ad_kpis(ads: DataFrame) -> DataFrame:
     """Impressions, clicks, click-through rate, budget and cost per click for each channel and day."""
     return channel_totals(ads, day_of).select(*_campaign_and_date(), *_ad_measures(_daily_rounding))
@@ -49,23 +77,29 @@ def daily_funnel(leads: DataFrame, deals: DataFrame, complete: bool = False) ->
 
 
 def daily_marketing_report(leads: DataFrame, deals: DataFrame, ads: DataFrame, complete: bool = False) -> DataFrame:
-    """``daily_ad_kpis`` beside ``daily_funnel``, for the days on which a channel has both."""
-    return (
-        channel_totals(ads, day_of)
-        .join(daily_funnel(leads, deals, complete), GROUP)
-        .select(*_campaign_and_date(), *_full_report(_daily_rounding))
-    )
+    """``daily_ad_kpis`` beside ``daily_funnel``, for the days on which a channel has both.
 
+    The ``complete`` report has every day with ads, with 0 for the counts that it lacks.
+    """
+    spend, funnel = channel_totals(ads, day_of), daily_funnel(leads, deals, complete)
+    if complete:
+        days = spend.join(funnel, GROUP, "left").fillna(0, LEAD_COUNTS + DEAL_COUNTS)
+    else:
+        days = spend.join(funnel, GROUP)
+    return days.select(*_campaign_and_date(), *_full_report(_daily_rounding))
 
-def monthly_funnel_report(
-    leads: DataFrame, deals: DataFrame, ads: DataFrame, channel: PaidChannel = PERFORMANCE_MAX, complete: bool = False
-) -> DataFrame:
-    """One channel's monthly spend and rates beside its whole funnel."""
-    funnel = crm_funnel(
-        count_leads(label_leads(leads, MONTHLY_RULES), month_of),
-        count_deals(label_deals(deals, leads), month_of),
-        complete,
-    )
+
+def monthly_leads(leads: DataFrame) -> DataFrame:
+    return count_leads(label_leads(leads, MONTHLY_RULES), month_of)
+
+
+def monthly_layout(counts: DataFrame) -> DataFrame:
+    measures = [name for name in counts.columns if name not in GROUP]
+    return counts.select(*year_and_month("period"), F.col("channel").alias("source_or_campaign"), *measures)
+
+
+def monthly_funnel_report(funnel: DataFrame, ads: DataFrame, channel: PaidChannel = PERFORMANCE_MAX) -> DataFrame:
+    """One channel's monthly spend and rates beside its rows of the monthly ``crm_funnel``."""
     return (
         channel_totals(ads, month_of, [channel])
         .join(funnel, GROUP)
@@ -73,14 +107,12 @@ def monthly_funnel_report(
     )
 
 
-def monthly_lead_report(
-    leads: DataFrame, ads: DataFrame, channel: PaidChannel, rounded: Collection[str], dated_by: str = "report_date"
-) -> DataFrame:
-    """One channel's monthly spend and rates beside its leads. ``rounded`` names the measures to round."""
-    rounding = _only(rounded)
+def monthly_lead_report(lead_counts: DataFrame, ads: DataFrame, report: LeadReport) -> DataFrame:
+    """One channel's monthly spend and rates beside its rows of ``monthly_leads``."""
+    rounding = _only(report.rounded)
     return (
-        channel_totals(ads, month_of, [channel], dated_by)
-        .join(count_leads(label_leads(leads, MONTHLY_RULES), month_of), GROUP)
+        channel_totals(ads, month_of, [report.channel], report.dated_by)
+        .join(lead_counts, GROUP)
         .select(
             *year_and_month("period"),
             *_ad_measures(rounding),

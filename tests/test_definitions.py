@@ -20,13 +20,14 @@ DEFINITION_OF = {
     "stream_counter_increments": "latest_increments",
     "stream_current_sku_prices": "current_sku_prices",
 }
-# Estimates, models and the crawl have no fixed result; they have tests of their own.
+# Estimates, models, the live crawl and the import of files have no result fixed by the tables, but tests of their own.
 UNDEFINED = {
     "approx_category_listings",
     "approx_price_quantiles",
     "junk_lead_scores",
     "learned_gender_tags",
     "crawl_reviews",
+    "import_bare_archive",
 }
 # The sample has no holdings, so the tests of the returns compare these on holdings that they build.
 NEED_HOLDINGS = {"portfolio_weights", "portfolio_performance"}
@@ -80,11 +81,11 @@ def test_job_on_rough_data_with_the_plans_for_large_inputs(on_rough_sample, roug
     assert_same(on_rough_sample[name].result(), defined_result(name, rough_sample))
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [name for name in JOBS if name != "crawl_reviews"])
 def test_job_on_empty_tables(on_empty_tables, name):
     rows = on_empty_tables[name].result().to_pylist()
-    if name == "marketplace_refresh":
-        assert [(row["row_count"], row["total"]) for row in rows] == [(0, None)] * 4
+    if tables := {"marketplace_refresh": 4, "marketing_refresh": 9}.get(name):
+        assert [(row["row_count"], row["total"]) for row in rows] == [(0, None)] * tables
     else:
         assert rows == []
 

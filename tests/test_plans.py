@@ -4,6 +4,7 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallymill.cli import JOBS
 from tests.support import physical_plan, settings
@@ -25,6 +26,31 @@ def test_no_cross_join_python_step_or_table_wide_window(plan_of, name):
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "pushed"),
+    [
+        ("daily_marketing_report", "IsNotNull(converted_detail_deal)"),
+        ("sales_per_owner_product", "IsNotNull(invoice_id)"),
+        ("price_backfill", "EqualTo(edition,fixed)"),
+        ("apply_increments", "IsNull(increment_sale)"),
+        ("category_summary", "EqualTo(edition,live)"),
+        ("hot_product_rank", "LessThan(extraction_date,2022-09-01)"),
+        ("units_sold_rank", "IsNotNull(product_id)"),
+        ("ingest_first_reviews", "IsNotNull(page_num)"),
+    ],
+)
+def test_what_publishing_jobs_write_from_large_inputs(plan_of, as_if_large, monkeypatch, name, pushed):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    plan_of(name)
+    assert pushed in "".join(plans) and not re.search("CartesianProduct|NestedLoopJoin|Python", "".join(plans))
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [
