@@ -70,7 +70,7 @@ class Tree:
         contexts = np.zeros(len(positions), np.uint64)
         levels = [(positions, np.full(len(positions), ROOT, np.int32))]
         for back in range(1, self.depth + 1):
-            contexts = extend(contexts, _earlier(tokens.values, places, back)[positions])
+            contexts = extend(contexts, _earlier(tokens.values, places, positions, back))
             states = self.contexts.get_indexer(contexts)
             found = (states > ROOT) & self.kept[states]
             positions, contexts = positions[found], contexts[found]
@@ -112,7 +112,7 @@ def train_language_model(docs: DataFrame, growth: Growth = Growth()) -> Language
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in bounded(batches, growth.chunk_bytes):
             events = _Events(shared.value, _tokens(batch["text"]))
-            yield _by_shard(shared.value, events.tokens, events.states, np.bincount(events.numbers).astype(np.int32))
+            yield _by_shard(shared.value, events.tokens, events.states, events.counts)
 
     parts = map_batches(corpus, count, "shard int, tokens array<bigint>, states array<int>, counts array<int>")
     counts = materialize(map_groups(parts, "shard", _add_up, "token bigint, state int, count bigint"), "next-tokens")
@@ -158,17 +158,21 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 class _Events:
-    """The distinct (token, state) pairs of some texts, in an order that does not depend on that of the texts.
-
-    ``numbers`` tells, level after level of the walk, which pair each position has.
-    """
+    """The distinct (token, state) pairs of some texts, in an order that does not depend on that of the texts."""
 
     def __init__(self, tree: Tree, tokens: Ragged) -> None:
-        self.levels, size = tree.walk(tokens), len(tree.parents)
-        words, vocabulary = pd.factorize(tokens.values, sort=True)
-        pairs = np.concatenate([words[positions] * size + states for positions, states in self.levels])
-        pairs, self.numbers = np.unique(pairs, return_inverse=True)
-        self.tokens, self.states = vocabulary[pairs // size], (pairs % size).astype(np.int32)
+        self.levels, state_bits = tree.walk(tokens), len(tree.parents).bit_length()
+        words, vocabulary = pd.factorize(tokens.values, sort=True, size_hint=len(tokens.values) // 4)
+        self._pairs = np.concatenate([words[positions] << state_bits | states for positions, states in self.levels])
+        pairs, counts = np.unique(self._pairs, return_counts=True)
+        self.tokens, self.states = vocabulary[pairs >> state_bits], (pairs & ((1 << state_bits) - 1)).astype(np.int32)
+        self.counts = counts.astype(np.int32)
+
+    def per_position(self, amounts: np.ndarray) -> Ragged:
+        """Hand an amount for each pair to the positions that have this pair, level by level."""
+        spread = np.empty(len(self._pairs), amounts.dtype)
+        spread[np.argsort(self._pairs)] = np.repeat(amounts, self.counts)
+        return Ragged.of(spread, [len(positions) for positions, _ in self.levels])
 
 
 def _bytes() -> Column:
@@ -181,8 +185,8 @@ def _tokens(column: pa.Array) -> Ragged:
     return Ragged.of(np.insert(words.values, words.offsets[1:], _END), words.lengths + 1)
 
 
-def _earlier(tokens: np.ndarray, places: np.ndarray, back: int) -> np.ndarray:
-    return np.where(places >= back, np.roll(tokens, back), _END)
+def _earlier(tokens: np.ndarray, places: np.ndarray, positions: np.ndarray, back: int) -> np.ndarray:
+    return np.where(places[positions] >= back, tokens.take(positions - back, mode="clip"), _END)
 
 
 def _by_shard(tree: Tree, tokens: np.ndarray, states: np.ndarray, *more: np.ndarray) -> Columns:
@@ -205,16 +209,19 @@ def _candidate_tree(corpus: DataFrame, growth: Growth) -> Tree:
     def report(batches: Batches) -> Iterator[Columns]:
         for batch in bounded(batches, growth.chunk_bytes):
             tokens = _tokens(batch["text"])
-            places, contexts = tokens.places, np.zeros(len(tokens.values), np.uint64)
+            places, positions = tokens.places, np.arange(len(tokens.values))
+            parents = np.zeros(len(places), np.uint64)
             yield [0], [0], [0], [len(places)]
             for depth in range(1, growth.depth + 1):
-                parents, contexts = contexts, extend(contexts, _earlier(tokens.values, places, depth))
-                order = np.argsort(contexts)
-                starts = run_starts(contexts[order])
-                counts = np.diff(starts, append=len(order))
-                common = counts >= half * len(order)
-                at = order[starts[common]]
-                yield np.full(len(at), depth), contexts[at].view(np.int64), parents[at].view(np.int64), counts[common]
+                contexts = extend(parents, _earlier(tokens.values, places, positions, depth))
+                distinct, counts = np.unique(contexts, return_counts=True)
+                common = counts >= half * len(places)
+                numbers = pd.Index(distinct[common]).get_indexer(contexts)
+                going_on, parent_of = numbers >= 0, np.empty(common.sum(), np.uint64)
+                parent_of[numbers[going_on]] = parents[going_on]
+                found = distinct[common].view(np.int64)
+                yield [depth] * len(found), found, parent_of.view(np.int64), counts[common]
+                positions, parents = positions[going_on], contexts[going_on]
 
     reports = map_batches(corpus, report, "depth bigint, context bigint, parent bigint, count bigint")
     reported = materialize(reports.groupBy("depth", "context", "parent").agg(F.sum("count").alias("n")), "contexts")
@@ -297,7 +304,7 @@ def _score_chunk(
     as_asked = np.argsort(shared.value.shard_of(events.tokens, events.states), kind="stable")
     counts = np.empty(len(as_asked), np.int64)
     counts[as_asked] = flat(answers.sort_by("shard")["counts"])
-    at_root, *below = Ragged.of(counts[events.numbers], [len(positions) for positions, _ in events.levels])
+    at_root, *below = events.per_position(counts)
     chances = (at_root + ROOT_PSEUDO_COUNT) / (totals[ROOT] + ROOT_PSEUDO_COUNT * (distinct[ROOT] + 1))
     base_scores = tokens.sums(np.log10(chances))
     for (positions, states), seen in zip(events.levels[1:], below, strict=True):
