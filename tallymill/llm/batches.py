@@ -90,8 +90,8 @@ def bounded(batches: Batches, limit: int = BATCH_BYTES, column: str = "text") ->
             yield batch.slice(start, end - start)
 
 
-def bounded_texts(texts: pa.Array) -> Iterator[pa.Array]:
-    return (batch["text"] for batch in bounded([pa.record_batch([texts], ["text"])]))
+def bounded_texts(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[pa.Array]:
+    return (batch["text"] for batch in bounded([pa.record_batch([texts], ["text"])], limit))
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
@@ -113,11 +113,17 @@ def column_function(rows: DataFrame, result: DataType | str) -> Callable[[Callab
 
 
 def map_groups(
-    rows: DataFrame, key: str, work: Callable[[Batches], Iterable[Columns]], schema: str, order: Sequence[str] = ()
+    rows: DataFrame,
+    key: str,
+    work: Callable[[Batches], Iterable[Columns]],
+    schema: str,
+    order: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Stream each group of rows, sorted by ``order``, through ``work``. The key is a number and never null.
 
-    Unlike with ``applyInArrow``, many small groups share a batch on their way to Python.
+    Unlike with ``applyInArrow``, many small groups share a batch on their way to Python. Name the number
+    of ``tasks`` where few bytes stand for much work, as Spark would give those to a single one.
     """
 
     def runs(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -130,4 +136,5 @@ def map_groups(
         for _, parts in groupby(runs(batches), key=lambda run: run[0]):
             yield from work(part for _, part in parts)
 
-    return map_batches(rows.repartition(key).sortWithinPartitions(key, *order), each_group, schema)
+    grouped = rows.repartition(key) if tasks is None else rows.repartition(tasks, key)
+    return map_batches(grouped.sortWithinPartitions(key, *order), each_group, schema)

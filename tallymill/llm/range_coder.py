@@ -18,7 +18,7 @@ MAX_DISTINCT_IDS = 1 << 20
 
 _HEADER = "<QIII"  # ids, lanes, distinct ids, bytes of the tables
 _HEADER_BYTES = struct.calcsize(_HEADER)
-_MAX_LANES, _MIN_STEPS = 4096, 256
+_MAX_LANES, _MIN_STEPS = 8192, 256
 _WEIGHT_BITS, _ORDER2_SLOTS, _REFRESH_STEPS = 8, 1 << 17, 32
 # Every so many steps, this much credit per symbol is shared between the orders: a step of expectation-maximisation.
 _CREDIT_STEPS, _CREDIT = 8, 256

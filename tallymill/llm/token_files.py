@@ -10,6 +10,7 @@ A file is a sequence of blocks, and a block holds whole documents::
 Numbers are little-endian. The manifest lists the blocks, so they are read in parallel by byte range.
 """
 
+import math
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -27,11 +28,12 @@ from tallymill.llm import files, range_coder
 from tallymill.llm.batches import Batches, Columns, Ragged, bounded, map_batches
 from tallymill.llm.corpus import text_version, texts
 from tallymill.llm.tokenizing import BatchTokenizer
-from tallymill.operators.sizing import task_count
+from tallymill.operators.sizing import input_bytes, task_count
 
 _MAGIC = b"TID1"
 _HEADER = "<4sIIQI"
 _HEADER_BYTES = struct.calcsize(_HEADER)
+_PART_BYTES, _MAX_PARTS = 256 << 20, 1 << 20
 _MANIFEST = "file string, part int, offset bigint, size bigint, ids_before bigint, n_ids bigint"
 
 
@@ -54,7 +56,7 @@ def write_token_files(
     ordered = (
         texts(docs)
         .withColumn("version", text_version())
-        .repartitionByRange(parts or task_count(docs), "doc_id", "version")
+        .repartitionByRange(parts or _part_count(docs), "doc_id", "version")
         .sortWithinPartitions("doc_id", "version")
     )
     write = partial(_write_part, folder=str(folder), definition=definition, end_id=end_id, limit=block_text_bytes)
@@ -95,6 +97,12 @@ def unpack_block(block: bytes) -> tuple[pa.Array, Ragged]:
     return pa.array(doc_ids, mask=is_null > 0), Ragged.of(ids, lengths)
 
 
+def _part_count(docs: DataFrame) -> int:
+    """Few and large parts, as a task gets faster the more words it has met. An input of unknown size counts as huge."""
+    by_size = math.ceil(input_bytes(docs) / _PART_BYTES)
+    return task_count(docs) if by_size > _MAX_PARTS else max(by_size, docs.sparkSession.sparkContext.defaultParallelism)
+
+
 def _checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4", copy=False))
 
@@ -103,9 +111,9 @@ def _write_part(batches: Batches, folder: str, definition: Broadcast, end_id: in
     blocks = bounded(batches, limit)
     if (first := next(blocks, None)) is None:
         return
-    part, ids_before = TaskContext.get().partitionId(), 0
+    tokenizer, part, ids_before = BatchTokenizer(definition.value), TaskContext.get().partitionId(), 0
     name, file = files.create(folder, ".tid")
-    with file, BatchTokenizer(definition.value) as tokenizer:
+    with file:
         for batch in chain([first], blocks):
             ids, offset = tokenizer.encode(batch["text"], end_id), file.tell()
             size = file.write(pack_block(batch["doc_id"], ids))

@@ -2,33 +2,26 @@
 
 import os
 import re
-from array import array
-from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallymill.llm.batches import Ragged
+from tallymill.llm.batches import Ragged, bounded_texts
+from tallymill.llm.words import hash_slices, word_slices
 
 _LETTERS = "".join(letter for letter in map(chr, [*range(0x41, 0x7B), *range(0xC0, 0x100)]) if letter.isalpha())
-_PLAIN_WORD = re.compile(f"[{_LETTERS}]+([.,;:!?]*)")
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
 # A tokenizer is used word by word only if it drops white space, and gives the same ids for this text either way.
-_PROBE = f" Two  words,\ta\n\nLINE... It's 3.14, isn't it? e.g. Café, \u0301x camelCase 中文 ({_LETTERS}) {_LETTERS}!"
-
-
-class Memo(dict):
-    """The results of a function, forgotten all at once when there are ``limit`` of them."""
-
-    def __init__(self, compute: Callable, limit: int = 1_000_000) -> None:
-        self.compute, self.limit = compute, limit
-
-    def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        self[key] = result = self.compute(key)
-        return result
+_PROBE = f" Two  words,\ta\n\nLINE... It's 3.14, isn't it. e.g. Café, ́x camelCase 中文 ({_LETTERS}) {_LETTERS} z."
+_SLOT_BITS, _MAX_POOLED_IDS, _STEP_BYTES = 22, 1 << 24, 1 << 19
+# For two bytes of UTF-8, whether they end with one of the letters.
+_ENDS_A_LETTER = np.zeros((256, 256), bool)
+for *_lead, _last in map(str.encode, _LETTERS):
+    _ENDS_A_LETTER[_lead or slice(None), _last] = True
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -39,46 +32,80 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
 class BatchTokenizer:
     """Encodes whole texts, with no special tokens added, no truncation and no padding.
 
-    A tokenizer that drops white space never looks across it, so each distinct word is encoded only
-    once. Words of plain letters also skip its costly normalising and splitting and go straight to its
-    model. Any other tokenizer gets the texts whole.
+    A tokenizer that lower-cases and drops white space gives a word the same ids wherever it stands.
+    Those ids are remembered by the word's 64-bit hash, in about 130 MB at most. Words of plain letters
+    also skip the costly normalising and splitting and go straight to the model. Any other tokenizer,
+    and any text that spells a special token, is encoded whole.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model, self.known = self.tokenizer.model, Memo(self._word)
-        self.by_word = self.tokenizer.pre_tokenizer is not None and not self._whole(b" \t\n\v\f\r")
+        self.by_word = self.tokenizer.pre_tokenizer is not None and not self._ids(" \t\n\v\f\r")
         if self.by_word:
-            self.spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
-            self.by_word = self._word_by_word(_PROBE.encode()) == self._whole(_PROBE.encode())
-
-    def __enter__(self) -> "BatchTokenizer":
-        return self
-
-    def __exit__(self, *_) -> None:
-        self.known.clear()
+            self._special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+            self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
+            # Per slot: a word's hash, and the start and the number of its ids in the pool, in 32 bits each.
+            self._slots = np.zeros((1 << _SLOT_BITS, 2), np.int64)
+            self._pool, self._pooled = np.empty(_MAX_POOLED_IDS, np.uint32), 0
+            self.by_word = self._word_by_word(pa.array([_PROBE])).values.tolist() == self._ids(_PROBE)
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, followed by ``end_id``."""
-        encode, end = self._word_by_word if self.by_word else self._whole, array("I", [end_id]).tobytes()
-        rows = [encode(text) + end for text in texts.cast(pa.large_binary()).to_pylist()]
-        return Ragged.of(np.frombuffer(b"".join(rows), np.uint32), [len(row) // 4 for row in rows])
-
-    def _whole(self, text: bytes) -> bytes:
-        return array("I", self.tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
-
-    def _word_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.known.__getitem__, text.split()))
-
-    def _word(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode())
-        if plain is None:
-            return self._whole(word)
-        if marks := len(plain[1]):
-            return self.known[word[:-marks]] + self.known[word[-marks:]]
-        return array("I", [token.id for token in self.model.tokenize(plain[0].translate(self.spelling))]).tobytes()
+        rows, end = list(chain.from_iterable(map(self._rows, bounded_texts(texts, _STEP_BYTES)))), np.uint32([end_id])
+        return Ragged.of(np.concatenate([part for row in rows for part in (row, end)]), [len(row) + 1 for row in rows])
+
+    def _rows(self, texts: pa.Array) -> list[np.ndarray]:
+        if not self.by_word:
+            return [np.uint32(self._ids(text)) for text in texts.to_pylist()]
+        rows = list(self._word_by_word(texts))
+        if self._special:
+            spells_special = pc.match_substring_regex(texts, "|".join(self._special), ignore_case=True)
+            for row in pc.indices_nonzero(spells_special).to_pylist():
+                rows[row] = np.uint32(self._ids(texts[row].as_py()))
+        return rows
+
+    def _word_by_word(self, texts: pa.Array) -> Ragged:
+        data, starts, ends, text_starts = word_slices(texts)
+        # A full stop or comma after a letter counts as a word of its own, which leaves far fewer distinct ones.
+        third, second, last = (np.frombuffer(data, np.uint8)[ends - back] for back in (3, 2, 1))
+        marked = np.flatnonzero(((last == ord(".")) | (last == ord(","))) & _ENDS_A_LETTER[third, second])
+        starts, ends = np.insert(starts, marked + 1, ends[marked] - 1), np.insert(ends, marked, ends[marked] - 1)
+
+        runs = self._runs(data, starts, ends)
+        counts = runs & 0xFFFFFFFF
+        offsets = np.concatenate([[0], np.cumsum(counts)])
+        ids = self._pool.take(np.repeat((runs >> 32) - offsets[:-1], counts) + np.arange(offsets[-1]))
+        return Ragged(ids, offsets[np.searchsorted(starts, text_starts)])
+
+    def _runs(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where in the pool each word's ids are. A word that is not in its slot is encoded and takes it over."""
+        if self._pooled > _MAX_POOLED_IDS * 0.9:
+            self._slots[:], self._pooled = 0, 0
+        hashes = hash_slices(data, starts, ends - starts).view(np.int64)
+        slots = hashes & ((1 << _SLOT_BITS) - 1)
+        held, runs = self._slots.take(slots, axis=0).T
+        unknown = np.flatnonzero(held != hashes)
+        _, firsts, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        new = unknown[firsts]
+
+        tokenize, words = self.tokenizer.model.tokenize, map(slice, starts[new].tolist(), ends[new].tolist())
+        ids, counts = [], [0]
+        for word in map(bytes.decode, map(data.__getitem__, words)):
+            is_plain = _PLAIN_WORD.fullmatch(word)
+            ids += [token.id for token in tokenize(word.translate(self._spelling))] if is_plain else self._ids(word)
+            counts.append(len(ids))
+        offsets = self._pooled + np.array(counts)
+        if offsets[-1] > len(self._pool):
+            self._pool = np.resize(self._pool, offsets[-1])
+        self._pool[self._pooled : offsets[-1]], self._pooled = ids, offsets[-1]
+        new_runs = offsets[:-1] << 32 | np.diff(offsets)
+        self._slots[slots[new]], runs[unknown] = np.column_stack([hashes[new], new_runs]), new_runs[which]
+        return runs
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _as_the_model_sees(self, letter: str) -> str:
         if self.tokenizer.normalizer is not None:

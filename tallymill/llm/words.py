@@ -30,6 +30,14 @@ def extend(hashes: np.ndarray, items: np.ndarray) -> np.ndarray:
 
 def word_hashes(texts: pa.Array, separators: str = string.whitespace) -> Ragged:
     """The words between ASCII ``separators`` of each text, with A to Z lower-cased."""
+    data, starts, ends, text_starts = word_slices(texts, separators)
+    return Ragged(hash_slices(data, starts, ends - starts), np.searchsorted(starts, text_starts))
+
+
+def word_slices(
+    texts: pa.Array, separators: str = string.whitespace
+) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The lower-cased bytes of all texts, where in them each word starts and ends, and where each text starts."""
     folding = bytes.maketrans(
         (string.ascii_uppercase + separators).encode(), (string.ascii_lowercase + " " * len(separators)).encode()
     )
@@ -37,8 +45,7 @@ def word_hashes(texts: pa.Array, separators: str = string.whitespace) -> Ragged:
     data = spaced.values.tobytes().translate(folding) + b" " * 8
     in_word = np.frombuffer(data, np.uint8) != _SPACE
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-    starts, ends = edges[0::2], edges[1::2]
-    return Ragged(_hash_slices(data, starts, ends - starts), np.searchsorted(starts, spaced.offsets))
+    return data, edges[0::2], edges[1::2], spaced.offsets
 
 
 def window_hashes(words: Ragged, width: int, *, keep_short: bool = False) -> Ragged:
@@ -55,7 +62,7 @@ def window_hashes(words: Ragged, width: int, *, keep_short: bool = False) -> Rag
     return Ragged.of(mix(hashes[kept[: len(hashes)]]), counts)
 
 
-def _hash_slices(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def hash_slices(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Hash all slices side by side, eight bytes a step. The rare long ones are hashed one by one."""
     octets = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     hashes = sizes.astype(np.uint64) * _ODD_MULTIPLIER
