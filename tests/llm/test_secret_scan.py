@@ -64,7 +64,8 @@ def test_held_out_recall_precision_and_calibration(spark, model):
 
 def test_gradients_are_those_of_the_loss():
     rng = np.random.default_rng(0)
-    network = char_cnn.Network(*(part.astype(float) for part in char_cnn.blank_network(rng)))
+    # The noise breaks ties in the pooling, at which the loss has no gradient.
+    network = char_cnn.Network(*(part + rng.normal(0, 0.01, part.shape) for part in char_cnn.blank_network(rng)))
     windows, _ = char_cnn.encode([Candidate("key = ", KEY, "\n"), Candidate("", "plain-word-1", " é")])
     labels, steps = np.array([1.0, 0.0]), [rng.normal(0, 1e-7, part.shape) for part in network]
 
