@@ -34,7 +34,7 @@ from tallymill.sources.workspace import materialize
 
 _ARCHIVE, _INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_READ_SPLIT_BYTES, _ROWS_PER_BATCH = 8 << 20, 256
+_READ_SPLIT_BYTES, _READ_AT_ONCE_BYTES, _ROWS_PER_BATCH = 8 << 20, 1 << 20, 256
 _LOCATIONS = "path string, offset bigint, size bigint, gzipped boolean, url string"
 _RECORDS = (
     "page_id bigint, record_type string, record_id string, url string, date string, "
@@ -96,7 +96,7 @@ def read_records(locations: DataFrame) -> DataFrame:
 
     split = F.xxhash64("path", F.floor(F.col("offset") / _READ_SPLIT_BYTES))
     ranges = locations.select(split.alias("split"), "path", "offset", "size", "gzipped")
-    return map_groups(ranges, "split", read, _RECORDS, order=["offset"])
+    return map_groups(ranges, "split", read, _RECORDS, order=["offset"], tasks=task_count(ranges))
 
 
 def _write_part(batches: Batches, folder: str, captured_at: datetime, package_records: int) -> Iterator[Columns]:
@@ -188,10 +188,10 @@ def _locations(file: pa.NativeFile) -> Iterator[tuple[int, int, bool, str | None
 
 
 def _records_at(file: pa.NativeFile, offset: int, size: int, gzipped: bool) -> Iterator[warc.Record]:
-    if size <= _READ_SPLIT_BYTES:
-        stream = io.BytesIO(file.read_at(size, offset))
-    else:
-        stream = io.BufferedReader(zip_directory.ByteRange(file, offset, size), _READ_SPLIT_BYTES)
+    if size <= _READ_AT_ONCE_BYTES:
+        data = file.read_at(size, offset)
+        return warc.parse_records(io.BytesIO(gzip.decompress(data) if gzipped else data))
+    stream = io.BufferedReader(zip_directory.ByteRange(file, offset, size), _READ_AT_ONCE_BYTES)
     return warc.parse_records(gzip.GzipFile(fileobj=stream) if gzipped else stream)
 
 
