@@ -2,9 +2,10 @@
 
 A seed is a run of as many tokens as the shortest tile, so every tile is made of seeds that document
 and item share. One scan reduces each document to its excerpt: the stretches whose seeds pass a
-filter of the benchmark's. Only excerpts are shuffled. Joining seeds then gives the pairs of document
-and item to tile. An item does not join on its commonest seeds, as many as cannot cover enough of it
-by themselves, so stock phrases make no pairs and yet no match is lost.
+filter of the benchmark's. Only excerpts are shuffled, and those with the same stretches are one
+passage, wherever in their documents they stand. Joining seeds then gives the pairs of passage and item
+to tile. An item does not join on its commonest seeds, as many as cannot cover enough of it by
+themselves, so stock phrases make no pairs and yet no match is lost.
 """
 
 import math
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm import bloom
@@ -25,14 +26,15 @@ from tallymill.llm.batches import Batches, Columns, Ragged, bounded, map_batches
 from tallymill.llm.corpus import or_empty, text_version, texts
 from tallymill.llm.tiling import greedy_tiles
 from tallymill.llm.words import window_hashes, word_hashes
-from tallymill.operators.joins import join_null_safe
+from tallymill.operators.skew import join_skewed
 from tallymill.sources.workspace import materialize
 
 _TEXT = ["doc_id", "version"]
 _ITEMS = "item_id bigint, tokens array<bigint>, seeds array<bigint>"
 _EXCERPTS = "doc_id bigint, version bigint, seeds array<bigint>, excerpt array<bigint>, places array<bigint>"
+_PASSAGE = ["passage", "seeds", "excerpt", "gaps"]
 _MATCHES = (
-    "doc_id bigint, version bigint, item_id bigint, coverage double, "
+    "passage bigint, item_id bigint, coverage double, "
     "tiles array<struct<item_start: bigint, text_start: bigint, length: bigint>>"
 )
 
@@ -60,44 +62,55 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak(
     shorter than a tile, empty and null ones included, flag nothing. Of equally covered items the smallest
     id is the best. A clean row, as every empty or null text is, has a coverage of 0 and no item or tiles.
     """
-    excerpts, matches = _scan(docs, benchmark, leak)
-    best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "tiles")).alias("best")
-    verdicts = matches.groupBy(_TEXT).agg(F.count("*").alias("n_items"), best)
-    return join_null_safe(excerpts.select(_TEXT), verdicts, _TEXT, "left").select(
+
+    def in_the_text(tile: Column) -> Column:
+        return tile.withField("text_start", F.col("places")[tile["text_start"]])
+
+    return _scan(docs, benchmark, leak).select(
         "doc_id",
         F.col("best").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
         "best.item_id",
         F.coalesce("best.coverage", F.lit(0.0)).alias("coverage"),
-        "best.tiles",
+        F.transform("best.tiles", in_the_text).alias("tiles"),
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
     """The rows, with all their columns, that ``flag_contamination`` finds clean."""
-    leaking = materialize(_scan(docs, benchmark, leak)[1].select(_TEXT).distinct(), "leaking")
+    leaking = materialize(_scan(docs, benchmark, leak).filter("n_items > 0").select(_TEXT).distinct(), "leaking")
     same_text = docs["doc_id"].eqNullSafe(leaking["doc_id"]) & (text_version(docs["text"]) == leaking["version"])
     return docs.join(leaking, same_text, "left_anti")
 
 
-def _scan(docs: DataFrame, benchmark: DataFrame, leak: Leak) -> tuple[DataFrame, DataFrame]:
-    """One excerpt per row of ``docs``, and one match per distinct row and item that it leaks."""
+def _scan(docs: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFrame:
+    """Per row of ``docs``, the ``places`` of its excerpt's tokens and, if it leaks any, ``n_items`` and the ``best``."""
     items = _items(benchmark, leak)
     item_seeds = items.select("item", F.posexplode("seeds").alias("start", "seed"))
     sieve = docs.sparkSession.sparkContext.broadcast(bloom.build(item_seeds, "seed"))
     corpus = texts(docs).withColumn("version", text_version())
-    excerpts = materialize(map_batches(corpus, partial(_excerpts, sieve=sieve, leak=leak), _EXCERPTS), "excerpts")
+    excerpts = map_batches(corpus, partial(_excerpts, sieve=sieve, leak=leak), _EXCERPTS).withColumn("gaps", _gaps())
+    excerpts = materialize(excerpts.withColumn("passage", F.xxhash64("excerpt", "gaps")), "excerpts")
+    passages = materialize(excerpts.filter(F.size("seeds") > 0).select(_PASSAGE).distinct(), "passages")
 
-    hits = excerpts.select(*_TEXT, F.explode(F.array_distinct("seeds")).alias("seed"))
+    hits = passages.select("passage", F.explode(F.array_distinct("seeds")).alias("seed"))
     counted = item_seeds.join(hits.groupBy("seed").count(), "seed")
     by_frequency = F.sort_array(F.collect_list(F.struct("count", "start", "seed")), asc=False).alias("seen")
     seen = counted.groupBy("item").agg(by_frequency).join(items.select("item", F.size("tokens").alias("size")), "item")
     probes = materialize(map_batches(seen, partial(_probes, leak=leak), "item bigint, seed bigint"), "probes")
 
-    pairs = hits.join(probes, "seed").select(*_TEXT, "item").distinct()
-    suspects = excerpts.filter(F.size("seeds") > 0).drop("seeds").distinct()
-    to_tile = join_null_safe(pairs, suspects, _TEXT).join(items.drop("seeds"), "item")
-    return excerpts, map_batches(to_tile.repartition(*_TEXT, "item"), partial(_tile, leak=leak), _MATCHES)
+    pairs = join_skewed(hits, probes, ["seed"]).select("passage", "item").distinct()
+    to_tile = join_skewed(pairs.join(passages.drop("seeds"), "passage"), items.drop("seeds"), ["item"], probe=pairs)
+    matches = map_batches(to_tile.repartition("passage", "item"), partial(_tile, leak=leak), _MATCHES)
+    best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "tiles")).alias("best")
+    verdicts = materialize(matches.groupBy("passage").agg(F.count("*").alias("n_items"), best), "verdicts")
+    return join_skewed(excerpts.select(*_TEXT, "passage", "places"), verdicts, ["passage"], "left")
+
+
+def _gaps() -> Column:
+    """The positions in an excerpt before which tokens of the text were left out."""
+    places = F.col("places")
+    return F.array_compact(F.transform(places, lambda place, at: F.when(place - F.get(places, at - 1) > 1, at)))
 
 
 def _tokens(column: pa.Array) -> Ragged:
@@ -144,15 +157,15 @@ def _probes(batches: Batches, leak: Leak) -> Iterator[Columns]:
 
 
 def _tile(batches: Batches, leak: Leak) -> Iterator[Columns]:
+    """The pairs whose tiles cover enough of the item. No tile spans a gap, and positions are within the excerpt."""
     for batch in batches:
         rows, coverages, tilings = [], [], []
-        for row, pair in enumerate(zip(batch["tokens"], batch["excerpt"], batch["places"], strict=True)):
-            item, excerpt, places = (cell.values.to_numpy() for cell in pair)
-            gaps = np.flatnonzero(np.diff(places) > 1) + 1
-            text, places = np.insert(excerpt.astype(object), gaps, None), np.insert(places, gaps, -1)
+        for row, pair in enumerate(zip(batch["tokens"], batch["excerpt"], batch["gaps"], strict=True)):
+            item, excerpt, gaps = (cell.values.to_numpy() for cell in pair)
+            text, places = np.insert(excerpt.astype(object), gaps, None), np.insert(np.arange(len(excerpt)), gaps, -1)
             tiles = greedy_tiles(item.tolist(), text.tolist(), leak.min_match)
             if (covered := sum(tile.length for tile in tiles)) >= leak.tokens_needed(len(item)):
                 rows.append(row)
                 coverages.append(covered / len(item))
                 tilings.append([tile._replace(text_start=places[tile.text_start]) for tile in sorted(tiles)])
-        yield *batch.select([*_TEXT, "item_id"]).take(pa.array(rows, pa.int64())).columns, coverages, tilings
+        yield *batch.select(["passage", "item_id"]).take(pa.array(rows, pa.int64())).columns, coverages, tilings

@@ -1,8 +1,10 @@
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.sources.workspace import materialize
 from tests.support import settings
 
 
@@ -11,3 +13,20 @@ def bounded_batches(spark: SparkSession) -> Iterator[None]:
     """Keep Arrow batches so small that groups and chunks straddle them, as they do on large inputs."""
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
         yield
+
+
+@pytest.fixture
+def stored_by(monkeypatch: pytest.MonkeyPatch) -> Callable[[ModuleType], dict[str, DataFrame]]:
+    """Watch a module, and note the intermediate rows that it last stored for each purpose."""
+
+    def watch(module: ModuleType) -> dict[str, DataFrame]:
+        stored = {}
+
+        def noting(rows: DataFrame, purpose: str) -> DataFrame:
+            stored[purpose] = materialize(rows, purpose)
+            return stored[purpose]
+
+        monkeypatch.setattr(module, "materialize", noting)
+        return stored
+
+    return watch

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallymill.llm import jobs
+from tallymill.llm import decontamination, jobs
 from tallymill.llm.decontamination import Leak, drop_contaminated, flag_contamination
 from tallymill.llm.tiling import greedy_tiles
 from tests.llm.samples import documents, odd_rows, prose
@@ -76,6 +76,16 @@ def test_no_match_is_lost_among_stock_phrases(as_if_large):
     assert values(found, "doc_id", "n_items", "item_id") == expected and 0 < sum(row[1] > 0 for row in expected) < 150
 
 
+def test_a_passage_that_most_documents_quote_is_tiled_once_and_located_in_each(as_if_large, stored_by):
+    stored = stored_by(decontamination)
+    rows = [(n, " ".join([*[f"lead{n}"] * (n % 7), *ITEM[:12], f"aside{n}", *ITEM[12:]])) for n in range(300)]
+    found = flag_contamination(documents([*rows, (300, "clean")]), benchmark([(70, " ".join(ITEM))]))
+    expected = [(n, [(0, n % 7, 12), (12, n % 7 + 13, 18)]) for n in range(300)]
+    assert values(found, "doc_id", "tiles") == [*expected, (300, None)]
+    # The filter of seeds lets a stray one pass now and then, which makes another passage.
+    assert stored["passages"].count() < 10
+
+
 def test_odd_rows_and_odd_items():
     leak = " ".join(ITEM)
     clean, leaking = odd_rows(), [(8_001, leak), (None, leak), (1, leak), (1, leak), (2, f"{prose(9, 20_000)} {leak}")]
