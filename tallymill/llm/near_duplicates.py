@@ -83,7 +83,9 @@ def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
     neighbourhoods = _with_roots(_components(candidate_links(distinct.select("doc_id", "signature"), forest)))
     members = neighbourhoods.toDF("doc_id", "neighbourhood").join(distinct, "doc_id")
     members = members.join(corpus, ["doc_id", "version"]).select("neighbourhood", "doc_id", "n_shingles", "text")
-    components = _confirmed_components(materialize(members, "candidates"), likeness).toDF("first_id", "component")
+    # The repeats of a row would all land in one cell.
+    members = materialize(members.distinct(), "candidates")
+    components = _confirmed_components(members, likeness).toDF("first_id", "component")
 
     classes = distinct.select(*set_key, F.col("doc_id").alias("first_id")).join(components, "first_id", "left")
     labelled = join_skewed(sketches.drop("signature"), classes, set_key, "left")

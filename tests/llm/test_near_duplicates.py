@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.llm import jobs
+from tallymill.llm import jobs, near_duplicates
 from tallymill.llm.chosen_path import LEVELS_PER_PASS, MAX_PASSES, Forest, candidate_links, signature
 from tallymill.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
 from tests.llm.samples import documents, odd_rows, prose, words_of
@@ -70,6 +70,12 @@ def test_dropping_keeps_one_whole_row_of_each_group():
     assert values(kept, "doc_id", "version") == in_order((doc_id, "extra") for doc_id in (None, None, 3, 5, 6))
 
 
+def test_a_row_that_fills_the_table_is_compared_once(stored_by):
+    stored, text = stored_by(near_duplicates), prose(0, 200)
+    groups = near_duplicate_groups(documents([*[(3, text)] * 2_000, (4, variant(text, 0, 1))]))
+    assert values(groups, "doc_id", "component_id") == [(3, 3), (4, 3)] and stored["candidates"].count() == 2
+
+
 def test_no_documents_give_no_rows():
     assert near_duplicate_groups(documents([])).collect() == []
 
