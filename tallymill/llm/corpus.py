@@ -1,9 +1,13 @@
 """The tables of a corpus, and the ways in which operators identify their rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.skew import join_skewed
 from tallymill.sources import storage
+from tallymill.sources.workspace import materialize
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -31,6 +35,20 @@ def text_version(text: Column | str = "text") -> Column:
     return F.xxhash64(or_empty(text))
 
 
+def once_per_distinct_row(docs: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Give ``compute`` each distinct ``doc_id``, ``text`` and ``version`` once, and every row of ``docs`` its result.
+
+    ``compute`` returns one row for each, with its id and version. Only texts whose id repeats are compared.
+    """
+    rows, key = texts(docs).withColumn("version", text_version()), ["doc_id", "version"]
+    repeated = materialize(rows.groupBy("doc_id").count().filter("count > 1").drop("count"), "repeated-ids")
+    if repeated.isEmpty():
+        return compute(rows).drop("version")
+    single, shared = (join_skewed(rows, repeated, ["doc_id"], how, null_safe=True) for how in ("left_anti", "left_semi"))
+    results = materialize(compute(single.unionByName(shared.distinct())), "distinct-results")
+    return join_skewed(rows.select(key), results, key, null_safe=True).drop("version")
+
+
 def fold(folds: int) -> Column:
     """The fold of a document, from its id alone, so that it is the same in every run and every tool."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

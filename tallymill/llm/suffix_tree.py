@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import Batches, Columns, Ragged, bounded, flat, map_batches, map_groups, run_starts
-from tallymill.llm.corpus import texts
+from tallymill.llm.corpus import once_per_distinct_row, texts
 from tallymill.llm.words import extend, word_hashes
 from tallymill.operators.sizing import task_count
 from tallymill.sources.workspace import materialize
@@ -33,7 +33,7 @@ ROOT_PSEUDO_COUNT = 0.1
 
 _END = np.uint64(1)  # the token after a text's last word, which also stands before its first
 _MIN_TESTED_COUNT = 5
-_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+_SCORES = "doc_id bigint, version bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -129,12 +129,16 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: ``n_tokens``, ``n_known`` (seen in training) and two log10 probabilities of the text.
 
     ``score`` is that of the tree, and ``base_score`` that of its root alone. An empty or null text is
-    one end token. A model that has seen no text gives every token a probability of 1.
+    one end token. A model that has seen no text gives every token a probability of 1. A repeated
+    row is scored once and returned as often as it came.
     """
-    corpus = texts(docs)
-    chunks = max(task_count(docs), math.ceil((corpus.agg(F.sum(_bytes())).first()[0] or 0) / model.chunk_bytes))
-    chunked = corpus.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks))).repartition("chunk")
-    shared = docs.sparkSession.sparkContext.broadcast(model.tree)
+    return once_per_distinct_row(docs, partial(_score_distinct, model=model))
+
+
+def _score_distinct(corpus: DataFrame, model: LanguageModel) -> DataFrame:
+    chunks = max(task_count(corpus), math.ceil((corpus.agg(F.sum(_bytes())).first()[0] or 0) / model.chunk_bytes))
+    chunked = corpus.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "version"), F.lit(chunks))).repartition("chunk")
+    shared = corpus.sparkSession.sparkContext.broadcast(model.tree)
 
     def ask(chunk: pa.Table) -> pa.Table:
         events = _Events(shared.value, _tokens(chunk["text"].combine_chunks()))
@@ -309,5 +313,6 @@ def _score_chunk(
     base_scores = tokens.sums(np.log10(chances))
     for (positions, states), seen in zip(events.levels[1:], below, strict=True):
         chances[positions] = (np.maximum(seen - 1, 0) + distinct[states] * chances[positions]) / totals[states]
-    columns = [chunk["doc_id"], tokens.lengths, tokens.sums(at_root > 0), base_scores, tokens.sums(np.log10(chances))]
-    return pa.table(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+    figures = [tokens.lengths, tokens.sums(at_root > 0), base_scores, tokens.sums(np.log10(chances))]
+    names = ["doc_id", "version", "n_tokens", "n_known", "base_score", "score"]
+    return pa.table([chunk["doc_id"], chunk["version"], *figures], names)

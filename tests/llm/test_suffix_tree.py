@@ -6,7 +6,7 @@ from functools import cache
 
 import pytest
 
-from tallymill.llm import jobs
+from tallymill.llm import corpus, jobs
 from tallymill.llm.suffix_tree import Growth, score_texts, train_language_model
 from tests.llm.samples import documents, odd_rows, words_of
 from tests.support import in_order, query, values
@@ -76,6 +76,14 @@ def test_scores_are_those_of_a_plain_model_whatever_the_chunks(chunk_bytes):
     assert_close(values(score_texts(documents(rows), model)), expected)
 
 
+def test_a_row_that_fills_the_table_is_scored_once(as_if_large, stored_by):
+    stored, training = stored_by(corpus), [(seed, text_with_memory(seed)) for seed in range(30)]
+    rows = [*training, *[training[0]] * 500, *[(None, None)] * 500, (0, "another text")]
+    scored = score_texts(documents(rows), train_language_model(documents(training)))
+    assert_close(values(scored), plain_scores([text for _, text in training], rows, Growth())[1])
+    assert stored["distinct-results"].count() == 32
+
+
 def test_a_model_without_training_and_a_table_without_rows():
     model = train_language_model(documents([]))
     assert values(score_texts(documents([(1, "some words"), (2, None)]), model)) == [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)]
