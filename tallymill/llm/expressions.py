@@ -1,5 +1,6 @@
 """Column expressions over whole texts that stay in the JVM and take near-linear time."""
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -11,17 +12,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running_sums(numbers: Column) -> Column:
-    """The running sums of an array that is not empty, by adding ever farther neighbours in log(n) passes."""
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running sums or maxima of some numbers from 0 up, by taking in ever farther neighbours in log(n) passes."""
 
-    def add_earlier(sums: Column, power: Column) -> Column:
+    def take_in(totals: Column, power: Column) -> Column:
         distance = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(sums, lambda total, index: total + F.coalesce(F.get(sums, index - distance), F.lit(0)))
+        return F.transform(totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - distance), F.lit(0))))
 
     def passes(array: Column) -> Column:
         return F.sequence(F.lit(0), F.log2(F.size(array)).cast("int"))
 
-    return let(numbers, lambda array: F.aggregate(passes(array), array, add_earlier))
+    return let(numbers, lambda array: F.aggregate(passes(array), array, take_in))
 
 
 def located_matches(text: Column, pattern: str, context: int) -> Column:
@@ -42,9 +43,38 @@ def located_matches(text: Column, pattern: str, context: int) -> Column:
             )
 
         strides = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
-        return F.transform(running_sums(strides), describe)
+        return F.transform(running(strides, operator.add), describe)
 
     def if_any(values: Column) -> Column:
         return F.when(F.size(values) > 0, let(F.split(text, pattern), lambda gaps: locate(values, gaps)))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
+
+
+def replace_spans(text: Column, spans: Column, mask: Callable[[Column], Column]) -> Column:
+    """The text with ``mask(span)`` in the place of each span, which has a ``start`` and an ``end`` in code points.
+
+    Overlapping spans are replaced together, by the mask of the longest of those that start first.
+    """
+
+    def keyed(span: Column) -> Column:
+        start, end = span["start"].alias("start"), span["end"].alias("end")
+        return F.struct(start, (-span["end"]).alias("longest_first"), end, mask(span).alias("mask"))
+
+    def rewrite(ordered: Column, reach: Column, characters: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(characters, start + 1, end - start), "")
+
+        def through(span: Column, at: Column) -> Column:
+            done = F.coalesce(F.get(reach, at - 1), F.lit(0))
+            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), span["mask"]))
+
+        return F.concat_ws("", F.transform(ordered, through), between(F.array_max(reach), F.size(characters)))
+
+    def if_any(ordered: Column) -> Column:
+        def with_reach(reach: Column) -> Column:
+            return let(F.split(text, ""), lambda characters: rewrite(ordered, reach, characters))
+
+        return F.when(F.size(ordered) > 0, let(running(ordered["end"], F.greatest), with_reach)).otherwise(text)
+
+    return let(F.sort_array(F.transform(spans, keyed)), if_any)

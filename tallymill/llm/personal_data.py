@@ -14,8 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.corpus import texts
-from tallymill.llm.expressions import let, located_matches
+from tallymill.llm.corpus import or_empty, texts
+from tallymill.llm.expressions import let, located_matches, replace_spans
 from tallymill.llm.label_model import LabelModel, fit_label_model
 from tallymill.llm.logistic import fit_logistic, logit
 from tallymill.llm.personal_kinds import IMPERSONAL_CUES, KINDS, UNITS, Kind
@@ -46,7 +46,8 @@ def train_span_models(docs: DataFrame) -> dict[str, SpanModel]:
         name = F.lit(kind.name).alias("kind")
         return F.transform(candidates, lambda candidate: F.struct(name, _inputs(kind, candidate).alias("inputs")))
 
-    counted = sorted(_per_kind(docs, patterns).select(F.inline("spans")).groupBy("kind", "inputs").count().collect())
+    found = texts(docs).select(_per_kind(F.col("text"), patterns).alias("patterns"))
+    counted = sorted(found.select(F.inline("patterns")).groupBy("kind", "inputs").count().collect())
     return {kind.name: _fit([row for row in counted if row.kind == kind.name]) for kind in KINDS}
 
 
@@ -58,7 +59,19 @@ def find_personal_data(docs: DataFrame, models: Mapping[str, SpanModel], min_pro
     code points and the end is exclusive. Spans are ordered as ``KINDS``, then by start, and those of
     different kinds may overlap. An empty or null text has none.
     """
+    return texts(docs).select("doc_id", _spans(F.col("text"), models, min_probability).alias("spans"))
 
+
+def mask_personal_data(docs: DataFrame, models: Mapping[str, SpanModel], min_probability: float = 0.5) -> DataFrame:
+    """Every row and column, with each span of ``find_personal_data`` replaced by its kind, such as ``<email>``.
+
+    Overlapping spans become one mask, that of the first. A null text stays null and an empty one empty.
+    """
+    spans = _spans(or_empty("text"), models, min_probability)
+    return docs.withColumn("text", replace_spans(F.col("text"), spans, lambda s: F.format_string("<%s>", s["kind"])))
+
+
+def _spans(text: Column, models: Mapping[str, SpanModel], min_probability: float) -> Column:
     def accepted(kind: Kind, candidates: Column) -> Column:
         def judge(candidate: Column) -> Column:
             weights = F.lit(models[kind.name].weights.tolist())
@@ -75,18 +88,18 @@ def find_personal_data(docs: DataFrame, models: Mapping[str, SpanModel], min_pro
         spans = F.transform(candidates, judge)
         return F.filter(spans, lambda span: span["certain"] | (span["probability"] >= min_probability))
 
-    return _per_kind(docs, accepted)
+    return _per_kind(text, accepted)
 
 
-def _per_kind(docs: DataFrame, use: Callable[[Kind, Column], Column]) -> DataFrame:
-    """Per row, the ``spans`` that ``use`` makes of each kind's candidates, kind after kind."""
-    text, hints = F.col("text"), list(dict.fromkeys(kind.hint for kind in KINDS))
+def _per_kind(text: Column, use: Callable[[Kind, Column], Column]) -> Column:
+    """What ``use`` makes of each kind's candidates in a text, kind after kind."""
+    hints = list(dict.fromkeys(kind.hint for kind in KINDS))
 
     def spans(hinted: Column) -> Column:
         found = (F.when(hinted[hints.index(k.hint)], use(k, located_matches(text, k.pattern, _CONTEXT))) for k in KINDS)
         return F.flatten(F.array_compact(F.array(*found)))
 
-    return texts(docs).select("doc_id", let(F.array(*map(text.rlike, hints)), spans).alias("spans"))
+    return let(F.array(*map(text.rlike, hints)), spans)
 
 
 def _inputs(kind: Kind, candidate: Column) -> Column:

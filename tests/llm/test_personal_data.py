@@ -9,7 +9,7 @@ import pytest
 
 from tallymill.llm import jobs
 from tallymill.llm.label_model import fit_label_model
-from tallymill.llm.personal_data import LABELERS, find_personal_data, train_span_models
+from tallymill.llm.personal_data import LABELERS, find_personal_data, mask_personal_data, train_span_models
 from tests.llm.samples import documents, odd_rows
 from tests.support import in_order, physical_plan, query, values
 
@@ -68,6 +68,19 @@ def test_labelers_add_what_no_single_rule_settles(untrained, trained):
     assert [[(s.kind, text[s.start : s.end]) for s in row.spans] for row, text in zip(found, cases)] == list(cases.values())
 
 
+def test_masking_replaces_overlapping_spans_together_and_keeps_all_else(untrained):
+    cases = {
+        "🙂 jo@mailbox.org, é 8.8.4.4\n": "🙂 <email>, é <ip>\n",
+        "jo@8.8.4.4.mailbox.org": "<email>",
+        "8.8.4.4@mailbox.org and 4111 1111 1111 1111": "<email> and <card>",
+        "8.8.4.4, " * 3_000: "<ip>, " * 3_000,
+    }
+    docs = documents([*enumerate(cases), *odd_rows()])
+    masked = mask_personal_data(docs, untrained)
+    assert masked.dtypes == docs.dtypes and not re.search("Python|Arrow|Pandas", physical_plan(masked))
+    assert values(masked, "doc_id", "text") == in_order([*enumerate(cases.values()), *odd_rows()])
+
+
 def test_expectation_maximisation_finds_the_reliable_labelers():
     rng, accuracies = np.random.default_rng(0), np.array([0.97, 0.85, 0.62, 0.58, 0.55])
     truth = np.where(rng.random(20_000) < 0.3, 1, -1)
