@@ -3,6 +3,7 @@
 import os
 import re
 from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -14,9 +15,13 @@ from tallymill.llm.batches import Ragged, bounded_texts
 from tallymill.llm.words import hash_slices, word_slices
 
 _LETTERS = "".join(letter for letter in map(chr, [*range(0x41, 0x7B), *range(0xC0, 0x100)]) if letter.isalpha())
-_PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
+# A word and the space after it: the plain letters that it starts with, if ASCII follows them, and the rest.
+_HEAD_AND_REST = re.compile(rf"([{_LETTERS}]++(?=[\x00-\x7f])|)([^ ]*) ")
 # A tokenizer is used word by word only if it drops white space, and gives the same ids for this text either way.
-_PROBE = f" Two  words,\ta\n\nLINE... It's 3.14, isn't it. e.g. Café, ́x camelCase 中文 ({_LETTERS}) {_LETTERS} z."
+_PROBE = (
+    f" Two  words,\ta\n\nLINE... It's 3.14, isn't it. e.g. Café, ́x camelCase 中文 ({_LETTERS}) {_LETTERS} z."
+    " so!! well-known mp3 snake_case a/b"
+)
 _SLOT_BITS, _MAX_POOLED_IDS, _STEP_BYTES = 22, 1 << 24, 1 << 19
 # For two bytes of UTF-8, whether they end with one of the letters.
 _ENDS_A_LETTER = np.zeros((256, 256), bool)
@@ -33,9 +38,9 @@ class BatchTokenizer:
     """Encodes whole texts, with no special tokens added, no truncation and no padding.
 
     A tokenizer that lower-cases and drops white space gives a word the same ids wherever it stands.
-    Those ids are remembered by the word's 64-bit hash, in about 130 MB at most. Words of plain letters
-    also skip the costly normalising and splitting and go straight to the model. Any other tokenizer,
-    and any text that spells a special token, is encoded whole.
+    Those ids are remembered by the word's 64-bit hash, in about 130 MB at most. The plain letters that
+    start a word also skip the costly normalising and splitting and go straight to the model. Any other
+    tokenizer, and any text that spells a special token, is encoded whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -90,20 +95,29 @@ class BatchTokenizer:
         _, firsts, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
         new = unknown[firsts]
 
-        tokenize, words = self.tokenizer.model.tokenize, map(slice, starts[new].tolist(), ends[new].tolist())
-        ids, counts = [], [0]
-        for word in map(bytes.decode, map(data.__getitem__, words)):
-            is_plain = _PLAIN_WORD.fullmatch(word)
-            ids += [token.id for token in tokenize(word.translate(self._spelling))] if is_plain else self._ids(word)
-            counts.append(len(ids))
-        offsets = self._pooled + np.array(counts)
+        words = map(data.__getitem__, map(slice, starts[new].tolist(), ends[new].tolist()))
+        ids = self._encode_words(b" ".join([*words, b""]).decode())
+        offsets = self._pooled + ids.offsets
         if offsets[-1] > len(self._pool):
             self._pool = np.resize(self._pool, offsets[-1])
-        self._pool[self._pooled : offsets[-1]], self._pooled = ids, offsets[-1]
+        self._pool[self._pooled : offsets[-1]], self._pooled = ids.values, offsets[-1]
         new_runs = offsets[:-1] << 32 | np.diff(offsets)
         self._slots[slots[new]], runs[unknown] = np.column_stack([hashes[new], new_runs]), new_runs[which]
         return runs
 
+    def _encode_words(self, spaced: str) -> Ragged:
+        """The ids of words that are each followed by a space: those of the plain head, then those of the rest."""
+        if not spaced:
+            return Ragged.of(np.empty(0, np.uint32), [])
+        heads, rests = zip(*_HEAD_AND_REST.findall(spaced), strict=True)
+        spelled = [head if head.isascii() else head.translate(self._spelling) for head in heads]
+        head_tokens = list(map(self.tokenizer.model.tokenize, spelled))
+        rest_ids = list(map({rest: self._ids(rest) for rest in set(rests)}.get, rests))
+        head_counts, rest_counts = (np.fromiter(map(len, rows), np.int64) for rows in (head_tokens, rest_ids))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(head_tokens)), np.uint32)
+        ids = np.insert(ids, np.repeat(np.cumsum(head_counts), rest_counts), list(chain.from_iterable(rest_ids)))
+        return Ragged.of(ids, head_counts + rest_counts)
+
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 

@@ -57,7 +57,7 @@ def test_remembering_words_does_not_change_the_ids(name, by_word):
     assert tokenizer.by_word == by_word
 
     @settings(deadline=None, database=None, max_examples=500)
-    @given(st.lists(st.sampled_from([*"aZéÉßÿ.,!' \n3́ ", "'s", "<|endoftext|>"]) | st.text()).map("".join))
+    @given(st.lists(st.sampled_from([*"aZéÉßÿ-_/\x00\x1c\x7f.,!' \n3́ ", "'s", "<|endoftext|>"]) | st.text()).map("".join))
     def compare(text):
         expected = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
         assert tokenizer.encode(pa.array([text]), 1).values.tolist() == [*expected, 1]
