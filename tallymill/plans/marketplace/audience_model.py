@@ -35,10 +35,12 @@ def learned_gender_tags(products: DataFrame, test_from: date = TEST_FROM) -> Dat
     predictions are null.
     """
     split = first_match({"unknown": F.col("gender") == UNKNOWN, "train": F.col("create_date") < test_from}, "test")
-    terms = tag_gender(sizing.spread(products)).select(
-        "product_id", F.col("gender").alias("rule_gender"), split.alias("split"), F.explode(_terms()).alias("term")
+    worded = tag_gender(sizing.spread(products)).select(
+        "product_id", F.col("gender").alias("rule_gender"), split.alias("split"), _terms().alias("terms")
     )
     identity, labels = ["product_id", "rule_gender", "split"], [audience.label for audience in AUDIENCES]
+    # Counting, probing and scoring all read the terms, so those of a large table are extracted once.
+    terms = sizing.measured(worded).select(*identity, F.explode("terms").alias("term"))
     counts = materialize(
         terms.filter(F.col("split") == "train")
         .groupBy("term")

@@ -43,10 +43,12 @@ def product_day_revenue(readings: DataFrame, snapshots: DataFrame, reported_prod
 def product_months(readings: DataFrame, snapshots: DataFrame, reported_products: DataFrame) -> DataFrame:
     """``product_day_revenue`` summed per product and month (``date``): the base of the monthly tables.
 
-    The wide catalogue columns join only after the days have been summed.
+    The wide catalogue columns join only after the days have been summed. A product has one valued day
+    per crawl, so none is hot, and one shuffle by product serves both the sums and that join.
     """
     return (
         _valued_days(readings, snapshots)
+        .repartition("product_id")
         .groupBy("product_id", month_of("extraction_date").alias("date"))
         .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
         .join(reported_products, "product_id")

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallymill.cli import JOBS
+from tallymill.plans.marketplace import categories
+from tallymill.sources.warehouse import Inputs
 from tests.support import physical_plan, settings
 
 # The plan of a publishing job's result is only a scan of its table; these show their whole work.
@@ -37,6 +39,13 @@ def test_no_cross_join_python_step_or_table_wide_window(plan_of, name):
         ("hot_product_rank", "LessThan(extraction_date,2022-09-01)"),
         ("units_sold_rank", "IsNotNull(product_id)"),
         ("ingest_first_reviews", "IsNotNull(page_num)"),
+        ("complete_daily_marketing_report", "IsNotNull(converted_detail_deal)"),
+        ("monthly_crm_funnel", "IsNotNull(converted_detail_deal)"),
+        ("replace_sku_range", "EqualTo(edition,fixed)"),
+        ("upsert_sku_corrections", "EqualTo(edition,fixed)"),
+        ("revenue_rank", "IsNotNull(product_id)"),
+        ("corrected_revenue_rank", "IsNotNull(product_id)"),
+        ("approx_category_listings", "EqualTo(edition,live)"),
     ],
 )
 def test_what_publishing_jobs_write_from_large_inputs(plan_of, as_if_large, monkeypatch, name, pushed):
@@ -95,3 +104,9 @@ def test_unneeded_columns_are_not_read(plan_of, name, unread):
 )
 def test_number_of_shuffles(plan_of, name, shuffles):
     assert plan_of(name).count("Exchange hashpartitioning") == shuffles
+
+
+def test_valued_days_are_shuffled_once_for_their_months_and_the_catalogue(spark, tiny_sample, as_if_large):
+    months = categories.product_months(*Inputs(spark, tiny_sample).read_all("sku_stats", "product_stats", "products"))
+    one_per_table = 3
+    assert physical_plan(months).count("Exchange hashpartitioning") == one_per_table + 1
