@@ -7,6 +7,7 @@ by itself, and only the sizes of the bands meet, to tell each band how many valu
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 from tallymill.operators import sizing
 from tallymill.operators.joins import join_null_safe
 from tallymill.operators.skew import join_skewed
+from tallymill.sources.workspace import materialize
 
 # A band spans 1/4096 of its magnitude, so a group of 38-digit decimals has under a million bands.
 BAND_RESOLUTION = 4096
 # The number of heats in which the contenders for a board are picked.
 HEATS = 64
+# The task that cuts out a page skips at most this many rows, and those that tie with them.
+MAX_SKIPPED_ROWS = 100_000
 
 
 def dense_rank(
@@ -73,7 +77,8 @@ def page(rows: DataFrame, order: Sequence[Column], number: int, size: int) -> Da
         raise ValueError("page number and size start at 1")
     skipped = (number - 1) * size
     entries = rows.select(F.struct(*order).alias("_order"), F.struct("*").alias("_row"))
-    on_page = entries.orderBy("_order").offset(skipped).limit(size)
+    entries, left_to_skip = _close_in(entries, skipped, size)
+    on_page = entries.orderBy("_order").offset(left_to_skip).limit(size)
     in_order = on_page.agg(F.sort_array(F.collect_list(F.struct("_order", "_row"))).alias("_page"))
     return in_order.select(F.posexplode("_page._row").alias("_index", "_row")).select(
         (F.col("_index").cast("bigint") + skipped + 1).alias("position"), "_row.*"
@@ -101,6 +106,21 @@ def exact_median(counts: DataFrame, group: Sequence[str], value: str, weight: st
     return middle.groupBy(*group).agg(F.avg(value).alias(name))
 
 
+def _close_in(entries: DataFrame, skipped: int, size: int) -> tuple[DataFrame, int]:
+    """For a deep page, cut the entries into ranges and keep those that it touches, until few are left to skip."""
+    if skipped <= MAX_SKIPPED_ROWS:
+        return entries, skipped
+    ranges = entries.repartitionByRange(max(sizing.task_count(entries), 2), "_order")
+    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()), "page-ranges")
+    sizes = dict(sorted(ranges.groupBy("_range").count().collect()))
+    starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+    touched = [number for number, start in starts.items() if skipped - sizes[number] < start < skipped + size]
+    if not touched:
+        return entries.limit(0), 0
+    entries, skipped = ranges.filter(F.col("_range").isin(touched)).drop("_range"), skipped - starts[touched[0]]
+    return (entries, skipped) if len(touched) == len(sizes) else _close_in(entries, skipped, size)
+
+
 def _leaders(rows: DataFrame, group: Sequence[str], measure: str, length: int, nulls_first: bool) -> DataFrame:
     return rows.withColumn("rank", _window_rank(group, measure, nulls_first)).filter(F.col("rank") <= length)
 

@@ -1,6 +1,7 @@
 """The operators against brute force, on rows with nulls, ties and one very hot key."""
 
 import random
+import re
 import statistics
 from collections import Counter
 
@@ -70,6 +71,20 @@ def test_page(number, expected):
     assert values(ranking.page(frame("n int", [(5,), (9,), (7,)]), [-F.col("n")], number, 2)) == expected
 
 
+@pytest.mark.parametrize("number", [4, 54, 429, 430])
+def test_a_deep_page_is_cut_from_the_ranges_that_it_touches(rows, records, monkeypatch, number):
+    monkeypatch.setattr(ranking, "MAX_SKIPPED_ROWS", 20)
+    listed = enumerate(in_order((amount, n) for n, _, amount in records), 1)
+    shown = ranking.page(rows, [F.col("amount"), F.col("id")], number, 7)
+    assert values(shown, "position", "id") == [(position, n) for position, (_, n) in listed][7 * (number - 1) :][:7]
+    assert all(int(limit) <= 27 for limit in re.findall(r"limit=(\d+)", physical_plan(shown)))
+
+
+def test_a_deep_page_among_ties(monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_SKIPPED_ROWS", 2)
+    assert values(ranking.page(frame("n int", [(5,)] * 20), [F.col("n")], 5, 2)) == [(9, 5), (10, 5)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
 def test_join_skewed_equals_a_plain_join(rows, as_if_large, how):
     lookup = frame("key string, label int", [("hot", 1), ("hot", 2), ("k1", 3), ("absent", 4)])
