@@ -1,6 +1,6 @@
 """Reports on a few rows with nulls, ties and zero divisors, against figures worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -8,7 +8,11 @@ import pytest
 from tallymill.plans.marketing import jobs as marketing
 from tallymill.plans.marketing.channels import SIGNED_STAGE
 from tallymill.plans.marketplace import jobs as marketplace
+from tallymill.plans.returns import jobs as returns
+from tallymill.plans.reviews import jobs as reviews
+from tallymill.plans.sales import jobs as sales
 from tallymill.sources.schemas import SCHEMAS
+from tests.review_samples import page, response
 from tests.support import Stopped, deliver, values
 
 JANUARY, FEBRUARY, MARCH = (date(2022, month, 1) for month in (1, 2, 3))
@@ -29,6 +33,10 @@ def fill(folder, **tables) -> None:
         deliver(folder, name, tables.get(name, []))
 
 
+def records(columns: str, *rows: tuple, **common) -> list[dict]:
+    return [dict(zip(columns.split(), row, strict=True)) | common for row in rows]
+
+
 @pytest.fixture
 def crm(tmp_path):
     """Each channel spends 2.005 on 3 clicks in 700 impressions in January, for a junk, a duplicated and a good lead.
@@ -137,3 +145,135 @@ def shop(tmp_path_factory):
 )
 def test_marketplace_reports(spark, shop, job, columns, expected):
     assert values(job(spark, shop), *columns.split()) == expected
+
+
+@pytest.fixture(scope="module")
+def funnel(tmp_path_factory):
+    """Two display leads share a signed deal, and a third misspells its id. Three leads have no channel."""
+    leads = records(
+        "id created_time lead_source custom_campaign converted_detail_deal",
+        (1, "2022-01-30T23:00:00", "GDN", None, "10"),
+        (2, "2022-01-27T01:00:00", "GDN", None, "10"),
+        (3, "2022-01-05T00:00:00", "GDN", None, "010"),
+        (4, "2022-02-09T00:00:00", "", "Facebook", "11"),
+        (5, "2022-02-09T00:00:00", "", "radio", "12"),
+        (6, None, None, None, None),
+        **SYNCED,
+    )
+    deals = records(
+        "id created_time stage",
+        (10, "2022-02-01T00:30:00", SIGNED_STAGE),
+        (11, "2022-02-07T00:00:00", None),
+        (12, None, SIGNED_STAGE),
+        (13, "2022-02-20T00:00:00", "Lost"),
+        **SYNCED,
+    )
+    fill(folder := tmp_path_factory.mktemp("funnel"), crm_leads=leads, crm_deals=deals)
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (marketing.monthly_deal_counts, [(None, None, None, 1, 1), (2022, 2, None, 2, 0), (2022, 2, "GDN", 2, 2)]),
+        (marketing.lead_cohort_conversion, [(JANUARY, "GDN", 3, 2, 2, 2 / 3, 3.5), (FEBRUARY, None, 2, 2, 1, 1, -2)]),
+        (marketing.unattributed_sources, [(None, 1, 0, 1 / 6), ("", 2, 1, 2 / 6)]),
+    ],
+)
+def test_funnel_reports(spark, funnel, job, expected):
+    assert values(job(spark, funnel)) == expected
+
+
+def test_sellers_are_ranked_against_their_last_month_with_sales(spark, tmp_path):
+    invoices = records(
+        "id owner_name invoice_date grand_total custom_canceled_invoice",
+        (1, "a", "2022-01-03", 30, None),
+        (2, "a", "2022-01-31", 10, False),
+        (3, "b", "2022-01-09", 0, None),
+        (4, "b", "2022-02-09", 99, True),
+        (5, "a", "2022-03-01", 50, None),
+        (6, "b", "2022-03-01", 50, None),
+        (7, "c", "2022-03-01", 5, None),
+        (8, None, "2022-03-01", 70, None),
+        (9, "c", "2022-03-02", None, None),
+    )
+    fill(tmp_path, invoices=invoices)
+    assert values(sales.owner_monthly_rank(spark, tmp_path)) == [
+        ("a", JANUARY, 2, 40, 1, None, None),
+        ("a", MARCH, 1, 50, 1, 0, 0.25),
+        ("b", JANUARY, 1, 0, 2, None, None),
+        ("b", MARCH, 1, 50, 1, 1, None),
+        ("c", MARCH, 1, 5, 2, None, None),
+    ]
+
+
+def test_seller_totals_take_in_the_discount_and_tax_of_the_header(spark, tmp_path):
+    lines = (1, 10, 1), (1, 20, 3), (2, 7, 0)
+    fill(
+        tmp_path,
+        invoices=records("id owner_name discount tax", (1, "a", "8", 4), (2, None, "8", 4)),
+        invoice_lines=records("invoice_id list_price quantity", *lines, product={"product_name": "till"}, discount=0),
+    )
+    expected = [(None, "till", 7, 0, None, None, None), ("a", "till", 15, 4, 8, 62, 66)]
+    assert values(sales.owner_product_totals(spark, tmp_path)) == expected
+
+
+def test_discount_depth_is_that_of_the_discounted_readings(spark, tmp_path):
+    discounted = [("1", 16, paid, 5) for paid in (14, 12, 8, 2)]
+    others = [("1", 16, 20, 0), ("1", 0, 0, 0), ("1", 16, None, 0), ("2", 16, 16, None), ("unknown", 16, 1, 0)]
+    crawled = {"sku_id": "a", "extraction_date": JANUARY, "edition": "live"}
+    fill(
+        tmp_path,
+        products=records("product_id category", ("1", "Shoes"), ("2", None)),
+        sku_stats=records("product_id price adjusted_discounted_price inventory", *discounted, *others, **crawled),
+    )
+    expected = [(None, JANUARY, 1, 0, 0, None, None), ("Shoes", JANUARY, 5, 4, 1, 7 / 16, 6 / 16)]
+    assert values(marketplace.discount_depth(spark, tmp_path)) == expected
+
+
+def test_a_falling_counter_is_seen_across_a_missing_value(spark, tmp_path):
+    snapshots = ("1", JANUARY, 9, 1), ("1", FEBRUARY, None, None), ("1", MARCH, 8, 0), ("unknown", MARCH, 1, None)
+    readings = (JANUARY, "live"), (JANUARY, "live"), (MARCH, "fixed")
+    fill(
+        tmp_path,
+        products=[{"product_id": "1"}],
+        product_stats=records("product_id extraction_date total_sales increment_sale", *snapshots),
+        sku_stats=records("extraction_date edition", *readings, product_id="1", sku_id="a"),
+    )
+    expected = [(JANUARY, 1, 0, 0, 0, 0, 0), (FEBRUARY, 1, 1, 1, 0, 1, 0), (MARCH, 2, 0, 1, 1, 2, 1)]
+    assert values(marketplace.snapshot_quality(spark, tmp_path)) == expected
+
+
+@pytest.fixture(scope="module")
+def reviewed(tmp_path_factory):
+    """Made-up reviews of one of two products. The first comes twice, and has gained likes and a reply by then."""
+    columns, by_one_user = "id feedbackDate reply repeatBusiness interactInfo", {"headFrameUrl": "StrV3=u%3D%3D"}
+    earlier = records(columns, (1, "2022-01-22", "", "true", {"likeCount": 1}), (2, "soon", "", "TRUE", {}))
+    later = records(
+        columns, (1, "2022-01-22", "thanks", "true", {"likeCount": 4}), (3, "2022-03-02", None, "false", {}), **by_one_user
+    )
+    fill(
+        folder := tmp_path_factory.mktemp("reviewed"),
+        review_responses=[response(1, page(*earlier)), *[response(2, page(*later))] * 2],
+        products=records("product_id create_date", ("p", FEBRUARY), ("q", JANUARY), ("r", None), store_id="1"),
+        stores=[{"store_id": "1"}],
+    )
+    return folder
+
+
+def test_a_review_counts_once_as_it_was_last_seen(spark, reviewed):
+    expected = [("p", 3, 1, 1, 1, 4, datetime(2022, 1, 22), datetime(2022, 3, 2))]
+    assert values(reviews.product_review_summary(spark, reviewed)) == expected
+
+
+def test_a_review_before_the_first_crawl_moves_the_launch(spark, reviewed):
+    assert values(reviews.product_launches(spark, reviewed)) == [(None, JANUARY, 2, 1, 5)]
+
+
+def test_beta_divides_by_the_variance_of_all_the_benchmarks_months(spark, tmp_path):
+    series = {"IDX_BROAD": (0, 0.5, 1), "a": (1, 0, float("nan")), "flat": (0.25,) * 3, "once": (1, None, None)}
+    rows = [(asset, *point) for asset, rets in series.items() for point in zip((JANUARY, FEBRUARY, MARCH), rets)]
+    fill(tmp_path, asset_returns=records("asset month_start ret", *rows))
+    betas = values(returns.benchmark_betas(spark, tmp_path), "asset", "months", "covariance", "correlation", "beta")
+    expected = [("IDX_BROAD", 3, 0.25, 1, 1), ("a", 2, -0.25, -1, -1), ("flat", 3, 0, None, 0)]
+    assert betas == [pytest.approx(row) for row in expected]
