@@ -6,7 +6,8 @@
 
 A large neighbourhood is first dealt into cells twice at random, which connects nearly all that belongs
 together. Only the strays left outside its largest group are then held against all members, block by
-block. Cells return spanning links rather than pairs, so no step gives more than a few rows per document.
+block, unless a bound on their overlap shows that they have no link. Cells return spanning links rather
+than pairs, so no cell gives more than one row per document.
 """
 
 import math
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from tallymill.llm.batches import Batches, Columns, Ragged, bounded, map_batches, map_groups, run_starts
 from tallymill.llm.chosen_path import Forest, candidate_links, signature, spanning_links
 from tallymill.llm.corpus import text_version, texts
-from tallymill.llm.words import window_hashes, word_hashes
+from tallymill.llm.overlap_bound import loners
+from tallymill.llm.words import shingle_sets
 from tallymill.operators.components import connected_components
 from tallymill.operators.skew import join_skewed
 from tallymill.sources.workspace import materialize
@@ -51,6 +53,11 @@ class Likeness:
     block_docs: int = 500
     block_shingles: int = 500_000
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of whole numbers, so that a pair right at it is never lost to rounding."""
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
 
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Per document, ``n_shingles``, ``component_id`` (the smallest id that links lead to) and ``kept``.
@@ -100,7 +107,7 @@ def _sketches(corpus: DataFrame, likeness: Likeness) -> DataFrame:
 
     def sketch(batches: Batches) -> Iterator[Columns]:
         for batch in bounded(batches):
-            sets = _shingle_sets(batch["text"], likeness.shingle_words)
+            sets = shingle_sets(batch["text"], likeness.shingle_words)
             prints = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64)
             signatures = [signature(shingles) if len(shingles) else None for shingles in sets]
             yield batch["doc_id"], batch["version"], list(map(len, sets)), prints[0::2], prints[1::2], signatures
@@ -140,7 +147,7 @@ def _confirmed_components(members: DataFrame, likeness: Likeness) -> DataFrame:
     components = _components(_confirm(_in_cell(dealt, "deal", _block("blocks", "deal")), likeness))
 
     large = join_skewed(members, blocks.filter("blocks > 1"), ["neighbourhood"])
-    strays = materialize(_strays(large, components), "strays")
+    strays = _without_loners(materialize(_strays(large, components), "strays"), large, likeness)
     if strays.isEmpty():
         return components
     stray_blocks = _block_counts(strays, likeness, "stray_blocks")
@@ -159,6 +166,16 @@ def _strays(members: DataFrame, components: DataFrame) -> DataFrame:
     return join_skewed(placed, materialize(largest, "largest"), ["neighbourhood"]).filter("component != largest")
 
 
+def _without_loners(strays: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each block of strays costs a pass over its neighbourhood, and so does the bound, which pays from two blocks."""
+    crowded = _block_counts(strays, likeness, "stray_blocks").filter("stray_blocks > 1")
+    if crowded.isEmpty():
+        return strays
+    members = join_skewed(members, crowded, ["neighbourhood"], "left_semi")
+    unlinked = loners(members, likeness.exact_threshold, likeness.shingle_words)
+    return materialize(strays.join(unlinked, "doc_id", "left_anti"), "contenders")
+
+
 def _block_counts(members: DataFrame, likeness: Likeness, name: str) -> DataFrame:
     fullness = F.greatest(F.count("*") / likeness.block_docs, F.sum("n_shingles") / likeness.block_shingles)
     return materialize(members.groupBy("neighbourhood").agg(F.ceil(fullness).alias(name)), "blocks")
@@ -183,7 +200,7 @@ def _confirm(cells: DataFrame, likeness: Likeness) -> DataFrame:
 def _true_links(parts: Batches, likeness: Likeness) -> Iterator[Columns]:
     """Count the common shingles of a cell's sets as a matrix product over the shingles that occur twice."""
     cell = pa.concat_batches(parts)
-    sets = _shingle_sets(cell["text"], likeness.shingle_words)
+    sets = shingle_sets(cell["text"], likeness.shingle_words)
     shingles = Ragged.of(np.concatenate(sets), list(map(len, sets)))
     order = np.argsort(shingles.values)
     holders = np.diff(run_starts(shingles.values[order]), append=len(order))
@@ -196,11 +213,5 @@ def _true_links(parts: Batches, likeness: Likeness) -> Iterator[Columns]:
         strip[shared.values[entries], columns[entries] - first] = 1
         common += (strip @ strip.T).astype(np.int64)
     union = shingles.lengths[:, None] + shingles.lengths - common
-    threshold = Fraction(likeness.threshold).limit_denominator(1_000_000)
+    threshold = likeness.exact_threshold
     yield spanning_links(cell["doc_id"].to_numpy(), common * threshold.denominator >= union * threshold.numerator)
-
-
-def _shingle_sets(column: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    """Each text's distinct shingles, as sorted 64-bit hashes."""
-    rows = map(np.sort, window_hashes(word_hashes(column), shingle_words, keep_short=True))
-    return [np.concatenate([row[:1], row[1:][row[1:] != row[:-1]]]) for row in rows]

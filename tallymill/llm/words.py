@@ -62,6 +62,12 @@ def window_hashes(words: Ragged, width: int, *, keep_short: bool = False) -> Rag
     return Ragged.of(mix(hashes[kept[: len(hashes)]]), counts)
 
 
+def shingle_sets(column: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    """Each text's distinct shingles, as sorted 64-bit hashes."""
+    rows = map(np.sort, window_hashes(word_hashes(column), shingle_words, keep_short=True))
+    return [np.concatenate([row[:1], row[1:][row[1:] != row[:-1]]]) for row in rows]
+
+
 def hash_slices(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Hash all slices side by side, eight bytes a step. The rare long ones are hashed one by one."""
     octets = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.llm import jobs, near_duplicates
 from tallymill.llm.chosen_path import LEVELS_PER_PASS, MAX_PASSES, Forest, candidate_links, signature
 from tallymill.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
+from tallymill.llm.overlap_bound import loners
 from tests.llm.samples import documents, odd_rows, prose, words_of
 from tests.support import frame, in_order, query, values
 
@@ -28,6 +30,20 @@ def brute_force(rows, percent):
     return [(doc_id, len(sets[doc_id]), min(group[doc_id]), doc_id == min(group[doc_id])) for doc_id in sets]
 
 
+def beyond_reach(members, percent):
+    """The members that would miss the threshold with everyone even if all their shared shingles were the same ones."""
+    found = set()
+    for neighbourhood in {member[0] for member in members}:
+        texts = {doc_id: words_of(text) for place, doc_id, text in members if place == neighbourhood}
+        sets = {doc_id: {tuple(words[at : at + 5]) for at in range(len(words) - 4)} for doc_id, words in texts.items()}
+        holders = Counter(shingle for shingles in sets.values() for shingle in shingles)
+        shared = {doc_id: sum(holders[shingle] > 1 for shingle in shingles) for doc_id, shingles in sets.items()}
+        for a in sets:
+            if all((100 + percent) * min(shared[a], shared[b]) < percent * (len(sets[a]) + len(sets[b])) for b in sets):
+                found.add(a)
+    return found
+
+
 def variant(text, seed, edits):
     words, rng = text.split(), random.Random(seed)
     for _ in range(edits):
@@ -54,6 +70,33 @@ def test_groups_are_those_of_brute_force_when_one_group_holds_most_rows(as_if_la
     assert values(near_duplicate_groups(documents(rows), tiny_cells)) == brute_force(rows, 85)
 
 
+def test_pages_of_a_template_that_just_miss_the_threshold_are_not_compared_pair_by_pair(stored_by):
+    stored, template = stored_by(near_duplicates), numbered(0, 104, "template")
+    rows = [(page, f"{template} {numbered(0, 10, f'page{page}-')}") for page in range(200)]
+    rows += [(1_000 + page, f"{text} again") for page, text in rows[:8]]
+    found = values(near_duplicate_groups(documents(rows), Likeness(0.85, block_docs=20)))
+    assert found == brute_force(rows, 85) and sum(kept for *_, kept in found) == 200
+    assert stored["strays"].count() > 190 and stored["contenders"].count() <= 16
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_no_loner_has_a_link(percent):
+    rng, members = random.Random(percent), []
+    for doc_id in range(400):
+        common, own = rng.randint(60, 104), rng.randint(0, 16)
+        members.append((doc_id % 40, doc_id, f"{numbered(0, common, f'site{doc_id % 40}-')} {numbered(0, own, f'own{doc_id}-')}"))
+    for first_id, common in (500, percent), (600, percent - 1):
+        members += [(first_id, first_id + n, numbered(0, size + 4, f"edge{first_id}-")) for n, size in enumerate((100, common))]
+    groups = brute_force([member[1:] for member in members], percent)
+    sized = [(*member, size) for member, (_, size, _, _) in zip(members, groups, strict=True)]
+    table = frame("neighbourhood bigint, doc_id bigint, text string, n_shingles bigint", sized).repartition(3)
+    named = {doc_id for (doc_id,) in values(loners(table, Fraction(percent, 100), 5))}
+    group_sizes = Counter(component for _, _, component, _ in groups)
+    alone = {doc_id for doc_id, _, component, _ in groups if group_sizes[component] == 1}
+    assert named == beyond_reach(members, percent)
+    assert {600} <= named <= alone and not alone & {500, 501}
+
+
 def test_odd_rows():
     rows = [*odd_rows(), (1, "WORD"), (2, "two\twords"), (3, ""), (4, "la la la la la"), (5, variant(prose(1, 20_000), 0, 9))]
     found = {row[0]: row[1:] for row in values(near_duplicate_groups(documents(rows)))}
