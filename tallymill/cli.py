@@ -5,7 +5,7 @@ Every entry point is a subcommand, and its parameters are the options.
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin
@@ -22,7 +22,9 @@ from tallymill.session import get_session
 from tallymill.sources.warehouse import Outputs
 from tallymill.streaming import jobs as streaming
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {
     name: function
     for module in (marketing, sales, marketplace, reviews, returns, streaming)
     for name, function in vars(module).items()
@@ -30,11 +32,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, program: str = "tallymill") -> None:
     """Run one job and show the first rows of its result. With ``--output-dir`` its tables are published there."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs, program).parse_args(arguments))
     name, output_dir = options.pop("job"), options.pop("output_dir")
-    job, spark = JOBS[name], get_session(f"tallymill {name}")
+    job, spark = jobs[name], get_session(f"{program} {name}")
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, output_dir=output_dir, **options)
     elif output_dir is not None:
@@ -49,10 +51,10 @@ def date_range(text: str) -> DateRange:
     return DateRange(date.fromisoformat(first), date.fromisoformat(last))
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallymill", description=main.__doc__.replace("``", ""))
+def _parser(jobs: Jobs, program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=main.__doc__.replace("``", ""))
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input-dir", required=True, help="folder of the input tables")
