@@ -13,9 +13,9 @@ MAX_WORDS = 1 << 22
 _BIT_FIELDS = (40, 46, 52)
 
 
-def build(rows: DataFrame, column: str) -> np.ndarray:
-    """One word per hash, up to 32 MB. Beyond that the filter only lets more hashes through."""
-    size = min(1 << rows.count().bit_length(), MAX_WORDS)
+def build(rows: DataFrame, column: str, per_word: int = 1) -> np.ndarray:
+    """One word for ``per_word`` hashes, up to 32 MB. Beyond that the filter only lets more hashes through."""
+    size = min(1 << (rows.count() // per_word).bit_length(), MAX_WORDS)
     picks = [(F.shiftright(column, field).bitwiseAND(63)).cast("int") for field in _BIT_FIELDS]
     bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), pick) for pick in picks]
     placed = rows.select(F.col(column).bitwiseAND(size - 1).alias("word"), F.explode(F.array(*bits)).alias("bit"))

@@ -5,15 +5,16 @@ context of preceding words, and its parent is that context without the earliest
 is kept if it is frequent and what follows it diverges from what follows its parent. A token is
 predicted in the state of the longest kept suffix of the words before it.
 
-The tree has at most ``depth / min_share`` states and is broadcast. The counts of what follows each
-state grow with the corpus, so they stay in a table that is divided into shards. Chunks of documents
-exchange arrays with the shards, each distinct (token, state) once, instead of a row per token.
+The states and the counts of what follows them both grow with the corpus, so they stay in tables that
+are divided into shards, and a state is known by the hash of its context. Chunks of documents exchange
+arrays with the shards, each distinct (token, state) once, instead of a row per token. Only Bloom filters
+of bounded size are broadcast. They save work on contexts that are no states, and decide nothing.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -22,17 +23,21 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm import bloom
 from tallymill.llm.batches import Batches, Columns, Ragged, bounded, flat, map_batches, map_groups, run_starts
 from tallymill.llm.corpus import once_per_distinct_row, texts
 from tallymill.llm.words import extend, word_hashes
 from tallymill.operators.sizing import task_count
+from tallymill.operators.skew import join_skewed
 from tallymill.sources.workspace import materialize
 
 ROOT = 0
 ROOT_PSEUDO_COUNT = 0.1
 
 _END = np.uint64(1)  # the token after a text's last word, which also stands before its first
+_TOTAL, _DISTINCT = 2, 3  # in place of a token, these ask for a state's own figures
 _MIN_TESTED_COUNT = 5
+_CONTEXTS_PER_WORD = 8
 _SCORES = "doc_id bigint, version bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -40,89 +45,51 @@ _SCORES = "doc_id bigint, version bigint, n_tokens bigint, n_known bigint, base_
 class Growth:
     """Which contexts a tree keeps.
 
-    A context has up to ``depth`` words, and precedes at least ``min_share`` of all tokens and
-    ``min_count`` of them. Its Kullback-Leibler divergence from its parent is at least ``min_divergence``
-    nats, and ``significance`` standard deviations more than chance gives. Tasks work on about
-    ``chunk_bytes`` of text at a time, which has no effect on the result.
+    A context has up to ``depth`` words, and precedes at least ``min_count`` tokens, however large the
+    corpus. Its Kullback-Leibler divergence from its parent is at least ``min_divergence`` nats, and
+    ``significance`` standard deviations more than chance gives. Tasks work on about ``chunk_bytes`` of
+    text at a time, which has no effect on the result.
     """
 
     depth: int = 3
-    min_share: float = 1e-4
     min_count: int = 10
     min_divergence: float = 0.02
     significance: float = 3.0
     chunk_bytes: int = 6 << 20
 
 
-@dataclass(frozen=True)
-class Tree:
-    """The hash of each state's context and the number of its parent. Parents come before their children."""
-
-    contexts: pd.Index
-    parents: np.ndarray
-    kept: np.ndarray
-    depth: int
-    shards: int
-
-    def walk(self, tokens: Ragged) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Level by level from the root: the positions whose history gets that far, and their states."""
-        positions, places = np.arange(len(tokens.values)), tokens.places
-        contexts = np.zeros(len(positions), np.uint64)
-        levels = [(positions, np.full(len(positions), ROOT, np.int32))]
-        for back in range(1, self.depth + 1):
-            contexts = extend(contexts, _earlier(tokens.values, places, positions, back))
-            states = self.contexts.get_indexer(contexts)
-            found = (states > ROOT) & self.kept[states]
-            positions, contexts = positions[found], contexts[found]
-            levels.append((positions, states[found]))
-        return levels
-
-    def shard_of(self, tokens: np.ndarray, states: np.ndarray) -> np.ndarray:
-        """Rare tokens keep all their states in one shard, where they compress well. Frequent ones are spread."""
-        as_context = extend(np.zeros_like(tokens), tokens)
-        salt = np.where(self.contexts.get_indexer(as_context) >= 0, states, 0).astype(np.uint64)
-        return ((as_context + salt) % self.shards).astype(np.int32)
-
-
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tree, the table of ``token``, ``state`` and ``count``, and each state's smoothing.
+    """The tree's ``states`` with their ``total`` and ``distinct`` next tokens, and the ``counts`` of those tokens.
 
     The root adds 0.1 to every count, and to that of one unknown token. Any other state takes 1 from
     each of its counts and hands that share, its escape, to the parent's distribution.
     """
 
-    tree: Tree
+    states: DataFrame
     counts: DataFrame
-    totals: np.ndarray
-    distinct: np.ndarray
-    chunk_bytes: int
-
-    @property
-    def training_tokens(self) -> int:
-        return int(self.totals[ROOT])
+    training_tokens: int
+    growth: Growth
+    shards: int
 
 
 def train_language_model(docs: DataFrame, growth: Growth = Growth()) -> LanguageModel:
     """Learn from every row. Tokens are words, with A to Z lower-cased, and then one end per text."""
     corpus = texts(docs).select("text")
-    tree = _candidate_tree(corpus, growth)
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
-
-    def count(batches: Batches) -> Iterator[Columns]:
-        for batch in bounded(batches, growth.chunk_bytes):
-            events = _Events(shared.value, _tokens(batch["text"]))
-            yield _by_shard(shared.value, events.tokens, events.states, events.counts)
-
-    parts = map_batches(corpus, count, "shard int, tokens array<bigint>, states array<int>, counts array<int>")
-    counts = materialize(map_groups(parts, "shard", _add_up, "token bigint, state int, count bigint"), "next-tokens")
+    shards = _part_count(corpus, 2 * growth.chunk_bytes)
+    counts = _next_tokens(corpus, _frequent_contexts(corpus, growth, shards), growth, shards)
     entries = F.when(F.col("token").isNull(), F.col("count")).otherwise(1)
-    totals, distinct = _per_state(counts.groupBy("state").agg(F.sum("count"), F.sum(entries)), tree)
-    counts = counts.dropna(subset="token")
-    kept = _diverging(counts, tree, totals, growth)
-    for _ in range(tree.depth):
-        kept[tree.parents[kept]] = True
-    return LanguageModel(replace(tree, kept=kept), counts, totals, distinct, growth.chunk_bytes)
+    figures = F.sum("count").alias("total"), F.sum(entries).alias("distinct")
+    candidates = materialize(counts.groupBy("state", "parent").agg(*figures), "candidates")
+    counts, root = counts.dropna(subset="token"), candidates.filter(F.col("state") == ROOT)
+    level = materialize(_diverging(counts, candidates, growth), "diverging")
+    kept = root.unionByName(level)
+    for _ in range(growth.depth - 1):
+        level = candidates.join(level.select(F.col("parent").alias("state")).distinct(), "state")
+        kept = kept.unionByName(level)
+    states = materialize(kept.drop("parent").distinct(), "states")
+    counts = materialize(join_skewed(counts.drop("parent"), states.select("state"), ["state"]), "kept-counts")
+    return LanguageModel(states, counts, sum(row.total for row in root.collect()), growth, shards)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -136,47 +103,51 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _score_distinct(corpus: DataFrame, model: LanguageModel) -> DataFrame:
-    chunks = max(task_count(corpus), math.ceil((corpus.agg(F.sum(_bytes())).first()[0] or 0) / model.chunk_bytes))
+    chunks, depth, shards = _part_count(corpus, model.growth.chunk_bytes), model.growth.depth, model.shards
     chunked = corpus.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "version"), F.lit(chunks))).repartition("chunk")
-    shared = corpus.sparkSession.sparkContext.broadcast(model.tree)
+    sieve = _sieve(model.states)
 
     def ask(chunk: pa.Table) -> pa.Table:
-        events = _Events(shared.value, _tokens(chunk["text"].combine_chunks()))
-        shards, tokens, states = _by_shard(shared.value, events.tokens, events.states)
-        columns = [shards, tokens, states, pa.repeat(chunk["chunk"][0], len(shards))]
-        return pa.table(columns, ["shard", "tokens", "states", "chunk"])
+        keys = np.sort(_Questions(sieve.value, _tokens(chunk["text"].combine_chunks()), depth).keys)
+        keys = keys[run_starts(keys)]
+        numbers, keys = _by_shard(keys % shards, keys)
+        return pa.table([numbers, keys, pa.repeat(chunk["chunk"][0], len(numbers))], ["shard", "keys", "chunk"])
 
     def deal(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            tokens, states, counts = (column.to_numpy() for column in batch)
-            kept = shared.value.kept[states]
-            yield _by_shard(shared.value, tokens.view(np.uint64)[kept], states[kept], counts[kept])
+            keys = extend(*(batch[name].to_numpy().view(np.uint64) for name in ("state", "token")))
+            yield _by_shard(keys % shards, keys, batch["count"].to_numpy())
 
-    keys = "shard int, tokens array<bigint>, states array<int>"
-    questions = chunked.groupBy("chunk").applyInArrow(ask, f"{keys}, chunk bigint")
-    knowledge = map_batches(model.counts, deal, f"{keys}, counts array<bigint>")
+    figures = F.create_map(F.lit(_TOTAL), "total", F.lit(_DISTINCT), "distinct")
+    entries = model.counts.unionByName(model.states.select("state", F.explode(figures).alias("token", "count")))
+    questions = chunked.groupBy("chunk").applyInArrow(ask, "shard int, keys array<bigint>, chunk bigint")
+    knowledge = map_batches(entries, deal, "shard int, keys array<bigint>, counts array<bigint>")
     mail = questions.unionByName(knowledge, allowMissingColumns=True)
     answers = map_groups(mail, "shard", _answer, "chunk bigint, shard int, counts array<bigint>", order=["chunk"])
-    score = partial(_score_chunk, shared=shared, totals=model.totals, distinct=model.distinct)
+    score = partial(_score_chunk, sieve=sieve, depth=depth, shards=shards)
     return chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(lambda a, b: score(a, b), _SCORES)
 
 
-class _Events:
-    """The distinct (token, state) pairs of some texts, in an order that does not depend on that of the texts."""
+class _Questions:
+    """The keys to look up for some texts: each token in each of its possible states, and those states' figures."""
 
-    def __init__(self, tree: Tree, tokens: Ragged) -> None:
-        self.levels, state_bits = tree.walk(tokens), len(tree.parents).bit_length()
-        words, vocabulary = pd.factorize(tokens.values, sort=True, size_hint=len(tokens.values) // 4)
-        self._pairs = np.concatenate([words[positions] << state_bits | states for positions, states in self.levels])
-        pairs, counts = np.unique(self._pairs, return_counts=True)
-        self.tokens, self.states = vocabulary[pairs >> state_bits], (pairs & ((1 << state_bits) - 1)).astype(np.int32)
-        self.counts = counts.astype(np.int32)
+    def __init__(self, sieve: np.ndarray, tokens: Ragged, depth: int) -> None:
+        self._levels, keys = [], []
+        for positions, contexts, _ in _walk(tokens, depth, sieve):
+            numbers, states = pd.factorize(contexts)
+            self._levels.append((positions, numbers))
+            keys += [extend(contexts, tokens.values[positions]), extend(states, _TOTAL), extend(states, _DISTINCT)]
+        self.keys, self._lengths = np.concatenate(keys), list(map(len, keys))
 
-    def per_position(self, amounts: np.ndarray) -> Ragged:
-        """Hand an amount for each pair to the positions that have this pair, level by level."""
-        spread = np.empty(len(self._pairs), amounts.dtype)
-        spread[np.argsort(self._pairs)] = np.repeat(amounts, self.counts)
-        return Ragged.of(spread, [len(positions) for positions, _ in self.levels])
+    def per_level(self, answers: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Given an answer for each key: the positions, their token's count, and their state's total and distinct."""
+        parts = iter(Ragged.of(answers, self._lengths))
+        for positions, numbers in self._levels:
+            yield positions, next(parts), next(parts)[numbers], next(parts)[numbers]
+
+
+def _part_count(corpus: DataFrame, part_bytes: int) -> int:
+    return max(task_count(corpus), math.ceil((corpus.agg(F.sum(_bytes())).first()[0] or 0) / part_bytes))
 
 
 def _bytes() -> Column:
@@ -193,126 +164,163 @@ def _earlier(tokens: np.ndarray, places: np.ndarray, positions: np.ndarray, back
     return np.where(places[positions] >= back, tokens.take(positions - back, mode="clip"), _END)
 
 
-def _by_shard(tree: Tree, tokens: np.ndarray, states: np.ndarray, *more: np.ndarray) -> Columns:
+def _sieve(states: DataFrame, per_word: int = _CONTEXTS_PER_WORD) -> Broadcast:
+    return states.sparkSession.sparkContext.broadcast(bloom.build(states, "state", per_word))
+
+
+def _walk(tokens: Ragged, depth: int, sieve: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Level by level from the root: the positions whose history passes the sieve, their contexts and the parents."""
+    positions, places = np.arange(len(tokens.values)), tokens.places
+    contexts = np.full(len(positions), ROOT, np.uint64)
+    yield positions, contexts, contexts
+    for back in range(1, depth + 1):
+        parents, contexts = contexts, extend(contexts, _earlier(tokens.values, places, positions, back))
+        found = slice(None) if sieve is None else bloom.passing(sieve, contexts)
+        positions, contexts = positions[found], contexts[found]
+        yield positions, contexts, parents[found]
+
+
+def _by_shard(shards: np.ndarray, *arrays: np.ndarray) -> Columns:
     """One row per shard, with its part of each array in unchanged order."""
-    shards = tree.shard_of(tokens, states)
-    order = np.argsort(shards, kind="stable")
+    order = _shard_order(shards)
     starts = run_starts(shards[order])
     offsets = np.append(starts, len(order))
-    return shards[order[starts]], *(Ragged(values[order], offsets).to_arrow() for values in (tokens, states, *more))
+    return shards[order[starts]].astype(np.int32), *(Ragged(values[order], offsets).to_arrow() for values in arrays)
+
+
+def _shard_order(shards: np.ndarray) -> np.ndarray:
+    """A stable order, in the narrowest type as numpy sorts that in linear time."""
+    return np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+
+
+def _frequent_contexts(corpus: DataFrame, growth: Growth, shards: int) -> DataFrame:
+    """Every context that precedes ``min_count`` tokens or more, as ``state`` and ``total``."""
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        for batch in bounded(batches, growth.chunk_bytes):
+            levels = [contexts for _, contexts, _ in _walk(_tokens(batch["text"]), growth.depth)]
+            states, counts = np.unique(np.concatenate(levels), return_counts=True)
+            yield _by_shard(states % shards, states, counts.astype(np.int32))
+
+    def frequent(parts: Batches) -> Iterator[Columns]:
+        states, totals = _sums(parts, ["states"])
+        enough = totals >= growth.min_count
+        yield states[enough], totals[enough]
 
+    parts = map_batches(corpus, count, "shard int, states array<bigint>, counts array<int>")
+    return materialize(map_groups(parts, "shard", frequent, "state bigint, total bigint"), "contexts")
 
-def _candidate_tree(corpus: DataFrame, growth: Growth) -> Tree:
-    """All frequent contexts, and some that are at least half as frequent: at most ``2 / min_share`` per level.
 
-    A chunk reports only contexts with half the required share of its tokens, so each context's reported
-    count falls short by less than half the required count.
+def _next_tokens(corpus: DataFrame, contexts: DataFrame, growth: Growth, shards: int) -> DataFrame:
+    """The ``count`` of each ``token`` after each of these contexts, and after a few rarer ones that pass the sieve.
+
+    A state keeps its tokens in one shard, where they compress well, unless it would crowd that shard.
     """
-    half = growth.min_share / 2
+    all_tokens = contexts.agg(F.max("total")).first()[0] or 0
+    sieve, crowded = _sieve(contexts), _sieve(contexts.filter(F.col("total") > all_tokens / shards / 8), 1)
 
-    def report(batches: Batches) -> Iterator[Columns]:
+    def count(batches: Batches) -> Iterator[Columns]:
         for batch in bounded(batches, growth.chunk_bytes):
-            tokens = _tokens(batch["text"])
-            places, positions = tokens.places, np.arange(len(tokens.values))
-            parents = np.zeros(len(places), np.uint64)
-            yield [0], [0], [0], [len(places)]
-            for depth in range(1, growth.depth + 1):
-                contexts = extend(parents, _earlier(tokens.values, places, positions, depth))
-                distinct, counts = np.unique(contexts, return_counts=True)
-                common = counts >= half * len(places)
-                numbers = pd.Index(distinct[common]).get_indexer(contexts)
-                going_on, parent_of = numbers >= 0, np.empty(common.sum(), np.uint64)
-                parent_of[numbers[going_on]] = parents[going_on]
-                found = distinct[common].view(np.int64)
-                yield [depth] * len(found), found, parent_of.view(np.int64), counts[common]
-                positions, parents = positions[going_on], contexts[going_on]
-
-    reports = map_batches(corpus, report, "depth bigint, context bigint, parent bigint, count bigint")
-    reported = materialize(reports.groupBy("depth", "context", "parent").agg(F.sum("count").alias("n")), "contexts")
-    tokens = sum(row.n for row in reported.filter("depth = 0").collect())
-    least = max(growth.min_share * tokens, growth.min_count) - half * tokens
-    found = sorted(reported.filter((F.col("depth") > 0) & (F.col("n") >= least)).collect())
-    contexts, parents = np.array([(0, 0), *((row.context, row.parent) for row in found)], np.int64).view(np.uint64).T
-    shards = max(task_count(corpus), math.ceil(2 * tokens / growth.chunk_bytes))
-    index = pd.Index(contexts)
-    return Tree(index, index.get_indexer(parents), np.ones(len(index), bool), growth.depth, shards)
+            tokens, states, parents, counts = _events(sieve.value, _tokens(batch["text"]), growth.depth)
+            homes, spread = states.copy(), bloom.passing(crowded.value, states)
+            homes[spread] = extend(states[spread], tokens[spread])
+            yield _by_shard(homes % shards, tokens, states, parents, counts.astype(np.int32))
+
+    schema = "shard int, tokens array<bigint>, states array<bigint>, parents array<bigint>, counts array<int>"
+    parts = map_batches(corpus, count, schema)
+    counts = map_groups(parts, "shard", _add_up, "token bigint, state bigint, parent bigint, count bigint")
+    return materialize(counts, "next-tokens")
+
+
+def _events(sieve: np.ndarray, tokens: Ragged, depth: int) -> Iterator[np.ndarray]:
+    """The distinct (token, state) pairs of some texts: their tokens, states, parents and counts."""
+    (words, vocabulary), levels = pd.factorize(tokens.values), []
+    for positions, contexts, above in _walk(tokens, depth, sieve):
+        numbers, states = pd.factorize(contexts)
+        parents = np.empty_like(states)
+        parents[numbers] = above
+        pairs, counts = np.unique(numbers << 32 | words[positions], return_counts=True)
+        levels.append((vocabulary[pairs & 0xFFFFFFFF], states[pairs >> 32], parents[pairs >> 32], counts))
+    return map(np.concatenate, zip(*levels, strict=True))
+
+
+def _sums(parts: Batches, keys: list[str]) -> list[np.ndarray]:
+    """The distinct values of a shard's ``keys``, column by column, and the sum of the ``counts`` of each."""
+    names = [*keys, "counts"]
+    sums = [np.empty(0, np.int64) for _ in names]
+    for part in parts:
+        sums = [np.concatenate([column, flat(part[name])]) for column, name in zip(sums, names, strict=True)]
+        hashes = reduce(extend, (column.view(np.uint64) for column in sums[:-1]))
+        order = np.argsort(hashes)
+        starts = run_starts(hashes[order])
+        sums = [*(column[order[starts]] for column in sums[:-1]), np.add.reduceat(sums[-1][order], starts)]
+    return sums
 
 
 def _add_up(parts: Batches) -> Iterator[Columns]:
     """Sum a shard's counts. Smoothing makes a count of 1 below the root zero, so these share a null token."""
-    sums = pa.table([pa.array([], pa.int64())] * 3, ["token", "state", "count"])
-    for part in parts:
-        more = pa.table([flat(part[name]) for name in ("tokens", "states", "counts")], schema=sums.schema)
-        groups = pa.concat_tables([sums, more]).group_by(["token", "state"], use_threads=False)
-        sums = groups.aggregate([("count", "sum")]).rename_columns(sums.column_names)
-    tokens, states, counts = (column.to_numpy() for column in sums)
-    single = (counts == 1) & (states != ROOT)
-    yield tokens[~single], states[~single], counts[~single]
-    states, counts = np.unique(states[single], return_counts=True)
-    yield pa.nulls(len(states), pa.int64()), states, counts
-
-
-def _per_state(rows: DataFrame, tree: Tree) -> np.ndarray:
-    """Collect one row per ``state`` into one array per further column."""
-    arrays = np.zeros((len(rows.columns) - 1, len(tree.parents)))
-    for state, *values in rows.collect():
-        arrays[:, state] = values
-    return arrays
-
-
-def _diverging(counts: DataFrame, tree: Tree, totals: np.ndarray, growth: Growth) -> np.ndarray:
-    """A G-test of each state against its parent, with the tokens too rare to test pooled in one cell."""
-    family = pa.table([np.arange(len(totals), dtype=np.int32), tree.parents.astype(np.int32)], ["state", "parent"])
+    tokens, states, parents, counts = _sums(parts, ["tokens", "states", "parents"])
+    order = np.argsort(states)
+    single = ((counts == 1) & (states != ROOT))[order]
+    listed, pooled = order[~single], order[single]
+    yield tokens[listed], states[listed], parents[listed], counts[listed]
+    starts = run_starts(states[pooled])
+    firsts = pooled[starts]
+    yield pa.nulls(len(starts), pa.int64()), states[firsts], parents[firsts], np.diff(starts, append=len(pooled))
+
+
+def _diverging(counts: DataFrame, candidates: DataFrame, growth: Growth) -> DataFrame:
+    """The frequent candidates that pass a G-test against their parent. Tokens too rare to test share one cell."""
     tested = counts.filter(F.col("count") >= _MIN_TESTED_COUNT)
-    own = tested.filter(F.col("state") != ROOT).join(F.broadcast(counts.sparkSession.createDataFrame(family)), "state")
-    cells = own.join(tested.toDF("token", "parent", "above"), ["token", "parent"]).groupBy("state")
-    weighted = F.sum(F.col("count") * F.log(F.col("count") / F.col("above")))
-    freedom, seen, seen_above, evidence = _per_state(
-        cells.agg(F.count("*"), F.sum("count"), F.sum("above"), weighted), tree
+    above = tested.select("token", F.col("state").alias("parent"), F.col("count").alias("above"))
+    cells = join_skewed(tested.filter(F.col("state") != ROOT), above, ["token", "parent"]).groupBy("state")
+    sums = cells.agg(
+        F.count("*").alias("freedom"),
+        F.sum("count").alias("seen"),
+        F.sum("above").alias("seen_above"),
+        F.sum(F.col("count") * F.log(F.col("count") / F.col("above"))).alias("evidence"),
     )
-    total, total_above = np.maximum(totals, 1), np.maximum(totals[tree.parents], 1)
-    rest, rest_above = totals - seen, np.maximum(total_above - seen_above, 1)
-    divergence = (evidence + rest * np.log(np.maximum(rest, 1) / rest_above)) / total + np.log(total_above / total)
-    frequent = totals >= max(growth.min_share * totals[ROOT], growth.min_count)
-    significant = 2 * total * divergence >= freedom + growth.significance * np.sqrt(2 * freedom)
-    kept = frequent & significant & (divergence >= growth.min_divergence)
-    kept[ROOT] = True
-    return kept
+    total, total_above, freedom = F.col("total"), F.col("total_above"), F.col("freedom")
+    frequent = candidates.filter((F.col("state") != ROOT) & (total >= growth.min_count))
+    parents = candidates.select(F.col("state").alias("parent"), total.alias("total_above"))
+    tests = join_skewed(frequent, parents, ["parent"]).join(sums, "state", "left").fillna(0)
+    rest, rest_above = total - F.col("seen"), F.greatest(total_above - F.col("seen_above"), F.lit(1))
+    evidence = F.col("evidence") + rest * F.log(F.greatest(rest, F.lit(1)) / rest_above)
+    divergence = evidence / total + F.log(total_above / total)
+    significant = 2 * total * divergence >= freedom + growth.significance * F.sqrt(2 * freedom)
+    return tests.filter(significant & (divergence >= growth.min_divergence)).select(candidates.columns)
 
 
 def _answer(parts: Batches) -> Iterator[Columns]:
     """Load a shard's counts, which have no chunk and so come first, then answer the chunks' questions."""
-
-    def keys(rows: pa.RecordBatch) -> np.ndarray:
-        return extend(flat(rows["tokens"]).view(np.uint64), flat(rows["states"]).astype(np.uint64))
-
     known, counts, index = [], [], None
     for part in parts:
         loaded, asked = part[: part["chunk"].null_count], part[part["chunk"].null_count :]
         if index is None:
-            known.append(keys(loaded))
+            known.append(flat(loaded["keys"]))
             counts.append(flat(loaded["counts"]))
             if not len(asked):
                 continue
             # A key that is not found has the number -1, and so the count 0.
             index, counts = pd.Index(np.concatenate(known)), np.concatenate([*counts, [0]])
-        answers = Ragged.of(counts[index.get_indexer(keys(asked))], asked["tokens"].value_lengths().to_numpy())
+        answers = Ragged.of(counts[index.get_indexer(flat(asked["keys"]))], asked["keys"].value_lengths().to_numpy())
         yield asked["chunk"], asked["shard"], answers.to_arrow()
 
 
-def _score_chunk(
-    chunk: pa.Table, answers: pa.Table, shared: Broadcast, totals: np.ndarray, distinct: np.ndarray
-) -> pa.Table:
+def _score_chunk(chunk: pa.Table, answers: pa.Table, sieve: Broadcast, depth: int, shards: int) -> pa.Table:
     tokens = _tokens(chunk["text"].combine_chunks())
-    events = _Events(shared.value, tokens)
-    as_asked = np.argsort(shared.value.shard_of(events.tokens, events.states), kind="stable")
-    counts = np.empty(len(as_asked), np.int64)
-    counts[as_asked] = flat(answers.sort_by("shard")["counts"])
-    at_root, *below = events.per_position(counts)
-    chances = (at_root + ROOT_PSEUDO_COUNT) / (totals[ROOT] + ROOT_PSEUDO_COUNT * (distinct[ROOT] + 1))
+    questions = _Questions(sieve.value, tokens, depth)
+    keys, numbers = np.unique(questions.keys, return_inverse=True)
+    counts = np.empty(len(keys), np.int64)
+    counts[_shard_order(keys % shards)] = flat(answers.sort_by("shard")["counts"])
+    levels = questions.per_level(counts[numbers])
+    _, at_root, totals, distinct = next(levels)
+    chances = (at_root + ROOT_PSEUDO_COUNT) / (totals + ROOT_PSEUDO_COUNT * (distinct + 1))
     base_scores = tokens.sums(np.log10(chances))
-    for (positions, states), seen in zip(events.levels[1:], below, strict=True):
-        chances[positions] = (np.maximum(seen - 1, 0) + distinct[states] * chances[positions]) / totals[states]
+    for positions, seen, totals, distinct in levels:
+        # A context that passed the sieve without being a state has no total, and leaves the chance as it is.
+        above = chances[positions]
+        chances[positions] = np.divide(np.maximum(seen - 1, 0) + distinct * above, totals, out=above, where=totals > 0)
     figures = [tokens.lengths, tokens.sums(at_root > 0), base_scores, tokens.sums(np.log10(chances))]
     names = ["doc_id", "version", "n_tokens", "n_known", "base_score", "score"]
     return pa.table([chunk["doc_id"], chunk["version"], *figures], names)

@@ -6,7 +6,7 @@ from functools import cache
 
 import pytest
 
-from tallymill.llm import corpus, jobs
+from tallymill.llm import bloom, corpus, jobs
 from tallymill.llm.suffix_tree import Growth, score_texts, train_language_model
 from tests.llm.samples import documents, odd_rows, words_of
 from tests.support import in_order, query, values
@@ -28,7 +28,7 @@ def plain_scores(training, rows, growth):
     total = cache(lambda context: follows[context].total())
 
     def diverges(context):
-        if total(context) < max(growth.min_count, growth.min_share * total(())):
+        if total(context) < growth.min_count:
             return False
         cells = [(count, follows[context[1:]][token]) for token, count in follows[context].items() if count >= 5]
         rest = (total(context) - sum(own for own, _ in cells), total(context[1:]) - sum(above for _, above in cells))
@@ -69,13 +69,24 @@ def assert_close(actual, expected):
 @pytest.mark.parametrize("chunk_bytes", [3_000, 6 << 20])
 def test_scores_are_those_of_a_plain_model_whatever_the_chunks(chunk_bytes):
     rows = [*((seed, text_with_memory(seed)) for seed in range(200)), *odd_rows()]
-    training, growth = rows[20:], Growth(min_share=0.002, chunk_bytes=chunk_bytes)
+    training, growth = rows[20:], Growth(chunk_bytes=chunk_bytes)
     model = train_language_model(documents(training), growth)
     kept, expected = plain_scores([text for _, text in training], rows, growth)
-    assert {("x", "c"), ("y", "c")} <= kept and ("d", "e") not in kept and model.tree.kept.sum() == len(kept) + 1
+    assert {("x", "c"), ("y", "c")} <= kept and ("d", "e") not in kept and model.states.count() == len(kept) + 1
     assert_close(values(score_texts(documents(rows), model)), expected)
 
 
+@pytest.mark.parametrize("filter_words", [bloom.MAX_WORDS, 1])
+def test_the_tree_keeps_contexts_of_any_share_even_when_its_filters_are_full(monkeypatch, filter_words):
+    monkeypatch.setattr(bloom, "MAX_WORDS", filter_words)
+    chain = " ".join(f"w{number}" for number in range(12_000))
+    rows = list(enumerate([*[chain] * 10, *["one time short"] * 9]))
+    model = train_language_model(documents(rows))
+    kept, expected = plain_scores([text for _, text in rows], rows, Growth())
+    assert_close(values(score_texts(documents(rows), model)), expected)
+    assert ("w7",) in kept and ("time",) not in kept and model.states.count() == len(kept) + 1 > 12_000
+
+
 def test_a_row_that_fills_the_table_is_scored_once(as_if_large, stored_by):
     stored, training = stored_by(corpus), [(seed, text_with_memory(seed)) for seed in range(30)]
     rows = [*training, *[training[0]] * 500, *[(None, None)] * 500, (0, "another text")]
