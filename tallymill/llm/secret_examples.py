@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Beginnings that services commonly give their keys.
 _KEY_PREFIXES = ("", "", "", "sk-", "sk_live_", "ghp_", "glpat-", "xoxb-", "AIza", "hf_", "npm_", "SG.", "key-")
 # What tends to stand before a credential, and before a harmless value.
+_PASSWORD_NAMES = ("password", "passwd", "pwd", "pass", "passphrase", "secret")
 _SECRET_NAMES = (
-    "password", "passwd", "pwd", "pass", "passphrase", "secret", "client_secret", "secret_key", "token", "auth",
+    *_PASSWORD_NAMES, "client_secret", "secret_key", "token", "auth",
     "api_key", "apikey", "access_key", "private_key", "credential", "Authorization: Bearer", "X-Api-Key",
 )
 _HARMLESS_NAMES = (
@@ -33,6 +34,7 @@ _FILLERS = "the of and to in is for with that on as at it de la que el en und de
 _SYLLABLES = [*_FILLERS, *string.ascii_lowercase]
 _PLACEHOLDERS = ("YOUR_{0}_KEY_HERE", "INSERT-{0}-TOKEN-123", "XXXXXXXXXXXX0000", "settings.{0}_KEY", "REPLACE_ME_{0}")
 _ALPHANUMERIC, _HEX = string.ascii_letters + string.digits, "0123456789abcdef"
+_SYMBOLS, _RESPELLED = "!@#$%^&*?~", str.maketrans("aeio", "@310")
 
 
 def starter_findings(spark: SparkSession, size: int = 12_000, seed: int = 0) -> DataFrame:
@@ -44,6 +46,8 @@ def starter_findings(spark: SparkSession, size: int = 12_000, seed: int = 0) ->
 
 class _Maker(random.Random):
     def finding(self, is_secret: bool) -> tuple[str, str, str, bool]:
+        if self.random() < 0.25:
+            return self.chosen_password() if is_secret else self.mention()
         makers: list[tuple[Callable[[], str], tuple[str, ...], float]] = (
             [(self.key, _SECRET_NAMES, 0.5), (self.key, _SECRET_NAMES, 0.5), (self.password, _SECRET_NAMES, 1)]
             if is_secret
@@ -55,6 +59,33 @@ class _Maker(random.Random):
             lead = self.choice([str, str, str.upper])(self.choice(names)) + self.choice(["=", " = ", ": ", " ", " is "])
         return self.prose() + lead + quote, make(), quote + self.choice(" \n,;.!") + self.prose(), is_secret
 
+    def chosen_password(self) -> tuple[str, str, str, bool]:
+        """What people think up: words in a row, or something with symbols in it."""
+        quote, words = self.choice(["", '"', "'"]), [self.word() for _ in range(self.randint(3, 5))]
+        symbols = self.run(_SYMBOLS, 1, 2) + self.run(self.choice([string.digits, _ALPHANUMERIC]), 1, 5)
+        value = self.choice(
+            [
+                self.choice(["", "", "-", " " if quote else ""]).join(words),
+                "".join(self.choices(_WORDS, k=3)),
+                words[0].title().translate(_RESPELLED) + symbols,
+                words[0] + self.run(string.digits, 1, 4),
+                self.run(_ALPHANUMERIC + _SYMBOLS * 2, 6, 20),
+            ]
+        )
+        name = self.choice([str, str, str.upper])(self.choice(_PASSWORD_NAMES))
+        before = self.prose() + name + self.choice(["=", " = ", ": "]) + quote
+        return before, value, quote + self.choice(["", " " + self.prose(), "\n" + self.prose()]), True
+
+    def mention(self) -> tuple[str, str, str, bool]:
+        """An ordinary word after a credential's name in a sentence."""
+        name = self.choice([*_SECRET_NAMES, "key", "keys", "tokens", self.word() + "key", self.word() + "pass"])
+        word = self.choice([str, str, str.title])(self.choice([self.word(), self.word(), self.choice(_FILLERS)]))
+        before = self.prose() + name + self.choice([" ", " ", " is "])
+        return before, word + self.choice(["", "", "", ",", "."]), self.choice(["", *[" " + self.prose()] * 3]), False
+
+    def word(self) -> str:
+        return self.choice([self.choice(_WORDS), "".join(self.choices(_SYLLABLES, k=self.randint(2, 6)))])
+
     def key(self) -> str:
         blob = base64.b64encode(self.randbytes(self.randint(15, 60))).decode()
         return self.choice(

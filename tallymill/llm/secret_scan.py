@@ -1,14 +1,15 @@
 """Finding and masking credentials: fixed rules, and a character network for what the rules miss.
 
-Every match of a rule is a secret. Beyond them, every token that looks machine-made is a candidate,
-which the network accepts or dismisses by its characters and its context.
+Every match of a rule is a secret. Beyond them, every value that a credential's name announces and
+every token that looks machine-made is a candidate, which the network accepts or dismisses by its
+characters and its context.
 """
 
 import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate, islice
+from itertools import accumulate, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +39,16 @@ _RULE_PATTERNS = {
 _SHORTEST_VALUE, _SHORTEST_UNANNOUNCED = 8, 16
 _TOKENS = re.compile(r"[A-Za-z0-9+/_.-]{7,}[A-Za-z0-9+/_-](?:==?(?![A-Za-z0-9]))?")
 _MACHINE_MADE = re.compile("[0-9]|[a-z][A-Z]")
-_ANNOUNCED = re.compile(r"""(?ai)(?:[:=]|(?:pass|pwd|secret|token|key|auth|bearer|credential)\w*(?: is)? ) *["']?\Z""")
+_NAMES = "pass|pwd|secret|token|key|auth|bearer|credential"
+_ANNOUNCED = re.compile(rf"""(?ai)(?:[:=]|(?:{_NAMES})\w*(?: is)? ) *["']?\Z""")
+# Without a sign of assignment the word has to end as a name does, which "passenger" and "author" do not.
+_ANNOUNCEMENTS = re.compile(
+    rf"""(?ai)(?:{_NAMES})(?:\w*+["']?[ \t]*(?:=>|:=|[:=]=*)[ \t]*"""
+    r"|(?:word|wd|phrase|s)?(?: is:?)?[ \t]+|(?P<mention>\w*+))"
+)
+_QUOTED_VALUE = re.compile(r"""(["'`])((?:\\.|(?!\1).)*+)\1""")
+_BARE_VALUE = re.compile(r"""(["'`]?+)(\S+)""")
+_CLOSING_MARKS = ".,;:)]}\"'`"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()}))
 
 
@@ -73,9 +83,11 @@ def rule_labelled_findings(docs: DataFrame) -> DataFrame:
         for batch in bounded(batches):
             rows = []
             for text, findings in _findings(batch["text"]):
+                named = {start for start, _ in _announced_values(text)} if findings else ()
                 for finding in findings:
                     candidate = finding.in_context(text)
-                    if finding.kind != LEARNED or candidate.value.isdigit() and not _ANNOUNCED.search(candidate.before):
+                    is_number = candidate.value.isdigit() and finding.start not in named
+                    if finding.kind != LEARNED or is_number and not _ANNOUNCED.search(candidate.before):
                         rows.append((*candidate, finding.kind != LEARNED))
             if rows:
                 yield zip(*rows, strict=True)
@@ -129,12 +141,13 @@ def _secrets(column: pa.Array, model: Classifier) -> Iterator[tuple[str, list[tu
         chances = iter(model.probabilities([f.in_context(text) for text, findings in scanned for f in findings]))
         for text, findings in scanned:
             judged = zip(findings, islice(chances, len(findings)), strict=True)
-            yield text, [(f, chance) for f, chance in judged if f.kind != LEARNED or chance >= model.threshold]
+            yield text, list(_accepted(judged, model.threshold))
 
 
 def _findings(column: pa.Array) -> Iterator[tuple[str, list[_Finding]]]:
     """Each text with the rules' matches and the other candidates in it, in order."""
     hints = {kind: hint for kind, (_, hint) in _RULE_PATTERNS.items()} | {LEARNED: _MACHINE_MADE.pattern}
+    hints["named"] = f"(?i){_NAMES}"
     possible = {kind: pc.match_substring_regex(column, hint).to_pylist() for kind, hint in hints.items()}
     for row, text in enumerate(column.to_pylist()):
         found = [
@@ -145,23 +158,52 @@ def _findings(column: pa.Array) -> Iterator[tuple[str, list[_Finding]]]:
             if len(match[1]) >= _SHORTEST_VALUE
         ]
         found.sort(key=lambda finding: finding.start)
-        if possible[LEARNED][row]:
-            found = sorted([*found, *_other_candidates(text, found)], key=lambda finding: finding.start)
-        yield text, found
+        others = set(_machine_made(text) if possible[LEARNED][row] else ())
+        others.update(_announced_values(text) if possible["named"][row] else ())
+        yield text, sorted([*found, *_beyond_the_rules(text, others, found)], key=lambda finding: finding.start)
 
 
-def _other_candidates(text: str, matched: list[_Finding]) -> Iterator[_Finding]:
-    starts, reach = [f.start for f in matched], list(accumulate((f.end for f in matched), max, initial=0))
+def _machine_made(text: str) -> Iterator[tuple[int, int]]:
     for token in _TOKENS.finditer(text):
         start, end = token.span()
-        if (
-            _MACHINE_MADE.search(token[0])
-            and (end - start >= _SHORTEST_UNANNOUNCED or _ANNOUNCED.search(text, max(start - BEFORE, 0), start))
-            and reach[bisect_left(starts, start + 1)] < end
+        if _MACHINE_MADE.search(token[0]) and (
+            end - start >= _SHORTEST_UNANNOUNCED or _ANNOUNCED.search(text, max(start - BEFORE, 0), start)
         ):
+            yield start, end
+
+
+def _announced_values(text: str) -> Iterator[tuple[int, int]]:
+    """What follows each credential's name, whatever its length and characters, up to its closing quote or white space.
+
+    A bare value within another one, which already covers the rest, ends at the next name. That keeps the work linear.
+    """
+    names, reach = [name.span() for name in _ANNOUNCEMENTS.finditer(text) if name["mention"] is None], 0
+    for (_, start), (following, _) in pairwise([*names, (len(text), None)]):
+        limit = following if start < reach else len(text)
+        value = _QUOTED_VALUE.match(text, start) or _BARE_VALUE.match(text, start, limit)
+        if value and value[2]:
+            reach = max(reach, value.end())
+            yield value.span(2)
+
+
+def _beyond_the_rules(text: str, spans: set[tuple[int, int]], matched: list[_Finding]) -> Iterator[_Finding]:
+    """The spans that add more than closing punctuation to a rule's match. Of equal starts the longest comes first."""
+    starts, reach = [f.start for f in matched], list(accumulate((f.end for f in matched), max, initial=0))
+    for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
+        covered = reach[bisect_left(starts, start + 1)]
+        if covered <= start or text[covered:end].strip(_CLOSING_MARKS):
             yield _Finding(LEARNED, start, start, end)
 
 
+def _accepted(judged: Iterator[tuple[_Finding, float]], threshold: float) -> Iterator[tuple[_Finding, float]]:
+    """The rules' matches, and the likely candidates that are not inside an accepted span."""
+    reach = 0
+    for finding, chance in judged:
+        if finding.kind != LEARNED or chance >= threshold and finding.end > reach:
+            reach = max(reach, finding.end)
+            yield finding, chance
+
+
 def _mask(text: str, secrets: list[tuple[_Finding, float]], mask: str) -> str:
     pieces, done = [], 0
     for start, end in sorted((finding.value_start, finding.end) for finding, _ in secrets):

@@ -62,6 +62,31 @@ def test_held_out_recall_precision_and_calibration(spark, model):
     assert abs(chances.mean() - truth.mean()) < 0.02 and np.mean((chances - truth) ** 2) < 0.02
 
 
+def test_announced_values_are_masked_whole(model):
+    # Passwords made up for the test.
+    cases = [
+        ("pwd: {}", "correcthorsebattery"),
+        ('password = "{}"', "P@ssw0rd!2024"),
+        ('password = "{}"', "Tr0ub4dor&3xK"),
+        ("passphrase: '{}' and so on", "purple ladder winter engine"),
+        ("pwd={} and so on", "x7!Qz"),
+    ]
+    plain = ["the key point is that the author passed", "a password is required for the account"]
+    docs = documents(enumerate([*(form.format(value) for form, value in cases), *plain]))
+    expected = [*(form.format("<secret>") for form, _ in cases), *plain]
+    assert values(mask_secrets(docs, model), "doc_id", "text") == list(enumerate(expected))
+
+
+def test_recall_from_text_to_spans(spark, model):
+    rows = starter_findings(spark, 3_000, seed=1).filter("is_secret").collect()
+    found = dict(find_secrets(documents(enumerate("".join(row[:3]) for row in rows)), model).collect())
+    whole = [
+        any(span.start <= len(row.before) and span.end >= len(row.before + row.value) for span in found[n])
+        for n, row in enumerate(rows)
+    ]
+    assert np.mean(whole) >= 0.985
+
+
 def test_gradients_are_those_of_the_loss():
     rng = np.random.default_rng(0)
     # The noise breaks ties in the pooling, at which the loss has no gradient.
