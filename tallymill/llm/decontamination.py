@@ -41,17 +41,23 @@ _MATCHES = (
 
 @dataclass(frozen=True)
 class Leak:
-    """A document leaks an item if tiles of at least ``min_match`` tokens cover ``min_coverage`` of the item."""
+    """A document leaks an item if tiles of at least ``min_match`` tokens cover enough of it.
+
+    Enough is ``min_coverage`` of the item or ``enough_tokens`` of its tokens, whichever is less.
+    """
 
     min_match: int = 4
     min_coverage: float = 0.6
+    enough_tokens: int = 32
 
     def __post_init__(self) -> None:
         if self.min_match < 1 or not 0 < self.min_coverage <= 1:
             raise ValueError("a tile needs at least one token, and the coverage must be above 0 and at most 1")
+        if self.enough_tokens < 1:
+            raise ValueError("a leak needs at least one token")
 
     def tokens_needed(self, item_tokens: int) -> int:
-        return math.ceil(round(self.min_coverage * item_tokens, 9))
+        return min(math.ceil(round(self.min_coverage * item_tokens, 9)), self.enough_tokens)
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:

@@ -57,6 +57,14 @@ def test_reordered_and_restyled_items_are_caught_and_fragments_are_not():
     assert found[1].tiles == [(0, 24, 10), (10, 13, 10), (20, 1, 10)]
 
 
+def test_a_long_quotation_leaks_however_long_the_item():
+    short, long = [f"short{n}" for n in range(59)], [f"long{n}" for n in range(500)]
+    quotations = [short[:35], long[100:390], long[:32], [*long[400:416], "and", *long[:16]], long[:31]]
+    docs, items = documents(enumerate(map(" ".join, quotations))), benchmark(enumerate(map(" ".join, [short, long])))
+    expected = [(0, 0, 35 / 59), (1, 1, 0.58), (2, 1, 0.064), (3, 1, 0.064), (4, None, 0)]
+    assert values(flag_contamination(docs, items), "doc_id", "item_id", "coverage") == expected
+
+
 def test_no_match_is_lost_among_stock_phrases(as_if_large):
     rng = random.Random(0)
     phrases = [[f"p{phrase}w{word}" for word in range(rng.randint(3, 7))] for phrase in range(14)]
