@@ -5,13 +5,13 @@ Such an answer has no id, so its day, which only the file's path tells, and its
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.documents import parse_array
 from tallymill.functions.text import first_match
 from tallymill.plans.reviews.responses import parse_responses, review_columns
-from tallymill.sources.archive import whole_files
+from tallymill.sources.archive import file_lines, whole_files
 from tallymill.sources.warehouse import Outputs
 from tallymill.sources.workspace import materialize
 
@@ -24,11 +24,7 @@ def import_answers(folder: str, outputs: Outputs) -> DataFrame:
 
     Files that cannot be imported do not stop the others. They are listed in ``unreadable_files``.
     """
-    files = whole_files(outputs.spark.read, str(folder))
-    arrays = files.select("path", "day", F.explode(F.array(parse_array(F.col("text")))).alias("answers"))
-    elements = F.posexplode_outer("answers").alias("position", "payload")
-    found = materialize(arrays.select("path", "day", F.col("answers").isNull().alias("broken"), elements), "answers")
-
+    found = _elements(outputs.spark, str(folder))
     problems = {
         "no date in its path": F.col("day").isNull(),
         "not a JSON array": F.col("broken"),
@@ -54,5 +50,53 @@ def describe_answers(answers: DataFrame) -> DataFrame:
     return parsed.select(*ANSWER_KEY, "outcome", "review_count", "product_id", *earliest, "payload")
 
 
+def _elements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each array's elements, as ``position`` and ``payload``. An empty or ``broken`` file has a row without a position.
+
+    A file with one element per line may have any size. Only arrays in other layouts are read as one value.
+    """
+    lines, number, shape = _numbered_lines(spark, folder), F.col("number"), F.col("shape")
+    at_an_end = (number == 0) | (number >= F.col("lines") - 2)
+    outline = F.array_join(F.sort_array(F.collect_list(F.when(at_an_end, F.struct(number, shape))))["shape"], "")
+    layouts = lines.groupBy("path").agg(
+        (F.every(at_an_end | (shape == "v,")) & outline.rlike(r"^\[(v(,v)*)?\]$")).alias("by_line"),
+        (~F.max_by("closes", number)).alias("broken"),
+        F.min(F.when(shape.contains("v"), number)).alias("first_element"),
+    )
+    settled = materialize(layouts.filter("by_line OR broken"), "layouts")
+    position = F.when(F.col("by_line") & shape.contains("v"), number - F.col("first_element")).cast("int")
+    split = lines.join(F.broadcast(settled), "path").withColumn("position", position)
+
+    paths = [row.path for row in settled.select("path").collect()]
+    files = whole_files(spark.read, folder).filter(~F.col("path").isin(paths))
+    arrays = files.select("path", "day", F.explode(F.array(parse_array(F.col("text")))).alias("answers"))
+    elements = F.posexplode_outer("answers").alias("position", "payload")
+    whole = materialize(arrays.select("path", "day", F.col("answers").isNull().alias("broken"), elements), "answers")
+    return whole.unionByName(split.select(whole.columns))
+
+
+def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's ``number`` among the ``lines`` of its file, and its ``shape``, in which "v" is one JSON value."""
+    text, opening, ending, body, parsed = map(F.col, ["text", "opening", "ending", "body", "parsed"])
+    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
+    value = F.when(F.size(parsed) == 1, "v").when((F.size(parsed) == 0) & (ending != ","), "").otherwise("?")
+    shaped = (
+        file_lines(spark.read, folder)
+        .withColumn("text", F.btrim(text, F.lit(" \t")))
+        .withColumn("opening", F.when(first == "[", first).otherwise(""))
+        .withColumn("ending", F.when(last.isin(",", "]"), last).otherwise(""))
+        .withColumn("body", text.substr(F.length(opening) + 1, F.length(text) - F.length(opening) - F.length(ending)))
+        .withColumn("parsed", F.explode(F.array(parse_array(F.concat(F.lit("["), body, F.lit("]"))))))
+        .withColumns({"shape": F.concat(opening, value, ending), "closes": ending == "]", "payload": F.get(parsed, 0)})
+    )
+    lines = materialize(shaped.select("path", "day", "block", "line", "shape", "closes", "payload"), "lines")
+    blocks = lines.groupBy("path", "block").agg(F.count("*").alias("size"), F.max("line").alias("last"))
+    file = Window.partitionBy("path")
+    shift = F.sum("size").over(file.orderBy("block")) - 1 - F.col("last")
+    shifts = blocks.select("path", "block", shift.alias("shift"), F.sum("size").over(file).alias("lines"))
+    numbered = lines.join(F.broadcast(materialize(shifts, "blocks")), ["path", "block"])
+    return numbered.withColumn("number", F.col("line") + F.col("shift"))
+
+
 def _in_order(review: Column, position: Column) -> Column:
     return F.struct(review["feedbackDate"].isNull(), review["feedbackDate"], -position, review.alias("review"))

@@ -4,7 +4,7 @@ import re
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -85,13 +85,27 @@ class ResponseArchive:
 
 def whole_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The ``text``, ``path`` and ``file`` of each file below a folder, and the last date in its path as ``day``."""
+    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(*_text_and_origin())
+
+
+def file_lines(reader: DataFrameReader, folder: str) -> DataFrame:
+    """As ``whole_files``, for each line that is not blank. Large files are split between tasks.
+
+    ``block`` is where the line's split starts in its file, and ``line`` rises in steps of one within a block.
+    """
+    lines = reader.text(folder, recursiveFileLookup=True).filter(F.make_valid_utf8("value").rlike(r"[^ \t]"))
+    block = F.col("_metadata.file_block_start").alias("block")
+    return lines.select(*_text_and_origin(), block, F.monotonically_increasing_id().alias("line"))
+
+
+def _text_and_origin() -> list[Column]:
     path = F.col("_metadata.file_path")
-    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
+    return [
         F.ltrim(F.make_valid_utf8("value"), F.lit("\N{BYTE ORDER MARK}")).alias("text"),
         F.regexp_extract(path, r".*(\d{4}-\d\d-\d\d)", 1).try_cast("date").alias("day"),
         source_file().alias("file"),
         path.alias("path"),
-    )
+    ]
 
 
 def _own_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

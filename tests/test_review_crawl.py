@@ -10,13 +10,14 @@ from urllib import error, parse
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tallymill.definitions import definition
-from tallymill.plans.reviews import client, fetch, ingest, jobs, status
+from tallymill.plans.reviews import bare_archive, client, fetch, ingest, jobs, status
 from tallymill.sources.database import Database
 from tallymill.sources.warehouse import Outputs
 from tests.review_samples import envelope, page, product, response
-from tests.support import Stopped, assert_same, deliver, query, table, values
+from tests.support import Stopped, assert_same, deliver, query, settings, table, values
 
 RUN_DATE = date(2022, 9, 6)
 
@@ -202,6 +203,22 @@ def test_importing_bare_answers_reports_bad_files_and_adds_only_new_answers(spar
     assert values(problems, "problem") == [("no date in its path",), ("not a JSON array",)]
 
 
+def test_bare_answers_on_lines_are_imported_in_order_without_reading_a_file_whole(spark, tmp_path, monkeypatch):
+    lines = ",\n".join(envelope(page({"id": str(n)})) for n in range(200))
+    (old := tmp_path / "old").mkdir()
+    # The last file is deliberately cut off for the test.
+    for day, text in enumerate([f"[{lines}]", f"[\r\n{lines}\n\n]\n", "[]", f"[{lines[:-9]}"], 1):
+        (old / f"2022-09-0{day}.json").write_text(text)
+    whole_files, refusal = bare_archive.whole_files, F.raise_error(F.col("text")).cast("string")
+    monkeypatch.setattr(bare_archive, "whole_files", lambda *where: whole_files(*where).withColumn("text", refusal))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        imported = jobs.import_bare_archive(spark, old, tmp_path / "out")
+    expected = [(date(2022, 9, day), n, str(n)) for day in (1, 2) for n in range(200)]
+    assert sorted(map(tuple, imported.select("run_date", "position", "review_id").collect())) == expected
+    problems = Outputs(spark, tmp_path / "out").table("unreadable_files").read()
+    assert values(problems, "problem") == [("not a JSON array",)]
+
+
 def test_a_finished_product_leaves_the_work_list_of_a_lasting_database(spark, tmp_path):
     url = Database.embedded(spark).url
     for state, expected in ("0", [("p",), ("q",)]), ("done", [("q",)]):
