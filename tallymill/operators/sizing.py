@@ -1,5 +1,7 @@
 """Size checks that choose between plans. They look at stored bytes, and take their limits from Spark's settings."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from tallymill.sources.workspace import materialize
@@ -32,6 +34,11 @@ def task_count(rows: DataFrame) -> int:
     return max(_settings(rows).numShufflePartitions(), rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def tasks_for(rows: DataFrame, count: int, per_task: int) -> int:
+    """Enough tasks to give none much more than ``per_task`` of ``count`` rows, and to leave no core idle."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / per_task))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Before costly work per row, share out an input whose few files would leave most cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -35,9 +35,15 @@ class Lane:
     def select(self, rows: DataFrame) -> DataFrame:
         return rows.filter(self.holds)
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each ordinary key's rows together, so that finer groups and totals need no further shuffle."""
-        return self.select(rows) if self.is_hot else self.select(rows).repartition(*self.keys)
+    def gather(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Bring each ordinary key's rows together, so that finer groups and totals need no further shuffle.
+
+        Without a number of ``tasks``, the session's settings decide it.
+        """
+        rows = self.select(rows)
+        if self.is_hot:
+            return rows
+        return rows.repartition(*self.keys) if tasks is None else rows.repartition(tasks, *self.keys)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", *, null_safe: bool = False) -> DataFrame:
         """Join to a ``lookup``. If its rows for the hot keys are too many to broadcast, the join is salted."""

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import percent_half_even
+from tallymill.operators.sizing import tasks_for
 from tallymill.operators.skew import Lane, by_lane, join_skewed
 from tallymill.plans.returns.assets import observed
 
+HOLDINGS_PER_TASK = 500_000
+
 _MONTHS = {number: f"month_{number}" for number in range(1, 13)}
 
 
 def portfolio_weights(holdings: DataFrame) -> DataFrame:
     """Sum ``amount`` per portfolio and asset, and give its percentage of the portfolio to two places."""
-    return by_lane(holdings, ["portfolio_id"], lambda lane: _positions(lane, holdings)).drop("holdings")
+    count = holdings.count()
+    return by_lane(holdings, ["portfolio_id"], lambda lane: _positions(lane, holdings, count)).drop("holdings")
 
 
 def portfolio_performance(holdings: DataFrame, returns: DataFrame) -> DataFrame:
@@ -30,7 +34,8 @@ def portfolio_performance(holdings: DataFrame, returns: DataFrame) -> DataFrame:
         .groupBy("asset", F.year("month_start").alias("year"))
         .agg(*(F.max(F.when(month == number, F.col("ret"))).alias(name) for number, name in _MONTHS.items()))
     )
-    positions = by_lane(holdings, ["portfolio_id"], lambda lane: _positions(lane, holdings)).select(
+    count = holdings.count()
+    positions = by_lane(holdings, ["portfolio_id"], lambda lane: _positions(lane, holdings, count)).select(
         "portfolio_id", "holdings", "asset", F.col("weight_pct").cast("double").alias("weight")
     )
     portfolio_years = (
@@ -54,9 +59,13 @@ def portfolio_performance(holdings: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
-def _positions(lane: Lane, holdings: DataFrame) -> DataFrame:
-    """One row per portfolio and asset, with its weight and the portfolio's number of ``holdings``."""
-    amounts = lane.gather(holdings).groupBy("portfolio_id", "asset").agg(F.sum("amount").alias("amount"))
+def _positions(lane: Lane, holdings: DataFrame, count: int) -> DataFrame:
+    """One row per portfolio and asset, with its weight and the portfolio's number of ``holdings``.
+
+    A task sums and sorts its rows in memory, so the number of tasks follows the ``count`` of all rows.
+    """
+    gathered = lane.gather(holdings, tasks_for(holdings, count, HOLDINGS_PER_TASK))
+    amounts = gathered.groupBy("portfolio_id", "asset").agg(F.sum("amount").alias("amount"))
     weight = percent_half_even(F.col("amount"), F.col("total")).cast("decimal(5,2)")
     totals = {"total": F.sum("amount"), "holdings": F.count("*")}
     return lane.with_totals(amounts, totals).withColumn("weight_pct", weight).drop("total")

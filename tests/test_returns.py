@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.definitions import definition
 from tallymill.plans.returns import assets, jobs, portfolios
@@ -68,6 +69,15 @@ def test_portfolio_weights_round_half_to_even():
     assert values(weights, "weight_pct") == [(Decimal("0.12"),), (Decimal("0.38"),), (Decimal("99.50"),)]
 
 
+@pytest.mark.parametrize("count", [4_000, 16_000])
+def test_more_holdings_are_weighed_by_more_tasks_rather_than_larger_ones(spark, monkeypatch, count):
+    monkeypatch.setattr(portfolios, "HOLDINGS_PER_TASK", 200, raising=False)
+    many = spark.range(count).selectExpr("id div 2 AS portfolio_id", "string(id % 7) AS asset", "5L AS amount")
+    tasks = portfolios.portfolio_weights(many).groupBy(F.spark_partition_id(), "weight_pct").count().collect()
+    assert {task.weight_pct for task in tasks} == {50} and sum(task["count"] for task in tasks) == count
+    assert max(task["count"] for task in tasks) < 300
+
+
 @pytest.mark.parametrize(
     ("amounts", "expected"),
     [
