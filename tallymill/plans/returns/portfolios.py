@@ -1,7 +1,12 @@
 """Weights and performance of any number of portfolios."""
 
 import math
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +14,13 @@ from tallymill.functions.numeric import percent_half_even
 from tallymill.operators.sizing import tasks_for
 from tallymill.operators.skew import Lane, by_lane, join_skewed
 from tallymill.plans.returns.assets import observed
+from tallymill.sources.workspace import ship_package
 
 HOLDINGS_PER_TASK = 500_000
+HOLDINGS_PER_BLOCK = 3_000_000
 
 _MONTHS = {number: f"month_{number}" for number in range(1, 13)}
+_BEFORE_ALL_YEARS = -(2**31)
 
 
 def portfolio_weights(holdings: DataFrame) -> DataFrame:
@@ -25,26 +33,45 @@ def portfolio_performance(holdings: DataFrame, returns: DataFrame) -> DataFrame:
     """Mean and volatility of each portfolio's monthly return at its ``portfolio_weights``, in percent.
 
     A month counts only if every held asset has a return in it. Returns are laid out as one row per
-    asset and year with a column per month, which makes the join and its shuffle twelve times
-    shorter. A gap is NaN there, so that it spoils the sum for that month.
+    asset and year with a column per month. A gap is taken as NaN, so that it spoils the sum for that month.
     """
-    month = F.month("month_start")
+    month, count = F.month("month_start"), holdings.count()
     asset_years = (
         observed(returns)
+        .dropna(subset="month_start")
         .groupBy("asset", F.year("month_start").alias("year"))
         .agg(*(F.max(F.when(month == number, F.col("ret"))).alias(name) for number, name in _MONTHS.items()))
     )
-    count = holdings.count()
-    positions = by_lane(holdings, ["portfolio_id"], lambda lane: _positions(lane, holdings, count)).select(
-        "portfolio_id", "holdings", "asset", F.col("weight_pct").cast("double").alias("weight")
-    )
-    portfolio_years = (
-        join_skewed(positions, asset_years, ["asset"], "left", probe=holdings)
-        .groupBy("portfolio_id", "holdings", "year")
-        .agg(
-            (F.count("*") == F.col("holdings")).alias("has_all_assets"),
-            *(F.sum(F.coalesce(name, F.lit(math.nan)) * F.col("weight")).alias(name) for name in _MONTHS.values()),
+
+    def statistics(lane: Lane) -> DataFrame:
+        positions = _positions(lane, holdings, count).select(
+            "portfolio_id", "holdings", "asset", F.col("weight_pct").cast("double").alias("weight")
         )
+        if lane.is_hot:
+            return _in_partial_sums(join_skewed(positions, asset_years, ["asset"], "left", probe=holdings))
+        return _in_blocks(positions, asset_years, holdings, count)
+
+    rounded = {name: F.bround(name, 2) for name in ("mean_pct", "volatility_pct")}
+    return by_lane(holdings, ["portfolio_id"], statistics).withColumns(rounded)
+
+
+def _positions(lane: Lane, holdings: DataFrame, count: int) -> DataFrame:
+    """One row per portfolio and asset, with its weight and the portfolio's number of ``holdings``.
+
+    A task sums and sorts its rows in memory, so the number of tasks follows the ``count`` of all rows.
+    """
+    gathered = lane.gather(holdings, tasks_for(holdings, count, HOLDINGS_PER_TASK))
+    amounts = gathered.groupBy("portfolio_id", "asset").agg(F.sum("amount").alias("amount"))
+    weight = percent_half_even(F.col("amount"), F.col("total")).cast("decimal(5,2)")
+    totals = {"total": F.sum("amount"), "holdings": F.count("*")}
+    return lane.with_totals(amounts, totals).withColumn("weight_pct", weight).drop("total")
+
+
+def _in_partial_sums(position_years: DataFrame) -> DataFrame:
+    """The statistics of a few huge portfolios, of which every task adds up its own part."""
+    portfolio_years = position_years.groupBy("portfolio_id", "holdings", "year").agg(
+        (F.count("*") == F.col("holdings")).alias("has_all_assets"),
+        *(F.sum(F.coalesce(name, F.lit(math.nan)) * F.col("weight")).alias(name) for name in _MONTHS.values()),
     )
     monthly = F.explode_outer(F.when(F.col("has_all_assets"), F.array(*_MONTHS.values())))
     percent = F.when(~F.isnan("percent"), F.col("percent"))
@@ -53,19 +80,84 @@ def portfolio_performance(holdings: DataFrame, returns: DataFrame) -> DataFrame:
         .groupBy("portfolio_id", "holdings")
         .agg(
             F.count(percent).alias("months"),
-            F.bround(F.avg(percent), 2).alias("mean_pct"),
-            F.bround(F.stddev_samp(percent), 2).alias("volatility_pct"),
+            F.avg(percent).alias("mean_pct"),
+            F.stddev_samp(percent).alias("volatility_pct"),
         )
     )
 
 
-def _positions(lane: Lane, holdings: DataFrame, count: int) -> DataFrame:
-    """One row per portfolio and asset, with its weight and the portfolio's number of ``holdings``.
+def _in_blocks(positions: DataFrame, asset_years: DataFrame, holdings: DataFrame, count: int) -> DataFrame:
+    """The statistics of many portfolios, which are dealt into blocks of bounded size.
 
-    A task sums and sorts its rows in memory, so the number of tasks follows the ``count`` of all rows.
+    An asset's returns go once to each block that holds it, however many portfolios there do. A task gets
+    one block: first who holds what, then the returns year by year. No monthly sum is ever shuffled.
     """
-    gathered = lane.gather(holdings, tasks_for(holdings, count, HOLDINGS_PER_TASK))
-    amounts = gathered.groupBy("portfolio_id", "asset").agg(F.sum("amount").alias("amount"))
-    weight = percent_half_even(F.col("amount"), F.col("total")).cast("decimal(5,2)")
-    totals = {"total": F.sum("amount"), "holdings": F.count("*")}
-    return lane.with_totals(amounts, totals).withColumn("weight_pct", weight).drop("total")
+    blocks = tasks_for(holdings, count, HOLDINGS_PER_BLOCK)
+    held = (
+        positions.withColumn("block", F.pmod(F.xxhash64("portfolio_id"), F.lit(blocks)).cast("int"))
+        .repartition(tasks_for(holdings, count, HOLDINGS_PER_TASK), "block", "asset")
+        .groupBy("block", "asset")
+        .agg(F.collect_list(F.struct("portfolio_id", "weight")).alias("holders"))
+    )
+    year = F.struct("year", F.array(*_MONTHS.values()).alias("returns"))
+    series = asset_years.groupBy("asset").agg(F.collect_list(year).alias("years"))
+    years_after_null = F.array_prepend(F.coalesce("years", F.array()), F.lit(None))
+    rows = (
+        join_skewed(held, series, ["asset"], "left", probe=holdings)
+        .repartitionById(blocks, "block")
+        .select("asset", "holders", F.inline(years_after_null))
+        .withColumn("holders", F.when(F.col("year").isNull(), F.col("holders")))
+        .fillna({"year": _BEFORE_ALL_YEARS})
+        .sortWithinPartitions("year")
+    )
+    ship_package(rows.sparkSession)
+    figures = "holdings bigint, months bigint, mean_pct double, volatility_pct double"
+    return rows.mapInArrow(_block_statistics, f"portfolio_id {dict(positions.dtypes)['portfolio_id']}, {figures}")
+
+
+def _block_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Go through a block's months, updating the mean and the squared deviations by Welford's method."""
+    years = _whole_years(batches)
+    if (held := next(years, None)) is None:
+        return
+    held = held.sort_by("asset")
+    ids, weights = held["holders"].flatten().flatten()
+    ids, assets = ids.dictionary_encode(null_encoding="encode"), pc.list_parent_indices(held["holders"]).to_numpy()
+    owners = ids.indices.to_numpy().astype(np.intp)
+    has_weights = np.bincount(owners, weights.is_valid().to_numpy(zero_copy_only=False)) > 0
+    weights = weights.fill_null(0).to_numpy()
+    months, sums, means, squares = np.zeros((4, len(ids.dictionary)))
+    for year in years:
+        returns = np.full((len(_MONTHS), len(held)), math.nan)
+        listed = pc.index_in(year["asset"], held["asset"]).to_numpy()
+        returns[:, listed] = year["returns"].flatten().to_numpy(zero_copy_only=False).reshape(len(year), -1).T
+        for month in returns:
+            percents = np.bincount(owners, month[assets] * weights)
+            counted = np.flatnonzero(has_weights & ~np.isnan(percents))
+            percents = percents[counted]
+            deviations = percents - means[counted]
+            months[counted] += 1
+            sums[counted] += percents
+            means[counted] += deviations / months[counted]
+            squares[counted] += deviations * (percents - means[counted])
+    yield pa.record_batch(
+        {
+            "portfolio_id": ids.dictionary,
+            "holdings": np.bincount(owners),
+            "months": months.astype(np.int64),
+            "mean_pct": pa.array(sums / np.maximum(months, 1), mask=months < 1),
+            "volatility_pct": pa.array(np.sqrt(squares / np.maximum(months - 1, 1)), mask=months < 2),
+        }
+    )
+
+
+def _whole_years(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut and join batches that are sorted by ``year``, so that each year has one."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, starts = np.unique(batch["year"].to_numpy(), return_index=True)
+            yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+    for _, parts in groupby(runs(), key=lambda run: run["year"][0].as_py()):
+        yield pa.concat_batches(parts)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.definitions import definition
 from tallymill.plans.returns import assets, jobs, portfolios
-from tests.support import assert_same, deliver, query, table, values
+from tests.support import assert_same, deliver, query, settings, shuffled_bytes, table, values
 
 
 def returns(**series: list):
@@ -101,3 +101,27 @@ def test_portfolio_jobs_agree_with_their_definition(spark, tmp_path, either_size
     deliver(tmp_path, "asset_returns", returns(**series).toArrow())
     deliver(tmp_path, "holdings", positions)
     assert_same(job(spark, tmp_path), query(tmp_path, definition(job.__name__)))
+
+
+def test_a_long_history_is_not_shuffled_once_per_portfolio(spark, tmp_path, as_if_large):
+    chance, names, owners, months = random.Random(3), [f"asset{n}" for n in range(40)], 5_000, 120
+    series = {name: [chance.gauss(0, 0.1) for _ in range(months)] for name in names}
+    positions = [(owner, asset, chance.randint(1, 9)) for owner in range(owners) for asset in chance.sample(names, 3)]
+    deliver(tmp_path, "asset_returns", returns(**series).toArrow())
+    deliver(tmp_path, "holdings", positions)
+    before = shuffled_bytes(spark)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
+        assert_same(jobs.portfolio_performance(spark, tmp_path), query(tmp_path, definition("portfolio_performance")))
+    assert 0 < shuffled_bytes(spark) - before < owners * months * 8 / 2
+
+
+def test_portfolios_without_an_id_an_asset_or_a_total_keep_their_rows():
+    positions = [(None, "A", 1), (None, "A", 2), (1, "A", 0), (2, "A", 1), (2, None, 1), (3, "A", 1), (3, "B", None)]
+    series = returns(A=[0.01, 0.03], B=[0.5, 0.5]).union(table("asset_returns", [("A", None, 9.0)]))
+    assert values(portfolios.portfolio_performance(table("holdings", positions), series.union(series))) == [
+        (None, 1, 2, 2.0, 1.41),
+        (1, 1, 0, None, None),
+        (2, 2, 0, None, None),
+        (3, 2, 2, 2.0, 1.41),
+    ]
+    assert portfolios.portfolio_performance(holdings(), series).collect() == []
