@@ -6,13 +6,16 @@ is kept if it is frequent and what follows it diverges from what follows its par
 predicted in the state of the longest kept suffix of the words before it.
 
 The states and the counts of what follows them both grow with the corpus, so they stay in tables that
-are divided into shards, and a state is known by the hash of its context. Chunks of documents exchange
-arrays with the shards, each distinct (token, state) once, instead of a row per token. Only Bloom filters
-of bounded size are broadcast. They save work on contexts that are no states, and decide nothing.
+are divided into shards, and a state is known by the hash of its context. Chunks of documents send the
+shards parcels of their distinct events. An event is a token with the words before it, as far as these
+may be a state. It stands for all shorter contexts too, since states that end in one word share their
+shards; only the root has events of its own. Just a ``Layout`` and Bloom filters, both of bounded size,
+are broadcast. They save bytes and work, and decide nothing.
 """
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -20,13 +23,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm import bloom
-from tallymill.llm.batches import Batches, Columns, Ragged, bounded, flat, map_batches, map_groups, run_starts
+from tallymill.llm import bloom, parcels
+from tallymill.llm.batches import Batches, Columns, Ragged, bounded, bounded_texts, map_batches, map_groups, run_starts
 from tallymill.llm.corpus import once_per_distinct_row, texts
-from tallymill.llm.words import extend, word_hashes
+from tallymill.llm.words import extend, mix, word_hashes
 from tallymill.operators.sizing import task_count
 from tallymill.operators.skew import join_skewed
 from tallymill.sources.workspace import materialize
@@ -34,12 +37,24 @@ from tallymill.sources.workspace import materialize
 ROOT = 0
 ROOT_PSEUDO_COUNT = 0.1
 
+_NO_WORD = 0
 _END = np.uint64(1)  # the token after a text's last word, which also stands before its first
-_TOTAL, _DISTINCT = 2, 3  # in place of a token, these ask for a state's own figures
+_FIGURES = 2  # in place of a token, this stands for a state's own figures
+_FIRST_WORD = 3
+_SHORT_WORDS = parcels.ESCAPE - _FIRST_WORD
+_SLOT_BITS = 19
+_LAYOUT_SAMPLE_BYTES = 32 << 20
+_PIECE_BYTES, _PIECE_TOKENS = 256 << 10, 32 << 10  # the work arrays of so few fit a processor's cache
+_PORTIONS = 16
+_UNMERGED_EVENTS = 500_000
 _MIN_TESTED_COUNT = 5
 _CONTEXTS_PER_WORD = 8
+_PARCELS = "shard int, parcel binary"
 _SCORES = "doc_id bigint, version bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
+# Gives the positions of those contexts that may be states.
+_Sieve = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Growth:
@@ -58,38 +73,73 @@ class Growth:
     chunk_bytes: int = 6 << 20
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How tokens are written and in which shard they are counted. No count or score depends on it.
+
+    The ``common`` words get short numbers, which ``slots`` lists by the first bits of their hashes. All
+    other words keep their hashes. The states that end in a word take as many neighbouring shards as its
+    entry in ``spreads``, and share their tokens out over them.
+    """
+
+    common: np.ndarray
+    slots: np.ndarray
+    spreads: np.ndarray
+    shards: int
+
+    def tokens(self, column: pa.Array) -> Ragged:
+        words = word_hashes(column)
+        short = self.slots.take((words.values >> 64 - _SLOT_BITS).view(np.int64))
+        numbers = np.where(self.common.take(short) == words.values, short, words.values)
+        return Ragged.of(np.insert(numbers, words.offsets[1:], _END), words.lengths + 1)
+
+    def spread(self, words: np.ndarray) -> np.ndarray:
+        return self.spreads[np.minimum(words, len(self.spreads) - 1).view(np.int64)]
+
+    def shard(self, words: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        return ((mix(words) >> 32) + steps) % self.shards
+
+    def home(self, words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        return self.shard(words, (mix(tokens) >> 32) * self.spread(words) >> 32)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The tree's ``states`` with their ``total`` and ``distinct`` next tokens, and the ``counts`` of those tokens.
 
     The root adds 0.1 to every count, and to that of one unknown token. Any other state takes 1 from
-    each of its counts and hands that share, its escape, to the parent's distribution.
+    each of its counts and hands that share, its escape, to the parent's distribution. ``next_tokens``
+    also has the counts of contexts that were tested and did not become states.
     """
 
     states: DataFrame
-    counts: DataFrame
+    next_tokens: DataFrame
     training_tokens: int
     growth: Growth
-    shards: int
+    layout: Broadcast
+
+    @property
+    def counts(self) -> DataFrame:
+        return join_skewed(self.next_tokens.drop("parent", "word"), self.states.select("state"), ["state"])
 
 
 def train_language_model(docs: DataFrame, growth: Growth = Growth()) -> LanguageModel:
     """Learn from every row. Tokens are words, with A to Z lower-cased, and then one end per text."""
     corpus = texts(docs).select("text")
-    shards = _part_count(corpus, 2 * growth.chunk_bytes)
-    counts = _next_tokens(corpus, _frequent_contexts(corpus, growth, shards), growth, shards)
+    size = _size(corpus)
+    layout = _layout(corpus, size, _part_count(corpus, size, 2 * growth.chunk_bytes))
+    counts = _next_tokens(corpus, _frequent_contexts(corpus, size, growth, layout), growth, layout)
     entries = F.when(F.col("token").isNull(), F.col("count")).otherwise(1)
     figures = F.sum("count").alias("total"), F.sum(entries).alias("distinct")
-    candidates = materialize(counts.groupBy("state", "parent").agg(*figures), "candidates")
+    candidates = materialize(counts.groupBy("state", "parent", "word").agg(*figures), "candidates")
     counts, root = counts.dropna(subset="token"), candidates.filter(F.col("state") == ROOT)
-    level = materialize(_diverging(counts, candidates, growth), "diverging")
+    level = materialize(_diverging(counts.drop("word"), candidates, growth), "diverging")
     kept = root.unionByName(level)
     for _ in range(growth.depth - 1):
         level = candidates.join(level.select(F.col("parent").alias("state")).distinct(), "state")
         kept = kept.unionByName(level)
     states = materialize(kept.drop("parent").distinct(), "states")
-    counts = materialize(join_skewed(counts.drop("parent"), states.select("state"), ["state"]), "kept-counts")
-    return LanguageModel(states, counts, sum(row.total for row in root.collect()), growth, shards)
+    return LanguageModel(states, counts, sum(row.total for row in root.collect()), growth, layout)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -103,170 +153,291 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _score_distinct(corpus: DataFrame, model: LanguageModel) -> DataFrame:
-    chunks, depth, shards = _part_count(corpus, model.growth.chunk_bytes), model.growth.depth, model.shards
-    chunked = corpus.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "version"), F.lit(chunks))).repartition("chunk")
-    sieve = _sieve(model.states)
-
-    def ask(chunk: pa.Table) -> pa.Table:
-        keys = np.sort(_Questions(sieve.value, _tokens(chunk["text"].combine_chunks()), depth).keys)
-        keys = keys[run_starts(keys)]
-        numbers, keys = _by_shard(keys % shards, keys)
-        return pa.table([numbers, keys, pa.repeat(chunk["chunk"][0], len(numbers))], ["shard", "keys", "chunk"])
-
-    def deal(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            keys = extend(*(batch[name].to_numpy().view(np.uint64) for name in ("state", "token")))
-            yield _by_shard(keys % shards, keys, batch["count"].to_numpy())
-
-    figures = F.create_map(F.lit(_TOTAL), "total", F.lit(_DISTINCT), "distinct")
-    entries = model.counts.unionByName(model.states.select("state", F.explode(figures).alias("token", "count")))
-    questions = chunked.groupBy("chunk").applyInArrow(ask, "shard int, keys array<bigint>, chunk bigint")
-    knowledge = map_batches(entries, deal, "shard int, keys array<bigint>, counts array<bigint>")
-    mail = questions.unionByName(knowledge, allowMissingColumns=True)
-    answers = map_groups(mail, "shard", _answer, "chunk bigint, shard int, counts array<bigint>", order=["chunk"])
-    score = partial(_score_chunk, sieve=sieve, depth=depth, shards=shards)
-    return chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(lambda a, b: score(a, b), _SCORES)
-
-
-class _Questions:
-    """The keys to look up for some texts: each token in each of its possible states, and those states' figures."""
-
-    def __init__(self, sieve: np.ndarray, tokens: Ragged, depth: int) -> None:
-        self._levels, keys = [], []
-        for positions, contexts, _ in _walk(tokens, depth, sieve):
-            numbers, states = pd.factorize(contexts)
-            self._levels.append((positions, numbers))
-            keys += [extend(contexts, tokens.values[positions]), extend(states, _TOTAL), extend(states, _DISTINCT)]
-        self.keys, self._lengths = np.concatenate(keys), list(map(len, keys))
-
-    def per_level(self, answers: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Given an answer for each key: the positions, their token's count, and their state's total and distinct."""
-        parts = iter(Ragged.of(answers, self._lengths))
-        for positions, numbers in self._levels:
-            yield positions, next(parts), next(parts)[numbers], next(parts)[numbers]
-
-
-def _part_count(corpus: DataFrame, part_bytes: int) -> int:
-    return max(task_count(corpus), math.ceil((corpus.agg(F.sum(_bytes())).first()[0] or 0) / part_bytes))
-
-
-def _bytes() -> Column:
-    """The size of a row, in which an empty text counts too."""
-    return F.octet_length("text") + 8
+    depth, layout, sieve = model.growth.depth, model.layout, _sieve(model.states)
 
+    def tokenize(batches: Batches) -> Iterator[Columns]:
+        for batch in bounded(batches, _PIECE_BYTES):
+            yield batch["doc_id"], batch["version"], *parcels.pack_rows(layout.value.tokens(batch["text"]))
 
-def _tokens(column: pa.Array) -> Ragged:
-    words = word_hashes(column)
-    return Ragged.of(np.insert(words.values, words.offsets[1:], _END), words.lengths + 1)
-
-
-def _earlier(tokens: np.ndarray, places: np.ndarray, positions: np.ndarray, back: int) -> np.ndarray:
-    return np.where(places[positions] >= back, tokens.take(positions - back, mode="clip"), _END)
-
-
-def _sieve(states: DataFrame, per_word: int = _CONTEXTS_PER_WORD) -> Broadcast:
-    return states.sparkSession.sparkContext.broadcast(bloom.build(states, "state", per_word))
+    def read(chunk: pa.Table) -> tuple[pa.Table, _Events]:
+        # Answers are matched to events by their order, so both readings of a chunk need its rows in one order.
+        chunk = chunk.sort_by([("doc_id", "ascending"), ("version", "ascending")])
+        pieces = bounded(chunk.to_batches(), 2 * _PIECE_TOKENS, "narrow")
+        tokens = (parcels.unpack_rows(piece["narrow"], piece["wide"]) for piece in pieces)
+        return chunk, _Events(tokens, depth, sieve, layout.value)
 
+    def ask(chunk: pa.Table) -> pa.Table:
+        _, events = read(chunk)
+        shards, packed = parcels.addressed(events.shards, events.distinct)
+        return pa.table([shards, packed, pa.repeat(chunk["chunk"][0], len(shards))], ["shard", "parcel", "chunk"])
 
-def _walk(tokens: Ragged, depth: int, sieve: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
-    """Level by level from the root: the positions whose history passes the sieve, their contexts and the parents."""
-    positions, places = np.arange(len(tokens.values)), tokens.places
-    contexts = np.full(len(positions), ROOT, np.uint64)
-    yield positions, contexts, contexts
-    for back in range(1, depth + 1):
-        parents, contexts = contexts, extend(contexts, _earlier(tokens.values, places, positions, back))
-        found = slice(None) if sieve is None else bloom.passing(sieve, contexts)
-        positions, contexts = positions[found], contexts[found]
-        yield positions, contexts, parents[found]
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        return _score_chunk(*read(chunk), answers)
 
+    chunks = _part_count(corpus, _size(corpus), model.growth.chunk_bytes)
+    rows = map_batches(corpus, tokenize, "doc_id bigint, version bigint, narrow binary, wide binary")
+    chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "version"), F.lit(chunks))).repartition("chunk")
+    letters = f"{_PARCELS}, chunk bigint"
+    questions = chunked.groupBy("chunk").applyInArrow(ask, letters)
+    mail = questions.unionByName(_knowledge(model), allowMissingColumns=True)
+    answers = map_groups(mail, "shard", _answer, letters, order=["chunk"], tasks=layout.value.shards)
+    return chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, _SCORES)
 
-def _by_shard(shards: np.ndarray, *arrays: np.ndarray) -> Columns:
-    """One row per shard, with its part of each array in unchanged order."""
-    order = _shard_order(shards)
-    starts = run_starts(shards[order])
-    offsets = np.append(starts, len(order))
-    return shards[order[starts]].astype(np.int32), *(Ragged(values[order], offsets).to_arrow() for values in arrays)
 
+class _Events:
+    """The ``distinct`` events of some texts, one to a column and in the order of their ``shards``.
 
-def _shard_order(shards: np.ndarray) -> np.ndarray:
-    """A stable order, in the narrowest type as numpy sorts that in linear time."""
-    return np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    ``at_root`` has the number of each token's event at the root. The tokens at ``positions`` also have an
+    event with a context, whose number is in ``below``. ``lengths`` has the number of tokens of each text.
+    """
 
+    def __init__(self, pieces: Iterable[Ragged], depth: int, sieve: _Sieve, layout: Layout) -> None:
+        pieces = list(pieces)
+        self.lengths = np.concatenate([piece.lengths for piece in pieces])
+        words, vocabulary = _numbered(np.concatenate([piece.values for piece in pieces]))
+        positions, start, end = [], 0, len(vocabulary)
+        events = np.empty((max(depth, 1) + 1, end + len(words)), np.uint64)
+        events[0, :end], events[1:, :end] = vocabulary, _NO_WORD
+        while pieces:
+            found = _histories(piece := pieces.pop(0), depth, sieve, events[:, end:])
+            positions.append((found + start).astype(np.int32))
+            start, end = start + len(piece.values), end + len(found)
+        order, shards = _event_order(events[:, :end], layout)
+        starts = run_starts(*_move_to_front(events, order))
+        self.distinct, self.shards = _move_to_front(events, starts), shards[starts]
+        numbers = np.zeros(end, np.int32)
+        numbers[starts[1:]] = 1
+        numbers[order] = np.cumsum(numbers, dtype=np.int32)
+        self.at_root, self.positions, self.below = numbers[words], np.concatenate(positions), numbers[len(vocabulary) :]
+
+
+def _numbered(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's number among the distinct ones, and those. Short numbers need no hash table."""
+    rare, short = np.flatnonzero(tokens >= parcels.ESCAPE), tokens.astype(np.uint16)
+    short[rare] = parcels.ESCAPE
+    used = np.bincount(short, minlength=parcels.ESCAPE + 1) > 0
+    numbers, common = (np.cumsum(used, dtype=np.int32) - 1).take(short), np.flatnonzero(used[:-1]).view(np.uint64)
+    rare_numbers, hashes = pd.factorize(tokens.take(rare))
+    numbers[rare] = rare_numbers + len(common)
+    return numbers, np.concatenate([common, hashes])
+
+
+def _move_to_front(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """``matrix[:, columns]``, written over the matrix to save a copy."""
+    for row in matrix:
+        row[: len(columns)] = row.take(columns)
+    return matrix[:, : len(columns)]
+
+
+def _event_order(events: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
+    """An order by shard and some bits of each word, and the shards. Equal events that fail to meet are sent twice."""
+    keys = np.arange(events.shape[1], dtype=np.uint64)
+    place_bits = len(keys).bit_length()
+    free_bits = 64 - layout.shards.bit_length() - place_bits
+    for start in range(0, len(keys), _PIECE_TOKENS):
+        tokens, words, *earlier = events[:, start : start + _PIECE_TOKENS]
+        likeness = (words << 24 | (sum(earlier) & 0xFF) << 16 | tokens & 0xFFFF) & (1 << free_bits) - 1
+        keys[start : start + _PIECE_TOKENS] |= (layout.home(words, tokens) << free_bits | likeness) << place_bits
+    keys.sort()
+    shards = (keys >> free_bits + place_bits).astype(np.int32)
+    keys &= (1 << place_bits) - 1
+    return keys.view(np.int64), shards
+
+
+def _histories(tokens: Ragged, depth: int, sieve: _Sieve, events: np.ndarray) -> np.ndarray:
+    """The positions whose last word passes the sieve. Their ``events`` get the token, then the words going back."""
+    words = np.roll(tokens.values, 1)
+    contexts = extend(np.full(1, ROOT, np.uint64), words)
+    positions = sieve(contexts) if depth else np.arange(0)
+    words, contexts, numbers = words.take(positions), contexts.take(positions), np.arange(len(positions))
+    events = events[:, : len(positions)]
+    events[0], events[1], events[2:] = tokens.values.take(positions), words, _NO_WORD
+    for back in range(2, depth + 1):
+        at_start, words = words == _END, tokens.values.take(positions.take(numbers) - back, mode="wrap")
+        words[at_start] = _END
+        contexts = extend(contexts, words)
+        found = sieve(contexts)
+        words, contexts, numbers = words.take(found), contexts.take(found), numbers.take(found)
+        events[back][numbers] = words
+    return positions
+
+
+def _levels(events: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Level by level from the root: the numbers of the events that count there, their states and the parents."""
+    numbers, states = np.arange(events.shape[1]), np.full(events.shape[1], ROOT, np.uint64)
+    at_root = np.flatnonzero(events[1] == _NO_WORD)
+    yield at_root, states[at_root], states[at_root]
+    for words in events[1:]:
+        further = np.flatnonzero(words[numbers] != _NO_WORD)
+        numbers, parents = numbers[further], states[further]
+        states = extend(parents, words[numbers])
+        yield numbers, states, parents
+
+
+def _answer_offsets(events: np.ndarray) -> np.ndarray:
+    """Where the answers to each event begin, and the last ones end. There is one for each of an event's levels."""
+    return np.append(0, np.cumsum(1 + np.count_nonzero(events[2:] != _NO_WORD, axis=0)))
+
+
+def _size(corpus: DataFrame) -> int:
+    """The bytes of all rows, among which an empty text counts too."""
+    return corpus.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
+
+
+def _part_count(corpus: DataFrame, size: int, part_bytes: int) -> int:
+    return max(task_count(corpus), math.ceil(size / part_bytes))
+
+
+def _sieve(states: DataFrame) -> _Sieve:
+    words = states.sparkSession.sparkContext.broadcast(bloom.build(states, "state", _CONTEXTS_PER_WORD))
+    return lambda contexts: bloom.passing(words.value, contexts)
+
+
+def _layout(corpus: DataFrame, size: int, shards: int) -> Broadcast:
+    """Estimate which words are common, and give each a shard for every quarter of one that its events would fill."""
 
-def _frequent_contexts(corpus: DataFrame, growth: Growth, shards: int) -> DataFrame:
-    """Every context that precedes ``min_count`` tokens or more, as ``state`` and ``total``."""
+    def count(batches: Batches) -> Iterator[Columns]:
+        for batch in bounded(batches):
+            yield np.unique(word_hashes(batch["text"]).values.view(np.int64), return_counts=True)
+            yield [None], [batch.num_rows]
+
+    probe = corpus.sample(min(1.0, _LAYOUT_SAMPLE_BYTES / max(size, 1)), seed=0)
+    counts = map_batches(probe, count, "word bigint, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
+    top = counts.orderBy(F.desc("count"), "word").limit(_SHORT_WORDS).toArrow()
+    words, total = top.drop_null(), max(top["count"].to_numpy().sum(), 1)
+    seen = words["count"].to_numpy()
+    shares = np.concatenate([[total, total - seen.sum(), 0], seen, [0]]) / total
+    spreads = np.ceil(4 * shards * shares).clip(1, shards).astype(np.uint64)
+    common, slots = words["word"].to_numpy().astype(np.uint64), np.zeros(1 << _SLOT_BITS, np.uint16)
+    taken, commonest = np.unique(common >> 64 - _SLOT_BITS, return_index=True)
+    slots[taken] = commonest + _FIRST_WORD
+    return corpus.sparkSession.sparkContext.broadcast(Layout(np.pad(common, (_FIRST_WORD, 0)), slots, spreads, shards))
+
+
+def _frequent_contexts(corpus: DataFrame, size: int, growth: Growth, layout: Broadcast) -> _Sieve:
+    """A sieve for every context that precedes ``min_count`` tokens or more.
+
+    Contexts are counted in cells named by the first bits of their hashes, of which there are about as many as
+    tokens. Sharing a cell only raises a count, so no frequent context is lost.
+    """
+    cell_bits = (size // layout.value.shards // 8).bit_length()
+    surplus_bits = 64 - layout.value.shards.bit_length() - cell_bits
+
+    def cells_of(column: pa.Array) -> np.ndarray:
+        tokens = layout.value.tokens(column)
+        words, contexts = tokens.values, np.full(1, ROOT, np.uint64)
+        cells = np.empty((growth.depth, len(words)), np.uint32 if surplus_bits >= 32 else np.uint64)
+        for level in cells:
+            words = np.roll(words, 1)
+            words[tokens.offsets[:-1]] = _END
+            contexts = extend(contexts, words)
+            level[:] = contexts >> surplus_bits
+        return cells.ravel()
 
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in bounded(batches, growth.chunk_bytes):
-            levels = [contexts for _, contexts, _ in _walk(_tokens(batch["text"]), growth.depth)]
-            states, counts = np.unique(np.concatenate(levels), return_counts=True)
-            yield _by_shard(states % shards, states, counts.astype(np.int32))
+            cells = np.concatenate([cells_of(piece) for piece in bounded_texts(batch["text"], _PIECE_BYTES)])
+            cells.sort()
+            yield from map(as_gaps, np.array_split(cells, _PORTIONS))
+
+    def as_gaps(cells: np.ndarray) -> Columns:
+        starts = run_starts(cells)
+        cells, counts = cells.take(starts), np.diff(starts, append=len(cells))
+        shards, gaps = cells >> cell_bits, np.diff(cells, prepend=cells[:1])
+        firsts = run_starts(shards)
+        gaps[firsts] = cells[firsts] & (1 << cell_bits) - 1
+        return parcels.addressed(shards, np.stack([gaps, counts.view(np.uint64)]))
 
     def frequent(parts: Batches) -> Iterator[Columns]:
-        states, totals = _sums(parts, ["states"])
-        enough = totals >= growth.min_count
-        yield states[enough], totals[enough]
-
-    parts = map_batches(corpus, count, "shard int, states array<bigint>, counts array<int>")
-    return materialize(map_groups(parts, "shard", frequent, "state bigint, total bigint"), "contexts")
-
-
-def _next_tokens(corpus: DataFrame, contexts: DataFrame, growth: Growth, shards: int) -> DataFrame:
-    """The ``count`` of each ``token`` after each of these contexts, and after a few rarer ones that pass the sieve.
-
-    A state keeps its tokens in one shard, where they compress well, unless it would crowd that shard.
+        totals = np.zeros(1 << cell_bits, np.uint64)
+        for part in parts:
+            first_cell = part["shard"][0].as_py() << cell_bits
+            for gaps, counts in parcels.unpack(part["parcel"]):
+                totals[np.cumsum(gaps.view(np.int64))] += counts
+        cells = np.flatnonzero(totals >= max(growth.min_count, 1)) + first_cell
+        yield [mix(cells.view(np.uint64)).view(np.int64)]
+
+    parts = map_batches(corpus, count, _PARCELS)
+    sieve = _sieve(materialize(map_groups(parts, "shard", frequent, "state bigint"), "contexts"))
+    return lambda contexts: sieve(mix(contexts >> surplus_bits))
+
+
+def _next_tokens(corpus: DataFrame, sieve: _Sieve, growth: Growth, layout: Broadcast) -> DataFrame:
+    """The ``count`` of each ``token`` after each context that may become a state, with the context's last ``word``."""
+
+    def count_chunk(batch: pa.RecordBatch) -> Columns:
+        tokens = map(layout.value.tokens, bounded_texts(batch["text"], _PIECE_BYTES))
+        events = _Events(tokens, growth.depth, sieve, layout.value)
+        counts = np.bincount(np.concatenate([events.at_root, events.below]))
+        return parcels.addressed(events.shards, np.vstack([events.distinct, counts.view(np.uint64)]))
+
+    parts = map_batches(corpus, lambda batches: map(count_chunk, bounded(batches, growth.chunk_bytes)), _PARCELS)
+    add_up = partial(_add_up, growth=growth, layout=layout, limit=_UNMERGED_EVENTS)
+    schema = "token bigint, state bigint, parent bigint, word bigint, count bigint"
+    return materialize(map_groups(parts, "shard", add_up, schema, tasks=layout.value.shards), "next-tokens")
+
+
+def _gathered(packed: list[pa.Scalar], limit: int) -> np.ndarray:
+    """Some parcels' events with their counts as the last row. Repeats are merged once over ``limit`` have piled up."""
+    held, size = [], 0
+    for events in parcels.unpack(packed):
+        held.append(events)
+        size += events.shape[1]
+        if size > limit:
+            held = [np.concatenate(held, axis=1)]
+            firsts, counts = _sums(reduce(extend, held[0][:-1], np.zeros(1, np.uint64)), held[0][-1])
+            held, size = [np.vstack([held[0][:-1].take(firsts, axis=1), counts])], len(firsts)
+            limit = max(limit, 2 * size)
+    return np.concatenate(held, axis=1)
+
+
+def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct key, in ascending order: a position that has it, and the sum of its counts."""
+    place_bits = len(keys).bit_length()
+    # Where keys leave room for their positions, sorting them together is several times faster than argsort.
+    if int(keys.max()).bit_length() + place_bits < 64:
+        order = np.sort(keys.view(np.int64) << place_bits | np.arange(len(keys))) & (1 << place_bits) - 1
+    else:
+        order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    return order[starts], np.add.reduceat(counts[order], starts)
+
+
+def _add_up(parts: Batches, growth: Growth, layout: Broadcast, limit: int) -> Iterator[Columns]:
+    """Sum a shard's counts, for a portion of its last words at a time. Meanwhile the others stay packed."""
+    waiting = defaultdict(list)
+    for part in bounded(parts, _PIECE_BYTES, "parcel"):
+        events = np.concatenate(list(parcels.unpack(part["parcel"])), axis=1)
+        portions = events[1].astype(np.uint8) % _PORTIONS
+        order = np.argsort(portions, kind="stable")
+        for portion, parcel in zip(*parcels.addressed(portions[order], events.take(order, axis=1)), strict=True):
+            waiting[portion].append(parcel)
+    for packed in waiting.values():
+        yield from _state_counts(_gathered(packed, limit), growth, layout.value)
+
+
+def _state_counts(events: np.ndarray, growth: Growth, layout: Layout) -> Iterator[Columns]:
+    """The rows of ``_next_tokens``. Smoothing makes a count of 1 below the root zero, so these share a null token.
+
+    A context that is whole in this shard is left out if neither it nor a longer one can be kept: if it is
+    too rare, or has no token to test and hence no divergence.
     """
-    all_tokens = contexts.agg(F.max("total")).first()[0] or 0
-    sieve, crowded = _sieve(contexts), _sieve(contexts.filter(F.col("total") > all_tokens / shards / 8), 1)
-
-    def count(batches: Batches) -> Iterator[Columns]:
-        for batch in bounded(batches, growth.chunk_bytes):
-            tokens, states, parents, counts = _events(sieve.value, _tokens(batch["text"]), growth.depth)
-            homes, spread = states.copy(), bloom.passing(crowded.value, states)
-            homes[spread] = extend(states[spread], tokens[spread])
-            yield _by_shard(homes % shards, tokens, states, parents, counts.astype(np.int32))
-
-    schema = "shard int, tokens array<bigint>, states array<bigint>, parents array<bigint>, counts array<int>"
-    parts = map_batches(corpus, count, schema)
-    counts = map_groups(parts, "shard", _add_up, "token bigint, state bigint, parent bigint, count bigint")
-    return materialize(counts, "next-tokens")
-
-
-def _events(sieve: np.ndarray, tokens: Ragged, depth: int) -> Iterator[np.ndarray]:
-    """The distinct (token, state) pairs of some texts: their tokens, states, parents and counts."""
-    (words, vocabulary), levels = pd.factorize(tokens.values), []
-    for positions, contexts, above in _walk(tokens, depth, sieve):
-        numbers, states = pd.factorize(contexts)
-        parents = np.empty_like(states)
-        parents[numbers] = above
-        pairs, counts = np.unique(numbers << 32 | words[positions], return_counts=True)
-        levels.append((vocabulary[pairs & 0xFFFFFFFF], states[pairs >> 32], parents[pairs >> 32], counts))
-    return map(np.concatenate, zip(*levels, strict=True))
-
-
-def _sums(parts: Batches, keys: list[str]) -> list[np.ndarray]:
-    """The distinct values of a shard's ``keys``, column by column, and the sum of the ``counts`` of each."""
-    names = [*keys, "counts"]
-    sums = [np.empty(0, np.int64) for _ in names]
-    for part in parts:
-        sums = [np.concatenate([column, flat(part[name])]) for column, name in zip(sums, names, strict=True)]
-        hashes = reduce(extend, (column.view(np.uint64) for column in sums[:-1]))
-        order = np.argsort(hashes)
-        starts = run_starts(hashes[order])
-        sums = [*(column[order[starts]] for column in sums[:-1]), np.add.reduceat(sums[-1][order], starts)]
-    return sums
-
-
-def _add_up(parts: Batches) -> Iterator[Columns]:
-    """Sum a shard's counts. Smoothing makes a count of 1 below the root zero, so these share a null token."""
-    tokens, states, parents, counts = _sums(parts, ["tokens", "states", "parents"])
-    order = np.argsort(states)
-    single = ((counts == 1) & (states != ROOT))[order]
-    listed, pooled = order[~single], order[single]
-    yield tokens[listed], states[listed], parents[listed], counts[listed]
-    starts = run_starts(states[pooled])
-    firsts = pooled[starts]
-    yield pa.nulls(len(starts), pa.int64()), states[firsts], parents[firsts], np.diff(starts, append=len(pooled))
+    token_numbers, vocabulary = pd.factorize(events[0])
+    for numbers, states, parents in _levels(events[:-1]):
+        if not len(numbers):
+            continue
+        state_numbers, _ = pd.factorize(states, size_hint=1024)
+        firsts, counts = _sums(state_numbers * len(vocabulary) + token_numbers[numbers], events[-1][numbers])
+        tokens, words = events[:2].take(numbers[firsts], axis=1)
+        rows = np.stack([tokens, states[firsts], parents[firsts], words, counts])
+        starts, at_root = run_starts(rows[1]), rows[1] == ROOT
+        testable = (np.maximum.reduceat(counts, starts) >= _MIN_TESTED_COUNT) | (growth.min_divergence <= 0)
+        hopeful = testable & (np.add.reduceat(counts, starts) >= growth.min_count)
+        needed = np.repeat(hopeful | (layout.spread(rows[3][starts]) > 1), np.diff(starts, append=len(counts)))
+        yield list(rows.compress(at_root | needed & (counts > 1), axis=1).view(np.int64))
+        pooled = rows[1:4].compress(~at_root & needed & (counts == 1), axis=1).view(np.int64)
+        starts = run_starts(pooled[0])
+        yield pa.nulls(len(starts), pa.int64()), *pooled.take(starts, axis=1), np.diff(starts, append=pooled.shape[1])
 
 
 def _diverging(counts: DataFrame, candidates: DataFrame, growth: Growth) -> DataFrame:
@@ -291,36 +462,79 @@ def _diverging(counts: DataFrame, candidates: DataFrame, growth: Growth) -> Data
     return tests.filter(significant & (divergence >= growth.min_divergence)).select(candidates.columns)
 
 
+def _knowledge(model: LanguageModel) -> DataFrame:
+    """The model as parcels of a key, a count and a number of distinct tokens. A state goes to each of its shards."""
+    layout = model.layout
+
+    def deal(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            states, words, tokens, *figures = (column.to_numpy().view(np.uint64) for column in batch)
+            entries = np.stack([extend(states, tokens), *figures])
+            repeats = np.where(tokens == _FIGURES, layout.value.spread(words).view(np.int64), 1)
+            copies = Ragged.of(np.repeat(np.arange(len(tokens)), repeats), repeats)
+            words, tokens = words[copies.values], tokens[copies.values]
+            each_shard = layout.value.shard(words, copies.places.view(np.uint64))
+            shards = np.where(tokens == _FIGURES, each_shard, layout.value.home(words, tokens))
+            order = np.argsort(shards, kind="stable")
+            yield parcels.addressed(shards[order], entries.take(copies.values[order], axis=1))
+
+    counts = model.next_tokens.select("state", "word", "token", "count", F.lit(0).alias("distinct"))
+    figures = model.states.select("state", "word", F.lit(_FIGURES), "total", "distinct")
+    return map_batches(counts.union(figures), deal, _PARCELS)
+
+
 def _answer(parts: Batches) -> Iterator[Columns]:
-    """Load a shard's counts, which have no chunk and so come first, then answer the chunks' questions."""
-    known, counts, index = [], [], None
-    for part in parts:
+    """Load a shard's counts, which have no chunk and so come first, then answer the chunks' questions.
+
+    An answer has the count of the token in a state, and that state's total and distinct tokens.
+    """
+    known, index = [], None
+    for part in bounded(parts, _PIECE_BYTES, "parcel"):
         loaded, asked = part[: part["chunk"].null_count], part[part["chunk"].null_count :]
         if index is None:
-            known.append(flat(loaded["keys"]))
-            counts.append(flat(loaded["counts"]))
+            known.extend(parcels.unpack(loaded["parcel"]))
             if not len(asked):
                 continue
             # A key that is not found has the number -1, and so the count 0.
-            index, counts = pd.Index(np.concatenate(known)), np.concatenate([*counts, [0]])
-        answers = Ragged.of(counts[index.get_indexer(flat(asked["keys"]))], asked["keys"].value_lengths().to_numpy())
-        yield asked["chunk"], asked["shard"], answers.to_arrow()
-
-
-def _score_chunk(chunk: pa.Table, answers: pa.Table, sieve: Broadcast, depth: int, shards: int) -> pa.Table:
-    tokens = _tokens(chunk["text"].combine_chunks())
-    questions = _Questions(sieve.value, tokens, depth)
-    keys, numbers = np.unique(questions.keys, return_inverse=True)
-    counts = np.empty(len(keys), np.int64)
-    counts[_shard_order(keys % shards)] = flat(answers.sort_by("shard")["counts"])
-    levels = questions.per_level(counts[numbers])
-    _, at_root, totals, distinct = next(levels)
-    chances = (at_root + ROOT_PSEUDO_COUNT) / (totals + ROOT_PSEUDO_COUNT * (distinct + 1))
-    base_scores = tokens.sums(np.log10(chances))
-    for positions, seen, totals, distinct in levels:
+            known = np.concatenate([*known, np.zeros((3, 1), np.uint64)], axis=1)
+            index = pd.Index(known[0, :-1])
+        questions = list(parcels.unpack(asked["parcel"]))
+        events = np.concatenate(questions, axis=1)
+        offsets = _answer_offsets(events)
+        answers = np.empty((3, offsets[-1]), np.uint64)
+        for level, (numbers, states, _) in enumerate(_levels(events)):
+            at, starts = offsets.take(numbers) + max(level - 1, 0), run_starts(states)
+            answers[0][at] = known[1].take(index.get_indexer(extend(states, events[0].take(numbers))))
+            figures = known[1:].take(index.get_indexer(extend(states.take(starts), _FIGURES)), axis=1)
+            answers[1][at], answers[2][at] = np.repeat(figures, np.diff(starts, append=len(at)), axis=1)
+        edges = offsets[np.cumsum([0, *(question.shape[1] for question in questions)])]
+        yield asked["shard"], parcels.pack(answers, edges), asked["chunk"]
+
+
+def _score_chunk(chunk: pa.Table, events: _Events, letters: pa.Table) -> pa.Table:
+    offsets, tokens = _answer_offsets(events.distinct), Ragged.of(events.at_root, events.lengths)
+    del events.distinct  # makes room for the answers
+    answers, end = np.empty((3, offsets[-1]), np.int64), 0
+    for part in parcels.unpack(letters.sort_by("shard")["parcel"]):
+        start, end = end, end + part.shape[1]
+        answers[:, start:end] = part
+    if end != offsets[-1]:
+        raise RuntimeError("the texts changed while they were being scored")
+    at_root, (_, total, distinct) = answers[0][offsets[events.at_root]], answers[:, offsets[events.at_root[0]]]
+    chances = (at_root + ROOT_PSEUDO_COUNT) / (total + ROOT_PSEUDO_COUNT * (distinct + 1))
+    figures = [tokens.lengths, tokens.sums(at_root > 0), tokens.sums(np.log10(chances))]
+    for start in range(0, len(events.below), _PIECE_TOKENS):
+        positions, numbers = (column[start : start + _PIECE_TOKENS] for column in (events.positions, events.below))
+        _refine(chances, positions, answers, offsets[numbers], offsets[numbers + 1])
+    names = ["doc_id", "version", "n_tokens", "n_known", "base_score", "score"]
+    return pa.table([chunk["doc_id"], chunk["version"], *figures, tokens.sums(np.log10(chances))], names)
+
+
+def _refine(chances: np.ndarray, positions: np.ndarray, answers: np.ndarray, at: np.ndarray, ends: np.ndarray) -> None:
+    """Take the chances at some positions down the tree, each through its answers from ``at`` up to ``ends``."""
+    while len(positions):
         # A context that passed the sieve without being a state has no total, and leaves the chance as it is.
-        above = chances[positions]
+        (seen, totals, distinct), above = answers.take(at, axis=1), chances[positions]
         chances[positions] = np.divide(np.maximum(seen - 1, 0) + distinct * above, totals, out=above, where=totals > 0)
-    figures = [tokens.lengths, tokens.sums(at_root > 0), base_scores, tokens.sums(np.log10(chances))]
-    names = ["doc_id", "version", "n_tokens", "n_known", "base_score", "score"]
-    return pa.table([chunk["doc_id"], chunk["version"], *figures], names)
+        further = np.flatnonzero(at + 1 < ends)
+        positions, at, ends = positions[further], at[further] + 1, ends[further]

@@ -6,10 +6,10 @@ from functools import cache
 
 import pytest
 
-from tallymill.llm import bloom, corpus, jobs
+from tallymill.llm import bloom, corpus, jobs, suffix_tree
 from tallymill.llm.suffix_tree import Growth, score_texts, train_language_model
 from tests.llm.samples import documents, odd_rows, words_of
-from tests.support import in_order, query, values
+from tests.support import in_order, query, shuffled_bytes, values
 
 END = " "
 
@@ -87,6 +87,28 @@ def test_the_tree_keeps_contexts_of_any_share_even_when_its_filters_are_full(mon
     assert ("w7",) in kept and ("time",) not in kept and model.states.count() == len(kept) + 1 > 12_000
 
 
+def test_training_and_scoring_shuffle_few_bytes_for_a_token(spark):
+    rng, vocabulary = random.Random(5), [f"w{rank}" for rank in range(2_000)]
+    rows = [(number, " ".join(rng.choices(vocabulary, k=1_000))) for number in range(400)]
+    docs, before = documents(rows), shuffled_bytes(spark)
+    scored = score_texts(docs, train_language_model(docs))
+    tokens = sum(row.n_tokens for row in scored.collect())
+    assert tokens == 400 * 1_001
+    assert 0 < shuffled_bytes(spark) - before < 32 * tokens
+
+
+@pytest.mark.parametrize("growth", [Growth(chunk_bytes=3_000), Growth(1), Growth(4, min_count=3)])
+def test_scores_do_not_depend_on_which_words_are_common_or_when_events_are_merged(monkeypatch, growth):
+    monkeypatch.setattr(suffix_tree, "_SHORT_WORDS", 4)
+    monkeypatch.setattr(suffix_tree, "_LAYOUT_SAMPLE_BYTES", 2_000)
+    monkeypatch.setattr(suffix_tree, "_UNMERGED_EVENTS", 50)
+    rows = [*((seed, text_with_memory(seed)) for seed in range(200)), *odd_rows()]
+    model = train_language_model(documents(rows[20:]), growth)
+    kept, expected = plain_scores([text for _, text in rows[20:]], rows, growth)
+    assert model.states.count() == model.counts.select("state").distinct().count() == len(kept) + 1
+    assert_close(values(score_texts(documents(rows), model)), expected)
+
+
 def test_a_row_that_fills_the_table_is_scored_once(as_if_large, stored_by):
     stored, training = stored_by(corpus), [(seed, text_with_memory(seed)) for seed in range(30)]
     rows = [*training, *[training[0]] * 500, *[(None, None)] * 500, (0, "another text")]
