@@ -14,10 +14,12 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import Batches, Columns, Ragged, map_batches, map_groups
+from tallymill.llm.batches import Batches, Columns, Ragged, flat, map_batches, map_groups
+from tallymill.llm.links import components_of
 from tallymill.llm.words import extend, mix
 from tallymill.sources.workspace import materialize
 
@@ -26,7 +28,7 @@ LEVELS_PER_PASS, MAX_PASSES = 4, 4
 
 _MULTIPLIERS = mix(np.arange(1, POSITIONS + 1, dtype=np.uint64)) | 1
 _PERMUTATIONS = _MULTIPLIERS.astype(np.uint32)[:, None]
-_STRIP = 2048
+_STRIP, _PATHS_AT_ONCE = 2048, 10_000
 
 
 @dataclass(frozen=True)
@@ -77,10 +79,11 @@ def candidate_links(signed: DataFrame, forest: Forest) -> DataFrame:
     ``signed`` has one ``signature`` per ``doc_id``. A node yields at most one link per member. A crowded
     node that hardly shrank on its way down is one of mutually similar documents, which no branching
     would part. Its members, and those of nodes still crowded at the greatest depth, all become candidates.
+    Such crowds overlap from tree to tree, so they are merged first, and leaves within one are not compared.
     """
     hardly_shrunk = (forest.min_agreement / POSITIONS) ** LEVELS_PER_PASS
-    roots = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(forest.trees))).alias("node")
-    frontier = signed.select("doc_id", "signature", roots, F.lit(math.inf).alias("size"))
+    roots = F.sequence(F.lit(1).cast("bigint"), F.lit(forest.trees)).alias("nodes")
+    frontier = signed.select("doc_id", "signature", roots, F.array_repeat(F.lit(math.inf), forest.trees).alias("sizes"))
     leaves, crowds = [], []
     for passes_left in reversed(range(MAX_PASSES)):
         descend = partial(_descend, picks=1 / forest.threshold)
@@ -93,11 +96,17 @@ def candidate_links(signed: DataFrame, forest: Forest) -> DataFrame:
         nodes = materialize(sizes.filter("size > 1").select("node", "size", "other_id", fate.alias("fate")), "nodes")
         placed = materialize(members.select("node", "doc_id").join(nodes, "node"), "members")
         leaves.append(placed.filter("fate = 'leaf'").select("node", "doc_id"))
-        crowds.append(placed.filter("fate = 'crowd'").select("doc_id", "other_id"))
-        if nodes.filter("fate = 'branch'").isEmpty():
+        fates = {row.fate for row in nodes.select("fate").distinct().collect()}
+        if "crowd" in fates:
+            crowds.append(placed.filter("fate = 'crowd'").select("doc_id", "other_id"))
+        if "branch" not in fates:
             break
-        frontier = placed.filter("fate = 'branch'").select("node", "doc_id", "size").join(signed, "doc_id")
-    return reduce(DataFrame.union, crowds, _leaf_links(reduce(DataFrame.union, leaves), signed, forest))
+        frontier = _nodes_by_document(placed.filter("fate = 'branch'")).join(signed, "doc_id")
+    leaves = _distinct_leaves(reduce(DataFrame.union, leaves))
+    if not crowds:
+        return _leaf_links(leaves, signed, forest)
+    merged = components_of(reduce(DataFrame.union, crowds)).toDF("doc_id", "other_id")
+    return merged.union(_leaf_links(_unsettled(leaves, merged), signed, forest))
 
 
 def spanning_links(doc_ids: np.ndarray, similar: np.ndarray) -> Columns:
@@ -113,18 +122,40 @@ def spanning_links(doc_ids: np.ndarray, similar: np.ndarray) -> Columns:
 def _descend(batches: Batches, picks: float) -> Iterator[Columns]:
     """Follow documents some levels down. A node's picks come from its name, so all its members agree on them."""
     for batch in batches:
-        tokens, rows = _signatures(batch), np.arange(batch.num_rows)
-        nodes = batch["node"].to_numpy().view(np.uint64)
-        for _ in range(LEVELS_PER_PASS):
-            counts = (picks + mix(nodes) / 2.0**64).astype(np.intp)
-            branches = Ragged.of(np.repeat(rows, counts), counts)
-            rows, picked = branches.values, extend(np.repeat(nodes, counts), branches.places.view(np.uint64))
-            nodes = extend(picked, tokens[rows, picked % POSITIONS])
-        yield nodes.view(np.int64), batch["doc_id"].to_numpy()[rows], batch["size"].to_numpy()[rows].astype(float)
+        tokens, doc_ids, sizes = _signatures(batch), batch["doc_id"].to_numpy(), flat(batch["sizes"]).astype(float)
+        starts, rows = flat(batch["nodes"]).view(np.uint64), pc.list_parent_indices(batch["nodes"]).to_numpy()
+        for first in range(0, len(starts), _PATHS_AT_ONCE):
+            nodes = starts[first : first + _PATHS_AT_ONCE]
+            paths = first + np.arange(len(nodes))
+            for _ in range(LEVELS_PER_PASS):
+                counts = (picks + mix(nodes) / 2.0**64).astype(np.intp)
+                branches = Ragged.of(np.repeat(paths, counts), counts)
+                paths, picked = branches.values, extend(np.repeat(nodes, counts), branches.places.view(np.uint64))
+                nodes = extend(picked, tokens[rows[paths], picked % POSITIONS])
+            yield nodes.view(np.int64), doc_ids[rows[paths]], sizes[paths]
+
+
+def _nodes_by_document(members: DataFrame) -> DataFrame:
+    """A document's ``nodes`` and their ``sizes`` in one row, so that its signature is sent once for all of them."""
+    places = members.groupBy("doc_id").agg(F.collect_list(F.struct("node", "size")).alias("places"))
+    return places.select("doc_id", F.col("places.node").alias("nodes"), F.col("places.size").alias("sizes"))
+
+
+def _distinct_leaves(leaves: DataFrame) -> DataFrame:
+    """Rows of ``leaf`` and ``doc_id``. Leaves with the same members, as in most trees, count once."""
+    distinct = leaves.groupBy("node").agg(F.sort_array(F.collect_list("doc_id")).alias("ids")).select("ids").distinct()
+    return distinct.withColumn("leaf", F.xxhash64("ids")).select("leaf", F.explode("ids").alias("doc_id"))
+
+
+def _unsettled(leaves: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The leaves that can still add a link, each whole: those whose members are not all in one merged crowd."""
+    crowd, leaf = F.coalesce("other_id", "doc_id"), Window.partitionBy("leaf")
+    mixed = F.min(crowd).over(leaf) != F.max(crowd).over(leaf)
+    return leaves.join(crowds, "doc_id", "left").withColumn("mixed", mixed).filter("mixed").select(leaves.columns)
 
 
 def _leaf_links(leaves: DataFrame, signed: DataFrame, forest: Forest) -> DataFrame:
-    """Compare all signatures within each leaf. Leaves with the same members, as in most trees, count once."""
+    """Compare all signatures within each leaf."""
 
     def compare(parts: Batches) -> Iterator[Columns]:
         leaf = pa.concat_batches(parts)
@@ -132,9 +163,7 @@ def _leaf_links(leaves: DataFrame, signed: DataFrame, forest: Forest) -> DataFra
         agreement = (tokens[:, None] == tokens).sum(axis=2, dtype=np.uint8)
         yield spanning_links(leaf["doc_id"].to_numpy(), agreement >= forest.min_agreement)
 
-    distinct = leaves.groupBy("node").agg(F.sort_array(F.collect_list("doc_id")).alias("ids")).select("ids").distinct()
-    members = distinct.withColumn("leaf", F.xxhash64("ids")).select("leaf", F.explode("ids").alias("doc_id"))
-    return map_groups(members.join(signed, "doc_id"), "leaf", compare, "doc_id bigint, other_id bigint")
+    return map_groups(leaves.join(signed, "doc_id"), "leaf", compare, "doc_id bigint, other_id bigint")
 
 
 def _signatures(batch: pa.RecordBatch) -> np.ndarray:

@@ -10,7 +10,6 @@ block, unless a bound on their overlap shows that they have no link. Cells retur
 than pairs, so no cell gives more than one row per document.
 """
 
-import math
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,14 +25,14 @@ from pyspark.sql import functions as F
 from tallymill.llm.batches import Batches, Columns, Ragged, bounded, map_batches, map_groups, run_starts
 from tallymill.llm.chosen_path import Forest, candidate_links, signature, spanning_links
 from tallymill.llm.corpus import text_version, texts
+from tallymill.llm.links import components_of
 from tallymill.llm.overlap_bound import loners
 from tallymill.llm.words import shingle_sets
-from tallymill.operators.components import connected_components
 from tallymill.operators.skew import join_skewed
 from tallymill.sources.workspace import materialize
 
 _SKETCHES = "doc_id bigint, version bigint, n_shingles bigint, set_high bigint, set_low bigint, signature binary"
-_STRIP, _LINKS_PER_TASK = 4096, 1_000_000
+_STRIP = 4096
 
 
 @dataclass(frozen=True)
@@ -87,7 +86,7 @@ def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
     distinct = sketches.filter("n_shingles > 0").groupBy(set_key).agg(first).select(*set_key, "first.*")
     distinct = materialize(distinct, "distinct-sets")
 
-    neighbourhoods = _with_roots(_components(candidate_links(distinct.select("doc_id", "signature"), forest)))
+    neighbourhoods = _with_roots(components_of(candidate_links(distinct.select("doc_id", "signature"), forest)))
     members = neighbourhoods.toDF("doc_id", "neighbourhood").join(distinct, "doc_id")
     members = members.join(corpus, ["doc_id", "version"]).select("neighbourhood", "doc_id", "n_shingles", "text")
     # The repeats of a row would all land in one cell.
@@ -117,24 +116,6 @@ def _sketches(corpus: DataFrame, likeness: Likeness) -> DataFrame:
     return materialize(one_each.select("doc_id", "sketch.*"), "sketches")
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """``connected_components``, which needs far fewer passes once every task has turned its own links into stars."""
-    links = materialize(links, "links")
-    shares = links.repartition(max(1, math.ceil(links.count() / _LINKS_PER_TASK)))
-    return connected_components(map_batches(shares, _stars, "doc_id bigint, other_id bigint"))
-
-
-def _stars(batches: Batches) -> Iterator[Columns]:
-    if links := [np.stack([column.to_numpy() for column in batch]) for batch in batches]:
-        ids, ends = np.unique(np.concatenate(links, axis=1).ravel(), return_inverse=True)
-        lowest = np.arange(len(ids))
-        while np.ptp(roots := lowest[ends.reshape(2, -1)], axis=0).any():
-            np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
-            while (lowest[lowest] != lowest).any():
-                lowest = lowest[lowest]
-        yield ids, ids[lowest]
-
-
 def _with_roots(components: DataFrame) -> DataFrame:
     return components.union(components.select("component").distinct().select("component", "component"))
 
@@ -144,7 +125,7 @@ def _confirmed_components(members: DataFrame, likeness: Likeness) -> DataFrame:
     blocks = _block_counts(members, likeness, "blocks")
     deals = F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2))))
     dealt = join_skewed(members, blocks, ["neighbourhood"]).withColumn("deal", deals)
-    components = _components(_confirm(_in_cell(dealt, "deal", _block("blocks", "deal")), likeness))
+    components = components_of(_confirm(_in_cell(dealt, "deal", _block("blocks", "deal")), likeness))
 
     large = join_skewed(members, blocks.filter("blocks > 1"), ["neighbourhood"])
     strays = _without_loners(materialize(_strays(large, components), "strays"), large, likeness)
@@ -154,7 +135,7 @@ def _confirmed_components(members: DataFrame, likeness: Likeness) -> DataFrame:
     strays, large = (join_skewed(side, stray_blocks, ["neighbourhood"]) for side in (strays, large))
     rows = _in_cell(strays.withColumn("other", _each_of("blocks")), _block("stray_blocks"), "other")
     columns = _in_cell(large.withColumn("other", _each_of("stray_blocks")), "other", _block("blocks"))
-    return _components(components.union(_confirm(rows.union(columns), likeness)))
+    return components_of(components.union(_confirm(rows.union(columns), likeness)))
 
 
 def _strays(members: DataFrame, components: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.llm import jobs, near_duplicates
+from tallymill.llm import chosen_path, jobs, near_duplicates
 from tallymill.llm.chosen_path import LEVELS_PER_PASS, MAX_PASSES, Forest, candidate_links, signature
+from tallymill.llm.links import components_of
 from tallymill.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
 from tallymill.llm.overlap_bound import loners
 from tests.llm.samples import documents, odd_rows, prose, words_of
@@ -55,6 +56,25 @@ def numbered(first, last, tag):
     return " ".join(f"{tag}{number}" for number in range(first, last))
 
 
+def signed_copies(first_id, count, changes, seed):
+    """The signatures of sets that each replace some of the same 100 shingles."""
+    base, rng = np.random.default_rng(seed).integers(2**63, size=100, dtype=np.uint64), np.random.default_rng([seed, first_id, 1])
+    own = rng.integers(2**63, size=(count, changes), dtype=np.uint64)
+    return [(first_id + n, signature(np.concatenate([rng.permutation(base)[changes:], own[n]]))) for n in range(count)]
+
+
+def inputs_of(monkeypatch, name):
+    """Note the rows that the trees hand to one of the functions that run Python."""
+    given, run = [], getattr(chosen_path, name)
+
+    def noting(rows, *arguments):
+        given.append(rows)
+        return run(rows, *arguments)
+
+    monkeypatch.setattr(chosen_path, name, noting)
+    return given
+
+
 def test_groups_are_those_of_brute_force_when_one_group_holds_most_rows(as_if_large):
     base = prose(0, 120)
     texts = [
@@ -138,6 +158,30 @@ def test_pairs_at_the_threshold_are_found_as_often_as_predicted(trees):
     assert found / len(shingles) == pytest.approx(forest.recall(0.8, LEVELS_PER_PASS), abs=0.07)
 
 
+def test_a_crowd_of_near_copies_is_not_worked_through_again_for_every_tree(monkeypatch):
+    descended, compared = inputs_of(monkeypatch, "map_batches"), inputs_of(monkeypatch, "map_groups")
+    signed = frame("doc_id bigint, signature binary", signed_copies(0, 1_000, changes=4, seed=0))
+    links = candidate_links(signed, Forest.for_recall(0.8, 0.99, 50))
+    assert values(components_of(links)) == [(doc_id, 0) for doc_id in range(1, 1_000)]
+    assert sum(rows.count() for rows in compared) == 0
+    assert len(descended) > 1 and max(rows.count() for rows in descended) == 1_000
+    assert links.count() == 999
+
+
+def test_passing_over_the_leaves_within_a_crowd_loses_no_candidate(monkeypatch, as_if_large):
+    crowds = [*signed_copies(1_000, 300, changes=3, seed=0), *signed_copies(2_000, 300, changes=3, seed=1)]
+    fringe, few = signed_copies(0, 100, changes=18, seed=0), signed_copies(3_000, 5, changes=2, seed=2)
+    signed = frame("doc_id bigint, signature binary", [*crowds, *fringe, *few])
+    forest, compared = Forest(0.8, 3, min_agreement=82, leaf_size=40), inputs_of(monkeypatch, "map_groups")
+    found = values(components_of(candidate_links(signed, forest)))
+    monkeypatch.setattr(chosen_path, "_unsettled", lambda leaves, _: leaves)
+    assert found == values(components_of(candidate_links(signed, forest)))
+    assert compared[0].count() < compared[1].count()
+    monkeypatch.setattr(chosen_path, "_unsettled", lambda leaves, _: leaves.limit(0))
+    by_leaves = dict(found).keys() - dict(values(candidate_links(signed, forest))).keys()
+    assert len(by_leaves & dict(fringe).keys()) > 1 and by_leaves >= set(range(3_001, 3_005))
+
+
 def test_a_higher_recall_takes_more_trees():
     usual, strict = (Forest.for_recall(0.8, recall, 250) for recall in (0.99, 0.9999))
     assert usual.trees < strict.trees and strict.recall(0.8, LEVELS_PER_PASS * MAX_PASSES) >= 0.9999
