@@ -125,7 +125,24 @@ def map_groups(
     Unlike with ``applyInArrow``, many small groups share a batch on their way to Python. Name the number
     of ``tasks`` where few bytes stand for much work, as Spark would give those to a single one.
     """
+    grouped = rows.repartition(key) if tasks is None else rows.repartition(tasks, key)
+    return _map_gathered(grouped, key, work, schema, order)
+
 
+def map_shards(
+    rows: DataFrame, shards: int, work: Callable[[Batches], Iterable[Columns]], schema: str, order: Sequence[str] = ()
+) -> DataFrame:
+    """``map_groups`` for large groups, which the int column ``shard`` numbers from 0. Each gets a task of its own.
+
+    Hashing the numbers would give some tasks several shards. These would travel to Python in one batch,
+    of which an executor holds several copies outside its heap.
+    """
+    return _map_gathered(rows.repartitionById(shards, "shard"), "shard", work, schema, order)
+
+
+def _map_gathered(
+    grouped: DataFrame, key: str, work: Callable[[Batches], Iterable[Columns]], schema: str, order: Sequence[str]
+) -> DataFrame:
     def runs(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
             keys = batch[key].to_numpy()
@@ -136,5 +153,4 @@ def map_groups(
         for _, parts in groupby(runs(batches), key=lambda run: run[0]):
             yield from work(part for _, part in parts)
 
-    grouped = rows.repartition(key) if tasks is None else rows.repartition(tasks, key)
     return map_batches(grouped.sortWithinPartitions(key, *order), each_group, schema)

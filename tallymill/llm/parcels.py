@@ -4,7 +4,7 @@ A small number takes two bytes before compression and any other takes ten. Nothi
 """
 
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -16,19 +16,22 @@ ESCAPE = 0xFFFF  # stands for a number of at least this size, which is kept apar
 
 _HEADER = struct.Struct("<3Q")
 
+# The rows of a matrix may come apart, which saves stacking them into a copy.
+_Matrix = np.ndarray | Sequence[np.ndarray]
 
-def pack(numbers: np.ndarray, edges: np.ndarray) -> pa.Array:
+
+def pack(numbers: _Matrix, edges: np.ndarray) -> pa.Array:
     """One parcel for the columns of a matrix between each two neighbouring ``edges``."""
     codec, packed = pa.Codec("zstd", 1), []
     for start, end in pairwise(edges.tolist()):
-        part = numbers[:, start:end].ravel()
+        part = np.concatenate([row[start:end] for row in numbers])
         narrow, escaped = _narrowed(part)
         body = b"".join([narrow.astype(np.uint8), (narrow >> 8).astype(np.uint8), part[escaped]])
         packed.append(_HEADER.pack(len(numbers), end - start, len(body)) + codec.compress(body, asbytes=True))
     return pa.array(packed, pa.binary())
 
 
-def addressed(addresses: np.ndarray, numbers: np.ndarray) -> Columns:
+def addressed(addresses: np.ndarray, numbers: _Matrix) -> Columns:
     """Each distinct address with the parcel of its columns. The columns come sorted by address."""
     starts = run_starts(addresses)
     return addresses[starts].astype(np.int32), pack(numbers, np.append(starts, len(addresses)))

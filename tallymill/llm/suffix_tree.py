@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm import bloom, parcels
-from tallymill.llm.batches import Batches, Columns, Ragged, bounded, bounded_texts, map_batches, map_groups, run_starts
+from tallymill.llm.batches import Batches, Columns, Ragged, bounded, bounded_texts, map_batches, map_shards, run_starts
 from tallymill.llm.corpus import once_per_distinct_row, texts
 from tallymill.llm.words import extend, mix, word_hashes
 from tallymill.operators.sizing import task_count
@@ -180,7 +180,7 @@ def _score_distinct(corpus: DataFrame, model: LanguageModel) -> DataFrame:
     letters = f"{_PARCELS}, chunk bigint"
     questions = chunked.groupBy("chunk").applyInArrow(ask, letters)
     mail = questions.unionByName(_knowledge(model), allowMissingColumns=True)
-    answers = map_groups(mail, "shard", _answer, letters, order=["chunk"], tasks=layout.value.shards)
+    answers = map_shards(mail, layout.value.shards, _answer, letters, order=["chunk"])
     return chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, _SCORES)
 
 
@@ -320,8 +320,8 @@ def _frequent_contexts(corpus: DataFrame, size: int, growth: Growth, layout: Bro
     Contexts are counted in cells named by the first bits of their hashes, of which there are about as many as
     tokens. Sharing a cell only raises a count, so no frequent context is lost.
     """
-    cell_bits = (size // layout.value.shards // 8).bit_length()
-    surplus_bits = 64 - layout.value.shards.bit_length() - cell_bits
+    shard_bits, cell_bits = layout.value.shards.bit_length(), (size // layout.value.shards // 8).bit_length()
+    surplus_bits = 64 - shard_bits - cell_bits
 
     def cells_of(column: pa.Array) -> np.ndarray:
         tokens = layout.value.tokens(column)
@@ -358,7 +358,7 @@ def _frequent_contexts(corpus: DataFrame, size: int, growth: Growth, layout: Bro
         yield [mix(cells.view(np.uint64)).view(np.int64)]
 
     parts = map_batches(corpus, count, _PARCELS)
-    sieve = _sieve(materialize(map_groups(parts, "shard", frequent, "state bigint"), "contexts"))
+    sieve = _sieve(materialize(map_shards(parts, 1 << shard_bits, frequent, "state bigint"), "contexts"))
     return lambda contexts: sieve(mix(contexts >> surplus_bits))
 
 
@@ -369,12 +369,12 @@ def _next_tokens(corpus: DataFrame, sieve: _Sieve, growth: Growth, layout: Broad
         tokens = map(layout.value.tokens, bounded_texts(batch["text"], _PIECE_BYTES))
         events = _Events(tokens, growth.depth, sieve, layout.value)
         counts = np.bincount(np.concatenate([events.at_root, events.below]))
-        return parcels.addressed(events.shards, np.vstack([events.distinct, counts.view(np.uint64)]))
+        return parcels.addressed(events.shards, [*events.distinct, counts.view(np.uint64)])
 
     parts = map_batches(corpus, lambda batches: map(count_chunk, bounded(batches, growth.chunk_bytes)), _PARCELS)
     add_up = partial(_add_up, growth=growth, layout=layout, limit=_UNMERGED_EVENTS)
     schema = "token bigint, state bigint, parent bigint, word bigint, count bigint"
-    return materialize(map_groups(parts, "shard", add_up, schema, tasks=layout.value.shards), "next-tokens")
+    return materialize(map_shards(parts, layout.value.shards, add_up, schema), "next-tokens")
 
 
 def _gathered(packed: list[pa.Scalar], limit: int) -> np.ndarray:

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 
 from tallymill.llm import parcels
@@ -13,6 +15,19 @@ def test_parcels_give_back_numbers_of_every_size():
     assert [part.tolist() for part in parcels.unpack(packed)] == [part.tolist() for part in np.hsplit(matrix, [5, 6])]
 
 
+def test_separate_rows_are_packed_without_a_copy_of_them_all():
+    rows = [np.tile(np.roll(NUMBERS, shift), 25_000) for shift in range(5)]
+    edges = np.arange(0, 200_001, 4_000)
+    assert np.array_equal(np.hstack(list(parcels.unpack(parcels.pack(rows, edges)))), rows)
+    tracemalloc.start()
+    try:
+        parcels.pack(rows, edges)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < rows[0].nbytes
+
+
 def test_packed_rows_can_be_read_from_any_row_on():
     rows = Ragged.of(NUMBERS, [5, 0, 2, 1, 0])
     narrow, wide = parcels.pack_rows(rows)

@@ -5,8 +5,9 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallymill.llm import bloom, corpus, jobs, suffix_tree
+from tallymill.llm import batches, bloom, corpus, jobs, suffix_tree
 from tallymill.llm.suffix_tree import Growth, score_texts, train_language_model
 from tests.llm.samples import documents, odd_rows, words_of
 from tests.support import in_order, query, shuffled_bytes, values
@@ -97,6 +98,22 @@ def test_training_and_scoring_shuffle_few_bytes_for_a_token(spark):
     assert 0 < shuffled_bytes(spark) - before < 32 * tokens
 
 
+def test_no_task_is_handed_more_than_one_shard(monkeypatch):
+    handed, run = [], batches.map_batches
+
+    def noting(rows, *arguments):
+        handed.append(set(rows.select(F.spark_partition_id(), "shard").collect()))
+        return run(rows, *arguments)
+
+    monkeypatch.setattr(batches, "map_batches", noting)
+    docs = documents((seed, text_with_memory(seed)) for seed in range(200))
+    assert score_texts(docs, train_language_model(docs)).count() == 200
+    assert len(handed) == 3
+    for places in handed:
+        tasks, shards = map(set, zip(*places))
+        assert len(tasks) == len(shards) == len(places) > 1
+
+
 @pytest.mark.parametrize("growth", [Growth(chunk_bytes=3_000), Growth(1), Growth(4, min_count=3)])
 def test_scores_do_not_depend_on_which_words_are_common_or_when_events_are_merged(monkeypatch, growth):
     monkeypatch.setattr(suffix_tree, "_SHORT_WORDS", 4)
