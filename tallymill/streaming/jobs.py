stream_counter_increments: work out increments without Python

Symptom: The stream took 7,706 CPU seconds a GB just to keep two sales readings per product.
Evidence: On 975,286 snapshots, 110.7 of 115.7 CPU seconds went to Python, in a pandas state function called once for each of 79,471 products.
Fix: Each batch is merged with its products' stored increments by plain window functions, so the table replaces the state store; existing output folders carry on after reading their input files once more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1156 -> 155 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 11 -> 2 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 5467 -> 278 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 36 -> 4 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1084 -> 159 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 2 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -69,8 +69,8 @@ def stream_counter_increments(
 ) -> DataFrame:
     """Keep each product's latest growth in sales current, also when an older snapshot arrives late."""
     snapshots = Inputs(spark, input_dir).stream("product_stats", files_per_batch)
-    increments = marketplace.latest_increments(snapshots, excluded_days)
-    return sinks.upsert_into(increments, Outputs(spark, output_dir), "latest_increments", ["product_id"])
+    counters, outputs = marketplace.sales_counters(snapshots, excluded_days), Outputs(spark, output_dir)
+    return sinks.upsert_into(counters, outputs, "latest_increments", ["product_id"], marketplace.latest_increments)
 
 
 def stream_current_sku_prices(

@@ -1,15 +1,14 @@
-"""Streaming aggregates that reduce crawled rows, in any order of arrival, to the current state of a product or SKU."""
+"""Reducing crawled rows, in any order of arrival, to the current state of a product or SKU."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from datetime import date
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
+from tallymill.operators import sizing
 from tallymill.operators.dedupe import greatest_row
-from tallymill.plans.marketplace.skus import SKU
+from tallymill.plans.marketplace.skus import PRODUCT_DAY, SKU
 from tallymill.plans.marketplace.snapshots import without_days
 
 # What the table of current prices shows of a reading. The reading highest in these, in turn, is current.
@@ -20,29 +19,43 @@ def current_prices(readings: DataFrame) -> DataFrame:
     return greatest_row(readings, SKU, CURRENT_READING)
 
 
-def latest_increments(snapshots: DataFrame, excluded_days: Collection[date]) -> DataFrame:
-    """Per product, the newest sales counter and its growth since the second newest. The state holds those two."""
+def sales_counters(snapshots: DataFrame, excluded_days: Collection[date]) -> DataFrame:
+    """The usable readings of the products' sales counters. Works on streams."""
+    usable = without_days(snapshots, excluded_days).filter(F.col("total_sales").isNotNull())
+    return usable.select(*PRODUCT_DAY, "total_sales")
 
-    def keep_newest_two(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        totals = dict(zip(*state.get, strict=True)) if state.exists else {}
-        for batch in batches:
-            totals.update(zip(batch["day"].tolist(), batch["total_sales"].tolist(), strict=True))
-        days = sorted(totals, reverse=True)[:2]
-        state.update((days, newest := [totals[day] for day in days]))
-        yield pd.DataFrame({"product_id": key, "days": [days], "totals": [newest]})
 
-    layout = "days array<int>, totals array<bigint>"
+def latest_increments(counters: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Per product, the newest sales counter and its growth since the second newest.
+
+    ``stored`` is an earlier result to go on from. Of two readings for one day, the later arrival counts.
+    """
+    day, total, age = F.col("extraction_date"), F.col("total_sales"), F.col("age")
+    readings, order = counters, [day.desc()]
+    if stored is not None:
+        earlier = _counters_behind(stored).withColumn("is_new", F.lit(False))
+        readings, order = counters.withColumn("is_new", F.lit(True)).unionByName(earlier), [*order, "is_new"]
+
+    newest_first = Window.partitionBy("product_id").orderBy(day.desc())
+    # One sort serves all windows. Without a number of tasks, Spark would merge these narrow rows into few large sorts.
     return (
-        without_days(snapshots, excluded_days)
-        .filter(F.col("total_sales").isNotNull())
-        .select("product_id", F.unix_date("extraction_date").alias("day"), "total_sales")
-        .groupBy("product_id")
-        .applyInPandasWithState(keep_newest_two, f"product_id string, {layout}", layout, "update", "NoTimeout")
-        .select(
-            "product_id",
-            F.date_from_unix_date(F.get("days", 0)).alias("extraction_date"),
-            F.get("totals", 0).alias("total_sales"),
-            F.date_from_unix_date(F.get("days", 1)).alias("previous_date"),
-            (F.get("totals", 0) - F.get("totals", 1)).alias("sales_delta"),
-        )
+        readings.repartition(sizing.task_count(readings), "product_id")
+        .sortWithinPartitions("product_id", *order)
+        .withColumn("age", F.dense_rank().over(newest_first))
+        .filter(age <= 2)
+        .withColumn("last_of_day", ~age.eqNullSafe(F.lead(age).over(newest_first.orderBy(*order))))
+        .filter("last_of_day")
+        .withColumns({"previous_date": F.lead(day).over(newest_first), "previous": F.lead(total).over(newest_first)})
+        .filter(age == 1)
+        .select(*PRODUCT_DAY, total, "previous_date", (total - F.col("previous")).alias("sales_delta"))
+    )
+
+
+def _counters_behind(increments: DataFrame) -> DataFrame:
+    """The one or two readings that each increment was worked out from. No older one can matter again."""
+    newest = F.struct("extraction_date", "total_sales")
+    second = F.struct(
+        F.col("previous_date").alias("extraction_date"),
+        (F.col("total_sales") - F.col("sales_delta")).alias("total_sales"),
     )
+    return increments.select("product_id", F.inline(F.array(newest, second))).dropna(subset="total_sales")

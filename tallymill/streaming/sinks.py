@@ -1,10 +1,11 @@
 """Running a stream into published tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallymill.operators.joins import join_null_safe
 from tallymill.sources import storage
 from tallymill.sources.warehouse import Outputs
 
@@ -35,24 +36,40 @@ def replace_with(aggregate: DataFrame, outputs: Outputs, name: str) -> DataFrame
     return table.read() if table.exists() else no_rows(aggregate)
 
 
-def upsert_into(aggregate: DataFrame, outputs: Outputs, name: str, keys: Sequence[str]) -> DataFrame:
-    """Keep a table equal to a large streaming aggregate with one row per key, and return it.
+def upsert_into(
+    stream: DataFrame,
+    outputs: Outputs,
+    name: str,
+    keys: Sequence[str],
+    fold: Callable[[DataFrame, DataFrame | None], DataFrame] | None = None,
+) -> DataFrame:
+    """Keep a table equal to a large aggregate with one row per key, and return it.
 
-    The aggregate lives in the stream's state, so a batch writes its own keys and never reads the table.
+    A streaming aggregate lives in the stream's state, so a batch writes its own keys and never reads the table.
+    Where Spark has no such aggregate, ``fold`` makes those rows from a batch and the stored rows of its keys,
+    if there is a table yet. Folding rows in a second time must change nothing.
     The table is written whole only once its changes have outgrown it.
     """
     table = outputs.table(name)
-    if table.exists() and not storage.exists(outputs.spark, _checkpoint(outputs, name)):
+    if fold is None and table.exists() and not storage.exists(outputs.spark, _checkpoint(outputs, name)):
         # The state would start empty, and late rows would replace newer stored ones.
         raise FileNotFoundError(f"the checkpoint of {table.path} is gone; rebuild the table in a new folder")
 
+    def new_rows(batch: DataFrame) -> DataFrame:
+        if fold is None:
+            return batch
+        held = join_null_safe(table.read(), batch.select(*keys), keys, "left_semi") if table.exists() else None
+        return fold(batch, held)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        stored = table.upsert(batch, keys)
+        stored = table.upsert(new_rows(batch), keys)
         if table.is_fragmented():
             table.replace(stored)
 
-    drain(aggregate.writeStream.outputMode("update").foreachBatch(upsert), outputs, name)
-    return table.read() if table.exists() else no_rows(aggregate)
+    # Spark does not resume a stream without state from a checkpoint that has one, so the two are kept apart.
+    checkpoint = name if fold is None else f"{name}-files"
+    drain(stream.writeStream.outputMode("update").foreachBatch(upsert), outputs, checkpoint)
+    return table.read() if table.exists() else new_rows(no_rows(stream))
 
 
 def _checkpoint(outputs: Outputs, name: str) -> str:

@@ -2,17 +2,19 @@
 
 import json
 import random
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.definitions import definition
 from tallymill.sources import tables
 from tallymill.sources.warehouse import Inputs, Outputs
-from tallymill.streaming import jobs
+from tallymill.streaming import jobs, marketplace
 from tests.review_samples import page, product, response
-from tests.support import assert_same, deliver, query, values
+from tests.support import assert_same, deliver, physical_plan, query, table, values
 
 # Each job with the tables that it follows and the table that it keeps.
 STREAMS = {
@@ -88,6 +90,58 @@ def test_an_input_partitioned_by_day_in_a_folder_with_a_space(spark, tiny_sample
     assert_same(result, query(tiny_sample, definition("latest_increments")))
 
 
+def counter(name: str | None, day: int | None, total: int | None) -> dict:
+    return {"product_id": name, "extraction_date": day and date(2022, 5, day), "total_sales": total}
+
+
+def test_increments_need_no_python_on_the_executors(spark, tmp_path, monkeypatch):
+    plans, start = [], DataStreamWriter.start
+
+    def noting(writer: DataStreamWriter):
+        plans.append(writer._df._jdf.queryExecution().analyzed().toString())
+        return start(writer)
+
+    monkeypatch.setattr(DataStreamWriter, "start", noting)
+    deliver(tmp_path, "product_stats", [counter("p", 2, 10), counter("p", 3, 14)])
+    assert values(jobs.stream_counter_increments(spark, tmp_path), "sales_delta") == [(4,)]
+    assert plans and not any("Pandas" in plan or "Python" in plan for plan in plans)
+
+
+def test_increments_take_one_sort_and_buffer_only_two_days():
+    counters = marketplace.sales_counters(table("product_stats", [counter("p", day, 10) for day in range(2, 9)]), [])
+    stored = counters.selectExpr("*", "extraction_date - 1 AS previous_date", "total_sales AS sales_delta")
+    for earlier in None, stored:
+        plan = physical_plan(marketplace.latest_increments(counters, earlier))
+        assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("WindowGroupLimit")) == (1, 1, 1)
+
+
+def test_increments_of_null_keys_repeated_days_and_unusable_rows(spark, tmp_path, either_size):
+    def run(*rows: dict) -> list[tuple]:
+        deliver(tmp_path / "in", "product_stats", rows)
+        increments = jobs.stream_counter_increments(spark, tmp_path / "in", tmp_path / "out")
+        return values(increments.selectExpr("product_id", "total_sales", "day(previous_date)", "sales_delta"))
+
+    assert run(counter("p", 1, 99), counter("p", 9, None), counter("p", None, 99)) == []
+    first = [counter(None, 5, 7), counter("", 5, 1), counter("p", 2, 10), counter("p", 6, 2**62 + 1)]
+    assert run(*first, *first) == [(None, 7, None, None), ("", 1, None, None), ("p", 2**62 + 1, 2, 2**62 - 9)]
+    late = [counter(None, 3, 9), counter("p", 6, 30), counter("p", 4, 20)]
+    assert run(*late) == [(None, 7, 3, -2), ("", 1, None, None), ("p", 30, 4, 10)]
+    again = [counter(None, 5, 7), counter("p", 3, 15), counter("p", 4, 19), counter("p", 4, 18)]
+    assert run(*again) == [(None, 7, 3, -2), ("", 1, None, None), ("p", 30, 4, 12)]
+
+
+def test_increments_go_on_from_their_table_and_write_only_arriving_products(spark, tmp_path):
+    deliver(tmp_path / "old", "product_stats", [counter(f"p{n}", day, n) for n in range(2000) for day in (2, 6)])
+    first = jobs.stream_counter_increments(spark, tmp_path / "old")
+    kept = Outputs(spark, tmp_path / "out").table("latest_increments")
+    kept.replace(first)
+    deliver(tmp_path / "in", "product_stats", [counter("p7", 4, 3)])
+    increments = jobs.stream_counter_increments(spark, tmp_path / "in", tmp_path / "out")
+    assert increments.count() == 2000
+    written = spark.read.parquet(kept.location(kept.live_versions()[-1]))
+    assert values(written) == [("p7", date(2022, 5, 6), 7, date(2022, 5, 4), 4)]
+
+
 def test_a_table_without_its_checkpoint_is_refused(spark, tiny_sample, tmp_path):
     Outputs(spark, tmp_path).table("current_sku_prices").replace(spark.range(1), "batch-0")
     with pytest.raises(FileNotFoundError, match="checkpoint"):
