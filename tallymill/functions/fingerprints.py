@@ -1,6 +1,7 @@
 """Short values that tell whether a set of rows has changed since it was last seen."""
 
 import hashlib
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,12 @@ def fingerprint(*columns: Column | str) -> Column:
     return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")))
 
 
+def combined(fingerprints: Iterable[str]) -> str:
+    """The ``fingerprint`` of all rows, from those of the groups that they are divided into."""
+    counts_and_sums = zip(*(map(int, text.split(":")) for text in fingerprints), strict=True)
+    return ":".join(str(sum(numbers)) for numbers in counts_and_sums) or "0"
+
+
 def source_file() -> Column:
     """A number for the file that a row is read from, as that file is now. It needs none of the file's content."""
     return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")

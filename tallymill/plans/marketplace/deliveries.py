@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import DateRange, month_of
-from tallymill.functions.fingerprints import as_label, fingerprint
+from tallymill.functions.fingerprints import as_label, combined, fingerprint
 from tallymill.operators.joins import join_null_safe
 from tallymill.operators.mutations import replace_range
 from tallymill.plans.marketplace import categories, maintenance
@@ -40,26 +40,34 @@ def take_delivery(
 
     Only the months that the delivery touches are summed again, with the catalogue as it is now.
     """
-    label = as_label(*(rows.agg(fingerprint(F.to_json(F.struct("*")))).first()[0] for rows in (sku_stats, snapshots)))
+    # One pass over each delivered table gives both the label and all that is needed to know about its days.
+    digest = fingerprint(F.to_json(F.struct("*"))).alias("digest")
+    sku_days = sku_stats.groupBy("edition", DAY).agg(digest).toArrow()
+    snapshot_days = snapshots.groupBy(DAY).agg(digest, fingerprint("product_id").alias("products")).toArrow()
+    label = as_label(*(combined(days["digest"].to_pylist()) for days in (sku_days, snapshot_days)))
     readings, stored = outputs.table(maintenance.READINGS_TABLE), outputs.table(maintenance.SNAPSHOTS_TABLE)
     summary, changes = outputs.table("category_summary"), outputs.table("category_summary_changes")
     if not changes.has(label):
-        usable = replace_range(live_readings(sku_stats), corrected_readings(sku_stats), DAY, backfill)
-        touched = days_in(usable)
+
+        def usable(rows: DataFrame) -> DataFrame:
+            return replace_range(live_readings(rows), corrected_readings(rows), DAY, backfill)
+
+        touched = days_in(usable(outputs.spark.createDataFrame(sku_days)))
         if readings.exists():
-            readings.rewrite_days(readings.read().unionByName(usable), DAY, touched, label)
+            all_readings = readings.rewrite_days(readings.read().unionByName(usable(sku_stats)), DAY, touched, label)
         else:
-            maintenance.create(readings, usable, label)
+            all_readings = maintenance.create(readings, usable(sku_stats), label)
 
-        so_far = maintenance.take_new_snapshots(outputs, snapshots)
-        increments = snapshot_increments(so_far, products, "forward", excluded_days)
-        facts = [readings.read(), maintenance.store_increments(outputs, so_far, increments, run_date, label)]
+        offered = {row[DAY]: row["products"] for row in snapshot_days.to_pylist()}
+        so_far = maintenance.take_new_snapshots(outputs, snapshots, offered)
+        increments = snapshot_increments(so_far, products, "forward", excluded_days, max(offered, default=None))
+        facts = [all_readings, maintenance.store_increments(outputs, so_far, increments, run_date, label)]
 
         def summed(*rows: DataFrame) -> DataFrame:
             reported = reported_products(products, stores, brands)
             return categories.category_summary(categories.product_months(*rows, reported))
 
-        touched.update(days_in(snapshots), stored.days_of(stored.labelled(label)))
+        touched.update(offered, stored.days_of(stored.labelled(label)))
         months = {day.replace(day=1) for day in touched}
         if summary.exists():
             affected = (rows.filter(month_of(DAY).isin(list(months))) for rows in facts)

@@ -82,16 +82,23 @@ def backfill_prices(outputs: Outputs, sku_stats: DataFrame, snapshots: DataFrame
     return side_by_side(outputs.spark, lambda: replace_readings(outputs, sku_stats, days), reprice)
 
 
-def take_new_snapshots(outputs: Outputs, snapshots: DataFrame) -> DataFrame:
-    """Add to an existing copy the snapshots that it lacks. Return the copy or, while there is none, ``snapshots``."""
+def take_new_snapshots(outputs: Outputs, snapshots: DataFrame, offered: dict[date, str] | None = None) -> DataFrame:
+    """Add to an existing copy the snapshots that it lacks. Return the copy or, while there is none, ``snapshots``.
+
+    ``offered`` is the fingerprint of each day's ``product_id`` in ``snapshots``, if the caller has it already.
+    """
     table = outputs.table(SNAPSHOTS_TABLE)
     if not table.exists():
         return snapshots
-    offered = _per_day(snapshots, "product_id")
-    held = _per_day(on_days(table.read(), offered), "product_id")
+    stored = table.read()
+    offered = _per_day(snapshots, "product_id") if offered is None else offered
+    held = _per_day(on_days(stored, offered), "product_id")
     differing = {day for day in offered if offered[day] != held.get(day)}
-    arrivals = on_days(snapshots, differing).join(on_days(table.read(), differing), PRODUCT_DAY, "left_anti")
-    return table.rewrite_days(table.read().unionByName(arrivals), DAY, days_in(arrivals))
+    if not differing:
+        return stored
+    arrivals = on_days(snapshots, differing).join(on_days(stored, differing), PRODUCT_DAY, "left_anti")
+    arrivals = materialize(arrivals, "arrivals")
+    return table.rewrite_days(stored.unionByName(arrivals), DAY, days_in(arrivals))
 
 
 def store_increments(
@@ -103,8 +110,9 @@ def store_increments(
         return create(table, apply_increments(snapshots, increments, run_date), label, like=snapshots)
     if label is not None and table.has(label):
         return table.read()
-    stamped = increments.withColumn("update_date", F.lit(run_date))
-    return _update(table, stamped, F.col("increment_sale").isNull(), label)
+    # Once the increments are stored their days are known, and the rest of the history need not be read again.
+    stamped = materialize(increments.withColumn("update_date", F.lit(run_date)), "increments")
+    return _update(table, stamped, F.col(DAY).isin(list(days_in(stamped))) & F.col("increment_sale").isNull(), label)
 
 
 def create(table: Table, rows: DataFrame, label: str | None = None, *, like: DataFrame | None = None) -> DataFrame:

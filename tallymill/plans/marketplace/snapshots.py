@@ -46,6 +46,7 @@ def snapshot_increments(
     products: DataFrame,
     direction: Direction = "backward",
     excluded_days: Collection[date] = BROKEN_CRAWLS,
+    known_day: date | None = None,
 ) -> DataFrame:
     """The increments to book for each product whose snapshot of the latest crawl day has no sales yet.
 
@@ -53,10 +54,13 @@ def snapshot_increments(
     older on the newer one; ``backward`` books older minus newer on the older one. A product with a
     single snapshot sells 0, unless it has no subcategory: then its whole counter is booked. A
     coupon sells 0 whenever its newest snapshot is the one booked.
+
+    ``known_day`` is a day that has snapshots. It only spares searching earlier days for the latest one.
     """
     if direction not in ("backward", "forward"):
         raise ValueError(f"direction must be 'backward' or 'forward', not {direction!r}")
-    unfilled = snapshots.filter((F.col("extraction_date") == latest_day(snapshots)) & F.col("increment_sale").isNull())
+    recent = snapshots if known_day is None else snapshots.filter(F.col("extraction_date") >= known_day)
+    unfilled = recent.filter((F.col("extraction_date") == latest_day(recent)) & F.col("increment_sale").isNull())
     candidates = products.select("product_id", "subcategory").join(unfilled, "product_id", "left_semi")
 
     newest_first = Window.partitionBy("product_id").orderBy(F.desc("extraction_date"))

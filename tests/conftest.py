@@ -2,12 +2,12 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tallymill.session import local_session
 from tallymill.sources.tables import Table
 from tests.rough_data import write_rough_copy
-from tests.support import AS_IF_LARGE, Stopped, sample_folder, settings
+from tests.support import AS_IF_LARGE, Stopped, physical_plan, sample_folder, settings
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -53,6 +53,29 @@ def either_size(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def scans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[list[str]]:
+    """The plan line of every file scan behind the rows that are collected or written from now on."""
+    lines = []
+
+    def note(owner: type, name: str) -> None:
+        action = getattr(owner, name)
+
+        def noting(target, *arguments, **options):
+            rows = target._df if owner is DataFrameWriter else target
+            lines.extend(line for line in physical_plan(rows).splitlines() if "FileScan" in line)
+            return action(target, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, noting)
+
+    for name in "collect", "toArrow":
+        note(type(spark.range(0)), name)
+    for name in "parquet", "json":
+        note(DataFrameWriter, name)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield lines
+
+
 @pytest.fixture
 def stop_at(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
     """Arrange for one write to the named table to raise ``Stopped``, just before or just after it."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.definitions import definition
 from tallymill.functions.dates import DateRange
+from tallymill.functions.fingerprints import as_label, fingerprint
 from tallymill.plans.marketplace import jobs, prices, skus, snapshots
 from tallymill.sources.warehouse import Inputs, InvalidInput, Outputs
 from tests.support import Stopped, assert_same, deliver, query, values
@@ -168,3 +169,48 @@ def test_a_delivery_touches_only_its_months_survives_a_stop_and_counts_once(spar
     assert values(second(), *shown) == expected and rows_written(tmp_path / "out/category_summary") == 2 + 2
     once = rows_written(tmp_path / "out")
     assert values(second(), *shown) == expected and rows_written(tmp_path / "out") == once
+
+
+@pytest.fixture
+def take_in(spark, tmp_path):
+    """Take in a delivery for a catalogue of one product, and return the changed months with their measures."""
+
+    def run(name: str, readings: list[dict], snapshots: list[dict]) -> list[tuple]:
+        deliver(tmp_path / name, "products", [{"product_id": "p", "store_id": "1", "category": "Shoes"}])
+        deliver(tmp_path / name, "stores", [{"store_id": "1", "brand_id": 1}])
+        deliver(tmp_path / name, "brands", [{"brand_id": 1, "include_flag": "Y"}])
+        deliver(tmp_path / name, "sku_stats", readings)
+        deliver(tmp_path / name, "product_stats", snapshots)
+        changes = jobs.marketplace_daily_update(spark, tmp_path / name, tmp_path / "out")
+        return values(changes.select(F.month("date"), "change", "units_after", "revenue_after"))
+
+    return run
+
+
+def test_a_later_delivery_is_scanned_once_before_it_is_stored(take_in, as_if_large, scans):
+    take_in("first", [reading("2021-01-01")], [snapshot("2021-01-01", 10, increment_sale=2)])
+    scans.clear()
+    assert take_in("second", [reading("2022-09-05")], [snapshot("2022-09-05", 17)]) == [(9, "added", 7, 21)]
+    for name in "sku_stats", "product_stats":
+        assert sum(f"/second/{name}.parquet" in scan for scan in scans) == 2
+    unfilled = [scan for scan in scans if "IsNull(increment_sale)" in scan]
+    assert unfilled and all("2022-09-05" in scan.partition("PartitionFilters")[2] for scan in unfilled)
+
+
+def test_deliveries_of_odd_rows_no_rows_and_late_rows(spark, tmp_path, take_in, either_size):
+    unusable = [reading("2021-03-03", None), reading("2021-03-03", "fixed"), reading("2022-04-04")]
+    twice = [reading("2022-04-04", "fixed")] * 2
+    april = [snapshot("2022-04-04", 10), snapshot("2022-04-04", product_id=None), snapshot("2021-03-03", 4)]
+    assert take_in("odd", [*unusable, *twice], april) == [(4, "added", 6, 36)]
+    assert take_in("none", [], []) == []
+    assert take_in("again", unusable, april) == []
+    assert take_in("broken", [], [snapshot("2022-05-01", 99)]) == []
+    # The newest crawl day is a broken one, so the increment goes to the late snapshot before it.
+    assert take_in("late", [reading("2022-04-05", "fixed")], [snapshot("2022-04-05", 15)]) == [(4, "changed", 11, 51)]
+
+    outputs = Outputs(spark, tmp_path / "out")
+    assert outputs.table("product_stats").read().count() == 5
+    for name in "odd", "none":
+        delivered = Inputs(spark, tmp_path / name).read_all("sku_stats", "product_stats")
+        digests = (rows.agg(fingerprint(F.to_json(F.struct("*")))).first()[0] for rows in delivered)
+        assert outputs.table("category_summary_changes").has(as_label(*digests))
