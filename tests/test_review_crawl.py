@@ -183,6 +183,34 @@ def test_a_later_ingest_opens_only_new_and_needed_files(spark, tmp_path):
     assert values(reviews, "product_id", "review_id") == [("a", "first"), ("b", "old"), ("c", "new")]
 
 
+def test_an_ingest_scans_the_triage_once(spark, tmp_path, scans):
+    deliver(tmp_path, "products", [product("p")])
+    deliver(tmp_path, "review_responses", [response(1, page({"id": "first"}))])
+    assert values(jobs.ingest_first_reviews(spark, tmp_path, tmp_path / "out"), "review_id") == [("first",)]
+    assert sum(f"/{ingest.TRIAGE_TABLE}/" in scan for scan in scans) == 1
+
+
+def test_an_ingest_of_null_ids_repeated_rows_and_answers_without_reviews(spark, tmp_path, either_size):
+    names = [None, "failed", "opened", "quiet", "twice", "twice", "unasked"]
+    deliver(tmp_path, "products", [*map(product, names), product("old", created="2022-09-04")])
+    recorded = [
+        response(1, page({"id": "nobody's"}), None),
+        response(2, None, "failed", http_status=500, payload=None),
+        response(3, page({"id": "newest"}), "opened", page_num=None),
+        response(4, page(), "quiet"),
+        response(5, None, "twice", payload=""),
+        *[response(6, page({"id": "first"}), "twice")] * 2,
+        response(7, page({"id": "not pending"}), "old"),
+    ]
+    deliver(tmp_path, "review_responses", recorded)
+    reviews = jobs.ingest_first_reviews(spark, tmp_path, tmp_path / "out")
+    assert values(reviews, "product_id", "review_id") == [("twice", "first")]
+    states = Outputs(spark, tmp_path / "out").table(ingest.PRODUCTS_TABLE).read()
+    moved = [("failed", "fail"), ("quiet", "done"), ("twice", "done"), ("twice", "done")]
+    assert values(states.filter("review_crawled != '0'"), "product_id", "review_crawled") == moved
+    assert values(states.filter("review_crawled = '0'"), "product_id") == [(None,), ("old",), ("opened",), ("unasked",)]
+
+
 def test_importing_bare_answers_reports_bad_files_and_adds_only_new_answers(spark, tmp_path):
     reviews = [{"id": n, "auctionNumId": 7, "feedbackDate": day} for n, day in enumerate(["2022-01-01"] * 2 + [None])]
     answers = [json.loads(envelope(page(*reviews))), {"error": "later"}, None, json.loads(envelope(page()))]
